@@ -10,7 +10,7 @@ from barcast.defaults import BAND_ALPHA, NAIVE, NAIVE_HORIZON, PAIR, SARIMA, SAR
 from barcast.functions import arma
 from barcast.functions.clock import days_after, stamp
 from barcast.functions.numeric import dot, ordered_values
-from barcast.operators.series import calendar_returns, close_before, last_observation
+from barcast.operators.series import calendar_returns, last_observation
 
 # Price bands are defined with the normal quantile at ten decimals: 1.2815515655 for 80%.
 PRICE_QUANTILE_DECIMALS = 10
@@ -32,32 +32,28 @@ def stamp_run(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumns({"run_date": stamp(run_time).cast("date"), "run_timestamp": stamp(run_time)})
 
 
-def _flat_forecast(origins: DataFrame, price: str, horizon: int, keys: Sequence[str]) -> DataFrame:
-    band = [F.col(price).alias(name) for name in ("mean", "lower", "upper")]
+def _flat_forecast(origins: DataFrame, horizon: int, keys: Sequence[str]) -> DataFrame:
+    band = [F.col("last_close").alias(name) for name in ("mean", "lower", "upper")]
     return with_steps(origins, horizon).select(*keys, "step", F.lit(NAIVE).alias("model"), *band)
 
 
 def naive_forecast(series: DataFrame, horizon: int = NAIVE_HORIZON, keys: Sequence[str] = PAIR) -> DataFrame:
     """The last close, unchanged, as mean and both bounds of every step."""
-    return _flat_forecast(last_observation(series, keys), "last_close", horizon, keys)
+    return _flat_forecast(last_observation(series, keys), horizon, keys)
 
 
-def missed_naive_forecasts(
-    series: DataFrame,
-    forecasts: DataFrame,
-    first_day: date,
-    last_day: date,
-    horizon: int = NAIVE_HORIZON,
-    keys: Sequence[str] = PAIR,
+def past_naive_forecasts(
+    series: DataFrame, first_day: date, last_day: date, horizon: int = NAIVE_HORIZON, keys: Sequence[str] = PAIR
 ) -> DataFrame:
-    """The naive forecasts that ``forecasts`` lacks between two run dates, each from the closes before its day."""
+    """The naive forecast of every ``run_date`` between two days, each from the closes dated before it."""
     if first_day > last_day:
         raise ValueError(f"the first day {first_day} is after the last day {last_day}")
-    days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("run_date")
-    present = forecasts.where((F.col("model") == NAIVE) & F.col("run_date").between(first_day, last_day))
-    origins = close_before(series.select(*keys).distinct().select(*keys, days), series, "run_date", keys)
-    missed = origins.join(present, [*keys, "run_date"], "anti")
-    return _flat_forecast(missed, "origin_close", horizon, (*keys, "run_date"))
+    # Of all closes before the first day only the latest matters, so they are reduced before the shuffle.
+    first_use = F.greatest(F.date_add("date", 1), F.lit(first_day))
+    origins = last_observation(series.where(F.col("date") < last_day).withColumn("since", first_use), (*keys, "since"))
+    until = F.coalesce(F.date_sub(F.lead("since").over(Window.partitionBy(*keys).orderBy("since")), 1), F.lit(last_day))
+    runs = origins.withColumn("until", until).withColumn("run_date", F.explode(F.sequence("since", "until")))
+    return _flat_forecast(runs, horizon, (*keys, "run_date"))
 
 
 def forecast_returns(models: DataFrame, horizon: int = SARIMA_HORIZON) -> DataFrame:

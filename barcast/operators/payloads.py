@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.defaults import SYMBOL
 from barcast.functions.clock import day_of
 from barcast.functions.parsing import pair_name, parse_price, parse_volume
 from barcast.operators.rows import evaluated_once, greatest_row
@@ -18,6 +19,9 @@ VOLUME_FIELD = "5. volume"
 # Of two responses, the one that is greater by these columns is the later one.
 RECENCY = ("fetched_at", "payload_id")
 
+# What identifies a daily snapshot.
+SNAPSHOT = ("pair", "ingest_date")
+
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _END_MARK = "end of response"
 
@@ -125,16 +129,11 @@ def tag_bars(rows: DataFrame, ingest_date: Column | None = None) -> DataFrame:
     )
 
 
-def latest_daily_responses(checked: DataFrame) -> DataFrame:
-    """The latest accepted response of each pair and ingest day, tagged."""
-    return greatest_row(tag_bars(accepted_payloads(checked)), ("pair", "ingest_date"), RECENCY)
-
-
-def daily_snapshots(checked: DataFrame) -> DataFrame:
-    """The tagged bars of the latest accepted response of each pair and ingest day. Only that one is flattened."""
-    return daily_bars_from_json(latest_daily_responses(checked), ("pair", "ingest_date"))
+def daily_snapshots(tagged: DataFrame) -> DataFrame:
+    """The bars of the latest of each pair's and day's accepted, tagged responses. Only that one is flattened."""
+    return daily_bars_from_json(greatest_row(tagged, SNAPSHOT, RECENCY), SNAPSHOT)
 
 
-def intraday_snapshots(checked: DataFrame) -> DataFrame:
+def intraday_snapshots(accepted: DataFrame) -> DataFrame:
     """The bars of the latest accepted response of each symbol, whatever its interval."""
-    return intraday_bars_from_json(greatest_row(accepted_payloads(checked), ("symbol",), RECENCY), ("symbol",))
+    return intraday_bars_from_json(greatest_row(accepted, SYMBOL, RECENCY), SYMBOL)

@@ -1,4 +1,4 @@
-"""Jobs that keep the feature table, either by rebuilding it or by merging new snapshots into it."""
+"""Jobs that turn raw bars into feature tables, by rebuilding them or by merging new snapshots into them."""
 
 import logging
 from collections.abc import Sequence
@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.operators.bars import dedupe_bars, parse_bar_dates
+from barcast.defaults import PAIR, SYMBOL
+from barcast.operators.bars import bar_revisions, dedupe_bars, parse_bar_dates, rejected_bars
 from barcast.operators.features import daily_features, feature_changes, feature_rows
+from barcast.operators.intraday import clean_intraday, intraday_bar_features
 from barcast.sources.scratch import cached
 from barcast.sources.store import Store
 
@@ -40,3 +42,18 @@ def refresh_features(arrived: DataFrame, store: Store, load: str | None = None)
                 store.feature_changes.append(feature_changes(store.features.read_matching(pairs), features), load)
             count = store.write_features(features, processed=pairs)
     log.info("refreshed %d feature rows in %s", count, store.features.path)
+
+
+def quarantine_bars(raw: DataFrame, store: Store) -> int:
+    """Replace the quarantined bars of the pairs in ``raw`` by those that cleaning rejects now."""
+    return store.rejected_bars.replace(rejected_bars(raw), PAIR, scope=raw)
+
+
+def compact_revisions(raw: DataFrame, store: Store) -> int:
+    """Store the revision history of the pairs in ``raw`` as a table of its own. The snapshots stay as they are."""
+    return store.bar_revisions.replace(bar_revisions(raw), PAIR, scope=raw)
+
+
+def build_intraday_features(raw: DataFrame, store: Store) -> int:
+    """Rebuild the intraday features of the symbols in ``raw``. Returns the rows written."""
+    return store.intraday_features.replace(intraday_bar_features(clean_intraday(raw)), SYMBOL, scope=raw)

@@ -13,14 +13,14 @@ log = logging.getLogger(__name__)
 
 
 def quarantine(rejected: DataFrame, store: Store, strict: bool = False) -> int:
-    """Set rejected responses aside, each once, and return their number. With ``strict``, fail on one instead."""
+    """Set rejected responses aside, each once, and return how many are new. With ``strict``, fail instead."""
     if strict:
         for example in rejected.drop("payload").take(1):
             raise RejectedResponseError(
                 f"response {example.payload_id} for {example.instrument}: {example.reason}, keys {example.found_keys}"
             )
         return 0
-    count = store.rejected_responses.replace(rejected, ("feed", "fetched_at", "payload_id"))
+    count = store.rejected_responses.insert_missing(rejected, ("feed", "fetched_at", "payload_id"))
     if count:
         log.warning("set %d responses aside in %s", count, store.rejected_responses.path)
     return count
@@ -30,7 +30,8 @@ def ingest_daily(responses: DataFrame, store: Store, strict: bool = False) -> in
     """Store one snapshot per pair and ingest day, from its latest usable response. Returns the number of bars."""
     with cached(payloads.check_payloads(responses)) as checked:
         quarantine(payloads.rejected_payloads(checked), store, strict)
-        count = store.write_raw_snapshot(payloads.daily_snapshots(checked))
+        accepted = payloads.tag_bars(payloads.accepted_payloads(checked))
+        count = store.write_raw_snapshot(payloads.daily_snapshots(accepted), snapshots=accepted)
     log.info("wrote %d daily bars to %s", count, store.raw_daily.path)
     return count
 
@@ -39,6 +40,7 @@ def ingest_intraday(responses: DataFrame, store: Store, strict: bool = False) ->
     """Replace each symbol's bars by those of its latest usable response. Returns the number of bars."""
     with cached(payloads.check_payloads(responses)) as checked:
         quarantine(payloads.rejected_payloads(checked), store, strict)
-        count = store.write_intraday(payloads.intraday_snapshots(checked))
+        accepted = payloads.accepted_payloads(checked)
+        count = store.write_intraday(payloads.intraday_snapshots(accepted), symbols=accepted)
     log.info("wrote %d intraday bars to %s", count, store.raw_intraday.path)
     return count

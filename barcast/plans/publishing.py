@@ -10,7 +10,7 @@ from barcast.functions.clock import stamp
 from barcast.operators import forecasting, registry, reporting
 from barcast.operators.series import usable_closes
 from barcast.sources import schemas
-from barcast.sources.store import Store
+from barcast.sources.store import FORECAST, Store
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +31,8 @@ def forecast_naive(closes: DataFrame, store: Store, run_time: datetime) -> int:
 
 def backfill_naive(closes: DataFrame, store: Store, first_day: date, last_day: date, run_time: datetime) -> int:
     """Add the naive forecasts that are missing between two run dates. No stored file is touched."""
-    days = [date.fromordinal(day) for day in range(first_day.toordinal(), last_day.toordinal() + 1)]
-    stored = store.forecasts.read_values("run_date", days)
-    missed = forecasting.missed_naive_forecasts(usable_closes(closes), stored, first_day, last_day)
-    return store.forecasts.append(missed.withColumn("run_timestamp", stamp(run_time)))
+    past = forecasting.past_naive_forecasts(usable_closes(closes), first_day, last_day)
+    return store.forecasts.insert_missing(past.withColumn("run_timestamp", stamp(run_time)), FORECAST)
 
 
 def build_report(closes: DataFrame, forecasts: DataFrame, active: DataFrame, store: Store) -> int:

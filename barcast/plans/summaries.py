@@ -51,17 +51,19 @@ def run_summary(store: Store, run_time: datetime) -> DataFrame:
     return joined.fillna(0, ["forecast_rows", "report_rows"])
 
 
-def records_by_run(store: Store) -> DataFrame:
-    """Per pair and run, the model version and how many records of each kind the run has stored."""
+def records_by_run(store: Store, run_times: Sequence[datetime]) -> DataFrame:
+    """Per pair and given run, the model version and how many records of each kind the run has stored."""
+    trained = reduce(DataFrame.union, (store.models.read(run_name(run_time)) for run_time in run_times))
     kinds = {
-        "models": store.models.read().withColumnRenamed("trained_at", "run_timestamp"),
-        "backtests": store.backtests.read(),
-        "selections": store.selections.read().withColumnRenamed("selected_at", "run_timestamp"),
-        "forecast_rows": store.forecasts.read(),
+        "models": trained.select("pair", F.col("trained_at").alias("run_timestamp"), "version"),
+        "backtests": store.backtests.read().select("pair", "run_timestamp"),
+        "selections": store.selections.read().select("pair", F.col("selected_at").alias("run_timestamp")),
+        "forecast_rows": store.forecasts.read().select("pair", "run_timestamp"),
     }
     records = reduce(
         lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
         (rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()),
     )
     counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]
-    return records.groupBy("pair", "run_timestamp").agg(F.max("version").alias("version"), *counts)
+    of_runs = records.where(F.col("run_timestamp").isin(*map(stamp, run_times)))
+    return of_runs.groupBy("pair", "run_timestamp").agg(F.max("version").alias("version"), *counts)

@@ -4,3 +4,22 @@ The folder is only read. A query that stores something runs the real job against
 shared folder and returns what it reads back. Beside most modules lies one with the same results stated in DuckDB
 SQL, which the tests compare them with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barcast.queries import closes, daily_bars, forecasts, ingest, intraday, models, runs, selection, steps, streams
+
+MODULES = (ingest, daily_bars, intraday, closes, models, selection, forecasts, runs, streams, steps)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    return {
+        name: function
+        for module in MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -27,8 +27,8 @@ def clean_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine of bars that cleaning rejects, with the reason and whether a valid copy exists."""
-    store, raw = Store.scratch(spark), read_table(spark, data_dir, "raw_daily")
-    store.rejected_bars.replace(bars.rejected_bars(raw), ["pair"], scope=raw)
+    store = Store.scratch(spark)
+    cleaning.quarantine_bars(read_table(spark, data_dir, "raw_daily"), store)
     return store.rejected_bars.read()
 
 
@@ -56,7 +56,7 @@ def features_as_of(spark: SparkSession, data_dir: str, ingest_date: str = AS_OF_
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every bar: one row per revision, with the ingest days during which it held."""
     store = Store.scratch(spark)
-    store.bar_revisions.replace(bars.bar_revisions(read_table(spark, data_dir, "raw_daily")), ["pair"])
+    cleaning.compact_revisions(read_table(spark, data_dir, "raw_daily"), store)
     return store.bar_revisions.read()
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from barcast.defaults import NAIVE
 from barcast.operators import accuracy, forecasting, reporting
 from barcast.operators.registry import usable_models
-from barcast.operators.selection import active_selections
 from barcast.plans import publishing
-from barcast.queries.inputs import FIRST_BACKFILL_DAY, LAST_CLOSE_DAY, RUN_TIME, read_closes
+from barcast.queries.inputs import FIRST_BACKFILL_DAY, LAST_CLOSE_DAY, RUN_TIME, read_active, read_closes
 from barcast.sources.landing import read_table
 from barcast.sources.store import Store
 
@@ -21,11 +20,6 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_forecasts")
 
 
-def _active(spark: SparkSession, data_dir: str) -> DataFrame:
-    selections = read_table(spark, data_dir, "model_selections")
-    return active_selections(selections.select("pair", "selected_at", "selection_id", "selected_model"))
-
-
 def forecast_sarima(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The stored 14-step price forecast of each pair's latest model, with a compounded band."""
     store, models = Store.scratch(spark), read_table(spark, data_dir, "model_versions")
@@ -55,13 +49,14 @@ def sarima_price_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored chart data of each pair: 120 days of closes, then the forecasts of its active selection's run."""
     store, closes = Store.scratch(spark), read_table(spark, data_dir, "daily_closes")
-    publishing.build_report(closes, _stored(spark, data_dir), _active(spark, data_dir), store)
+    publishing.build_report(closes, _stored(spark, data_dir), read_active(spark, data_dir), store)
     return store.reports.read()
 
 
 def active_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated forecast of each pair's active model, and the active models that have none."""
-    return reporting.served_forecasts(read_closes(spark, data_dir), _stored(spark, data_dir), _active(spark, data_dir))
+    active = read_active(spark, data_dir)
+    return reporting.served_forecasts(read_closes(spark, data_dir), _stored(spark, data_dir), active)
 
 
 def republish_forecasts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

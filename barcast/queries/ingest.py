@@ -8,14 +8,11 @@ from barcast.operators import payloads
 from barcast.operators.sketches import store_redundancy
 from barcast.plans import ingest
 from barcast.plans.summaries import load_summary
-from barcast.sources.landing import read_payloads, read_table
+from barcast.queries.inputs import read_responses
+from barcast.sources.landing import read_table
 from barcast.sources.store import Store
 
 
-def _responses(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return read_payloads(spark, f"{data_dir}/{feed}_payloads.parquet", feed)
-
-
 def _not_quarantined(responses: DataFrame, store: Store) -> DataFrame:
     return responses.join(store.rejected_responses.read(), "payload_id", "anti")
 
@@ -23,14 +20,14 @@ def _not_quarantined(responses: DataFrame, store: Store) -> DataFrame:
 def ingest_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged raw bars from the daily responses, stored as one snapshot per pair and ingest day."""
     store = Store.scratch(spark)
-    ingest.ingest_daily(_responses(spark, data_dir, "daily"), store)
+    ingest.ingest_daily(read_responses(spark, data_dir, "daily"), store)
     return store.read_raw_snapshots()
 
 
 def ingest_intraday_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars with volume from each symbol's latest usable intraday response."""
     store = Store.scratch(spark)
-    ingest.ingest_intraday(_responses(spark, data_dir, "intraday"), store)
+    ingest.ingest_intraday(read_responses(spark, data_dir, "intraday"), store)
     return store.raw_intraday.read()
 
 
@@ -38,7 +35,7 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined responses of both feeds, with the reason and the top-level keys that they do have."""
     store = Store.scratch(spark)
     daily, intraday = (
-        payloads.rejected_payloads(payloads.check_payloads(_responses(spark, data_dir, feed)))
+        payloads.rejected_payloads(payloads.check_payloads(read_responses(spark, data_dir, feed)))
         for feed in ("daily", "intraday")
     )
     ingest.quarantine(daily.unionByName(intraday), store)
@@ -48,7 +45,7 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot in the raw store after the daily responses are loaded into it, and what the load did to it."""
     store, before = Store.scratch(spark), read_table(spark, data_dir, "raw_daily")
-    responses = _responses(spark, data_dir, "daily")
+    responses = read_responses(spark, data_dir, "daily")
     store.write_raw_snapshot(before)
     ingest.ingest_daily(responses, store)
     return load_summary(
@@ -65,7 +62,7 @@ def merge_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_intraday_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol in the intraday store after the responses are loaded into it, and what the load did to it."""
     store, before = Store.scratch(spark), read_table(spark, data_dir, "raw_intraday")
-    responses = _responses(spark, data_dir, "intraday")
+    responses = read_responses(spark, data_dir, "intraday")
     store.write_intraday(before)
     ingest.ingest_intraday(responses, store)
     return load_summary(

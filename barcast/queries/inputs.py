@@ -5,8 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators.rows import spread
+from barcast.operators.selection import active_selections
 from barcast.operators.series import training_returns, usable_closes
-from barcast.sources.landing import read_table
+from barcast.sources.landing import read_payloads, read_table
 
 # Queries that depend on the calendar take their dates as arguments and default to one fixed run, so that their
 # results can be reproduced.
@@ -18,6 +19,17 @@ BASE_LOAD_DAY = "2025-06-20"
 AS_OF_DAY = "2025-04-30"
 
 
+def read_responses(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The landed responses of the ``daily`` or ``intraday`` feed."""
+    return read_payloads(spark, f"{data_dir}/{feed}_payloads.parquet", feed)
+
+
+def read_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active selection of each pair."""
+    selections = read_table(spark, data_dir, "model_selections")
+    return active_selections(selections.select("pair", "selected_at", "selection_id", "selected_model"))
+
+
 def read_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finite, positive closes."""
     return usable_closes(read_table(spark, data_dir, "daily_closes"))

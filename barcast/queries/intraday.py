@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators import intraday, seasonal
-from barcast.plans import modelling
+from barcast.plans import cleaning, modelling
 from barcast.queries.inputs import RUN_TIME
 from barcast.sources.landing import read_table
 from barcast.sources.scratch import materialize
@@ -18,8 +18,8 @@ def _clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored intraday feature table: return, gap, candle shape and next-bar label."""
-    store, raw = Store.scratch(spark), read_table(spark, data_dir, "raw_intraday")
-    store.intraday_features.replace(intraday.intraday_bar_features(intraday.clean_intraday(raw)), ["symbol"], scope=raw)
+    store = Store.scratch(spark)
+    cleaning.build_intraday_features(read_table(spark, data_dir, "raw_intraday"), store)
     return store.intraday_features.read()
 
 

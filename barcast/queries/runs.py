@@ -8,8 +8,8 @@ from barcast.operators.audit import incomplete_runs
 from barcast.plans.daily_run import MODEL_STEPS, DailyRun
 from barcast.plans.modelling import import_models
 from barcast.plans.summaries import records_by_run, run_summary
-from barcast.queries.inputs import RUN_TIME
-from barcast.sources.landing import read_payloads, read_table
+from barcast.queries.inputs import RUN_TIME, read_responses
+from barcast.sources.landing import read_table
 from barcast.sources.store import Store
 
 
@@ -17,7 +17,7 @@ def daily_forecast_run(spark: SparkSession, data_dir: str, run_time: datetime =
     """What all nine jobs of a daily run leave for each pair, starting from the raw store and new responses."""
     store = Store.scratch(spark)
     store.write_raw_snapshot(read_table(spark, data_dir, "raw_daily"))
-    DailyRun(store, run_time, responses=read_payloads(spark, f"{data_dir}/daily_payloads.parquet")).execute()
+    DailyRun(store, run_time, responses=read_responses(spark, data_dir, "daily")).execute()
     return run_summary(store, run_time)
 
 
@@ -26,9 +26,10 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, run_time: datetime =
     store, closes = Store.scratch(spark), read_table(spark, data_dir, "daily_closes")
     import_models(read_table(spark, data_dir, "model_versions"), store)
     DailyRun(store, run_time, closes=closes).execute(MODEL_STEPS, stop_after="backtest_sarima")
-    for started_as in (run_time, run_time, run_time + timedelta(days=1)):
+    next_run_time = run_time + timedelta(days=1)
+    for started_as in (run_time, run_time, next_run_time):
         DailyRun(store, started_as, closes=closes).execute(MODEL_STEPS)
-    return records_by_run(store)
+    return records_by_run(store, (run_time, next_run_time))
 
 
 def unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """The few file operations that jobs need, through Hadoop, so that they work on any storage Spark can read."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -14,13 +16,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def _visible_names(spark: SparkSession, path: str) -> Iterator[str]:
+    system, location = _resolve(spark, path)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden. Empty if there is no folder."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, path))
+
+
+def has_children(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds anything that is not hidden."""
+    return any(_visible_names(spark, path))
 
 
 def touch(spark: SparkSession, path: str) -> None:

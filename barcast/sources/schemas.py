@@ -13,6 +13,7 @@ REJECTED_RESPONSES = (
 )
 
 RAW_DAILY = f"pair string, ingest_date string, date string, {_PRICES}, {_TAGS}, market string"
+SNAPSHOTS = f"{RAW_DAILY}, fetched_at timestamp_ntz, payload_id bigint"
 CURRENT_BARS = f"pair string, date date, {_PRICES}, {_TAGS}, ingest_date string"
 REJECTED_BARS = f"pair string, date_text string, ingest_date string, {_PRICES}, reason string, has_valid_copy boolean"
 BAR_REVISIONS = f"pair string, date date, revision int, {_PRICES}, valid_from string, valid_to string, snapshots bigint"
@@ -72,7 +73,6 @@ LEARNED_SCORES = (
 )
 
 # Tables that streaming jobs keep.
-SNAPSHOT_ORIGINS = "pair string, ingest_date string, fetched_at timestamp_ntz, payload_id bigint"
 INTRADAY_HISTORY = (
     f"symbol string, bar_interval string, timestamp string, {_PRICES}, volume bigint, payload_id bigint, "
     "fetched_at timestamp_ntz"

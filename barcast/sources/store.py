@@ -1,5 +1,6 @@
 """The tables under one store root, and what replaces what in each of them."""
 
+import dataclasses
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast.defaults import MODELS, PAIR, SELECTION_METRIC, SYMBOL
 from barcast.functions.clock import naive_utc
+from barcast.operators.payloads import RECENCY, SNAPSHOT
 from barcast.operators.selection import current_scores
 from barcast.sources import schemas
 from barcast.sources.scratch import scratch_path
@@ -16,6 +18,9 @@ from barcast.sources.tables import Folder, RunLog, Table
 DEFAULT_BUCKETS = 8
 PERIODS = ("day", "week", "month", "year")
 
+# What identifies a stored forecast.
+FORECAST = ("model", "pair", "run_date")
+
 
 def run_name(run_time: datetime) -> str:
     """The name under which a run's records are logged."""
@@ -52,12 +57,14 @@ class Store:
         responses = [Folder("feed"), self.by_period("fetched_at")]
         reports = [*own, self.by_period("run_id")]
 
-        self.raw_daily = self.table("raw_daily", schemas.RAW_DAILY, snapshots, "pair", "date")
+        self.raw_daily = self.table("raw_daily", schemas.SNAPSHOTS, snapshots, "pair", "date")
         self.rejected_responses = self.table("rejected_responses", schemas.REJECTED_RESPONSES, responses, "payload_id")
         self.current_bars = self.series_table("current_bars", schemas.CURRENT_BARS, "pair", "date")
         self.rejected_bars = self.series_table("rejected_bars", schemas.REJECTED_BARS, "pair", "date_text")
         self.bar_revisions = self.series_table("bar_revisions", schemas.BAR_REVISIONS, "pair", "date", "revision")
-        self.features = self.series_table("features", schemas.FEATURES, "pair", "date")
+        # Features leave their window grouped by pair, so with few folders they need no further shuffle.
+        features = self.series_table("features", schemas.FEATURES, "pair", "date")
+        self.features = dataclasses.replace(features, rebalance=series_folders or buckets > DEFAULT_BUCKETS)
         self.feature_changes = self.log("feature_changes", schemas.FEATURE_CHANGES)
 
         self.raw_intraday = self.series_table("raw_intraday", schemas.RAW_INTRADAY, "symbol", "timestamp")
@@ -98,17 +105,22 @@ class Store:
     def log(self, name: str, ddl: str) -> RunLog:
         return RunLog(self.spark, self.path(name), ddl)
 
-    def write_raw_snapshot(self, bars: DataFrame) -> int:
-        """Store tagged daily bars. They replace the same pair's snapshot of the same day and nothing else."""
-        return self.raw_daily.replace(bars, ("pair", "ingest_date"))
+    def write_raw_snapshot(self, bars: DataFrame, snapshots: DataFrame | None = None) -> int:
+        """Store tagged daily bars. They replace the same pair's snapshot of the same day and nothing else.
+
+        Bars keep the ``fetched_at`` and ``payload_id`` of their response if they have them. Listing their
+        ``snapshots`` saves a pass over them.
+        """
+        unknown = {name: F.lit(None) for name in RECENCY if name not in bars.columns}
+        return self.raw_daily.replace(bars.withColumns(unknown), SNAPSHOT, snapshots)
 
     def read_raw_snapshots(self, pairs: Sequence[str] | None = None) -> DataFrame:
         """All snapshots of the chosen pairs, overlaps included."""
-        return _of_pairs(self.raw_daily, pairs)
+        return _of_pairs(self.raw_daily, pairs).drop(*RECENCY)
 
-    def write_intraday(self, bars: DataFrame) -> int:
-        """Store intraday bars instead of all earlier bars of their symbols."""
-        return self.raw_intraday.replace(bars, SYMBOL)
+    def write_intraday(self, bars: DataFrame, symbols: DataFrame | None = None) -> int:
+        """Store intraday bars instead of all earlier bars of their ``symbols``."""
+        return self.raw_intraday.replace(bars, SYMBOL, symbols)
 
     def write_features(self, features: DataFrame, processed: DataFrame | None = None) -> int:
         """Replace the features of the pairs in ``processed``, by default of those that have new rows."""
@@ -128,7 +140,7 @@ class Store:
 
     def write_forecasts(self, forecasts: DataFrame) -> int:
         """Store forecasts. They replace those of the same model, pair and run date and no others."""
-        return self.forecasts.replace(forecasts, ("model", "pair", "run_date"))
+        return self.forecasts.replace(forecasts, FORECAST)
 
     def read_forecasts(self, models: Sequence[str] = MODELS, run_date: date | None = None) -> DataFrame:
         """Stored forecasts of the chosen models. A model without any simply has no rows."""

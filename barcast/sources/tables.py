@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from barcast.functions.numeric import all_of
 from barcast.sources import files
 from barcast.sources.scratch import cached
 
@@ -30,8 +29,8 @@ class Folder(NamedTuple):
         return self.alias or self.source
 
     @property
-    def value(self) -> Column:
-        return F.expr(self.rule).cast("string") if self.rule else F.col(self.source)
+    def value(self) -> str:
+        return f"cast({self.rule or self.source} as string)"
 
 
 @dataclass(frozen=True)
@@ -44,8 +43,9 @@ class _Dataset:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"cast(`{f.name}` as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema))
+    def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        declared = [f"cast(`{field.name}` as {field.dataType.simpleString()}) `{field.name}`" for field in self.schema]
+        return rows.selectExpr(*declared, *extra)
 
 
 @dataclass(frozen=True)
@@ -55,17 +55,21 @@ class Table(_Dataset):
     ``layout`` lists the partition columns and ``order`` the sort order within files; none of them may be null.
     Writes use dynamic partition overwrite: files are staged out of sight and the old ones stay until every task
     has succeeded, so lost executors and failed jobs leave the table as it was.
+
+    ``rebalance`` shuffles rows by folder before a write, which merges small folders into one task and splits a
+    large one over many. Without it every task writes a file to every folder that it has rows for.
     """
 
     layout: Sequence[Folder]
     order: Sequence[str]
+    rebalance: bool = True
 
     @property
     def folders(self) -> list[str]:
         return [folder.name for folder in self.layout]
 
     def exists(self) -> bool:
-        return bool(files.children(self.spark, self.path))
+        return files.has_children(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
@@ -73,47 +77,53 @@ class Table(_Dataset):
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys`` in all its columns. Other folders are not opened."""
-        return self._rows(self._scan().where(self._folders_of(keys))).join(keys, keys.columns, "semi")
+        return self._rows(self._scan_near(keys)).join(keys, keys.columns, "semi")
 
     def read_values(self, column: str, values: Sequence) -> DataFrame:
         """The rows whose ``column`` holds one of a few given values. The filter reaches folders and row groups."""
         wanted = F.explode(F.lit(list(values)).cast(ArrayType(self.schema[column].dataType)))
-        folders = self._folders_of(self.spark.range(1, numPartitions=1).select(wanted.alias(column)))
-        return self._rows(self._scan().where(folders)).where(F.col(column).isin(list(values)))
+        near = self._scan_near(self.spark.range(1, numPartitions=1).select(wanted.alias(column)))
+        return self._rows(near).where(F.col(column).isin(list(values)))
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows without touching any stored file. Returns their number."""
-        return self._write(self._placed(rows, is_new=True), "append")
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        """Add the rows whose ``keys`` are not stored yet, touching no stored file. Returns their number."""
+        if not self.exists():
+            return self._write(rows, mode="append").rows
+        with cached(rows) as offered:
+            stored = self._rows(self._scan_near(offered.select(*keys)))
+            return self._write(offered.join(stored, list(keys), "anti"), mode="append").rows
 
     def replace(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> int:
         """Store ``rows`` instead of all stored rows with the same ``keys``. Returns the number of new rows.
 
-        ``scope`` lists the keys that were processed, which must include those of ``rows``. A processed key
-        without new rows loses its stored ones.
+        ``scope`` lists the keys that were processed, which must include those of ``rows``. A processed key without
+        new rows loses its stored ones. With a scope, ``rows`` is computed once and need not be cached.
         """
         if not self.exists():
-            return self._write(self._placed(rows, is_new=True), "overwrite")
-        with cached(rows):
-            processed = (rows if scope is None else scope).select(*keys).distinct()
-            stored = self._scan().where(self._folders_of(processed))
-            kept = self._placed(self._rows(stored).join(processed, list(keys), "anti"), is_new=False)
-            result = kept.unionByName(self._placed(rows, is_new=True))
-            if scope is not None or any(folder.source not in keys for folder in self.layout):
-                # Dynamic overwrite skips a folder that gets no row, so an emptied folder is given a blank one.
-                emptied = stored.select(*self.folders).distinct().subtract(result.select(*self.folders).distinct())
-                result = result.unionByName(emptied, allowMissingColumns=True)
-            return self._write(result, "overwrite")
+            return self._write(rows).rows
+        if scope is None:
+            with cached(rows) as offered:
+                return self.replace(offered, keys, scope=offered)
+
+        processed = scope.select(*keys)
+        stored = self._scan_near(processed)
+        written = self._write(rows, kept=self._rows(stored).join(processed.distinct(), list(keys), "anti"))
+        # Dynamic overwrite skips a folder that gets no row, so an emptied folder is overwritten with a blank one.
+        emptied = stored.where(~_is_among(self.folders, written.folders))
+        if not emptied.isEmpty():
+            blanks = emptied.select(*self.folders).distinct()
+            self._save(blanks.unionByName(stored.limit(0), allowMissingColumns=True), "overwrite")
+        return written.rows
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``rows``. ``resolve`` reduces stored and new rows together to those that are to be kept.
 
         Rows that compete must fall in the same folder.
         """
-        if not self.exists():
-            self._write(self._placed(resolve(self._conform(rows)), is_new=True), "overwrite")
-            return
-        stored = self._rows(self._scan().where(self._folders_of(rows)))
-        self._write(self._placed(resolve(stored.unionByName(self._conform(rows))), is_new=True), "overwrite")
+        competing = self._conform(rows)
+        if self.exists():
+            competing = competing.union(self._rows(self._scan_near(rows)))
+        self._write(resolve(competing))
 
     def _scan(self) -> DataFrame:
         computed = [folder.name for folder in self.layout if folder.rule]
@@ -124,31 +134,51 @@ class Table(_Dataset):
             raise ValueError(f"{self.path} was written with another layout: it has folders by {sorted(unknown)}")
         return scan
 
-    def _rows(self, scan: DataFrame) -> DataFrame:
-        always_set = next(name for name in self.order if name not in self.folders)
-        # Spark stores an empty text in the folder of nulls. Folder columns are never null, so this restores it.
-        return scan.where(F.isnotnull(always_set)).fillna("", self.folders).select(*self.schema.names)
-
-    def _folders_of(self, rows: DataFrame) -> Column:
-        """A partition filter for the folders that ``rows`` can fall in. Only folder names are collected."""
+    def _scan_near(self, rows: DataFrame) -> DataFrame:
+        """A scan of only those folders that ``rows`` can fall in. Nothing but folder names is collected."""
         known = [folder for folder in self.layout if folder.source in rows.columns]
         if not known:
-            return F.lit(True)
-        found = rows.agg(*(F.collect_set(folder.value) for folder in known)).first()
-        return all_of(F.col(folder.name).isin(values) | F.isnull(folder.name) for folder, values in zip(known, found))
+            return self._scan()
+        found = rows.selectExpr(f"collect_set({_folder_key([folder.value for folder in known])})").first()[0]
+        return self._scan().where(_is_among([folder.name for folder in known], found))
 
-    def _placed(self, rows: DataFrame, is_new: bool) -> DataFrame:
-        computed = {folder.name: folder.value for folder in self.layout if folder.rule}
-        return self._conform(rows).withColumns({**computed, "is_new": F.lit(is_new)})
-
-    def _write(self, placed: DataFrame, mode: str) -> int:
+    def _rows(self, scan: DataFrame) -> DataFrame:
+        always_set = next(name for name in self.order if name not in self.folders)
+        # Spark stores an empty text in the folder of nulls. Folder columns are never null, so this restores it.
+        restored = {name: f"ifnull(`{name}`, '') `{name}`" for name in self.folders}
+        columns = [restored.get(name, f"`{name}`") for name in self.schema.names]
+        return scan.where(f"`{always_set}` is not null").selectExpr(*columns)
+
+    def _write(self, rows: DataFrame, kept: DataFrame | None = None, mode: str = "overwrite") -> "_Written":
+        computed = [f"{folder.value} as {folder.name}" for folder in self.layout if folder.rule]
+        placed = self._conform(rows, *computed, "true as is_new")
+        if kept is not None:
+            placed = placed.union(self._conform(kept, *computed, "false as is_new"))
+        if self.rebalance:
+            placed = placed.hint("rebalance", *self.folders)
         written = Observation()
-        # Rebalancing merges small folders into one task and splits a large folder over many.
-        balanced = placed.hint("rebalance", *self.folders).observe(written, F.count_if("is_new").alias("rows"))
-        ordered = balanced.drop("is_new").sortWithinPartitions(*dict.fromkeys([*self.folders, *self.order]))
+        measures = ("count_if(is_new) as rows", f"collect_set({_folder_key(self.folders)}) as folders")
+        self._save(placed.observe(written, *map(F.expr, measures)).drop("is_new"), mode)
+        return _Written(**written.get)
+
+    def _save(self, placed: DataFrame, mode: str) -> None:
+        ordered = placed.sortWithinPartitions(*dict.fromkeys([*self.folders, *self.order]))
         writer = ordered.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.folders).parquet(self.path)
-        return written.get["rows"]
+
+
+class _Written(NamedTuple):
+    rows: int
+    folders: list[str]
+
+
+def _folder_key(values: Sequence[str]) -> str:
+    """SQL for one text that identifies a folder by the values of its partition columns."""
+    return f"array_join(array({', '.join(values)}), char(0), '')"
+
+
+def _is_among(columns: Sequence[str], folder_keys: list[str]) -> Column:
+    return F.expr(_folder_key(columns)).isin(folder_keys)
 
 
 @dataclass(frozen=True)

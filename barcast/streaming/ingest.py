@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from barcast.functions.clock import hour_start
 from barcast.operators import payloads
+from barcast.operators.payloads import RECENCY, SNAPSHOT
 from barcast.operators.rows import greatest_row
 from barcast.plans.ingest import quarantine
 from barcast.sources import schemas
 from barcast.sources.store import Store
-from barcast.sources.tables import Folder
 from barcast.streaming.job import StreamJob
 
-_SNAPSHOT = ("pair", "ingest_date")
 _INTRADAY_BAR = ("symbol", "bar_interval", "timestamp")
 
 
@@ -23,20 +22,17 @@ class DailyIngest(StreamJob):
 
     name = "daily_ingest"
 
-    def __init__(self, store: Store):
-        super().__init__(store)
-        self.origins = store.table("snapshot_origins", schemas.SNAPSHOT_ORIGINS, [Folder("ingest_date")], "pair")
-
     def transform(self, responses: DataFrame) -> DataFrame:
         return payloads.check_payloads(responses)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         quarantine(payloads.rejected_payloads(batch), self.store)
-        # The winning response is noted first. It still wins if the batch is replayed, so its bars cannot be lost.
         offered = payloads.tag_bars(payloads.accepted_payloads(batch))
-        self.origins.merge(offered, lambda rows: greatest_row(rows, _SNAPSHOT, payloads.RECENCY))
-        winners = self.origins.read_matching(offered.select("ingest_date", "payload_id"))
-        self.store.write_raw_snapshot(payloads.daily_snapshots(batch.join(winners, "payload_id", "semi")))
+        stored = self.store.raw_daily.read_matching(offered.select(*SNAPSHOT))
+        origins = stored.select(*SNAPSHOT, *RECENCY).distinct().select(*SNAPSHOT, F.struct(*RECENCY).alias("origin"))
+        is_newer = F.isnull("origin") | (F.struct(*RECENCY) > F.col("origin"))
+        newer = offered.join(origins, list(SNAPSHOT), "left").where(is_newer).drop("origin")
+        self.store.write_raw_snapshot(payloads.daily_snapshots(newer), snapshots=newer)
 
     def result(self) -> DataFrame:
         return self.store.read_raw_snapshots()

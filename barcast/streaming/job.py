@@ -42,8 +42,9 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", self.store.path(f"checkpoints/{self.name}")).start()
 
     def _sink(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.apply(batch, batch_id)
+        # Spark 4.1 cannot cache a sorted aggregate's batch as it is. A real projection in between clears its order.
+        with cached(batch.withColumn("batch_id", F.lit(batch_id))) as numbered:
+            self.apply(numbered.drop("batch_id"), batch_id)
 
 
 def read_stream(
