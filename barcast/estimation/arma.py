@@ -115,7 +115,7 @@ def _coefficients(points: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndar
 
 def _describe(sample: Sample, order: Order, points: np.ndarray) -> list[dict]:
     ar, ma = _coefficients(points[:, None, None], order)
-    fields = {"ar": ar, "ma": ma, **evaluate(sample, ar, ma)._asdict()}
+    fields = {"ar": ar, "ma": ma, **evaluate(sample, ar, ma, careful=True)._asdict()}
     return [dict(zip(fields, row)) for row in zip(*(values[:, 0, 0].tolist() for values in fields.values()))]
 
 

@@ -46,10 +46,12 @@ def summarize(series: Sequence[np.ndarray]) -> Sample:
     return Sample(lengths, np.array([values @ values for values in series]), terms)
 
 
-def evaluate(sample: Sample, ar: np.ndarray, ma: np.ndarray) -> Evaluation:
+def evaluate(sample: Sample, ar: np.ndarray, ma: np.ndarray, careful: bool = False) -> Evaluation:
     """Evaluate stationary, invertible models ``x[t] = sum(ar[i]*x[t-i]) + e[t] + sum(ma[j]*e[t-j])``.
 
-    ``ar`` and ``ma`` have the axes (series, candidate, candidate, lag), of which the first three broadcast.
+    ``ar`` and ``ma`` have the axes (series, candidate, candidate, lag), of which the first three broadcast. The closed
+    form loses digits on a series that is almost perfectly predictable. That does not mislead a search, but a result
+    should be evaluated with ``careful``, which adds the shocks up one by one.
     """
     size = max(ar.shape[-1], ma.shape[-1], 1)
     ar, ma = (np.concatenate([c, np.zeros((*c.shape[:-1], size - c.shape[-1]))], axis=-1) for c in (ar, ma))
@@ -72,14 +74,29 @@ def evaluate(sample: Sample, ar: np.ndarray, ma: np.ndarray) -> Evaluation:
     precision = ar_precision + loading.mT @ (energy - decay.mT @ energy @ decay) @ loading
     covariance, carried = np.linalg.inv(precision), decay @ loading
     first_state = covariance @ evidence
+    total = shocks - evidence.mT @ first_state
+    if careful:
+        total = _squared_shocks(sample, transition, gain, loading @ first_state)
+        total += first_state.mT @ ar_precision @ first_state
 
-    sigma2 = (shocks - evidence.mT @ first_state)[..., 0, 0] / length
+    sigma2 = total[..., 0, 0] / length
     log_determinant = np.linalg.slogdet(precision)[1] - np.linalg.slogdet(ar_precision)[1]
     loglik = -length / 2 * (np.log(2 * np.pi * np.where(sigma2 > 0, sigma2, np.inf)) + 1) - log_determinant / 2
     state_cov = sigma2[..., None, None] * (carried @ covariance @ carried.mT)
     return Evaluation(loglik, sigma2, (state + carried @ first_state)[..., 0], state_cov)
 
 
+def _squared_shocks(sample: Sample, transition: np.ndarray, gain: np.ndarray, start: np.ndarray) -> np.ndarray:
+    values = sample.terms[:, None, None, 2, :, None]
+    padded = values.shape[-2]
+    effects = _powers(transition, padded)[0][..., :: transition.shape[-1], :]
+    spectrum = np.fft.rfft(values, 2 * padded, axis=-2) * np.fft.rfft(effects @ gain, 2 * padded, axis=-2)
+    shocks = values - effects @ start
+    shocks[..., 1:, :] -= np.fft.irfft(spectrum, axis=-2)[..., : padded - 1, :]
+    shocks *= np.arange(padded)[:, None] < sample.length[:, None, None, None, None]
+    return shocks.mT @ shocks
+
+
 def _lag_matrices(tail: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How ``1 + tail[0]*B + ...`` acts on the first values and on those before them, and its Schur-Cohn matrix."""
     size = tail.shape[-1]

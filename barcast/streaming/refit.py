@@ -60,5 +60,5 @@ class RefitOnDrift(StreamJob):
         return self.refits.read().join(forecast, ["pair", "trained_at"], "left").select(
             *("pair", "version", "trained_at", "train_end", "reason"),
             *("new_returns", "model_mae", "naive_mae", "variance_ratio"),
-            *("n_returns", "phi", "theta", "sigma2", "final_mean"),
+            *("n_returns", "phi", "theta", "sigma2", "loglik", "final_mean"),
         )

@@ -1,13 +1,18 @@
 """Helpers to build small inputs and to compare results."""
 
+import json
 import math
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
+from itertools import product
+from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.sources import schemas
+from tests import brute_force
 
 RUN = datetime(2025, 7, 1, 22)
 NAN, INF = math.nan, math.inf
@@ -85,3 +90,33 @@ def raw_bar(date: str, close: float | None = 1.0, pair: str = "AAA_BBB", ingest_
 
 def raw_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(list(rows), schemas.RAW_DAILY)
+
+
+def is_fittable(returns: np.ndarray, min_returns: int = 10) -> bool:
+    return len(returns) >= min_returns and bool(returns.any())
+
+
+def assert_best_fit(row: dict, returns: np.ndarray) -> None:
+    """The row's estimates belong to its ARMA(1,1) coefficients, and no grid point or neighbour is more likely."""
+    point = (row["phi"], row["theta"])
+    recomputed = brute_force.innovations(returns, *point)
+    for name in recomputed.keys() & row.keys():
+        assert math.isclose(row[name], recomputed[name], rel_tol=1e-9, abs_tol=1e-14), name
+    rivals = np.vstack([list(product(np.arange(-9, 10) / 10, repeat=2)), brute_force.neighbours(point)])
+    assert row["loglik"] >= brute_force.innovations(returns, *rivals.T)["loglik"].max() - 1e-4
+
+
+def daily_body(closes: dict[str, float]) -> str:
+    """A made-up response body with a valid bar for each date and close."""
+    series = {date: {"1. open": "1", "2. high": "9", "3. low": "0.5", "4. close": str(c)} for date, c in closes.items()}
+    return json.dumps({"Meta Data": {"note": "ignored"}, "Time Series FX (Daily)": series})
+
+
+def daily_response(
+    number: int, body: str | None, base: str = "AAA", status: int | None = 200, fetched_at: datetime = RUN
+) -> tuple:
+    return number, base, "BBB", fetched_at, status, body
+
+
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
