@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from barcast.defaults import METRICS, SELECTION_METRIC
-from barcast.plans.cleaning import build_features, build_intraday_features
+from barcast.defaults import BACKTEST_MODES, METRICS, SELECTION_METRIC
+from barcast.plans.cleaning import build_features, build_intraday_features, refresh_features
 from barcast.plans.daily_run import STEPS, DailyRun
 from barcast.plans.ingest import ingest_intraday
 from barcast.plans.modelling import train_seasonal
@@ -48,7 +49,8 @@ def run(options: argparse.Namespace) -> None:
     """Do the daily run, or some of its steps. Repeat the run time to resume a run that stopped."""
     store = _store(options)
     responses = read_payloads(store.spark, options.landing, "daily", options.plain_files) if options.landing else None
-    DailyRun(store, options.run_time, responses, metric=options.metric, strict=options.strict).execute(options.steps)
+    settings = {"backtest_mode": options.backtest_mode, "metric": options.metric, "strict": options.strict}
+    DailyRun(store, options.run_time, responses, **settings).execute(options.steps)
 
 
 def features(options: argparse.Namespace) -> None:
@@ -57,6 +59,13 @@ def features(options: argparse.Namespace) -> None:
     build_features(store.read_raw_snapshots(), store, options.pairs)
 
 
+def refresh(options: argparse.Namespace) -> None:
+    """Merge the snapshots from an ingest day on into the features. The first refresh takes all snapshots."""
+    store = _store(options)
+    since = options.since.isoformat() if store.current_bars.exists() else ""
+    refresh_features(store.read_raw_snapshots().where(F.col("ingest_date") >= since), store)
+
+
 def backfill(options: argparse.Namespace) -> None:
     """Add the naive forecasts of missed run days."""
     store = _store(options)
@@ -125,9 +134,11 @@ def _parser() -> argparse.ArgumentParser:
     options = command(run, stored, timed, landed)
     options.add_argument("--landing", help="folder of daily responses, needed by the ingest step")
     options.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS)
+    options.add_argument("--backtest-mode", choices=BACKTEST_MODES, default="replay")
     options.add_argument("--metric", choices=METRICS, default=SELECTION_METRIC, help="what decides the selection")
 
     command(features, stored).add_argument("--pairs", nargs="+")
+    command(refresh, stored).add_argument("since", type=date.fromisoformat)
 
     options = command(backfill, stored, timed)
     options.add_argument("first_day", type=date.fromisoformat)

@@ -25,6 +25,7 @@ SARIMA_HORIZON = 14
 BAND_ALPHA = 0.2
 HISTORY_DAYS = 120
 
+BACKTEST_MODES = ("replay", "holdout")
 METRICS = ("mae", "rmse", "mape")
 SELECTION_METRIC = "mae"
 

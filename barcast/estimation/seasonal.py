@@ -116,6 +116,8 @@ def _filter(values: np.ndarray, coefficients: Sequence, season: int) -> np.ndarr
 
 
 def _add_lagged(values: np.ndarray, weight: np.ndarray, lag: int) -> np.ndarray:
-    lagged = np.zeros_like(values)
-    lagged[..., lag:] = values[..., :-lag]
-    return values + weight * lagged
+    lagged = weight * values[..., :-lag]
+    result = np.empty((*lagged.shape[:-1], values.shape[-1]))
+    result[..., :lag] = values[..., :lag]
+    np.add(values[..., lag:], lagged, out=result[..., lag:])
+    return result

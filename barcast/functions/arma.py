@@ -16,13 +16,12 @@ ESTIMATES = ("phi", "theta", "sigma2", "next_mean", "next_var")
 
 def can_forecast() -> Column:
     """Whether the model is complete, stationary and invertible, with positive variances."""
-    stable = (F.abs("phi") < 1) & (F.abs("theta") < 1)
-    return is_finite(*ESTIMATES) & stable & (F.col("sigma2") > 0) & (F.col("next_var") > 0)
+    return is_finite(*ESTIMATES) & F.expr("abs(phi) < 1 and abs(theta) < 1 and sigma2 > 0 and next_var > 0")
 
 
 def has_coherent_state() -> Column:
     """Whether the model can forecast and its next return is at least as uncertain as one shock."""
-    return can_forecast() & (F.col("next_var") >= F.col("sigma2"))
+    return can_forecast() & F.expr("next_var >= sigma2")
 
 
 def band_quantile(alpha: float) -> float:
@@ -37,65 +36,54 @@ def return_mean(step: Column) -> Column:
     return F.col("next_mean") * F.pow("phi", step - 1)
 
 
-def return_variance(step: Column) -> Column:
+def return_variance(step: str) -> Column:
     """The variance of the return ``step`` steps after training."""
-    phi, theta = F.col("phi"), F.col("theta")
-    added = F.col("sigma2") * (1 + 2 * phi * theta + theta * theta)
-    return F.aggregate(
-        F.array_repeat(added, (step - 1).cast("int")), F.col("next_var"), lambda earlier, new: phi * phi * earlier + new
-    )
+    # expm1 keeps the geometric sum of phi^2 exact when phi is close to one.
+    return F.expr(f"""
+        next_var * pow(phi, 2 * ({step} - 1))
+        + sigma2 * (1 + 2 * phi * theta + theta * theta)
+        * if(phi = 0, least({step} - 1, 1), expm1(2 * ({step} - 1) * ln(abs(phi))) / expm1(2 * ln(abs(phi))))""")
 
 
-def follow_returns(returns: Column | str) -> Column:
+def follow_returns(returns: str) -> Column:
     """Feed an array of later returns to the model, one at a time, without changing its coefficients.
 
     Gives a struct of the new ``next_mean`` and ``next_var`` and three scores of the one-step forecasts made on
     the way: ``model_mae``, ``naive_mae`` (that of predicting zero) and ``variance_ratio`` (the mean squared error
     in units of the predicted variance). The scores are null for an empty array.
     """
-    phi, theta, sigma2 = F.col("phi"), F.col("theta"), F.col("sigma2")
-
-    def observe(state: Column, value: Column) -> Column:
-        error, ratio = value - state["mean"], state["ratio"]
-        return F.struct(
-            (phi * value + theta * error / ratio).alias("mean"),
-            (1 + theta * theta - theta * theta / ratio).alias("ratio"),
-            (state["missed"] + F.abs(error)).alias("missed"),
-            (state["moved"] + F.abs(value)).alias("moved"),
-            (state["squares"] + error * error / ratio).alias("squares"),
-        )
-
-    def finish(state: Column) -> Column:
-        count = F.size(returns)
-        return F.struct(
-            state["mean"].alias("next_mean"),
-            (sigma2 * state["ratio"]).alias("next_var"),
-            F.try_divide(state["missed"], count).alias("model_mae"),
-            F.try_divide(state["moved"], count).alias("naive_mae"),
-            F.try_divide(state["squares"], count * sigma2).alias("variance_ratio"),
-        )
-
-    start = F.struct(
-        F.col("next_mean").alias("mean"),
-        F.try_divide("next_var", sigma2).alias("ratio"),
-        *(F.lit(0.0).alias(total) for total in ("missed", "moved", "squares")),
-    )
-    return F.aggregate(returns, start, observe, finish)
+    return F.expr(f"""
+        aggregate(
+            {returns},
+            struct(next_mean as mean, try_divide(next_var, sigma2) as ratio, 0d as missed, 0d as moved, 0d as squares),
+            (past, value) -> struct(
+                phi * value + theta * (value - past.mean) / past.ratio as mean,
+                1 + theta * theta - theta * theta / past.ratio as ratio,
+                past.missed + abs(value - past.mean) as missed,
+                past.moved + abs(value) as moved,
+                past.squares + pow(value - past.mean, 2) / past.ratio as squares),
+            past -> struct(
+                past.mean as next_mean,
+                sigma2 * past.ratio as next_var,
+                try_divide(past.missed, size({returns})) as model_mae,
+                try_divide(past.moved, size({returns})) as naive_mae,
+                try_divide(past.squares, size({returns}) * sigma2) as variance_ratio))""")
 
 
 def partial_autocorrelations(acf: Column) -> Column:
     """The partial autocorrelations that belong to an array of autocorrelations from lag 1 (Durbin-Levinson)."""
 
-    def raise_order(state: Column, value: Column) -> Column:
-        weights = state["weights"]
+    def raise_order(fit: Column, value: Column) -> Column:
+        weights = fit["weights"]
         earlier = F.slice(acf, 1, F.size(weights))
-        last = F.try_divide(value - dot(weights, F.reverse(earlier)), 1 - dot(weights, earlier))
-        return F.transform(F.array(last), lambda partial: extend(state, partial))[0]
+        partial = F.try_divide(value - dot(weights, F.reverse(earlier)), 1 - dot(weights, earlier))
+        # Passing it through a lambda evaluates it once instead of once per weight.
+        return F.transform(F.array(partial), lambda known: extend(fit, known))[0]
 
-    def extend(state: Column, partial: Column) -> Column:
-        weights = F.zip_with(state["weights"], F.reverse(state["weights"]), lambda own, mirror: own - partial * mirror)
+    def extend(fit: Column, partial: Column) -> Column:
+        weights = F.zip_with(fit["weights"], F.reverse(fit["weights"]), lambda own, mirror: own - partial * mirror)
         return F.struct(
-            F.array_append(weights, partial).alias("weights"), F.array_append(state["pacf"], partial).alias("pacf")
+            F.array_append(weights, partial).alias("weights"), F.array_append(fit["pacf"], partial).alias("pacf")
         )
 
     empty = F.array().cast("array<double>")

@@ -1,28 +1,19 @@
 """Tests and small formulas on prices."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of any number of conditions."""
-    return reduce(and_, conditions, F.lit(True))
-
-
-def is_finite(*values: Column | str) -> Column:
-    """True if no value is null, NaN or infinite, and false otherwise. Never null itself."""
-    columns = [F.col(value) if isinstance(value, str) else value for value in values]
+def is_finite(*columns: str) -> Column:
+    """True if no column is null, NaN or infinite, and false otherwise. Never null itself."""
     # Spark orders NaN above infinity, so two comparisons suffice, and Parquet scans can take them as filters.
-    return all_of(column.isNotNull() & (column > float("-inf")) & (column < float("inf")) for column in columns)
+    tests = (f"{name} is not null and {name} > double('-inf') and {name} < double('inf')" for name in columns)
+    return F.expr(" and ".join(tests))
 
 
-def is_number(value: Column | str) -> Column:
-    """True unless the value is null or NaN."""
-    return F.isnotnull(value) & ~F.isnan(value)
+def is_number(*columns: str) -> Column:
+    """True if no column is null or NaN."""
+    return F.expr(" and ".join(f"{name} is not null and not isnan({name})" for name in columns))
 
 
 def log_ratio(later: Column | str, earlier: Column | str) -> Column:

@@ -4,16 +4,16 @@ A stored forecast has no target date. Its origin is the series' latest close dat
 points k calendar days past the origin.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.defaults import BAND_ALPHA, NAIVE, NAIVE_HORIZON, PAIR, SARIMA
 from barcast.functions.clock import day_of, days_after
-from barcast.functions.metrics import error_metrics, mae
+from barcast.functions.metrics import error_metrics, mae, mape, rmse
 from barcast.functions.numeric import is_finite
-from barcast.operators.series import by_date, close_before, whole_series
+from barcast.operators.series import by_date, close_before, to_calendar
 
 # SARIMA counts as better in hindsight only if it wins by more than this.
 HINDSIGHT_MARGIN = 1e-12
@@ -111,24 +111,28 @@ def revisions(forecasts: DataFrame, series: DataFrame, keys: Sequence[str] = PAI
     return revised.join(_actuals(series, keys), [*keys, "target_date"], "left").select(*revised.columns, "actual")
 
 
-def _later_closes(series: DataFrame, horizon: int, keys: Sequence[str]) -> DataFrame:
-    """Each row once for every close up to ``horizon`` calendar days later, as ``step`` and ``later``."""
-    # Dates are distinct, so all such closes are among the next `horizon` rows and no self-join is needed.
-    window = by_date(keys)
-    ahead = [
-        F.struct(
-            F.datediff(F.lead("date", rows).over(window), "date").cast("bigint").alias("step"),
-            F.lead("close", rows).over(window).alias("later"),
-        )
-        for rows in range(1, horizon + 1)
+def _by_step(
+    series: DataFrame, horizon: int, measures: Callable[[str], list[Column]], keys: Sequence[str], *extra: Column
+) -> DataFrame:
+    """Per series and ``step``, the ``measures`` of a column with the close exactly that many calendar days later."""
+    # On a full calendar such a close is a plain lead, so rows are neither joined nor multiplied by the horizon.
+    later = {f"later_{step}": F.lead("close", step).over(by_date(keys)) for step in range(1, horizon + 1)}
+    steps = [
+        F.struct(F.lit(step).cast("bigint").alias("step"), F.count(name).alias("observations"), *measures(name))
+        for step, name in enumerate(later, start=1)
     ]
-    paired = series.withColumn("ahead", F.array(*ahead)).select(*series.columns, F.inline("ahead"))
-    return paired.where(F.col("step") <= horizon)
+    origins = to_calendar(series, keys).withColumns(later).where(F.isnotnull("close"))
+    wide = origins.groupBy(*keys).agg(F.array(*steps).alias("steps"), *extra)
+    return wide.select("*", F.inline("steps")).drop("steps").where(F.col("observations") > 0)
 
 
 def naive_errors_by_step(series: DataFrame, horizon: int = NAIVE_HORIZON, keys: Sequence[str] = PAIR) -> DataFrame:
     """The error of the no-change forecast at each step, with every close of the history as an origin."""
-    return _later_closes(series, horizon, keys).groupBy(*keys, "step").agg(*error_metrics("later", "close"))
+
+    def errors(later: str) -> list[Column]:
+        return [metric(later, "close").alias(metric.__name__) for metric in (mae, rmse, mape)]
+
+    return _by_step(series, horizon, errors, keys)
 
 
 def empirical_naive_bands(
@@ -139,13 +143,11 @@ def empirical_naive_bands(
     keys: Sequence[str] = PAIR,
 ) -> DataFrame:
     """The naive forecast with a band from sketched quantiles of the series' own past moves over each step."""
-    anchored = series.withColumn("mean", F.max_by("close", "date").over(whole_series(keys)))
-    moves = F.percentile_approx(F.col("later") / F.col("close"), [alpha / 2, 1 - alpha / 2], BAND_ACCURACY)
-    steps = (
-        _later_closes(anchored, horizon, keys)
-        .groupBy(*keys, "step")
-        .agg(F.count("*").alias("observations"), F.max("mean").alias("mean"), moves.alias("moves"))
-        .where(F.col("observations") >= min_observations)
-    )
-    bounds = {"lower": F.col("mean") * F.col("moves")[0], "upper": F.col("mean") * F.col("moves")[1]}
-    return steps.withColumns(bounds).drop("moves")
+
+    def moves(later: str) -> list[Column]:
+        return [F.percentile_approx(F.try_divide(later, "close"), levels, BAND_ACCURACY).alias("moves")]
+
+    levels = F.lit([alpha / 2, 1 - alpha / 2])
+    steps = _by_step(series, horizon, moves, keys, F.max_by("close", "date").alias("mean"))
+    bounds = [(F.col("mean") * F.col("moves")[index]).alias(name) for index, name in enumerate(("lower", "upper"))]
+    return steps.where(F.col("observations") >= min_observations).select(*keys, "step", "observations", "mean", *bounds)

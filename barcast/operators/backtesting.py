@@ -1,4 +1,9 @@
-"""The two standard backtests that decide which model is active."""
+"""The two backtests that decide which model is active.
+
+In the standard ``replay`` mode the naive model is scored in price units and the stored SARIMA model in return
+units, on returns that it was trained on, so the price level can decide the winner. In ``holdout`` mode both are
+scored on the same returns, which the fit has not seen.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,12 +11,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.defaults import BACKTEST_DAYS, METRICS, NAIVE, PAIR, SARIMA
+from barcast.defaults import BACKTEST_DAYS, BACKTEST_MODES, METRICS, NAIVE, PAIR, SARIMA
 from barcast.functions.arma import return_mean
 from barcast.functions.clock import stamp
 from barcast.functions.metrics import error_metrics
 from barcast.functions.numeric import is_finite
-from barcast.operators.series import calendar_returns, consecutive_closes, tail_days, tail_rows, with_position
+from barcast.operators.series import (
+    calendar_returns,
+    consecutive_closes,
+    tail_days,
+    tail_rows,
+    training_returns,
+    with_position,
+)
+from barcast.operators.validation import fit_before_last
 
 
 def finite_pairs(rows: DataFrame) -> DataFrame:
@@ -31,7 +44,8 @@ def align_by_step(
     """Pair the k-th oldest actual ``value`` with the ``mean`` of forecast step k: by position, not by date."""
     observed = with_position(actuals, keys).select(*keys, "date", "position", F.col(value).alias("y_true"))
     predicted = forecast.select(*keys, F.col("step").alias("position"), F.col("mean").alias("y_pred"))
-    return observed.join(predicted, [*keys, "position"])
+    # Spark sizes a forecast by its models and not by its steps, and might otherwise broadcast a large one.
+    return observed.join(predicted.hint("merge"), [*keys, "position"])
 
 
 def sarima_replay(
@@ -53,26 +67,41 @@ def sarima_replay(
     return finite_pairs(compared)
 
 
-def naive_backtest(series: DataFrame, days: int = BACKTEST_DAYS, keys: Sequence[str] = PAIR) -> DataFrame:
-    """Errors of the no-change forecast over the last ``days`` calendar days, in price units."""
-    scores = naive_one_step(tail_days(series, days, keys), keys).groupBy(*keys).agg(*error_metrics())
-    return scores.withColumns(
-        {"model": F.lit(NAIVE), "model_version": F.lit(None).cast("bigint"), "backtest_days": F.lit(days)}
-    )
+def _is_holdout(mode: str) -> bool:
+    if mode not in BACKTEST_MODES:
+        raise ValueError(f"mode must be one of {BACKTEST_MODES}, not {mode!r}")
+    return mode == "holdout"
+
+
+def naive_backtest(
+    series: DataFrame, days: int = BACKTEST_DAYS, mode: str = "replay", keys: Sequence[str] = PAIR
+) -> DataFrame:
+    """Errors of the no-change forecast: of prices over the last ``days`` calendar days, or of so many returns."""
+    if _is_holdout(mode):
+        tested = tail_rows(calendar_returns(series, keys), days, keys)
+        compared = tested.withColumns({"y_true": F.col("log_return"), "y_pred": F.lit(0.0)})
+    else:
+        compared = naive_one_step(tail_days(series, days, keys), keys)
+    labels = {"model": F.lit(NAIVE), "model_version": F.lit(None).cast("bigint"), "backtest_days": F.lit(days)}
+    return compared.groupBy(*keys).agg(*error_metrics()).withColumns(labels)
 
 
 def sarima_backtest(
-    models: DataFrame, series: DataFrame, n: int = BACKTEST_DAYS, keys: Sequence[str] = PAIR
+    models: DataFrame, series: DataFrame, n: int = BACKTEST_DAYS, mode: str = "replay", keys: Sequence[str] = PAIR
 ) -> DataFrame:
-    """Errors of ``sarima_replay``, in return units.
+    """Errors of ``sarima_replay`` in return units, for the stored model or one refitted before the last ``n`` returns.
 
-    The forecast starts where training ended while the returns were part of the training data, so this score is
-    not out of sample; ``holdout_scores`` and ``walk_forward_scores`` are. Log returns are relative already, so
-    ``mape`` equals ``mae``.
+    The stored model's forecast starts where its training ended, so a replay is not out of sample. A replay also
+    takes log returns to be relative already and reports its ``mae`` as ``mape``.
     """
+    labels = {"model": F.lit(SARIMA), "backtest_days": F.lit(n)}
+    if _is_holdout(mode):
+        refitted = fit_before_last(training_returns(series, keys=keys), n, keys)
+        models = refitted.join(models.select(*keys, "version"), list(keys))
+    else:
+        labels["mape"] = F.col("mae")
     compared = sarima_replay(models, series, n, keys)
-    scores = compared.groupBy(*keys, F.col("version").alias("model_version")).agg(*error_metrics())
-    return scores.withColumns({"mape": F.col("mae"), "model": F.lit(SARIMA), "backtest_days": F.lit(n)})
+    return compared.groupBy(*keys, F.col("version").alias("model_version")).agg(*error_metrics()).withColumns(labels)
 
 
 def backtest_records(scores: DataFrame, run_time: datetime, keys: Sequence[str] = PAIR) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.defaults import PAIR, PRICES
-from barcast.functions.numeric import all_of, is_finite, log_ratio
+from barcast.functions.numeric import is_finite, log_ratio
 from barcast.functions.parsing import parse_day
 from barcast.operators.rows import greatest_row
 
@@ -31,7 +31,7 @@ def dedupe_bars(bars: DataFrame, keys: Sequence[str] = PAIR, *extra: Column) ->
 
 def is_valid_bar() -> Column:
     """Whether open and close are positive and high is at least low. Null if a price that decides is missing."""
-    return (F.col("open") > 0) & (F.col("close") > 0) & (F.col("high") >= F.col("low"))
+    return F.expr("open > 0 and close > 0 and high >= low")
 
 
 def valid_bars(bars: DataFrame, finite: bool = False) -> DataFrame:
@@ -62,7 +62,7 @@ def rejected_bars(raw: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """The bars that cleaning drops, with the ``reason`` and whether some other copy would have passed."""
     reason = (
         F.when(F.isnull("day"), "bad_date")
-        .when(~all_of(F.isnotnull(price) for price in PRICES), "null_price")
+        .when(F.expr(" or ".join(f"{price} is null" for price in PRICES)), "null_price")
         .when(F.col("open") <= 0, "bad_open")
         .when(F.col("high") < F.col("low"), "high_below_low")
         .when(F.col("close") <= 0, "bad_close")

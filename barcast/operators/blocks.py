@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barcast.functions.clock import day_of
+
 
 @dataclass(frozen=True)
 class Running:
@@ -22,6 +24,11 @@ class Running:
     combine: Callable[[Column, Column], Column]
 
 
+def of_days(time: str, days: int = 1) -> Column:
+    """Blocks that span so many calendar days of a time column."""
+    return F.floor(F.unix_date(day_of(time)) / days)
+
+
 def previous(*columns: str) -> Running:
     """A struct of the previous row's columns, null in the first row."""
     return Running(F.struct(*columns), lambda value, window: F.lag(value).over(window), F.max_by, F.coalesce)
@@ -74,9 +81,10 @@ def with_running(
 ) -> DataFrame:
     """Add a column for each function, computed over the whole series in ascending ``order``.
 
-    ``block`` must not be null and must never decrease along the order, as the day of a time does.
+    ``block`` is an integer that never decreases along the order. Neither it nor a key may be null.
     """
-    blocked = rows.withColumn("_block", block)
+    # A nullable block would put a filter under one side of the join, and Spark would compute `rows` twice.
+    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(0)))
     position = F.struct(*order) if len(order) > 1 else order[0]
     totals = blocked.groupBy(*keys, "_block").agg(
         *(function.total(function.value, position).alias(f"_{name}") for name, function in functions.items())
@@ -84,7 +92,7 @@ def with_running(
     across = Window.partitionBy(*keys).orderBy("_block")
     outside = totals.withColumns({f"_{name}": f.window(F.col(f"_{name}"), across) for name, f in functions.items()})
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
-    return blocked.join(outside, [*keys, "_block"], "left").select(
+    return blocked.join(outside, [*keys, "_block"]).select(
         *rows.columns,
         *(f.combine(f.window(f.value, within), F.col(f"_{name}")).alias(name) for name, f in functions.items()),
     )

@@ -18,7 +18,7 @@ from barcast.estimation import similarity
 from barcast.functions.numeric import ordered_values
 from barcast.operators.rows import spread
 from barcast.operators.series import calendar_returns
-from barcast.sources.scratch import materialize
+from barcast.scratch import materialize
 
 MATCHES = "pair_a string, pair_b string, shared_days bigint, correlation double"
 
@@ -34,6 +34,9 @@ OVERLAP = 0.9
 TILE_SIZE = 256
 CELL_SIZE = 2048
 
+# Series that agree in these columns are compared with each other.
+_MEETING = ["band", "code", "low_tile", "high_tile"]
+
 
 def hashing_plan(series_count: int, threshold: float) -> tuple[int, int]:
     """The numbers of bands and of bits per band for so many series."""
@@ -66,41 +69,50 @@ def correlated_pairs(
     by the number of series, so calling this runs jobs and leaves their results in the session's shared folder.
     """
     first_day = last_day - timedelta(days=days - 1)
-    # Every market that trades from Monday to Friday has returns from Tuesday to Friday.
-    common_days = np.isin((np.arange(days) + first_day.weekday()) % 7, (1, 2, 3, 4))
     vectors = materialize(return_vectors(series, first_day, last_day, min_shared_days))
-    bands, bits = hashing_plan(vectors.count(), threshold)
-
-    @F.pandas_udf("array<bigint>")
-    def band_codes(offsets: pd.Series, returns: pd.Series) -> pd.Series:
-        return pd.Series(list(similarity.band_codes(similarity.dense(offsets, returns, days), common_days, bands, bits)))
+    coded = materialize(_with_codes(vectors, first_day, days, *hashing_plan(vectors.count(), threshold)))
+    places = materialize(_tiled_buckets(coded, tile_size))
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        places = cell[["band", "code", "low_tile", "high_tile", "tile"]].assign(row=np.arange(len(cell)))
-        met = places[places.tile == places.low_tile].merge(
-            places[places.tile == places.high_tile], on=["band", "code", "low_tile", "high_tile"]
-        )
+        rows = cell[[*_MEETING, "tile"]].assign(row=np.arange(len(cell)))
+        met = rows[rows.tile == rows.low_tile].merge(rows[rows.tile == rows.high_tile], on=_MEETING)
         met = met[(met.low_tile < met.high_tile) | (met.row_x < met.row_y)]
-        left, right = similarity.first_collisions(np.stack(cell.codes), cell.band.values, met.row_x.values, met.row_y.values)
+        codes, names = np.stack(cell.codes), cell.pair.values
+        left, right = similarity.first_collisions(codes, cell.band.values, met.row_x.values, met.row_y.values)
         shared, correlation = similarity.correlate(similarity.dense(cell.offsets, cell.returns, days), left, right)
-        found = pd.DataFrame(
-            {"pair_a": cell.pair.values[left], "pair_b": cell.pair.values[right], "shared_days": shared}
-        ).assign(correlation=correlation)
-        return found[(shared >= min_shared_days) & (correlation >= threshold)]
+        found = {"pair_a": names[left], "pair_b": names[right], "shared_days": shared, "correlation": correlation}
+        return pd.DataFrame(found)[(shared >= min_shared_days) & (correlation >= threshold)]
 
-    coded = materialize(vectors.withColumn("codes", band_codes("offsets", "returns")))
-    places = materialize(_tiled_buckets(coded, tile_size))
-    cell = F.pmod(F.xxhash64("band", "code", "low_tile", "high_tile"), F.lit(places.count() // CELL_SIZE + 1))
+    cell = F.pmod(F.xxhash64(*_MEETING), F.lit(places.count() // CELL_SIZE + 1))
     cells = spread(places.join(coded, "pair").withColumn("cell", cell), "cell")
     matches = cells.groupBy("cell").applyInPandas(compare, MATCHES)
     return matches.withColumns({"pair_a": F.least("pair_a", "pair_b"), "pair_b": F.greatest("pair_a", "pair_b")})
 
 
+def _with_codes(vectors: DataFrame, first_day: date, days: int, bands: int, bits: int) -> DataFrame:
+    # Every market that trades from Monday to Friday has returns from Tuesday to Friday.
+    common_days = np.isin((np.arange(days) + first_day.weekday()) % 7, (1, 2, 3, 4))
+
+    @F.pandas_udf("array<bigint>")
+    def band_codes(offsets: pd.Series, returns: pd.Series) -> pd.Series:
+        codes = similarity.band_codes(similarity.dense(offsets, returns, days), common_days, bands, bits)
+        return pd.Series(list(codes))
+
+    return vectors.withColumn("codes", band_codes("offsets", "returns"))
+
+
 def _tiled_buckets(coded: DataFrame, tile_size: int) -> DataFrame:
     """Each member of a shared bucket, once for every tile that its own ``tile`` has to meet."""
     members = coded.select("pair", F.posexplode("codes").alias("band", "code"))
     members = members.where(F.col("code") != similarity.NO_CODE)
-    shared = members.groupBy("band", "code").count().where(F.col("count") > 1)
+    fingerprint = F.bit_xor(F.xxhash64("pair")).alias("fingerprint")
+    buckets = members.groupBy("band", "code").agg(F.count("*").alias("count"), fingerprint)
+    # Close matches share a bucket in most bands. Of buckets with the same members, the first is enough.
+    shared = (
+        buckets.where(F.col("count") > 1)
+        .groupBy("count", "fingerprint")
+        .agg(F.min("band").alias("band"), F.min_by("code", "band").alias("code"))
+    )
     tiles = F.ceil(F.col("count") / tile_size)
     meetings = members.join(shared, ["band", "code"]).withColumns(
         {"tile": F.pmod(F.xxhash64("pair"), tiles), "other": F.explode(F.sequence(F.lit(0), tiles - 1))}

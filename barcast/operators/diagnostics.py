@@ -1,5 +1,6 @@
 """Checks of close series and of the assumptions that the models make about them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -59,14 +60,23 @@ def spikes(series: DataFrame, threshold: float = 10.0, min_returns: int = 10, ke
 
 def volatility(series: DataFrame, widths: Sequence[int] = (20, 180), keys: Sequence[str] = PAIR) -> DataFrame:
     """Each return with the sample standard deviation of the last so many returns, null until there are enough."""
-    window = by_date(keys)
-    columns = [
-        F.when(
-            F.row_number().over(window) >= width, F.stddev_samp("log_return").over(window.rowsBetween(1 - width, 0))
-        ).alias(f"volatility_{width}")
-        for width in widths
-    ]
-    return _bar_returns(series, keys).select(*keys, "date", "log_return", *columns)
+    # Spark aggregates a sliding frame anew for every row. So only a short frame slides, and wider ones are put
+    # together from lagged copies of it: their variance is the mean of its variances plus the variance of its means.
+    window, piece = by_date(keys), math.gcd(*widths)
+    frame = window.rowsBetween(1 - piece, 0)
+    moments = F.struct(F.avg("log_return").over(frame).alias("mean"), F.var_pop("log_return").over(frame).alias("var"))
+    rows = _bar_returns(series, keys).select(
+        *keys, "date", "log_return", F.when(F.row_number().over(window) >= piece, moments).alias("moments")
+    )
+    lagged = [F.lag("moments", lag).over(window).alias(f"piece_{lag}") for lag in range(0, max(widths), piece)]
+
+    def deviation(width: int) -> str:
+        pieces = [f"piece_{lag}" for lag in range(0, width, piece)]
+        mean = f"({' + '.join(f'{name}.mean' for name in pieces)}) / {len(pieces)}"
+        squares = " + ".join(f"{name}.var + ({name}.mean - {mean}) * ({name}.mean - {mean})" for name in pieces)
+        return f"sqrt(({squares}) * {piece} / {width - 1}) as volatility_{width}"
+
+    return rows.select("*", *lagged).selectExpr(*keys, "date", "log_return", *map(deviation, widths))
 
 
 def autocorrelations(rows: DataFrame, value: str, lags: int = LAGS, keys: Sequence[str] = PAIR) -> DataFrame:

@@ -32,7 +32,8 @@ def degraded_models(
 
     The reason is ``no_usable_model``, ``worse_than_naive`` or ``variance_shift``.
     """
-    live = series.select(*keys).distinct().join(advance_models(latest_estimates(models, keys), series, keys), list(keys), "left")
+    advanced = advance_models(latest_estimates(models, keys), series, keys)
+    live = series.select(*keys).distinct().join(advanced, list(keys), "left")
     reason = (
         F.when(F.isnull("version"), "no_usable_model")
         .when(F.col("new_returns") < rule.min_returns, None)

@@ -43,7 +43,7 @@ def target_return(bars: DataFrame, ahead: int = 1, keys: Sequence[str] = PAIR) -
 
 
 def _is_complete() -> Column:
-    return is_number("log_return") & is_number(LABEL)
+    return is_number("log_return", LABEL)
 
 
 def drop_incomplete(features: DataFrame) -> DataFrame:
@@ -120,6 +120,6 @@ def feature_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = PAIR)
 
 def learning_examples(features: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """The label and an array of ``inputs`` that do not depend on the price level, where all of them are finite."""
-    relative = [F.try_divide(name, "close") for name in ("range", "body")]
-    inputs = [F.col("log_return"), F.col("gap_days").cast("double"), *relative]
-    return features.where(is_finite(LABEL, *inputs)).select(*keys, "date", LABEL, F.array(*inputs).alias("inputs"))
+    inputs = ("log_return", "gap_days", "range", "body")
+    relative = features.withColumns({name: F.try_divide(name, "close") for name in ("range", "body")})
+    return relative.where(is_finite(LABEL, *inputs)).select(*keys, "date", LABEL, F.array(*inputs).alias("inputs"))

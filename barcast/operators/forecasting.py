@@ -58,10 +58,8 @@ def past_naive_forecasts(
 
 def forecast_returns(models: DataFrame, horizon: int = SARIMA_HORIZON) -> DataFrame:
     """Add to each ARMA(1,1) model the ``mean`` and standard error ``se`` of the return at each step after training."""
-    step = F.col("step")
-    return with_steps(models, horizon).withColumns(
-        {"mean": arma.return_mean(step), "se": F.sqrt(arma.return_variance(step))}
-    )
+    moments = {"mean": arma.return_mean(F.col("step")), "se": F.sqrt(arma.return_variance("step"))}
+    return with_steps(models, horizon).withColumns(moments)
 
 
 def forecast_from_state(models: DataFrame, horizon: int = SARIMA_HORIZON, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -153,12 +151,15 @@ def advance_models(models: DataFrame, series: DataFrame, keys: Sequence[str] = P
         .groupBy(*keys)
         .agg(ordered_values("log_return", "date").alias("returns"), F.max("date").alias("last_return"))
     )
-    returns = F.coalesce("returns", F.array().cast("array<double>"))
-    advanced = coherent.join(unseen, list(keys), "left").withColumn("after", arma.follow_returns(returns))
+    advanced = (
+        coherent.join(unseen, list(keys), "left")
+        .withColumn("returns", F.coalesce("returns", F.array().cast("array<double>")))
+        .withColumn("after", arma.follow_returns("returns"))
+    )
     return advanced.select(
         *keys,
         "version",
-        F.size(returns).cast("bigint").alias("new_returns"),
+        F.size("returns").cast("bigint").alias("new_returns"),
         F.coalesce("last_return", "train_end").alias("state_date"),
         "after.*",
     )

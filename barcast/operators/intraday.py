@@ -36,7 +36,7 @@ def clean_intraday(raw: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
 
 def week_block() -> Column:
     """The block of a bar in windows over a symbol: at most 604,800 bars, even at one a second."""
-    return F.trunc(day_of("bar_time"), "week")
+    return blocks.of_days("bar_time", 7)
 
 
 def _minute_of_day() -> Column:
@@ -53,9 +53,8 @@ def intraday_bar_features(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> Data
 
     The first and last bar of each series lack a neighbour and are dropped.
     """
-    linked = blocks.with_running(
-        bars, keys, ["bar_time"], week_block(), before=blocks.previous("bar_time", "close"), after=blocks.following("close")
-    )
+    neighbours = {"before": blocks.previous("bar_time", "close"), "after": blocks.following("close")}
+    linked = blocks.with_running(bars, keys, ["bar_time"], week_block(), **neighbours)
     inner = candle_shape(linked).where(F.isnotnull("before") & F.isnotnull("after"))
     return inner.select(
         *keys,

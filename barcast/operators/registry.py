@@ -70,5 +70,5 @@ def models_to_retrain(
         .when(~F.col("is_fit"), "failed_fit")
         .when(F.datediff("last_date", "train_end") > max_age_days, "stale")
     )
-    judged = state.select(*keys, reason.alias("reason"), "last_date", "last_close", "version", "train_end", "new_closes")
-    return judged.where(F.isnotnull("reason"))
+    due = state.withColumn("reason", reason).where(F.isnotnull("reason"))
+    return due.select(*keys, "reason", "last_date", "last_close", "version", "train_end", "new_closes")

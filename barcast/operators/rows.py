@@ -13,9 +13,9 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]
     copies before the shuffle, and it also runs on streams. ``extra`` adds aggregates over all of a key's rows.
     """
     ranked = [*precedence, *(name for name in rows.columns if name not in (*keys, *precedence))]
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("best"), *extra)
-    added = best.columns[len(keys) + 1 :]
-    return best.select(*(name if name in keys else f"best.{name}" for name in rows.columns), *added)
+    best = rows.groupBy(*keys).agg(F.expr(f"max(struct(`{'`, `'.join(ranked)}`)) as _best"), *extra)
+    columns = [*rows.columns, *best.columns[len(keys) + 1 :]]
+    return best.selectExpr(*(f"_best.`{name}`" if name in ranked else f"`{name}`" for name in columns))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -31,38 +31,52 @@ MIN_RETURNS = 3 * SESSION_BARS
 # Season lengths to search: an hour, half a session and a session.
 SEASONS = (4, 13, 26)
 
-_FIT = "shape array<int>, coefficients array<double>, sigma2 double, bic double, means array<double>, effects array<double>"
+_FIT = (
+    "shape array<int>, coefficients array<double>, sigma2 double, bic double, "
+    "means array<double>, effects array<double>"
+)
 
 
 def session_steps(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
-    """The steps between clean regular-session bars, across nights and holes. ``age`` counts the later steps."""
-    closes = regular_session(bars).select(*keys, "bar_time", "close")
+    """The steps from ``prev_close`` to ``close`` between clean regular-session bars, across nights and holes.
+
+    ``age`` counts the later steps of the series and ``n_returns`` all of them.
+    """
     linked = blocks.with_running(
-        closes, keys, ["bar_time"], week_block(), before=blocks.previous("close"), age=blocks.rows_after()
+        regular_session(bars).select(*keys, "bar_time", "close"),
+        keys,
+        ["bar_time"],
+        week_block(),
+        before=blocks.previous("close"),
+        earlier=blocks.rows_before(),
+        age=blocks.rows_after(),
     )
-    return linked.where(F.isnotnull("before")).withColumn("prev_close", F.col("before.close")).drop("before")
+    columns = {"prev_close": F.col("before.close"), "n_returns": F.col("earlier") + F.col("age")}
+    return linked.where(F.isnotnull("before")).withColumns(columns).drop("before", "earlier")
 
 
 def _histories(values: DataFrame, block_length: int, keys: Sequence[str]) -> DataFrame:
-    """Reduce rows of ``age`` and ``value`` to one bounded row per series: ``recent`` values and a ``spectrum``."""
+    """Reduce steps with a ``value`` to one bounded row per series: its ``recent`` values and a ``spectrum``."""
 
     @F.pandas_udf("array<double>")
     def block_spectrum(block: pd.Series, later: pd.Series) -> pd.Series:
         return pd.Series(map(seasonal.block_spectrum, block, later), dtype=object)
 
-    block = F.floor(F.col("age") / block_length).alias("block")
-    packed = values.groupBy(*keys, block).agg(ordered_values("value", -F.col("age")).alias("values"))
+    def pack(rows: DataFrame) -> DataFrame:
+        block = F.floor(F.col("age") / block_length).alias("block")
+        return rows.groupBy(*keys, block).agg(ordered_values("value", -F.col("age")).alias("values"))
+
+    packed = pack(values.where(F.col("n_returns") > block_length))
     later = packed.select(*keys, (F.col("block") + 1).alias("block"), F.col("values").alias("later"))
     spectra = (
-        packed.where(F.col("block") > 0)
-        .join(later, [*keys, "block"])
+        packed.join(later, [*keys, "block"])
         .select(*keys, F.posexplode(block_spectrum("values", "later")).alias("frequency", "power"))
         .groupBy(*keys, "frequency")
         .agg(F.sum("power").alias("power"))
         .groupBy(*keys)
         .agg(ordered_values("power", "frequency").alias("spectrum"))
     )
-    recent = packed.where(F.col("block") == 0).select(*keys, F.col("values").alias("recent"))
+    recent = pack(values.where(F.col("age") < block_length)).select(*keys, F.col("values").alias("recent"))
     return recent.join(spectra, list(keys), "left")
 
 
@@ -96,9 +110,9 @@ def fit_seasonal_models(
 
     ``steps`` come from ``session_steps`` and are read several times. Short or constant series are left out.
     """
-    values = steps.select(*keys, "age", log_ratio("close", "prev_close").alias("value"))
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("n_returns"), F.bool_or(F.col("value") != 0).alias("moves"))
-    fittable = sizes.where(F.col("moves") & (F.col("n_returns") >= MIN_RETURNS))
+    values = steps.withColumn("value", log_ratio("close", "prev_close"))
+    moves = values.where((F.col("n_returns") >= MIN_RETURNS) & (F.col("value") != 0))
+    fittable = moves.select(*keys, "n_returns").distinct()
     histories = _histories(values, block_length, keys).join(fittable, list(keys))
     fitted = _with_fit(histories, partial(seasonal.fit_shape, shape=seasonal.Shape(1, 1, 1, 1, season)), season, keys)
     return fitted.select(*keys, "n_returns", *_coefficients(), "fit.sigma2", F.col("fit.means").alias("forecast"))
@@ -140,7 +154,7 @@ def forecast_next_session(
 
     series, is_differenced = _differencing(steps, keys), F.col("d") == 1
     value = F.when(is_differenced, log_ratio("close", "prev_close")).otherwise(F.log("close") - F.col("mean_level"))
-    values = steps.join(series, list(keys)).select(*keys, "age", value.alias("value"))
+    values = steps.join(series.drop("n_returns"), list(keys)).withColumn("value", value)
     fitted = _with_fit(_histories(values, block_length, keys).join(series, list(keys)), choose, SESSION_BARS, keys)
 
     so_far = Window.partitionBy(*keys).orderBy("index").rowsBetween(Window.unboundedPreceding, 0)

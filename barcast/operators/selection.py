@@ -50,8 +50,7 @@ def current_scores(
 def select_best_model(scores: DataFrame, keys: Sequence[str] = PAIR, candidates: Sequence[str] = MODELS) -> DataFrame:
     """The candidate with the lowest score, for the series in which every candidate has a finite one.
 
-    The earlier candidate wins a tie. Scores are compared as they are stored, although the standard naive backtest
-    is in price units and the SARIMA one in return units; ``holdout_scores`` compares like with like.
+    The earlier candidate wins a tie. Scores are compared as they are stored, whatever their units.
     """
     ranked = F.struct(
         F.col("score").alias("metric_value"),
@@ -122,7 +121,7 @@ def metric_winners(current: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
             sarima.alias("sarima_value"),
             winner.alias("winner"),
         )
-        return F.when(is_finite(naive, sarima), outcome)
+        return F.when(is_finite(f"{NAIVE}.{metric}", f"{SARIMA}.{metric}"), outcome)
 
     sides = current.groupBy(*keys).agg(
         *(F.max(F.when(F.col("model") == model, F.col("metrics"))).alias(model) for model in MODELS)

@@ -16,16 +16,21 @@ def _mean_power(errors: str, power: int) -> Column:
 
 def _fit_before_test(splits: DataFrame, test_size: int) -> DataFrame:
     """Fit on the first ``n_train`` returns of each row and keep the next ones as ``test``."""
-    parts = {"test": F.slice("returns", F.col("n_train") + 1, test_size), "returns": F.slice("returns", 1, "n_train")}
-    return fit_packed(splits.where(F.col("n_train") > 0).withColumns(parts).where(can_fit()))
+    cut = F.greatest("n_train", F.lit(0))
+    parts = {"test": F.slice("returns", cut + 1, test_size), "returns": F.slice("returns", 1, cut)}
+    return fit_packed(splits.withColumns(parts).where(can_fit()))
+
+
+def fit_before_last(returns: DataFrame, n: int = BACKTEST_DAYS, keys: Sequence[str] = PAIR) -> DataFrame:
+    """The model of each series that can be fitted without its last ``n`` returns, and these as the array ``test``."""
+    return _fit_before_test(pack_returns(returns, keys).withColumn("n_train", F.col("n_returns") - n), n)
 
 
 def holdout_scores(returns: DataFrame, n: int = BACKTEST_DAYS, keys: Sequence[str] = PAIR) -> DataFrame:
     """Fit before the last ``n`` returns and score one multi-step forecast of them against predicting zero."""
-    splits = pack_returns(returns, keys).withColumn("n_train", F.greatest(F.col("n_returns") - n, F.lit(0)))
     errors = F.transform("test", lambda actual, index: actual - return_mean(index + 1))
     scores = (
-        _fit_before_test(splits, n)
+        fit_before_last(returns, n, keys)
         .withColumn("errors", errors)
         .select(
             *keys,

@@ -10,7 +10,7 @@ from barcast.defaults import PAIR, SYMBOL
 from barcast.operators.bars import bar_revisions, dedupe_bars, parse_bar_dates, rejected_bars
 from barcast.operators.features import daily_features, feature_changes, feature_rows
 from barcast.operators.intraday import clean_intraday, intraday_bar_features
-from barcast.sources.scratch import cached
+from barcast.scratch import cached
 from barcast.sources.store import Store
 
 log = logging.getLogger(__name__)

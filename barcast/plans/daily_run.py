@@ -34,6 +34,7 @@ class DailyRun:
     run_time: datetime
     responses: DataFrame | None = None
     closes: DataFrame | None = None
+    backtest_mode: str = "replay"
     metric: str = SELECTION_METRIC
     strict: bool = False
 
@@ -66,10 +67,11 @@ class DailyRun:
         modelling.train(self._series(), self.store, self.run_time)
 
     def backtest_sarima(self) -> None:
-        modelling.backtest_sarima(self._series(), self.store.models.read(), self.store, self.run_time)
+        models = self.store.models.read()
+        modelling.backtest_sarima(self._series(), models, self.store, self.run_time, self.backtest_mode)
 
     def backtest_naive(self) -> None:
-        modelling.backtest_naive(self._series(), self.store, self.run_time)
+        modelling.backtest_naive(self._series(), self.store, self.run_time, self.backtest_mode)
 
     def select(self) -> None:
         backtests, models = self.store.backtests.read(), self.store.models.read()
@@ -83,8 +85,8 @@ class DailyRun:
 
     def report(self) -> None:
         active = self.store.active_models.read()
-        forecasts = self.store.forecasts.read_matching(active.select(day_of("selected_at").alias("run_date")).distinct())
-        publishing.build_report(self._series(), forecasts, active, self.store)
+        run_dates = active.select(day_of("selected_at").alias("run_date")).distinct()
+        publishing.build_report(self._series(), self.store.forecasts.read_matching(run_dates), active, self.store)
 
     def _series(self) -> DataFrame:
         return self.store.read_series() if self.closes is None else self.closes

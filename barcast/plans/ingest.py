@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from barcast.errors import RejectedResponseError
 from barcast.operators import payloads
-from barcast.sources.scratch import cached
+from barcast.scratch import cached
 from barcast.sources.store import Store
 
 log = logging.getLogger(__name__)

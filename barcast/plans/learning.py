@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barcast.functions.clock import stamp
 from barcast.functions.metrics import log_loss, mae, rmse
 from barcast.operators.features import LABEL, learning_examples
-from barcast.sources.scratch import materialize
+from barcast.scratch import materialize
 from barcast.sources.store import Store, run_name
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,7 @@ from barcast.operators import backtesting, fitting, registry, seasonal, selectio
 from barcast.operators.forecasting import advance_models
 from barcast.operators.intraday import clean_intraday
 from barcast.operators.series import usable_closes
-from barcast.sources.scratch import cached, materialize
+from barcast.scratch import cached, materialize
 from barcast.sources.store import Store, run_name
 
 log = logging.getLogger(__name__)
@@ -34,15 +34,17 @@ def train(closes: DataFrame, store: Store, run_time: datetime) -> DataFrame:
     return register_models(fitting.train_models(usable_closes(closes)), store, run_time)
 
 
-def backtest_sarima(closes: DataFrame, models: DataFrame, store: Store, run_time: datetime) -> DataFrame:
-    """Score each pair's latest model, without refitting, and return the records as stored."""
-    scores = backtesting.sarima_backtest(registry.usable_models(models), usable_closes(closes))
+def backtest_sarima(
+    closes: DataFrame, models: DataFrame, store: Store, run_time: datetime, mode: str = "replay"
+) -> DataFrame:
+    """Score each pair's latest model and return the records as stored."""
+    scores = backtesting.sarima_backtest(registry.usable_models(models), usable_closes(closes), mode=mode)
     return store.write_backtests(backtesting.backtest_records(scores, run_time), SARIMA, run_time)
 
 
-def backtest_naive(closes: DataFrame, store: Store, run_time: datetime) -> DataFrame:
+def backtest_naive(closes: DataFrame, store: Store, run_time: datetime, mode: str = "replay") -> DataFrame:
     """Score each pair's no-change forecast and return the records as stored."""
-    scores = backtesting.naive_backtest(usable_closes(closes))
+    scores = backtesting.naive_backtest(usable_closes(closes), mode=mode)
     return store.write_backtests(backtesting.backtest_records(scores, run_time), NAIVE, run_time)
 
 

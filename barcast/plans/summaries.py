@@ -46,9 +46,10 @@ def run_summary(store: Store, run_time: datetime) -> DataFrame:
     )
     of_run = store.reports.read().where(F.col("run_id") == stamp(run_time))
     reports = of_run.groupBy("pair").agg(F.count("*").alias("report_rows"))
-    start = series.select("pair", "feature_rows", "last_date", "last_close")
-    joined = reduce(lambda rows, part: rows.join(part, "pair", "left"), (models, scores, winners, forecasts, reports), start)
-    return joined.fillna(0, ["forecast_rows", "report_rows"])
+    summary = series.select("pair", "feature_rows", "last_date", "last_close")
+    for part in (models, scores, winners, forecasts, reports):
+        summary = summary.join(part, "pair", "left")
+    return summary.fillna(0, ["forecast_rows", "report_rows"])
 
 
 def records_by_run(store: Store, run_times: Sequence[datetime]) -> DataFrame:

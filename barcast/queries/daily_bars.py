@@ -50,7 +50,8 @@ def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_as_of(spark: SparkSession, data_dir: str, ingest_date: str = AS_OF_DAY) -> DataFrame:
     """The feature table as it stood on a past day, without later corrections, to reproduce an old run."""
-    return features.daily_features(bars.price_columns(bars.as_of(read_table(spark, data_dir, "raw_daily"), ingest_date)))
+    known = bars.as_of(read_table(spark, data_dir, "raw_daily"), ingest_date)
+    return features.daily_features(bars.price_columns(known))
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ documents AS (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS
 responses AS (
     SELECT *,
            document -> ('/' || member) AS series,
-           CASE WHEN json_type(document) = 'OBJECT' THEN list_sort(list_distinct(json_keys(document))) END AS found_keys,
+           CASE WHEN json_type(document) = 'OBJECT'
+                THEN list_sort(list_distinct(json_keys(document))) END AS found_keys,
            CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http'
                 WHEN found_keys IS NULL THEN 'not_json_object'
                 WHEN NOT list_contains(found_keys, member) THEN 'missing_series'

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.operators import intraday, seasonal
 from barcast.plans import cleaning, modelling
 from barcast.queries.inputs import RUN_TIME
+from barcast.scratch import materialize
 from barcast.sources.landing import read_table
-from barcast.sources.scratch import materialize
 from barcast.sources.store import Store
 
 

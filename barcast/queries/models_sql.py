@@ -33,7 +33,8 @@ states AS (
            next_mean AS p, next_var / sigma2 AS r
     FROM usable WHERE next_var >= sigma2
     UNION ALL
-    SELECT u.pair, u.t, u.date, x, x - p, {_NEXT_STATE} FROM states s JOIN unseen u ON s.pair = u.pair AND u.t = s.t + 1)
+    SELECT u.pair, u.t, u.date, x, x - p, {_NEXT_STATE}
+    FROM states s JOIN unseen u ON s.pair = u.pair AND u.t = s.t + 1)
 SELECT pair, version, max(t) AS new_returns, max(date) AS state_date, max_by(p, t) AS next_mean,
        sigma2 * max_by(r, t) AS next_var, avg(abs(miss)) AS model_mae, avg(abs(move)) AS naive_mae
 FROM states JOIN usable USING (pair) GROUP BY pair, version, sigma2

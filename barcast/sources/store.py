@@ -1,6 +1,5 @@
 """The tables under one store root, and what replaces what in each of them."""
 
-import dataclasses
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -11,9 +10,9 @@ from barcast.defaults import MODELS, PAIR, SELECTION_METRIC, SYMBOL
 from barcast.functions.clock import naive_utc
 from barcast.operators.payloads import RECENCY, SNAPSHOT
 from barcast.operators.selection import current_scores
+from barcast.scratch import scratch_path
 from barcast.sources import schemas
-from barcast.sources.scratch import scratch_path
-from barcast.sources.tables import Folder, RunLog, Table
+from barcast.sources.tables import CalendarTable, Folder, RunLog, Table
 
 DEFAULT_BUCKETS = 8
 PERIODS = ("day", "week", "month", "year")
@@ -34,6 +33,7 @@ class Store:
     By default a table that is updated at its recent end has a folder per ``period`` of time, and any other table
     one for each of ``buckets`` hashes of the series. Files are sorted by series, so Parquet statistics still skip
     the others. Both settings only decide how much an update rewrites: a large folder is written by many tasks.
+    If ``spark.sql.shuffle.partitions`` is a multiple of ``buckets``, each shuffle partition yields a single file.
 
     ``series_folders`` gives every series folders of its own instead, which suits up to a few thousand series.
     """
@@ -59,12 +59,10 @@ class Store:
 
         self.raw_daily = self.table("raw_daily", schemas.SNAPSHOTS, snapshots, "pair", "date")
         self.rejected_responses = self.table("rejected_responses", schemas.REJECTED_RESPONSES, responses, "payload_id")
-        self.current_bars = self.series_table("current_bars", schemas.CURRENT_BARS, "pair", "date")
+        self.current_bars = self.calendar_table("current_bars", schemas.CURRENT_BARS)
         self.rejected_bars = self.series_table("rejected_bars", schemas.REJECTED_BARS, "pair", "date_text")
         self.bar_revisions = self.series_table("bar_revisions", schemas.BAR_REVISIONS, "pair", "date", "revision")
-        # Features leave their window grouped by pair, so with few folders they need no further shuffle.
-        features = self.series_table("features", schemas.FEATURES, "pair", "date")
-        self.features = dataclasses.replace(features, rebalance=series_folders or buckets > DEFAULT_BUCKETS)
+        self.features = self.calendar_table("features", schemas.FEATURES)
         self.feature_changes = self.log("feature_changes", schemas.FEATURE_CHANGES)
 
         self.raw_intraday = self.series_table("raw_intraday", schemas.RAW_INTRADAY, "symbol", "timestamp")
@@ -94,13 +92,22 @@ class Store:
         period, day = period or self.period, f"try_cast({column} as date)"
         return Folder(column, f"in_{period}", day if period == "day" else f"trunc({day}, '{period}')")
 
+    def by_series(self, column: str) -> Folder:
+        """Folders by series, or by the hash that Spark also shuffles with."""
+        bucket = Folder(column, f"bucket_of_{self.buckets}", f"pmod(hash({column}), {self.buckets})")
+        return Folder(column) if self.series_folders else bucket
+
     def table(self, name: str, ddl: str, layout: Sequence[Folder], *order: str) -> Table:
-        return Table(self.spark, self.path(name), ddl, layout, order)
+        """A table with the given folders."""
+        return Table(self.spark, self.path(name), ddl, layout, order, [folder.name for folder in layout])
 
     def series_table(self, name: str, ddl: str, series: str, *order: str) -> Table:
         """A table with folders by the ``series`` column alone."""
-        bucket = Folder(series, f"bucket_of_{self.buckets}", f"pmod(hash({series}), {self.buckets})")
-        return self.table(name, ddl, [Folder(series) if self.series_folders else bucket], series, *order)
+        return Table(self.spark, self.path(name), ddl, [self.by_series(series)], [series, *order], [series])
+
+    def calendar_table(self, name: str, ddl: str) -> Table:
+        """A table with at most one row per pair and date."""
+        return CalendarTable(self.spark, self.path(name), ddl, [self.by_series("pair")], ["pair", "date"], PAIR)
 
     def log(self, name: str, ddl: str) -> RunLog:
         return RunLog(self.spark, self.path(name), ddl)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from barcast.scratch import cached
 from barcast.sources import files
-from barcast.sources.scratch import cached
 
 
 class Folder(NamedTuple):
@@ -56,13 +56,12 @@ class Table(_Dataset):
     Writes use dynamic partition overwrite: files are staged out of sight and the old ones stay until every task
     has succeeded, so lost executors and failed jobs leave the table as it was.
 
-    ``rebalance`` shuffles rows by folder before a write, which merges small folders into one task and splits a
-    large one over many. Without it every task writes a file to every folder that it has rows for.
+    Before a write, rows are rebalanced by ``shuffle_by``: small groups share a task and a large one is split.
     """
 
     layout: Sequence[Folder]
     order: Sequence[str]
-    rebalance: bool = True
+    shuffle_by: Sequence[str]
 
     @property
     def folders(self) -> list[str]:
@@ -88,10 +87,10 @@ class Table(_Dataset):
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Add the rows whose ``keys`` are not stored yet, touching no stored file. Returns their number."""
         if not self.exists():
-            return self._write(rows, mode="append").rows
+            return self._write(rows, mode="append")["rows"]
         with cached(rows) as offered:
             stored = self._rows(self._scan_near(offered.select(*keys)))
-            return self._write(offered.join(stored, list(keys), "anti"), mode="append").rows
+            return self._write(offered.join(stored, list(keys), "anti"), mode="append")["rows"]
 
     def replace(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> int:
         """Store ``rows`` instead of all stored rows with the same ``keys``. Returns the number of new rows.
@@ -100,7 +99,7 @@ class Table(_Dataset):
         new rows loses its stored ones. With a scope, ``rows`` is computed once and need not be cached.
         """
         if not self.exists():
-            return self._write(rows).rows
+            return self._write(rows)["rows"]
         if scope is None:
             with cached(rows) as offered:
                 return self.replace(offered, keys, scope=offered)
@@ -109,21 +108,27 @@ class Table(_Dataset):
         stored = self._scan_near(processed)
         written = self._write(rows, kept=self._rows(stored).join(processed.distinct(), list(keys), "anti"))
         # Dynamic overwrite skips a folder that gets no row, so an emptied folder is overwritten with a blank one.
-        emptied = stored.where(~_is_among(self.folders, written.folders))
+        emptied = stored.where(~_is_among(self.folders, written["folders"]))
         if not emptied.isEmpty():
             blanks = emptied.select(*self.folders).distinct()
             self._save(blanks.unionByName(stored.limit(0), allowMissingColumns=True), "overwrite")
-        return written.rows
+        return written["rows"]
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``rows``. ``resolve`` reduces stored and new rows together to those that are to be kept.
 
         Rows that compete must fall in the same folder.
         """
-        competing = self._conform(rows)
+        merged = resolve(self._conform(rows))
         if self.exists():
-            competing = competing.union(self._rows(self._scan_near(rows)))
-        self._write(resolve(competing))
+            merged = resolve(self._combine(merged, self._rows(self._scan_near(rows))))
+        self._save(self._placed(merged).drop("is_new"), "overwrite")
+
+    def _combine(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        return new.unionByName(stored)
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.shuffle_by)
 
     def _scan(self) -> DataFrame:
         computed = [folder.name for folder in self.layout if folder.rule]
@@ -149,17 +154,20 @@ class Table(_Dataset):
         columns = [restored.get(name, f"`{name}`") for name in self.schema.names]
         return scan.where(f"`{always_set}` is not null").selectExpr(*columns)
 
-    def _write(self, rows: DataFrame, kept: DataFrame | None = None, mode: str = "overwrite") -> "_Written":
+    def _placed(self, rows: DataFrame, kept: DataFrame | None = None) -> DataFrame:
         computed = [f"{folder.value} as {folder.name}" for folder in self.layout if folder.rule]
         placed = self._conform(rows, *computed, "true as is_new")
         if kept is not None:
             placed = placed.union(self._conform(kept, *computed, "false as is_new"))
-        if self.rebalance:
-            placed = placed.hint("rebalance", *self.folders)
-        written = Observation()
-        measures = ("count_if(is_new) as rows", f"collect_set({_folder_key(self.folders)}) as folders")
-        self._save(placed.observe(written, *map(F.expr, measures)).drop("is_new"), mode)
-        return _Written(**written.get)
+        return self._distribute(placed)
+
+    def _write(self, rows: DataFrame, kept: DataFrame | None = None, mode: str = "overwrite") -> dict:
+        """Write and report the number of new ``rows`` and, if others were kept, the ``folders`` written."""
+        measures, written = [F.expr("count_if(is_new) as rows")], Observation()
+        if kept is not None:
+            measures.append(F.expr(f"collect_set({_folder_key(self.folders)}) as folders"))
+        self._save(self._placed(rows, kept).observe(written, *measures).drop("is_new"), mode)
+        return written.get
 
     def _save(self, placed: DataFrame, mode: str) -> None:
         ordered = placed.sortWithinPartitions(*dict.fromkeys([*self.folders, *self.order]))
@@ -167,9 +175,18 @@ class Table(_Dataset):
         writer.partitionBy(*self.folders).parquet(self.path)
 
 
-class _Written(NamedTuple):
-    rows: int
-    folders: list[str]
+class CalendarTable(Table):
+    """A table with folders by series and at most one row per series and day, so that no series is hot.
+
+    It can be hashed by series without splitting. Spark drops that shuffle if the rows come from a window over the
+    series, and a merge needs no other one for the stored rows.
+    """
+
+    def _combine(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        return self._distribute(new.unionByName(stored))
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(*self.shuffle_by)
 
 
 def _folder_key(values: Sequence[str]) -> str:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barcast.scratch import cached, scratch_path
 from barcast.sources import files
-from barcast.sources.scratch import cached, scratch_path
 from barcast.sources.store import Store
 
 REPLAY_BATCHES = 3

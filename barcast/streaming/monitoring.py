@@ -86,7 +86,7 @@ class BandBreaches(StreamJob):
     def __init__(self, store: Store, forecasts: DataFrame):
         super().__init__(store)
         self.forecasts = forecasts
-        self.closes = store.series_table("band_breach_closes", schemas.DAILY_CLOSES, "pair", "date")
+        self.closes = store.calendar_table("band_breach_closes", schemas.DAILY_CLOSES)
         self.alerts = store.series_table("band_breaches", schemas.BAND_BREACHES, "pair", "run_date", "step")
 
     def transform(self, closes: DataFrame) -> DataFrame:

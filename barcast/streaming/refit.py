@@ -10,8 +10,8 @@ from barcast.operators import forecasting, registry
 from barcast.operators.drift import DriftRule, degraded_models
 from barcast.operators.fitting import train_models
 from barcast.operators.series import usable_closes
+from barcast.scratch import cached
 from barcast.sources import schemas
-from barcast.sources.scratch import cached
 from barcast.sources.store import Store
 from barcast.streaming.job import StreamJob
 from barcast.streaming.monitoring import remember_closes
@@ -33,7 +33,7 @@ class RefitOnDrift(StreamJob):
     def __init__(self, store: Store, rule: DriftRule = DriftRule()):
         super().__init__(store)
         self.rule = rule
-        self.closes = store.series_table("refit_closes", schemas.DAILY_CLOSES, "pair", "date")
+        self.closes = store.calendar_table("refit_closes", schemas.DAILY_CLOSES)
         self.refits = store.log("refits", schemas.REFITS)
 
     def transform(self, closes: DataFrame) -> DataFrame:

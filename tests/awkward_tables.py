@@ -13,6 +13,7 @@ LAST_DAY = date(2025, 6, 30)
 CURRENCIES = [("AAA", "BBB"), ("aaa", "bbb"), ("A_A", "BBB"), ("A", "A_BBB"), (" Ä/€", "B=B%"), ("", ""), ("𝔸", "ﬀ")]
 PAIRS = [*dict.fromkeys("_".join(names) for names in CURRENCIES), "PLAIN", "", "FLAT_X", "WEEKLY_X", "LONE_X", "NAN_X"]
 SYMBOLS = ["ABC", "abc", "A.B-C:D", " É ", ""]
+PRICE_FIELDS = ["1. open", "2. high", "3. low", "4. close"]
 ODD_NUMBERS = [None, math.nan, 0.0, -1.0]
 BAD_BODIES = [None, "", "{}", "[]", "null", "7", '"text"', '{"Note": "später ⚠", "Note": 1, "é": 2, "Z": 3}', "<html>"]
 
@@ -41,14 +42,20 @@ def _moment(chance: random.Random, days: int) -> datetime:
 
 
 def _prices(chance: random.Random, odd: list) -> dict:
-    usual = {"open": [1.0, 1.5], "high": [2.0, 2.5, 2.5, 0.75], "low": [0.5, 0.75, 0.8], "close": [1.0, 1.25, 1.75, 3.0]}
+    usual = {
+        "open": [1.0, 1.5],
+        "high": [2.0, 2.5, 2.5, 0.75],
+        "low": [0.5, 0.75, 0.8],
+        "close": [1.0, 1.25, 1.75, 3.0],
+    }
     return {name: _mostly(chance, chance.choice(values), odd, 0.03) for name, values in usual.items()}
 
 
 def _response(chance: random.Random, number: int, member: str, names: list[str], fields: list[str]) -> dict:
     def bar() -> str:
         odd = [None, "", " 1.5 ", "1,5", "n/a", 2.25, 7, "1e-2", "NaN", "12.0", "1.5d", True, {"a": 1}, [1]]
-        values = {field: _mostly(chance, str(chance.randrange(1, 99)), odd, 0.3) for field in fields if chance.random() < 0.95}
+        present = (field for field in fields if chance.random() < 0.95)
+        values = {field: _mostly(chance, str(chance.randrange(1, 99)), odd, 0.3) for field in present}
         return json.dumps(_mostly(chance, values, [None, "gone", [], {}, 3]), indent=chance.choice([None, 2]))
 
     series = "{" + ", ".join(f"{json.dumps(chance.choice(names))}: {bar()}" for _ in range(12)) + "}"
@@ -68,13 +75,13 @@ def _daily_payloads(chance: random.Random):
     names = [str(LAST_DAY - timedelta(days=back)) for back in range(20)] + ["", "pending"]
     for number in range(150):
         base, quote = chance.choice([*CURRENCIES, ("NEW", "BBB")])
-        response = _response(chance, number, "Time Series FX (Daily)", names, ["1. open", "2. high", "3. low", "4. close"])
+        response = _response(chance, number, "Time Series FX (Daily)", names, PRICE_FIELDS)
         yield {"from_symbol": base, "to_symbol": quote, **response}
 
 
 def _intraday_payloads(chance: random.Random):
     names = [f"2025-0{month}-27 10:{minute:02d}:00" for month in (5, 6) for minute in range(0, 60, 5)] + ["", "n/a"]
-    fields = ["1. open", "2. high", "3. low", "4. close", "5. volume"]
+    fields = [*PRICE_FIELDS, "5. volume"]
     for number in range(100):
         interval = chance.choice(["15min", "15min", "5min", "%s"])
         response = _response(chance, number, f"Time Series ({interval})", names, fields)
@@ -86,7 +93,8 @@ def _raw_daily(chance: random.Random):
     for _ in range(4000):
         base, quote = chance.choice(CURRENCIES[:1] * 3 + CURRENCIES)
         day = LAST_DAY - timedelta(days=chance.randrange(chance.choice([30, 260])))
-        odd = [f" {day} ", f"{day} 21:55:00", f"{day}T08:00:00Z", f"{day:%d/%m/%Y}", "2025-02-30", "2025-6-1", "2025", ""]
+        odd = [f" {day} ", f"{day} 21:55:00", f"{day}T08:00:00Z"]
+        odd += [f"{day:%d/%m/%Y}", "2025-02-30", "2025-6-1", "2025", ""]
         yield {
             "pair": f"{base}_{quote}",
             "date": _mostly(chance, str(day), odd, 0.1),
@@ -133,7 +141,8 @@ def _daily_closes(chance: random.Random):
             is_closed = day.weekday() > (0 if pair == "WEEKLY_X" else 4 if days > 400 else 6)
             if days == 1 or not (is_closed or chance.random() < 0.01):
                 odd = [math.nan, math.inf, 0.0, -2.0] + [price * 10] * (back > 200 and pair != "FLAT_X")
-                yield {"pair": pair, "date": day, "close": math.nan if pair == "NAN_X" else _mostly(chance, price, odd, 0.01)}
+                close = math.nan if pair == "NAN_X" else _mostly(chance, price, odd, 0.01)
+                yield {"pair": pair, "date": day, "close": close}
 
 
 def _model_versions(chance: random.Random):

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 from itertools import product
 from pathlib import Path
@@ -42,24 +42,29 @@ def values_of(frame: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
-def _sort_key(values: Iterable) -> list:
-    """Exact values decide before floats do, so that rounding cannot reorder rows."""
-    parts = [(isinstance(value, float), (0,) if value is None else (1,) if value != value else (2, value)) for value in values]
-    return [part if not is_float else (3,) for is_float, part in parts] + [part for _, part in parts]
+def _sort_key(values: Sequence) -> list:
+    """Nulls and NaN come first. Exact values decide before floats do, so that rounding cannot reorder rows."""
+    parts = [(0,) if value is None else (1,) if value != value else (2, value) for value in values]
+    return [(3,) if isinstance(value, float) else part for value, part in zip(values, parts)] + parts
 
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (actual != actual and expected != expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return type(actual) is type(expected) and actual == expected
 
 
+def _in_order(rows: DataFrame | list[dict]) -> list[dict]:
+    listed = rows_of(rows) if isinstance(rows, DataFrame) else rows
+    return sorted(listed, key=lambda row: _sort_key([row[name] for name in sorted(row)]))
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same rows in any order, with the same column names and types, and floats equal up to rounding."""
-    actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     assert len(actual) == len(expected)
-    ordered = (sorted(rows, key=lambda row: _sort_key(row[name] for name in sorted(row))) for rows in (actual, expected))
-    for found, wanted in zip(*ordered):
+    for found, wanted in zip(actual, expected):
         assert found.keys() == wanted.keys()
         assert all(_same(found[name], wanted[name]) for name in wanted), f"{found} != {wanted}"
 

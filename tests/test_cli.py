@@ -3,8 +3,10 @@ import os
 import pytest
 
 from barcast.cli import main
+from barcast.operators.features import daily_features
 from barcast.queries import catalog
-from tests.support import RUN, values_of
+from barcast.sources.landing import read_table
+from tests.support import RUN, assert_same_rows, values_of
 
 
 @pytest.fixture(scope="module")
@@ -19,11 +21,19 @@ def test_daily_run_in_two_parts_and_a_backfill(store, data):
     main(["features", "--store", store.root, "--pairs", pair])
     assert set(values_of(store.features.read(), "pair")) == {pair}
     main(["run", *common])
-    assert set(values_of(store.reports.read(), "source", "run_id")) == {(name, RUN) for name in ("ACTUAL", "NAIVE", "SARIMA")}
+    charted = set(values_of(store.reports.read(), "source", "run_id"))
+    assert charted == {("ACTUAL", RUN), ("NAIVE", RUN), ("SARIMA", RUN)}
     main(["backfill", *common, "2025-06-30", "2025-07-01"])
     assert len(set(values_of(store.read_forecasts(["NAIVE"]), "run_date"))) == 2
 
 
+def test_the_first_refresh_takes_all_snapshots(spark, store, data):
+    raw = read_table(spark, data, "raw_daily")
+    store.write_raw_snapshot(raw)
+    main(["refresh", "--store", store.root, "2025-06-27"])
+    assert_same_rows(store.features.read(), daily_features(raw))
+
+
 def test_intraday_commands(store, data):
     main(["intraday-ingest", "--store", store.root, "--landing", f"{data}/intraday_payloads.parquet"])
     main(["intraday-models", "--store", store.root])
@@ -31,8 +41,9 @@ def test_intraday_commands(store, data):
 
 
 def test_stream_command_catches_up_and_stops(spark, store, data, tmp_path):
-    spark.read.parquet(f"{data}/raw_daily.parquet").write.parquet(str(tmp_path / "landing"))
-    main(["stream", "daily_features", str(tmp_path / "landing"), "--store", store.root, "--max-bytes-per-batch", "999999"])
+    landing = str(tmp_path / "landing")
+    read_table(spark, data, "raw_daily").write.parquet(landing)
+    main(["stream", "daily_features", landing, "--store", store.root, "--max-bytes-per-batch", "999999"])
     assert not store.features.read().isEmpty() and not spark.streams.active
 
 

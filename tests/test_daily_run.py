@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from barcast.errors import MissingBacktestError, RejectedResponseError
+from barcast.operators.series import training_returns
+from barcast.operators.validation import holdout_scores
 from barcast.plans import modelling, publishing
 from barcast.plans.daily_run import MODEL_STEPS, STEPS, DailyRun
 from barcast.queries.daily_bars_sql import DAILY_FEATURES
@@ -160,6 +162,15 @@ def test_versions_follow_the_highest_and_supersede_old_backtests(store, finished
     assert [tuple(row) for row in described.collect()] == [("SARIMA", 5, [1, 0, 1], [0, 0, 0, 0])]
 
 
+def test_holdout_mode_scores_both_models_on_the_same_unseen_returns(spark, store):
+    history = closes_frame(spark, close_rows("A_B", brute_force.simulate([0.9], [], 400, seed=3), price=500.0))
+    DailyRun(store, RUN, closes=history, backtest_mode="holdout").execute(MODEL_STEPS, stop_after="select")
+    fair = holdout_scores(training_returns(history)).first()
+    scores = dict(values_of(store.read_scores(), "model", "score"))
+    assert scores == approx({"NAIVE": fair.naive_mae, "SARIMA": fair.sarima_mae}, rel=1e-9)
+    assert values_of(store.active_models.read(), "selected_model") == [fair.winner]
+
+
 def test_a_late_older_run_is_logged_but_does_not_become_active(store, finished):
     for run_time in (RUN, RUN - timedelta(days=1)):
         active = modelling.select_models(finished.backtests.read(), finished.models.read(), store, run_time)

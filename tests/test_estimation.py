@@ -27,7 +27,14 @@ ALL_ORDERS = [arma.Order(p, q) for p in range(3) for q in range(3)]
 @pytest.mark.parametrize("n", [1, 2, 3, 40])
 @pytest.mark.parametrize(
     "ar, ma",
-    [([], []), ([0.5], [0.3]), ([0.99], [-0.99]), ([0.5, -0.3], [0.4, 0.5]), ([], [0.3, 0.9]), ([0.2, 0.1, 0.3], [-0.8])],
+    [
+        ([], []),
+        ([0.5], [0.3]),
+        ([0.99], [-0.99]),
+        ([0.5, -0.3], [0.4, 0.5]),
+        ([], [0.3, 0.9]),
+        ([0.2, 0.1, 0.3], [-0.8]),
+    ],
 )
 def test_likelihood_equals_the_dense_gaussian(ar, ma, n):
     x = brute_force.simulate([], [], n, seed=n)
@@ -80,7 +87,8 @@ def test_search_finds_interior_and_boundary_maxima():
 def test_seasonal_fits_of_degenerate_series_beat_grid_and_neighbours(name):
     x = DEGENERATE[name]
     fit = seasonal.fit_shape(seasonal.History(len(x), x, None), seasonal.Shape(1, 1, 1, 1, 26))
-    points = np.vstack([fit.coefficients, brute_force.neighbours(fit.coefficients), *product(arma.COARSE_GRID, repeat=4)])
+    grid = product(arma.COARSE_GRID, repeat=4)
+    points = np.vstack([fit.coefficients, brute_force.neighbours(fit.coefficients), *grid])
     squares = (brute_force.seasonal_shocks(x, *points.T, season=26)[0] ** 2).mean(axis=0)
     assert fit.sigma2 == approx(squares[0], rel=1e-9, abs=0)
     assert fit.sigma2 <= squares.min() * (1 + 1e-6)

@@ -42,7 +42,8 @@ def test_training_registers_the_best_fit_of_every_pair(spark, tables, histories)
 
 def test_holdout_fits_before_the_test_and_scores_both_models_on_it(spark, tables, histories):
     scored = rows_of(models.holdout_model_selection(spark, tables.path))
-    assert sorted(row["pair"] for row in scored) == sorted(p for p, (x, _) in histories.items() if is_fittable(x[:-180]))
+    expected = [pair for pair, (x, _) in histories.items() if is_fittable(x[:-180])]
+    assert expected and sorted(row["pair"] for row in scored) == sorted(expected)
     for row in scored:
         train, test = np.split(histories[row["pair"]][0], [-180])
         assert_best_fit(row, train)
@@ -122,7 +123,8 @@ def test_forecasts_of_any_order_equal_the_dense_gaussian(spark, orders):
 
 def test_stored_estimates_forecast_like_the_full_state(spark):
     model = fit_sarima(returns_of(spark, brute_force.simulate([0.5], [0.3], 60, seed=2)))
-    assert_same_rows(*(forecast(model).select("step", "mean", "se") for forecast in (forecast_returns, forecast_from_state)))
+    columns = ("step", "mean", "se")
+    assert_same_rows(forecast_returns(model).select(*columns), forecast_from_state(model).select(*columns))
 
 
 @pytest.mark.parametrize("orders", [((1, 1, 1),), ((-1, 0, 0),), ((1, 0, 1), (0, 1, 0, 5)), ((1, 0, 1), (1, 0, 0, 0))])

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -40,6 +41,33 @@ def test_each_kind_of_bad_response_gets_its_reason(spark):
     assert values_of(checked, "payload_id", "reason") == [(number, case[2]) for number, case in enumerate(cases)]
 
 
+def verdict(body: str) -> tuple:
+    try:
+        parsed = json.loads(body)
+    except ValueError:
+        parsed = None
+    if not isinstance(parsed, dict):
+        return "not_json_object", None
+    if payloads.DAILY_SERIES not in parsed:
+        return "missing_series", sorted(parsed)
+    series = parsed[payloads.DAILY_SERIES]
+    return None if series and isinstance(series, dict) else "empty_series", sorted(parsed)
+
+
+def test_randomly_damaged_bodies_are_judged_as_a_strict_parser_would(spark):
+    chance, bodies = random.Random(0), []
+    pieces = [*'{}[]",:\\ \n\t7-.e', "", "null", "7,", "[],", "{},", '"x",', "/**/", "\x00", "\ufeff", "é", '"{']
+    for _ in range(5000):
+        body = f'{{"a": [1, "x"], {SERIES}: {{"d": {{"e": 1.5}}}}, "b": {{}}}}'
+        for _ in range(chance.randrange(3)):
+            at = chance.choice([0, len(body), chance.randrange(len(body))])
+            body = body[:at] + chance.choice(pieces) + body[at + chance.choice([0, 0, 1, 15]) :]
+        bodies.append(body)
+    checked = payloads.check_payloads(responses_of(spark, *(daily_response(*case) for case in enumerate(bodies))))
+    for row in checked.collect():
+        assert (row.reason, row.found_keys) == verdict(bodies[row.payload_id]), bodies[row.payload_id]
+
+
 def test_numbers_are_read_leniently_and_a_repeated_date_keeps_its_last_entry(spark, store):
     entries = """
         "a": {"4. close": "1"},

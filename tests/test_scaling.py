@@ -17,7 +17,7 @@ from barcast.operators.fitting import train_models
 from barcast.queries import catalog
 from barcast.queries.inputs import read_closes
 from barcast.sources.landing import read_table
-from tests.support import assert_same_rows, raw_bar, raw_frame
+from tests.support import assert_same_rows, raw_bar, raw_frame, rows_of
 
 # The most shuffles that each query's plan may have.
 SHUFFLES = {
@@ -90,10 +90,10 @@ def test_blockwise_windows_equal_plain_ones(spark, block_size):
 def test_results_do_not_depend_on_row_order_partitioning_or_other_series(spark, awkward):
     raw, closes = read_table(spark, awkward.path, "raw_daily"), read_closes(spark, awkward.path)
     for operator, rows in ((daily_features, raw), (train_models, closes), (backtesting.naive_backtest, closes)):
-        assert_same_rows(operator(rows.orderBy(F.rand(1)).repartition(13)), operator(rows))
-        assert_same_rows(operator(rows.where("pair = 'aaa_bbb'")), [
-            row.asDict() for row in operator(rows).collect() if row.pair == "aaa_bbb"
-        ])
+        expected = rows_of(operator(rows))
+        assert_same_rows(operator(rows.orderBy(F.rand(1)).repartition(13)), expected)
+        alone = operator(rows.where("pair = 'aaa_bbb'"))
+        assert_same_rows(alone, [row for row in expected if row["pair"] == "aaa_bbb"])
 
 
 def test_operators_take_any_series_key(spark, market):
@@ -109,4 +109,5 @@ def test_operators_take_any_series_key(spark, market):
 def test_fitting_code_runs_where_the_package_is_not_installed(tmp_path):
     task = cloudpickle.dumps(lambda x: arma.fit_models([x], [arma.Order(1, 0)])[0][0]["ar"][0])
     script = "import pickle, sys, numpy; print(pickle.load(sys.stdin.buffer)(numpy.ones(20)) > 0.9)"
-    assert subprocess.run([sys.executable, "-I", "-c", script], input=task, capture_output=True).stdout.strip() == b"True"
+    isolated = subprocess.run([sys.executable, "-I", "-c", script], input=task, capture_output=True, cwd=tmp_path)
+    assert isolated.stdout.strip() == b"True"

@@ -94,7 +94,8 @@ def test_only_models_that_degrade_are_refitted(store, feed):
     later = {"STEADY": calm[300:], "WILDER": calm[300:] * 4, "FLIPPED": brute_force.simulate([-0.7], [], 100, seed=2)}
     series = [close_rows(pair, [*calm[:300], *tail]) for pair, tail in later.items()]
     job = RefitOnDrift(store)
-    feed(job, schemas.DAILY_CLOSES, [row for rows in series for row in rows[:301]] + close_rows("SHORT", [0.1], date(2025, 1, 1)))
+    too_short = close_rows("SHORT", [0.1], date(2025, 1, 1))
+    feed(job, schemas.DAILY_CLOSES, [row for rows in series for row in rows[:301]] + too_short)
     result = feed(job, schemas.DAILY_CLOSES, [row for rows in series for row in rows[301:]])
     assert values_of(result, "version", "pair", "reason") == [
         *[(1, pair, "no_usable_model") for pair in sorted(later)],
@@ -138,7 +139,8 @@ def test_a_late_bar_joins_two_sessions_across_midnight(store, feed):
     job, times = bars.TradingSessions(store), ["2025-01-31 23:45:00", "2025-02-01 00:15:00", "2025-02-01 00:30:01"]
     assert feed(job, schemas.RAW_INTRADAY, list(map(intraday_bar, times))).count() == 3
     result = feed(job, schemas.RAW_INTRADAY, list(map(intraday_bar, ["2025-02-01 00:00:00", times[0]])))
-    assert values_of(result, "first_bar", "bars") == [(datetime(2025, 1, 31, 23, 45), 3), (datetime(2025, 2, 1, 0, 30, 1), 1)]
+    expected = [(datetime(2025, 1, 31, 23, 45), 3), (datetime(2025, 2, 1, 0, 30, 1), 1)]
+    assert values_of(result, "first_bar", "bars") == expected
 
 
 def test_a_newer_backtest_without_a_score_withdraws_the_selection(spark, store, feed):

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.plans import cleaning, publishing
+from barcast.scratch import materialize, shared_folder
 from barcast.sources import schemas
-from barcast.sources.scratch import materialize, shared_folder
 from barcast.sources.store import Store
 from tests.support import RUN, assert_same_rows, close_rows, closes_frame, data_files, raw_bar, raw_frame, values_of
 
@@ -105,7 +105,8 @@ def test_applying_a_load_twice_changes_nothing(spark, store):
             *[("A_X", close, 1) for close in (2.0, 3.0, 4.0)],
             *[("B_X", 2.0, 1), ("B_X", 4.0, 2)],
         ]
-    assert values_of(store.feature_changes.read(), F.day("date"), "change") == [(2, "update"), (3, "insert"), (4, "update")]
+    changes = values_of(store.feature_changes.read(), F.day("date"), "change")
+    assert changes == [(2, "update"), (3, "insert"), (4, "update")]
 
 
 def test_forecasts_are_replaced_by_model_pair_and_day(spark, any_store):

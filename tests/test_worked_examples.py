@@ -114,7 +114,8 @@ def test_which_bars_pass_cleaning(spark):
 def test_the_newest_copy_wins_even_if_it_removes_the_day(spark):
     old = [raw_bar("2024-01-02", 5.0), raw_bar("2024-01-03", 5.0)]
     new = [raw_bar("2024-01-02", 2.0, ingest_date="2024-03-01"), raw_bar("2024-01-03", 0.0, ingest_date="2024-03-01")]
-    assert values_of(clean_bars(raw_frame(spark, old + new)), "date", "close", "copies") == [(day("2024-01-02"), 2.0, 2)]
+    cleaned = clean_bars(raw_frame(spark, old + new))
+    assert values_of(cleaned, "date", "close", "copies") == [(day("2024-01-02"), 2.0, 2)]
 
 
 @pytest.mark.parametrize("last", ["2024-06-14", "2024-12-31"])
@@ -131,7 +132,13 @@ def test_sorted_series_are_contiguous_and_ascending(spark):
 
 
 def test_naive_wins_a_tie_and_a_lone_score_wins_nothing(spark):
-    rows = [("TIE", "SARIMA", 0.5), ("TIE", "NAIVE", 0.5), ("LONE", "NAIVE", 0.1), ("NAN", "NAIVE", 0.1), ("NAN", "SARIMA", NAN)]
+    rows = [
+        ("TIE", "SARIMA", 0.5),
+        ("TIE", "NAIVE", 0.5),
+        ("LONE", "NAIVE", 0.1),
+        ("NAN", "NAIVE", 0.1),
+        ("NAN", "SARIMA", NAN),
+    ]
     scores = spark.createDataFrame(rows, ["pair", "model", "score"]).withColumns(
         {"model_version": F.lit(3), "backtest_id": F.lit(1), "run_timestamp": F.lit(RUN)}
     )
