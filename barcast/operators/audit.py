@@ -1,4 +1,4 @@
-"""Views over the logs of runs. One series may dominate a log, so its records are windowed day by day."""
+"""Views over the logs of runs. One series may dominate a log, so its records are windowed hour by hour."""
 
 from collections.abc import Sequence
 
@@ -20,7 +20,7 @@ VERSIONS_PER_BLOCK = 65536
 
 def active_periods(selections: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """The periods during which one model stayed active. The current period has no ``valid_to``."""
-    order, day = ("selected_at", "selection_id"), blocks.of_days("selected_at")
+    order, day = ("selected_at", "selection_id"), blocks.of_hours("selected_at")
     log = blocks.with_running(
         selections.select(*keys, *order, "selected_model").distinct(),
         keys,
@@ -62,7 +62,7 @@ def leaderboard(selections: DataFrame) -> DataFrame:
 
 def score_drift(backtests: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """Each finite backtest MAE beside the one before, the best so far, and how often in a row it has risen."""
-    track, day = (*keys, "model"), blocks.of_days("run_timestamp")
+    track, day = (*keys, "model"), blocks.of_hours("run_timestamp")
     scores = backtests.select("backtest_id", *track, "run_timestamp", "metrics.mae").where(is_finite("mae")).distinct()
     compared = blocks.with_running(
         scores,
@@ -119,7 +119,7 @@ def incomplete_runs(
         ends.unionByName(_step_records(backtests, selections, forecasts, keys), allowMissingColumns=True),
         keys,
         ["time", "step"],
-        blocks.of_days("time"),
+        blocks.of_hours("time"),
         **{step: blocks.greatest_before(F.when(F.col("step") == step, F.col("time"))) for step in RUN_STEPS},
     )
     missing = [F.when(F.isnull(step) | (F.col(step) < F.col("trained_at")), step) for step in RUN_STEPS]

@@ -24,9 +24,9 @@ class Running:
     combine: Callable[[Column, Column], Column]
 
 
-def of_days(time: str, days: int = 1) -> Column:
-    """Blocks that span so many calendar days of a time column."""
-    return F.floor(F.unix_date(day_of(time)) / days)
+def of_hours(time: str, hours: int = 1) -> Column:
+    """Blocks that span so many hours of a time column."""
+    return F.floor((F.unix_date(day_of(time)).cast("bigint") * 24 + F.hour(time)) / hours)
 
 
 def previous(*columns: str) -> Running:

@@ -99,7 +99,7 @@ def train_models(series: DataFrame, years: int = TRAIN_YEARS, keys: Sequence[str
 
 
 def compare_orders(returns: DataFrame, max_p: int = 2, max_q: int = 2, keys: Sequence[str] = PAIR) -> DataFrame:
-    """One fit per series and order. ``chosen`` marks the least AIC; a tie goes to the smaller model."""
+    """One fit per series and order ``p``, ``q``. ``chosen`` marks the least AIC; a tie goes to the smaller model."""
     orders = [arma.Order(p, q) for p in range(max_p + 1) for q in range(max_q + 1)]
 
     def rank(fit: Column) -> Column:
@@ -113,15 +113,8 @@ def compare_orders(returns: DataFrame, max_p: int = 2, max_q: int = 2, keys: Seq
         .withColumn("fit", F.explode("fits"))
         .withColumn("rank", rank(F.col("fit")))
     )
-    return fits.select(
-        *keys,
-        "rank.p",
-        F.size("fit.ma").alias("q"),
-        "n_returns",
-        *(f"fit.{name}" for name in ("ar", "ma", "sigma2", "loglik")),
-        "rank.aic",
-        (F.col("rank") == F.col("best")).alias("chosen"),
-    )
+    chosen = (F.col("rank") == F.col("best")).alias("chosen")
+    return fits.select(*keys, "rank.p", F.size("fit.ma").alias("q"), "n_returns", "fit.*", "rank.aic", chosen)
 
 
 def one_step_residuals(models: DataFrame, series: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:

@@ -36,7 +36,7 @@ def clean_intraday(raw: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
 
 def week_block() -> Column:
     """The block of a bar in windows over a symbol: at most 604,800 bars, even at one a second."""
-    return blocks.of_days("bar_time", 7)
+    return blocks.of_hours("bar_time", 7 * 24)
 
 
 def _minute_of_day() -> Column:

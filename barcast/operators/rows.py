@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BYTES_PER_HEAVY_TASK = 4 * 2**20
+
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], *extra: Column) -> DataFrame:
     """One row per key: the greatest by ``precedence``, then by the remaining columns in their order.
@@ -18,12 +20,20 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]
     return best.selectExpr(*(f"_best.`{name}`" if name in ranked else f"`{name}`" for name in columns))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks heavy work on ``rows`` deserves: the session's shuffle partitions, or fewer for little data."""
+    spark = rows.sparkSession
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes // BYTES_PER_HEAVY_TASK)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over all shuffle partitions, for work that is heavy compared with its bytes.
+    """Hash rows over many tasks, for work that is heavy compared with its bytes.
 
     Adaptive execution sizes tasks by bytes and would pack such work into very few. It respects a stated number.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from barcast.defaults import PAIR
 from barcast.functions.clock import stamp
 from barcast.operators import forecasting, registry, reporting
 from barcast.operators.series import usable_closes
@@ -36,11 +37,14 @@ def backfill_naive(closes: DataFrame, store: Store, first_day: date, last_day: d
 
 
 def build_report(closes: DataFrame, forecasts: DataFrame, active: DataFrame, store: Store) -> int:
-    """Store the chart data of each pair's ``active`` selection by pair and run. Returns the rows written."""
-    for model, count in reporting.missing_forecasts(forecasts, active).groupBy("model").count().collect():
-        log.warning("%d pairs have no %s forecast for their active run; it is left out of the report", count, model)
+    """Store the chart data of each pair's ``active`` selection by pair and run. Returns the rows written.
+
+    A forecast that the active run lacks is left out and listed in ``missing_forecasts``.
+    """
+    if missing := store.missing_forecasts.replace(reporting.missing_forecasts(forecasts, active), PAIR, scope=active):
+        log.warning("%d forecasts are missing from the report, see %s", missing, store.missing_forecasts.path)
     report = reporting.forecast_vs_actual(usable_closes(closes), forecasts, active)
-    return store.reports.replace(report, ("pair", "run_id"))
+    return store.reports.replace(report, ("pair", "run_id"), scope=active.withColumnRenamed("selected_at", "run_id"))
 
 
 def publish_metadata(models: DataFrame, store: Store) -> DataFrame:

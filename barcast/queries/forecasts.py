@@ -53,6 +53,11 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.reports.read()
 
 
+def missing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs and models that the report leaves out because their active run stored no forecast."""
+    return reporting.missing_forecasts(_stored(spark, data_dir), read_active(spark, data_dir))
+
+
 def active_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated forecast of each pair's active model, and the active models that have none."""
     active = read_active(spark, data_dir)

@@ -61,6 +61,12 @@ SELECT pair, source, date, selected_at AS run_id, selected_model AS winner, valu
 FROM lines JOIN active USING (pair)
 """
 
+MISSING_FORECASTS = f"""
+WITH {ACTIVE}
+SELECT pair, run_date, unnest(['NAIVE', 'SARIMA']) AS model FROM active
+EXCEPT SELECT pair, run_date, model FROM stored_forecasts
+"""
+
 ACTIVE_FORECASTS = f"""
 WITH {TARGETS}, {ACTIVE}
 SELECT pair, coalesce(step, 0) AS step, selected_model, selected_at, target_date AS date, f.mean, f.lower, f.upper

@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.operators import intraday, seasonal
+from barcast.defaults import SYMBOL
+from barcast.operators import fitting, forecasting, intraday, seasonal
 from barcast.plans import cleaning, modelling
 from barcast.queries.inputs import RUN_TIME
 from barcast.scratch import materialize
@@ -28,6 +29,12 @@ def intraday_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.to_daily_bars(_clean_bars(spark, data_dir))
 
 
+def symbol_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily price forecast of each listed symbol, by the same ARMA(1,1) model as for currency pairs."""
+    closes = intraday_to_daily_bars(spark, data_dir).select("symbol", "date", "close")
+    return forecasting.price_interval(fitting.train_models(closes, keys=SYMBOL), closes, keys=SYMBOL)
+
+
 def intraday_seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's typical move and volume in the 26 quarter-hours of a session."""
     return intraday.session_profile(_clean_bars(spark, data_dir))

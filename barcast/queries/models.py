@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.arma import ESTIMATES
-from barcast.operators import diagnostics, fitting, registry, validation
+from barcast.operators import diagnostics, fitting, forecasting, registry, validation
 from barcast.operators.bars import price_columns
 from barcast.operators.features import daily_features
 from barcast.plans import learning, modelling, publishing
@@ -53,7 +53,14 @@ def arma_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arma_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits of all ARMA orders up to (2,2) for each pair, with the one that AIC chooses."""
-    return fitting.compare_orders(returns_to_fit(spark, data_dir))
+    return fitting.compare_orders(returns_to_fit(spark, data_dir)).drop("state", "state_cov")
+
+
+def best_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's next 14 returns with their 80% interval, from the ARMA order that AIC chooses."""
+    chosen = fitting.compare_orders(returns_to_fit(spark, data_dir)).where("chosen")
+    forecast = forecasting.forecast_interval(forecasting.forecast_from_state(chosen))
+    return forecast.select("pair", "step", "ar", "ma", "mean", "se", "lower", "upper")
 
 
 def holdout_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:

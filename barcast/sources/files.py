@@ -33,6 +33,12 @@ def has_children(spark: SparkSession, path: str) -> bool:
     return any(_visible_names(spark, path))
 
 
+def folders_with(spark: SparkSession, pattern: str) -> list[str]:
+    """The folder of each file that matches a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().getParent().toString() for status in system.globStatus(location) or []]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     system, location = _resolve(spark, path)

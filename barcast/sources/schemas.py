@@ -68,6 +68,7 @@ REPORTS = (
     "pair string, source string, date date, run_id timestamp_ntz, winner string, value double, lower double, "
     "upper double"
 )
+MISSING_FORECASTS = "pair string, run_date date, model string"
 LEARNED_SCORES = (
     "model string, metric string, value double, baseline double, model_path string, run_timestamp timestamp_ntz"
 )

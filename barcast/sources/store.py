@@ -77,6 +77,7 @@ class Store:
         self.active_models = self.series_table("active_models", schemas.SELECTIONS, "pair", "selected_at")
         self.forecasts = self.table("forecasts", schemas.FORECASTS, forecasts, "run_date", "pair", "step")
         self.reports = self.table("reports", schemas.REPORTS, reports, "pair", "run_id", "source", "date")
+        self.missing_forecasts = self.series_table("missing_forecasts", schemas.MISSING_FORECASTS, "pair", "model")
         self.learned_scores = self.log("learned_scores", schemas.LEARNED_SCORES)
 
     @classmethod

@@ -3,6 +3,7 @@
 Both expect one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -128,7 +129,10 @@ class Table(_Dataset):
         return new.unionByName(stored)
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self.shuffle_by)
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return rows.hint("rebalance", *self.shuffle_by)
+        # Rebalancing needs adaptive execution, which stateful streams switch off. Ranges cost a sampling pass.
+        return rows.repartitionByRange(*self.folders, *self.order)
 
     def _scan(self) -> DataFrame:
         computed = [folder.name for folder in self.layout if folder.rule]
@@ -215,10 +219,11 @@ class RunLog(_Dataset):
 
     def append(self, rows: DataFrame, run: str) -> DataFrame:
         """Add a run's rows unless it has added them already. Returns the run's rows as they are stored."""
+        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", run):
+            raise ValueError(f"a run's name may hold only letters, digits, underscores and hyphens, unlike {run!r}")
         if not self.has(run):
-            self._conform(rows).write.parquet(f"{self.path}/{run}.{uuid.uuid4().hex}")
+            self._conform(rows).hint("rebalance").write.parquet(f"{self.path}/{run}.{uuid.uuid4().hex}")
         return self.read(run)
 
     def _finished(self, run: str | None) -> list[str]:
-        names = [name for name in files.children(self.spark, self.path) if run in (None, name.rpartition(".")[0])]
-        return [f"{self.path}/{name}" for name in names if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")]
+        return files.folders_with(self.spark, f"{self.path}/{'*' if run is None else run}.*/_SUCCESS")

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barcast.operators.rows import task_count
 from barcast.scratch import cached, scratch_path
 from barcast.sources import files
 from barcast.sources.store import Store
 
 REPLAY_BATCHES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A stream from one or more sources into tables of a store, with its checkpoint in the same store."""
@@ -35,11 +38,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output after the batches so far."""
 
-    def start(self, *sources: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Continue from the checkpoint. Without an ``interval`` the stream stops once it has caught up."""
+    def start(self, *sources: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Continue from the checkpoint. Without an ``interval`` the stream stops once it has caught up.
+
+        ``partitions`` replaces the session's shuffle partitions for this stream. State keeps the number it began with.
+        """
         writer = self.transform(*sources).writeStream.outputMode("update").foreachBatch(self._sink)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self.store.path(f"checkpoints/{self.name}")).start()
+        settings = self.store.spark.conf
+        configured = settings.get(_PARTITIONS)
+        # A stream copies the session's settings as it starts.
+        settings.set(_PARTITIONS, partitions or configured)
+        try:
+            return writer.option("checkpointLocation", self.store.path(f"checkpoints/{self.name}")).start()
+        finally:
+            settings.set(_PARTITIONS, configured)
 
     def _sink(self, batch: DataFrame, batch_id: int) -> None:
         # Spark 4.1 cannot cache a sorted aggregate's batch as it is. A real projection in between clears its order.
@@ -76,5 +89,5 @@ def replay(job: StreamJob, *tables: DataFrame, batch: Column | None = None) -> D
         for folder in folders:
             if name in waiting[folder]:
                 files.move_into(spark, f"{folder}/waiting/{name}", f"{folder}/landed")
-        job.start(*sources).awaitTermination()
+        job.start(*sources, partitions=max(map(task_count, tables))).awaitTermination()
     return job.result()

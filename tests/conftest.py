@@ -7,6 +7,8 @@ from barcast.sources.store import Store
 from tests import awkward_tables
 from tests.support import Tables
 
+JVM_OPTIONS = "-Xms2g -XX:+AlwaysPreTouch -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,7 +16,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("barcast-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "3g")
+        .config("spark.driver.memory", "2g")
+        # Thousands of tiny jobs finish sooner with a fixed heap and without the optimising compiler.
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -182,7 +182,9 @@ def test_a_missing_forecast_is_reported_and_skipped(store, finished, caplog):
     some = finished.forecasts.read().where("pair = 'AAA_BBB' and model = 'NAIVE'")
     with caplog.at_level(logging.WARNING):
         publishing.build_report(finished.read_series(), some, finished.active_models.read(), store)
-    assert "2 pairs have no SARIMA forecast" in caplog.text and "1 pairs have no NAIVE forecast" in caplog.text
+    assert "3 forecasts are missing" in caplog.text
+    missing = [("AAA_BBB", "SARIMA"), ("CCC_BBB", "NAIVE"), ("CCC_BBB", "SARIMA")]
+    assert values_of(store.missing_forecasts.read(), "pair", "model") == missing
     assert set(values_of(store.reports.read(), "pair", "source")) == {("AAA_BBB", "ACTUAL"), ("AAA_BBB", "NAIVE")}
 
 

@@ -7,10 +7,11 @@ import pytest
 from pytest import approx
 
 from barcast.operators.fitting import fit_sarima, train_models
-from barcast.operators.forecasting import forecast_from_state, forecast_returns
+from barcast.operators.forecasting import forecast_from_state, forecast_returns, price_interval
 from barcast.operators.series import calendar_returns
-from barcast.queries import models
+from barcast.queries import intraday, models
 from barcast.queries.closes_sql import TRAINING_RETURNS
+from barcast.queries.intraday_sql import INTRADAY_TO_DAILY_BARS
 from barcast.queries.steps_sql import LAST_OBSERVATION
 from tests import brute_force
 from tests.support import RUN, assert_best_fit, assert_same_rows, close_rows, closes_frame, is_fittable, rows_of
@@ -94,6 +95,25 @@ def test_order_selection_beats_nested_orders_and_a_grid(spark, tables, histories
             assert row["loglik"] >= max(brute_force.dense_gaussian(x, *point).loglik for point in stable) - 1e-5
 
 
+def test_the_chosen_order_forecasts_like_the_dense_gaussian(spark, tables, histories):
+    steps = rows_of(models.best_order_forecast(spark, tables.path).orderBy("step"))
+    chosen = rows_of(models.arma_order_selection(spark, tables.path).where("chosen"))
+    assert len(steps) == 14 * len(chosen)
+    for model in chosen:
+        own = [step for step in steps if step["pair"] == model["pair"]]
+        dense = brute_force.dense_gaussian(histories[model["pair"]][0], model["ar"], model["ma"], horizon=14)
+        assert [step["mean"] for step in own] == approx(dense.means, rel=1e-6)
+        assert [step["upper"] - step["mean"] for step in own] == approx(1.2815515655 * np.sqrt(dense.variances))
+
+
+def test_symbols_are_forecast_from_their_daily_closes(spark, market):
+    found = rows_of(intraday.symbol_daily_forecasts(spark, market.path).withColumnRenamed("symbol", "pair"))
+    days = market.rows(f"SELECT symbol, date, close FROM ({INTRADAY_TO_DAILY_BARS})")
+    closes = closes_frame(spark, (tuple(row.values()) for row in days))
+    assert found
+    assert_same_rows(found, price_interval(train_models(closes), closes))
+
+
 def returns_of(spark, x):
     return calendar_returns(closes_frame(spark, close_rows("A_B", x)))
 

@@ -53,13 +53,13 @@ def crashes(monkeypatch):
         if seen == [0, 1]:
             raise ConnectionError("lost before the commit")
 
-    def restarting(job, *sources):
-        query = start(job, *sources)
+    def restarting(job, *sources, **options):
+        query = start(job, *sources, **options)
         try:
             query.awaitTermination()
         except StreamingQueryException as error:
             assert "lost before the commit" in str(error)
-            return start(job, *sources)
+            return start(job, *sources, **options)
         return query
 
     monkeypatch.setattr(StreamJob, "_sink", failing_sink)
