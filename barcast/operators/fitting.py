@@ -118,7 +118,10 @@ def compare_orders(returns: DataFrame, max_p: int = 2, max_q: int = 2, keys: Seq
 
 
 def one_step_residuals(models: DataFrame, series: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """The standardised one-step ``residual`` of every return under its series' stored model, with its ``version``."""
+    """The standardised one-step ``residual`` of every return under its series' stored model, with its ``version``.
+
+    The recursion needs a series in one array, which the calendar bounds to 300 kB for a century.
+    """
 
     @F.pandas_udf("array<double>")
     def residuals(returns: pd.Series, phi: pd.Series, theta: pd.Series, sigma2: pd.Series) -> pd.Series:

@@ -142,7 +142,10 @@ def price_interval(
 
 
 def advance_models(models: DataFrame, series: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """Bring one model per series up to the newest return without refitting, and score its forecasts on the way."""
+    """Bring one model per series up to the newest return without refitting, and score its forecasts on the way.
+
+    Only the returns since training are gathered, at most one per calendar day.
+    """
     coherent = models.where(arma.has_coherent_state())
     unseen = (
         calendar_returns(series, keys)

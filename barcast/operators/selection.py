@@ -19,32 +19,28 @@ RECENCY = ("run_timestamp", "backtest_id")
 MODEL_PATH = "models/%s/%s/latest"
 
 
-def eligible_backtests(backtests: DataFrame, models: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """The records that may decide a selection: all naive ones, and those of the latest SARIMA version."""
-    versioned = backtests.join(highest_versions(models, keys), list(keys), "left")
-    of_latest_version = (F.col("model") == SARIMA) & (F.col("model_version") == F.col("highest_version"))
-    return versioned.where((F.col("model") == NAIVE) | of_latest_version).drop("highest_version")
+def latest_per_version(backtests: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """The latest record of each series, model and model version."""
+    return greatest_row(backtests, (*keys, "model", "model_version"), RECENCY)
 
 
 def current_backtests(backtests: DataFrame, models: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """The latest eligible record of each series and model, whether or not it has a usable score."""
+    """Each series' latest naive record and its latest record of the highest SARIMA version, usable or not."""
     # Reducing to one record per version first keeps a series with a very long log out of the join.
-    per_version = greatest_row(backtests, (*keys, "model", "model_version"), RECENCY)
-    return greatest_row(eligible_backtests(per_version, models, keys), (*keys, "model"), RECENCY)
-
-
-def with_score(backtests: DataFrame, metric: str = SELECTION_METRIC) -> DataFrame:
-    """Replace the nested metrics by the one named, as ``score``."""
-    if metric not in METRICS:
-        raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
-    return backtests.withColumn("score", F.col("metrics")[metric]).drop("metrics", "backtest_days")
+    versioned = latest_per_version(backtests, keys).join(highest_versions(models, keys), list(keys), "left")
+    of_highest_version = (F.col("model") == SARIMA) & (F.col("model_version") == F.col("highest_version"))
+    eligible = versioned.where((F.col("model") == NAIVE) | of_highest_version).drop("highest_version")
+    return greatest_row(eligible, (*keys, "model"), RECENCY)
 
 
 def current_scores(
     backtests: DataFrame, models: DataFrame, metric: str = SELECTION_METRIC, keys: Sequence[str] = PAIR
 ) -> DataFrame:
     """The current record of each series and model, with one metric as ``score``."""
-    return current_backtests(with_score(backtests, metric), models, keys)
+    if metric not in METRICS:
+        raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
+    scores = backtests.withColumn("score", F.col("metrics")[metric]).drop("metrics", "backtest_days")
+    return current_backtests(scores, models, keys)
 
 
 def select_best_model(scores: DataFrame, keys: Sequence[str] = PAIR, candidates: Sequence[str] = MODELS) -> DataFrame:

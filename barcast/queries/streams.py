@@ -1,13 +1,14 @@
 """Queries that replay a table through a streaming job, restarting it from its checkpoint after every batch."""
 
-from datetime import date
+import itertools
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.defaults import PRICES
 from barcast.plans.modelling import import_models
-from barcast.queries.inputs import LAST_CLOSE_DAY
+from barcast.queries.inputs import LAST_CLOSE_DAY, RUN_TIME
 from barcast.sources.landing import read_table
 from barcast.sources.store import Store
 from barcast.streaming import bars, ingest, monitoring
@@ -72,4 +73,6 @@ def stream_refit_on_drift(spark: SparkSession, data_dir: str, last_day: date = L
     import_models(read_table(spark, data_dir, "model_versions"), store)
     months_back = F.months_between(F.trunc(F.lit(last_day), "month"), F.trunc("date", "month")).cast("int")
     batch = -F.least(F.greatest(months_back, F.lit(0)), F.lit(REPLAY_BATCHES - 1))
-    return replay(RefitOnDrift(store), read_table(spark, data_dir, "daily_closes"), batch=batch)
+    minutes = itertools.count()
+    job = RefitOnDrift(store, clock=lambda: RUN_TIME + timedelta(minutes=next(minutes)))
+    return replay(job, read_table(spark, data_dir, "daily_closes"), batch=batch)

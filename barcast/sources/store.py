@@ -86,6 +86,7 @@ class Store:
         return cls(spark, scratch_path(spark, "store"), period="month")
 
     def path(self, name: str) -> str:
+        """A path below the root."""
         return f"{self.root}/{name}"
 
     def by_period(self, column: str, period: str | None = None) -> Folder:
@@ -111,6 +112,7 @@ class Store:
         return CalendarTable(self.spark, self.path(name), ddl, [self.by_series("pair")], ["pair", "date"], PAIR)
 
     def log(self, name: str, ddl: str) -> RunLog:
+        """An append-only table."""
         return RunLog(self.spark, self.path(name), ddl)
 
     def write_raw_snapshot(self, bars: DataFrame, snapshots: DataFrame | None = None) -> int:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -69,6 +69,7 @@ class Table(_Dataset):
         return [folder.name for folder in self.layout]
 
     def exists(self) -> bool:
+        """Whether any row was ever written."""
         return files.has_children(self.spark, self.path)
 
     def read(self) -> DataFrame:
@@ -85,8 +86,20 @@ class Table(_Dataset):
         near = self._scan_near(self.spark.range(1, numPartitions=1).select(wanted.alias(column)))
         return self._rows(near).where(F.col(column).isin(list(values)))
 
+    def recover(self) -> None:
+        """Finish a write whose application died while it was swapping folders. Every write begins with this.
+
+        Spark marks its staging folder as complete before it touches the table, and then moves one folder after the
+        other out of it. What is still there is exactly what has yet to be put in place.
+        """
+        for staged in files.folders_with(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            if files.has_children(self.spark, staged) and not files.exists(self.spark, f"{staged}/_RECOVERED"):
+                self._save(self._reader().parquet(staged), "overwrite")
+                files.touch(self.spark, f"{staged}/_RECOVERED")
+
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Add the rows whose ``keys`` are not stored yet, touching no stored file. Returns their number."""
+        self.recover()
         if not self.exists():
             return self._write(rows, mode="append")["rows"]
         with cached(rows) as offered:
@@ -99,6 +112,7 @@ class Table(_Dataset):
         ``scope`` lists the keys that were processed, which must include those of ``rows``. A processed key without
         new rows loses its stored ones. With a scope, ``rows`` is computed once and need not be cached.
         """
+        self.recover()
         if not self.exists():
             return self._write(rows)["rows"]
         if scope is None:
@@ -120,6 +134,7 @@ class Table(_Dataset):
 
         Rows that compete must fall in the same folder.
         """
+        self.recover()
         merged = resolve(self._conform(rows))
         if self.exists():
             merged = resolve(self._combine(merged, self._rows(self._scan_near(rows))))
@@ -134,11 +149,13 @@ class Table(_Dataset):
         # Rebalancing needs adaptive execution, which stateful streams switch off. Ranges cost a sampling pass.
         return rows.repartitionByRange(*self.folders, *self.order)
 
+    def _reader(self) -> DataFrameReader:
+        computed = [f"{folder.name} string" for folder in self.layout if folder.rule]
+        return self.spark.read.schema(", ".join([self.ddl, *computed]))
+
     def _scan(self) -> DataFrame:
-        computed = [folder.name for folder in self.layout if folder.rule]
-        reader = self.spark.read.schema(", ".join([self.ddl, *(f"{name} string" for name in computed)]))
-        scan = reader.parquet(self.path) if self.exists() else reader.parquet()
-        unknown = set(scan.columns) - {*self.schema.names, *computed}
+        scan = self._reader().parquet(*([self.path] if self.exists() else []))
+        unknown = set(scan.columns) - {*self.schema.names, *self.folders}
         if unknown:
             raise ValueError(f"{self.path} was written with another layout: it has folders by {sorted(unknown)}")
         return scan
@@ -195,7 +212,7 @@ class CalendarTable(Table):
 
 def _folder_key(values: Sequence[str]) -> str:
     """SQL for one text that identifies a folder by the values of its partition columns."""
-    return f"array_join(array({', '.join(values)}), char(0), '')"
+    return f"array_join(array({', '.join(values)}), char(31), '')"
 
 
 def _is_among(columns: Sequence[str], folder_keys: list[str]) -> Column:
@@ -211,6 +228,7 @@ class RunLog(_Dataset):
     """
 
     def has(self, run: str) -> bool:
+        """Whether a run has finished adding its rows."""
         return bool(self._finished(run))
 
     def read(self, run: str | None = None) -> DataFrame:

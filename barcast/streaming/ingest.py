@@ -28,6 +28,7 @@ class DailyIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         quarantine(payloads.rejected_payloads(batch), self.store)
         offered = payloads.tag_bars(payloads.accepted_payloads(batch))
+        self.store.raw_daily.recover()
         stored = self.store.raw_daily.read_matching(offered.select(*SNAPSHOT))
         origins = stored.select(*SNAPSHOT, *RECENCY).distinct().select(*SNAPSHOT, F.struct(*RECENCY).alias("origin"))
         is_newer = F.isnull("origin") | (F.struct(*RECENCY) > F.col("origin"))

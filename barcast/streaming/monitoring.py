@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.defaults import MODELS, PAIR, SELECTION_METRIC
+from barcast.defaults import PAIR, SELECTION_METRIC
 from barcast.functions.metrics import error_metrics
 from barcast.operators import selection
 from barcast.operators.accuracy import band_breaches
@@ -51,8 +51,8 @@ class NaiveErrors(StreamJob):
 class ModelSelection(StreamJob):
     """Keeps at most one active model per pair. A newer backtest without a usable score withdraws the choice.
 
-    The state of a pair is its current record of each model. ``models`` is static: after a retraining, start the
-    job on a new checkpoint so that records of superseded versions are forgotten.
+    The job remembers the latest record of every model version. A batch is reduced to these before it meets the
+    registry ``models``, so a pair with very many records burdens no single task.
     """
 
     name = "model_selection"
@@ -60,15 +60,13 @@ class ModelSelection(StreamJob):
     def __init__(self, store: Store, models: DataFrame, metric: str = SELECTION_METRIC):
         super().__init__(store)
         self.models, self.metric = models, metric
+        self.records = store.series_table("live_backtests", schemas.BACKTEST_RUNS, "pair", "model")
         self.winners = store.series_table("live_winners", schemas.LIVE_WINNERS, "pair", "scored_at")
 
-    def transform(self, backtests: DataFrame) -> DataFrame:
-        eligible = selection.eligible_backtests(selection.with_score(backtests, self.metric), self.models)
-        record = F.struct(*selection.RECENCY, "model", "model_version", "score")
-        return eligible.groupBy("pair").agg(*(F.max(F.when(F.col("model") == m, record)).alias(m) for m in MODELS))
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        scores = batch.select("pair", F.inline(F.array_compact(F.array(*MODELS))))
+        self.records.merge(batch, selection.latest_per_version)
+        records = self.records.read_matching(batch.select("pair").distinct())
+        scores = selection.current_scores(records, self.models, self.metric)
         self.winners.replace(selection.select_best_model(scores), PAIR, scope=batch)
 
     def result(self) -> DataFrame:

@@ -1,14 +1,17 @@
 """A stream that refits a pair's model when its live forecast errors show that it has degraded."""
 
-from datetime import datetime, time
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.defaults import SARIMA_HORIZON
-from barcast.operators import forecasting, registry
+from barcast.functions.clock import day_of
 from barcast.operators.drift import DriftRule, degraded_models
 from barcast.operators.fitting import train_models
+from barcast.operators.forecasting import sarima_forecast
+from barcast.operators.registry import as_next_versions
 from barcast.operators.series import usable_closes
 from barcast.scratch import cached
 from barcast.sources import schemas
@@ -16,23 +19,22 @@ from barcast.sources.store import Store
 from barcast.streaming.job import StreamJob
 from barcast.streaming.monitoring import remember_closes
 
-END_OF_DAY = time(23, 59, 59)
-
 
 class RefitOnDrift(StreamJob):
     """Scores the latest registered model of every pair that gets a close, and replaces the degraded ones.
 
     A batch first logs its refits, with their reasons and estimates, and then registers them and stores their
-    forecasts from that log. A replayed batch finds its log entry and completes it instead of deciding again.
-    Refits are stamped with the end of the batch's newest day, so they do not depend on when the job runs. A fit
-    that fails is not registered, and the pair is tried again with its next close.
+    forecasts from that log. A replayed batch finds its log entry and completes it instead of deciding again. A fit
+    that fails is not registered, and the pair is tried again with its next close. ``clock`` stamps the refits.
     """
 
     name = "refit_on_drift"
 
-    def __init__(self, store: Store, rule: DriftRule = DriftRule()):
+    def __init__(
+        self, store: Store, rule: DriftRule = DriftRule(), clock: Callable[[], datetime] = lambda: datetime.now(UTC)
+    ):
         super().__init__(store)
-        self.rule = rule
+        self.rule, self.clock = rule, clock
         self.closes = store.calendar_table("refit_closes", schemas.DAILY_CLOSES)
         self.refits = store.log("refits", schemas.REFITS)
 
@@ -40,24 +42,26 @@ class RefitOnDrift(StreamJob):
         return usable_closes(closes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        newest_day = batch.agg(F.max("date")).first()[0]
-        if newest_day is None:
-            return
-        run, run_time = f"{self.name}-{batch_id:012d}", datetime.combine(newest_day, END_OF_DAY)
-        with cached(remember_closes(self.closes, batch)) as series:
-            models = self.store.models.read()
-            with cached(degraded_models(models, series, self.rule)) as degraded:
-                fitted = train_models(series.join(degraded, "pair", "semi")).where(F.col("status") == "ok")
-                versions = registry.as_next_versions(fitted, models, run_time)
-                refits = self.refits.append(versions.join(degraded, "pair"), run)
-            self.store.models.append(refits, run)
-            self.store.write_forecasts(forecasting.stamp_run(forecasting.sarima_forecast(refits, series), run_time))
+        run = f"{self.name}-{batch_id:012d}"
+        series, models = remember_closes(self.closes, batch), self.store.models.read()
+        with cached(degraded_models(models, series, self.rule)) as degraded:
+            fitted = train_models(series.join(degraded, "pair", "semi")).where(F.col("status") == "ok")
+            refits = self.refits.append(as_next_versions(fitted, models, self.clock()).join(degraded, "pair"), run)
+        self.store.models.append(refits, run)
+        runs = refits.select(
+            "model", "pair", day_of("trained_at").alias("run_date"), F.col("trained_at").alias("run_timestamp")
+        )
+        self.store.write_forecasts(sarima_forecast(refits, series).join(runs, ["model", "pair"]))
 
     def result(self) -> DataFrame:
-        """One row per refit: why it was made, the new version, and the last step of the forecast that it stored."""
+        """One row per refit: why it was made, the new model, and the last step of its stored forecast.
+
+        That ``final_mean`` is null if a later refit on the same day has replaced the forecast.
+        """
         final = self.store.forecasts.read().where(F.col("step") == SARIMA_HORIZON)
         forecast = final.select("pair", F.col("run_timestamp").alias("trained_at"), F.col("mean").alias("final_mean"))
-        return self.refits.read().join(forecast, ["pair", "trained_at"], "left").select(
+        refits = self.refits.read().join(forecast, ["pair", "trained_at"], "left")
+        return refits.select(
             *("pair", "version", "trained_at", "train_end", "reason"),
             *("new_returns", "model_mae", "naive_mae", "variance_ratio"),
             *("n_returns", "phi", "theta", "sigma2", "loglik", "final_mean"),

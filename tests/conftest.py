@@ -19,6 +19,8 @@ def spark():
         .config("spark.driver.memory", "2g")
         # Thousands of tiny jobs finish sooner with a fixed heap and without the optimising compiler.
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

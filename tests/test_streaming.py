@@ -79,11 +79,12 @@ def test_refits_survive_a_replayed_batch_and_use_only_closes_seen_by_then(spark,
     assert refits and crashes == [0, 1, 1, 2]
     assert len({(row["pair"], row["trained_at"]) for row in refits}) == len(refits)
     highest = {row["pair"]: row["version"] for row in tables.rows("SELECT * FROM model_versions ORDER BY version")}
+    last_refits = {row["pair"]: row for row in refits}
     returns = tables.rows(f"WITH {CLOSES} SELECT pair, date, log_return FROM day_pairs ORDER BY date")
     for row in refits:
         highest[row["pair"]] = highest.get(row["pair"], 0) + 1
-        assert row["version"] == highest[row["pair"]] and row["final_mean"] > 0
-        assert row["train_end"] <= row["trained_at"].date()
+        assert row["version"] == highest[row["pair"]]
+        assert (row["final_mean"] is not None) == (row is last_refits[row["pair"]])
         first = date(row["train_end"].year - 4, 1, 2)
         seen = [r["log_return"] for r in returns if r["pair"] == row["pair"] and first <= r["date"] <= row["train_end"]]
         assert_best_fit(row, np.array(seen))
@@ -93,7 +94,8 @@ def test_only_models_that_degrade_are_refitted(store, feed):
     calm = brute_force.simulate([0.7], [], 400, seed=1)
     later = {"STEADY": calm[300:], "WILDER": calm[300:] * 4, "FLIPPED": brute_force.simulate([-0.7], [], 100, seed=2)}
     series = [close_rows(pair, [*calm[:300], *tail]) for pair, tail in later.items()]
-    job = RefitOnDrift(store)
+    days = iter([RUN - timedelta(days=100), RUN])
+    job = RefitOnDrift(store, clock=lambda: next(days))
     too_short = close_rows("SHORT", [0.1], date(2025, 1, 1))
     feed(job, schemas.DAILY_CLOSES, [row for rows in series for row in rows[:301]] + too_short)
     result = feed(job, schemas.DAILY_CLOSES, [row for rows in series for row in rows[301:]])

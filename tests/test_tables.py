@@ -56,6 +56,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     assert data_files(table.path) == before
 
 
+def test_a_write_that_died_between_two_folders_is_finished_by_the_next_one(spark, store):
+    table = closes_table(store)
+    table.replace(closes_of(spark, PAIRS), ["pair"])
+    # The state after such a crash: the old folder is gone and the new one is still staged.
+    staging, folder = Path(table.path, ".spark-staging-0"), min(Path(table.path).glob("bucket*"))
+    staging.mkdir()
+    folder.rename(staging / folder.name)
+    (staging / "_SUCCESS").touch()
+    table.replace(closes_of(spark, ["NEW"]), ["pair"])
+    assert_same_rows(table.read(), closes_of(spark, [*PAIRS, "NEW"]))
+    for pairs in (PAIRS, ["NEW"]):
+        table.replace(closes_of(spark, pairs, price=2.0), ["pair"])
+    assert_same_rows(table.read(), closes_of(spark, [*PAIRS, "NEW"], price=2.0))
+
+
 def test_a_table_refuses_another_layout(spark, store):
     closes_table(store).replace(closes_of(spark, PAIRS), ["pair"])
     with pytest.raises(ValueError, match="another layout"):
