@@ -6,7 +6,6 @@ everything earlier. The squared shocks of the earlier part are that spectrum wei
 """
 
 from collections.abc import Sequence
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +15,8 @@ from barcast.estimation.search import maximize
 
 
 class History(NamedTuple):
+    """The number of values, the newest of them, and the spectrum of the others if there are any."""
+
     length: int
     recent: np.ndarray
     spectrum: np.ndarray | None
@@ -26,13 +27,15 @@ class Shape(NamedTuple):
 
     p: int
     q: int
-    seasonal_p: int = 0
-    seasonal_q: int = 0
-    season: int = 0
-    seasonal_difference: int = 0
+    seasonal_p: int
+    seasonal_difference: int
+    seasonal_q: int
+    season: int
 
 
 class Fit(NamedTuple):
+    """A fitted model. ``coefficients`` are phi, theta, Phi and Theta."""
+
     bic: float
     shape: Shape
     coefficients: np.ndarray
@@ -47,7 +50,7 @@ def block_spectrum(block: np.ndarray, later: np.ndarray) -> np.ndarray:
 
 def fit_shape(history: History, shape: Shape) -> Fit:
     """The coefficients with the least mean squared shock, taking values and shocks before the start as zero."""
-    free = np.flatnonzero(shape[:4])
+    free = np.flatnonzero([shape.p, shape.q, shape.seasonal_p, shape.seasonal_q])
 
     def coefficients(values: Sequence) -> list:
         full = [0.0, 0.0, float(shape.seasonal_difference), 0.0]
@@ -72,14 +75,6 @@ def fit_shape(history: History, shape: Shape) -> Fit:
     return Fit(float(bic), shape, np.array(best), sigma2)
 
 
-def search_shapes(history: History, seasons: Sequence[int]) -> Fit:
-    """The fit with the least BIC: first among the plain orders, then among seasonal terms added to the best."""
-    plain = min(fit_shape(history, Shape(p, q)) for p, q in product((0, 1), repeat=2))
-    terms = ((1, 0, 0), (0, 1, 0), (1, 1, 0), (0, 1, 1))
-    shapes = [Shape(*plain.shape[:2], ar, ma, season, difference) for season in seasons for ar, ma, difference in terms]
-    return min([plain, *(fit_shape(history, shape) for shape in shapes)])
-
-
 def forecast(history: History, fit: Fit, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     """The means of the next values, future shocks being zero, and the effect of one shock on each of them."""
     phi, theta, seasonal_phi, seasonal_theta = fit.coefficients

@@ -26,11 +26,6 @@ def at_time(day: Column, seconds: Column) -> Column:
     return day.cast("timestamp_ntz") + seconds.cast("interval second")
 
 
-def second_of_day(time: str) -> Column:
-    """Whole seconds since midnight."""
-    return seconds_between(day_of(time).cast("timestamp_ntz"), F.col(time)).cast("int")
-
-
 def hour_start(time: str) -> Column:
     """The beginning of the clock hour. ``date_trunc`` would pass through the session's zone."""
     return at_time(day_of(time), F.hour(time) * 3600)

@@ -1,13 +1,13 @@
 """Seasonal models of intraday returns, fitted on each symbol's whole history without bringing it to one task.
 
 A history is cut into blocks, counted back from its end. The newest block goes to the fit as it is. Every older
-block is turned into a power spectrum on its own, and Spark adds the spectra up frequency by frequency.
+block is turned into a power spectrum on its own, and Spark adds the spectra up frequency by frequency. In a search,
+every candidate model of every symbol is a row, and the winner is found by aggregation.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from itertools import product
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,13 +28,11 @@ BLOCK_LENGTH = 65536
 
 MIN_RETURNS = 3 * SESSION_BARS
 
-# Season lengths to search: an hour, half a session and a session.
+# What a search tries: season lengths of an hour, half a session and a session, each with these orders (P, D, Q).
 SEASONS = (4, 13, 26)
+SEASONAL_TERMS = ((1, 0, 0), (0, 0, 1), (1, 0, 1), (0, 1, 1))
 
-_FIT = (
-    "shape array<int>, coefficients array<double>, sigma2 double, bic double, "
-    "means array<double>, effects array<double>"
-)
+COEFFICIENTS = ("phi", "theta", "seasonal_phi", "seasonal_theta")
 
 
 def session_steps(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
@@ -80,24 +78,20 @@ def _histories(values: DataFrame, block_length: int, keys: Sequence[str]) -> Dat
     return recent.join(spectra, list(keys), "left")
 
 
-def _with_fit(histories: DataFrame, choose: Callable, horizon: int, keys: Sequence[str]) -> DataFrame:
-    """Add the struct ``fit``: the model that ``choose`` finds for a history, and its forecast."""
+def _with_fit(candidates: DataFrame, horizon: int, keys: Sequence[str]) -> DataFrame:
+    """Add the struct ``fit`` to histories with a ``shape``, which is the array of p, q, P, D, Q and the season."""
+    scalars, arrays = [*COEFFICIENTS, "sigma2", "bic"], ["means", "effects"]
 
-    @F.pandas_udf(_FIT)
-    def fit_seasonal(length: pd.Series, recent: pd.Series, spectrum: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf(", ".join([f"{name} double" for name in scalars] + [f"{name} array<double>" for name in arrays]))
+    def fit_seasonal(length: pd.Series, recent: pd.Series, spectrum: pd.Series, shapes: pd.Series) -> pd.DataFrame:
         rows = []
-        for history in map(seasonal.History, length, recent, spectrum):
-            fit = choose(history)
-            means, effects = seasonal.forecast(history, fit, horizon)
-            rows.append((np.array(fit.shape, "int32"), fit.coefficients, fit.sigma2, fit.bic, means, effects))
-        return pd.DataFrame(rows, columns=["shape", "coefficients", "sigma2", "bic", "means", "effects"])
+        for history, shape in zip(map(seasonal.History, length, recent, spectrum), shapes):
+            fit = seasonal.fit_shape(history, seasonal.Shape(*shape.tolist()))
+            rows.append((*fit.coefficients, fit.sigma2, fit.bic, *seasonal.forecast(history, fit, horizon)))
+        return pd.DataFrame(rows, columns=scalars + arrays)
 
-    return evaluated_once(spread(histories, *keys), fit=fit_seasonal("n_returns", "recent", "spectrum"))
-
-
-def _coefficients() -> list[Column]:
-    names = ("phi", "theta", "seasonal_phi", "seasonal_theta")
-    return [F.col("fit.coefficients")[index].alias(name) for index, name in enumerate(names)]
+    fit = fit_seasonal("n_returns", "recent", "spectrum", "shape")
+    return evaluated_once(spread(candidates, *keys, "shape"), fit=fit)
 
 
 def fit_seasonal_models(
@@ -112,10 +106,9 @@ def fit_seasonal_models(
     """
     values = steps.withColumn("value", log_ratio("close", "prev_close"))
     moves = values.where((F.col("n_returns") >= MIN_RETURNS) & (F.col("value") != 0))
-    fittable = moves.select(*keys, "n_returns").distinct()
-    histories = _histories(values, block_length, keys).join(fittable, list(keys))
-    fitted = _with_fit(histories, partial(seasonal.fit_shape, shape=seasonal.Shape(1, 1, 1, 1, season)), season, keys)
-    return fitted.select(*keys, "n_returns", *_coefficients(), "fit.sigma2", F.col("fit.means").alias("forecast"))
+    histories = _histories(values, block_length, keys).join(moves.select(*keys, "n_returns").distinct(), list(keys))
+    fitted = _with_fit(histories.withColumn("shape", F.lit([1, 1, 1, 0, 1, season])), season, keys).select("*", "fit.*")
+    return fitted.select(*keys, "n_returns", *COEFFICIENTS, "sigma2", F.col("means").alias("forecast"))
 
 
 def _differencing(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,15 +117,47 @@ def _differencing(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     count, slope = F.count("*"), F.regr_slope(change, level)
     squares = F.greatest(F.regr_syy(change, level) - slope * F.regr_sxy(change, level), F.lit(0.0))
     reverts = dickey_fuller_statistic(slope, squares, F.regr_sxx(change, level), count) < DICKEY_FULLER_CRITICAL
+    can_search = (count >= MIN_RETURNS) & F.bool_or(change != 0)
     return steps.groupBy(*keys).agg(
         count.alias("n_returns"),
-        F.when(reverts & (count >= MIN_RETURNS), 0).otherwise(1).alias("d"),
+        can_search.alias("can_search"),
+        F.when(can_search & reverts, 0).otherwise(1).alias("d"),
         F.avg(F.log("close")).alias("mean_level"),
         F.log(F.max_by("close", "bar_time")).alias("last_level"),
         F.max(day_of("bar_time")).alias("last_day"),
     )
 
 
+def _search(histories: DataFrame, seasons: Sequence[int], keys: Sequence[str]) -> DataFrame:
+    """The ``shape`` and ``fit`` with the least BIC: first among plain orders, then with seasonal terms added."""
+
+    def improve(rows: DataFrame, rivals: list[Column]) -> DataFrame:
+        shapes = F.when(F.col("can_search"), F.array("shape", *rivals)).otherwise(F.array("shape"))
+        fitted = _with_fit(rows.withColumn("shape", F.explode(shapes)), SESSION_BARS, keys)
+        best = F.min_by(F.struct(*fitted.drop(*keys).columns), F.struct("fit.bic", "shape"))
+        return fitted.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
+
+    plain = [F.lit([p, q, 0, 0, 0, 0]) for p, q in ((1, 0), (0, 1), (1, 1))]
+    extended = [F.concat(F.slice("shape", 1, 2), F.lit([*terms, s])) for terms, s in product(SEASONAL_TERMS, seasons)]
+    return improve(improve(histories.withColumn("shape", F.lit([0] * 6)), plain).drop("fit"), extended)
+
+
+def _log_price_path(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per model and ``index`` of a future bar, with the ``mean`` and ``se`` of its log price."""
+    so_far = Window.partitionBy(*keys).orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
+
+    def integrated(value: Column) -> Column:
+        return F.when(F.col("d") == 1, F.sum(value).over(so_far)).otherwise(value)
+
+    origin = F.when(F.col("d") == 1, F.col("last_level")).otherwise(F.col("mean_level"))
+    moments = {"mean": origin + integrated(F.col("value")), "effect": integrated(F.col("effects")[F.col("index")])}
+    return (
+        models.select("*", F.posexplode("means").alias("index", "value"))
+        .withColumns(moments)
+        .withColumn("se", F.sqrt(F.col("sigma2") * F.sum(F.pow("effect", 2)).over(so_far)))
+    )
+
+
 def forecast_next_session(
     steps: DataFrame,
     seasons: Sequence[int] = SEASONS,
@@ -146,42 +171,22 @@ def forecast_next_session(
     then searched by BIC. A series that is too short for that is treated as a random walk. ``median``, ``lower``
     and ``upper`` are prices, the latter two a ``1 - alpha`` interval.
     """
-
-    def choose(history: seasonal.History) -> seasonal.Fit:
-        if history.length < MIN_RETURNS or not history.recent.any():
-            return seasonal.fit_shape(history, seasonal.Shape(0, 0))
-        return seasonal.search_shapes(history, seasons)
-
-    series, is_differenced = _differencing(steps, keys), F.col("d") == 1
-    value = F.when(is_differenced, log_ratio("close", "prev_close")).otherwise(F.log("close") - F.col("mean_level"))
+    series = _differencing(steps, keys)
+    value = F.when(F.col("d") == 1, log_ratio("close", "prev_close")).otherwise(F.log("close") - F.col("mean_level"))
     values = steps.join(series.drop("n_returns"), list(keys)).withColumn("value", value)
-    fitted = _with_fit(_histories(values, block_length, keys).join(series, list(keys)), choose, SESSION_BARS, keys)
+    models = _search(_histories(values, block_length, keys).join(series, list(keys)), seasons, keys)
 
-    so_far = Window.partitionBy(*keys).orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
-    effect = F.col("fit.effects")[F.col("index")]
-    summed = {
-        "mean": F.when(is_differenced, F.col("last_level") + F.sum("value").over(so_far)).otherwise(
-            F.col("mean_level") + F.col("value")
-        ),
-        "effect": F.when(is_differenced, F.sum(effect).over(so_far)).otherwise(effect),
-    }
-    levels = (
-        fitted.select("*", F.posexplode("fit.means").alias("index", "value"))
-        .withColumns(summed)
-        .withColumn("se", F.sqrt(F.col("fit.sigma2") * F.sum(F.col("effect") * F.col("effect")).over(so_far)))
-    )
     next_session = F.when(F.weekday("last_day") < 4, F.date_add("last_day", 1)).otherwise(F.next_day("last_day", "Mon"))
-    p, q, seasonal_p, seasonal_q, season, seasonal_d = (F.col("fit.shape")[index] for index in range(6))
-    return forecast_interval(levels, alpha).select(
+    return forecast_interval(_log_price_path(models.select("*", "fit.*"), keys), alpha).select(
         *keys,
         (F.col("index") + 1).cast("bigint").alias("step"),
         at_time(next_session, (SESSION_OPEN + F.col("index") * BAR_MINUTES) * 60).alias("bar_time"),
         F.exp("mean").alias("median"),
         F.exp("lower").alias("lower"),
         F.exp("upper").alias("upper"),
-        F.array(p, "d", q).alias("arima_order"),
-        F.array(seasonal_p, seasonal_d, seasonal_q, season).alias("seasonal_order"),
-        *_coefficients(),
+        F.array(F.col("shape")[0], "d", F.col("shape")[1]).alias("arima_order"),
+        F.slice("shape", 3, 4).alias("seasonal_order"),
+        *COEFFICIENTS,
         "n_returns",
-        F.when(F.col("fit.sigma2") > 0, F.col("fit.bic")).alias("bic"),
+        F.when(F.col("sigma2") > 0, F.col("bic")).alias("bic"),
     )

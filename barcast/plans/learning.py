@@ -53,7 +53,7 @@ def predict_directions(features: DataFrame, first_test_day: date, store: Store,
     if base_rate in (None, 0.0, 1.0):
         return test.withColumn("probability", F.lit(None).cast("double")).select(*columns)
 
-    learner = LogisticRegression(family="binomial", probabilityCol="chances", tol=1e-8)
+    learner = LogisticRegression(family="binomial", probabilityCol="chances")
     model, path = _fit_and_reload(learner, train, store, "next_direction")
     predictions = model.transform(test).withColumn("probability", vector_to_array(F.col("chances"))[1])
     scores = {"log_loss": (log_loss(went_up, F.col("probability")), log_loss(went_up, F.lit(base_rate)))}

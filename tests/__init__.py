@@ -1,3 +1,8 @@
+import os
+
 import pytest
 
+# OpenBLAS can deadlock in a large factorisation after a fork, and starting Spark forks. This must precede NumPy.
+os.environ["OPENBLAS_NUM_THREADS"] = "1"
+
 pytest.register_assert_rewrite("tests.support")

@@ -86,7 +86,7 @@ def test_search_finds_interior_and_boundary_maxima():
 @pytest.mark.parametrize("name", DEGENERATE)
 def test_seasonal_fits_of_degenerate_series_beat_grid_and_neighbours(name):
     x = DEGENERATE[name]
-    fit = seasonal.fit_shape(seasonal.History(len(x), x, None), seasonal.Shape(1, 1, 1, 1, 26))
+    fit = seasonal.fit_shape(seasonal.History(len(x), x, None), seasonal.Shape(1, 1, 1, 0, 1, 26))
     grid = product(arma.COARSE_GRID, repeat=4)
     points = np.vstack([fit.coefficients, brute_force.neighbours(fit.coefficients), *grid])
     squares = (brute_force.seasonal_shocks(x, *points.T, season=26)[0] ** 2).mean(axis=0)

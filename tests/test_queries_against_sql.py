@@ -1,11 +1,12 @@
 """Every query whose result SQL can state is compared with DuckDB, on realistic and on awkward tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from barcast.queries import catalog
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 QUERIES = catalog()
 STATEMENTS = {
@@ -15,8 +16,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """Futures of the selected queries' rows. Such small jobs leave most cores idle, so several run side by side."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            name: pool.submit(lambda query: rows_of(query(spark, tables.path)), QUERIES[name])
+            for name in STATEMENTS
+            if name in selected
+        }
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, tables, name):
+def test_query_equals_its_sql(results, tables, name):
     expected = tables.rows(STATEMENTS[name])
     assert expected
-    assert_same_rows(QUERIES[name](spark, tables.path), expected)
+    assert_same_rows(results.pop(name).result(), expected)
