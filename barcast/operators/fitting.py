@@ -19,7 +19,7 @@ from barcast.operators.series import calendar_returns, tail_years, with_calendar
 MIN_SELECTION_RETURNS = 30
 
 _FIT = (
-    "struct<ar: array<double>, ma: array<double>, loglik: double, sigma2: double, "
+    "struct<ar: array<double>, ma: array<double>, sigma2: double, loglik: double, "
     "state: array<double>, state_cov: array<array<double>>>"
 )
 
