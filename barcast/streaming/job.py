@@ -1,6 +1,9 @@
 """What all streaming jobs share: how they start, and how a stored table is replayed through one."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,19 @@ from barcast.sources.store import Store
 REPLAY_BATCHES = 3
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's setting while one stream starts, which is when a stream copies it."""
+    with _STARTING:
+        configured = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, partitions or configured)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, configured)
 
 
 class StreamJob(ABC):
@@ -45,14 +61,8 @@ class StreamJob(ABC):
         """
         writer = self.transform(*sources).writeStream.outputMode("update").foreachBatch(self._sink)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        settings = self.store.spark.conf
-        configured = settings.get(_PARTITIONS)
-        # A stream copies the session's settings as it starts.
-        settings.set(_PARTITIONS, partitions or configured)
-        try:
+        with _shuffle_partitions(self.store.spark, partitions):
             return writer.option("checkpointLocation", self.store.path(f"checkpoints/{self.name}")).start()
-        finally:
-            settings.set(_PARTITIONS, configured)
 
     def _sink(self, batch: DataFrame, batch_id: int) -> None:
         # Spark 4.1 cannot cache a sorted aggregate's batch as it is. A real projection in between clears its order.
