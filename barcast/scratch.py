@@ -3,11 +3,15 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.sources import files
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one is given a temporary folder."""
@@ -26,12 +30,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/barcast-{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new ``path`` and read them back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder. This cuts lineage and survives the loss of executors."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Give a job a function like ``materialize`` for its intermediate tables, and remove those when it ends."""
+    with files.temporary_folder(spark, shared_folder(spark), f"barcast-{purpose}") as folder:
+        yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager

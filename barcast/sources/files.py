@@ -1,6 +1,8 @@
 """The few file operations that jobs need, through Hadoop, so that they work on any storage Spark can read."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove that folder afterwards."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def move_into(spark: SparkSession, path: str, folder: str) -> None:
     """Move a file or folder into an existing ``folder``."""
     system, location = _resolve(spark, path)
