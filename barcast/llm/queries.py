@@ -2,12 +2,20 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barcast.llm.decontamination import flag_contaminated
+from barcast.llm.exact_dedup import exact_duplicates
+from barcast.llm.language_id import identify_languages, learn_dictionaries
+from barcast.llm.language_model import score_texts, train_model
+from barcast.llm.quality import classify_quality, fit_defect_models
+from barcast.llm.quality_evidence import DefectModel
 from barcast.llm.sharding import assign_shards
 from barcast.llm.token_counts import ByteBpe, count_tokens
 
 BPE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -20,12 +28,65 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document is in the one of ``folds`` parts that no model learns from. One without id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")
+
+
+def labelled_defects(docs: DataFrame, data_dir: str) -> list[DefectModel]:
+    """The text classifier that a folder's labels teach: a good document is neither junk nor abusive."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_defect_models(docs, labels, {"junk": F.col("quality") == 0, "toxic": F.col("toxic") == 1})
+
+
+def site_levels() -> tuple[Column, Column]:
+    """Host and path of a document that has no URL: its source, and that source's section in its language."""
+    return F.col("source"), F.col("lang")
+
+
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its slot and its shard, one of 256."""
     return assign_shards(read_corpus_table(spark, data_dir))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of six sevenths of the corpus, beside a unigram baseline."""
+    docs = read_corpus_table(spark, data_dir)
+    model = train_model(docs.where(~held_out(7)))
+    trained_on = F.lit(model.tokens).cast("long").alias("train_tokens")
+    scores = score_texts(docs, model)
+    return scores.select("doc_id", held_out(7), "n_tokens", "n_known", trained_on, "base_score", "score", "perplexity")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's bytes and byte-level BPE tokens, and whether it exceeds a context of 1,024."""
     vocabulary = ByteBpe.load(tokenizer_file(BPE_VOCABULARY, tokenizer_dir))
     return count_tokens(read_corpus_table(spark, data_dir), vocabulary)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeliest language, learnt from three quarters of the corpus, and whether it is too close to call."""
+    docs = read_corpus_table(spark, data_dir)
+    return identify_languages(docs, learn_dictionaries(docs.where(~held_out(4)))).select(
+        "doc_id",
+        held_out(4),
+        F.col("best_language").alias("lang_pred"),
+        F.col("margin").alias("score"),
+        (F.col("language") != F.col("best_language")).alias("rejected"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, given its text and its site, and whether it is kept."""
+    docs = read_corpus_table(spark, data_dir)
+    return classify_quality(docs, labelled_defects(docs, data_dir), *site_levels()).drop("text_hash")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays among those of the same text, white space aside."""
+    return exact_duplicates(read_corpus_table(spark, data_dir)).drop("text_hash")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers, names and units."""
+    return flag_contaminated(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))

@@ -114,3 +114,17 @@ def cut_words(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> Words:
     stretches = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
     encoded = stretches.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, bounds))
+
+
+def ngram_hashes(hashes: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For n from 1 to ``order``, a hash of the n words that end at each word, whichever rows they are in."""
+    grams = hashes
+    yield grams
+    for _ in range(order - 1):
+        grams = mix(mix(np.roll(grams, 1)) + hashes)
+        yield grams
+
+
+def places_in_rows(bounds: np.ndarray) -> np.ndarray:
+    """For each value, how many stand before it in its row."""
+    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
