@@ -12,12 +12,12 @@ ROWS_PER_SALT = 200
 MAX_SALTS = 4096
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows of a fixed width for a broadcast if a count shows that they are few; else the join shuffles.
+def broadcast_if_small(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Mark rows for a broadcast if a count shows that they are few. Otherwise their join shuffles.
 
-    The count runs the plan, so ``rows`` should come straight from a stored table.
+    What is counted must be a stored table of a fixed width: ``rows``, or the ``source`` that they aggregate.
     """
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if (rows if source is None else source).count() <= BROADCAST_ROWS else rows
 
 
 def salted_join(

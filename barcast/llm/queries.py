@@ -9,6 +9,10 @@ from barcast.llm.decontamination import flag_contaminated
 from barcast.llm.exact_dedup import exact_duplicates
 from barcast.llm.language_id import identify_languages, learn_dictionaries
 from barcast.llm.language_model import score_texts, train_model
+from barcast.llm.line_dedup import drop_repeated_lines
+from barcast.llm.near_dedup import Similarity, near_duplicates
+from barcast.llm.piece_model import PieceModel
+from barcast.llm.pieces import encode_pieces
 from barcast.llm.quality import classify_quality, fit_defect_models
 from barcast.llm.quality_evidence import DefectModel
 from barcast.llm.sharding import assign_shards
@@ -64,6 +68,11 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(read_corpus_table(spark, data_dir), vocabulary)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus, exactly or within two edits."""
+    return drop_repeated_lines(read_corpus_table(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeliest language, learnt from three quarters of the corpus, and whether it is too close to call."""
     docs = read_corpus_table(spark, data_dir)
@@ -76,12 +85,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, and whether these decode to its text."""
+    model = PieceModel.load(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
+    return encode_pieces(read_corpus_table(spark, data_dir), model)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, given its text and its site, and whether it is kept."""
     docs = read_corpus_table(spark, data_dir)
     return classify_quality(docs, labelled_defects(docs, data_dir), *site_levels()).drop("text_hash")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: texts linked by sharing 80% of their pairs of words."""
+    return near_duplicates(read_corpus_table(spark, data_dir), Similarity(shingle_words=2)).drop("text_hash")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays among those of the same text, white space aside."""
     return exact_duplicates(read_corpus_table(spark, data_dir)).drop("text_hash")
