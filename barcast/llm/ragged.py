@@ -56,7 +56,8 @@ def to_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Values and bounds of an Arrow column of lists. A null list is an empty row."""
-    return pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False), bounds_of(lengths)
 
 
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
