@@ -48,6 +48,7 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for portion in portions(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
             yield batch[portion]
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(

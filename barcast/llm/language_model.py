@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +39,11 @@ ORDER = 3
 # Each order's own share of a probability; the rest comes from the order below.
 INTERPOLATION = 0.2
 TEXT_BYTES_PER_BLOCK = 4 * 2**20
-MIN_BLOCKS = 16
+MIN_BLOCKS, MAX_TASKS = 16, 200_000
 BROADCAST_FILTER_BYTES = 128 * 2**20
 BROADCAST_WORDS = 2**21
 END = 0
+EMPTY_BLOCK = bytes(8)
 RUNS = "block int, n int, run binary"
 BLOCKS = "block int, bits binary, words array<long>, counts array<long>"
 PARTIAL_SCORES = "n_tokens long, score double, n_known long, log_counts double, rare_words array<long>"
@@ -53,12 +55,16 @@ def _tokens(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Keys and counts with bytes of equal weight side by side, where the shuffle's compression finds them alike."""
-    return np.stack([keys, counts], axis=1).view(np.uint8).T.tobytes()
+    """A record's width, then the records with bytes of equal weight side by side, which the shuffle compresses well."""
+    width = 8 + np.min_scalar_type(counts.max()).itemsize
+    return bytes([width]) + np.stack([keys, counts], axis=1).view(np.uint8)[:, :width].T.tobytes()
 
 
 def _unpack(run: bytes) -> np.ndarray:
-    return np.frombuffer(run, np.uint8).reshape(16, -1).T.copy().view(np.int64)
+    planes = np.frombuffer(run, np.uint8, offset=1).reshape(run[0], -1)
+    records = np.zeros((planes.shape[1], 16), np.uint8)
+    records[:, : run[0]] = planes.T
+    return records.view(np.int64)
 
 
 def _counted_runs(batches: Iterable[pa.RecordBatch], order: int, blocks: int) -> Iterator[pa.RecordBatch]:
@@ -83,10 +89,13 @@ def _merge_runs(runs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 def _finish_block(block: tuple[pa.Scalar], runs: pa.Table) -> pa.Table:
     """The bits of one block, and beside them the exact counts of its single words."""
     words, word_counts = _merge_runs(runs.filter(pc.field("n") == 1)["run"])
-    keys, counts = _merge_runs(runs["run"])
+    repeats = [(words, word_counts - 1)]
+    for n in range(2, pc.max(runs["n"]).as_py() + 1):
+        keys, counts = _merge_runs(runs.filter(pc.field("n") == n)["run"])
+        repeats.append((keys[counts > 1], counts[counts > 1] - 1))
     bounds = np.array([0, len(words)])
     vocabulary = {"words": to_lists(words, bounds), "counts": to_lists(word_counts, bounds)}
-    return pa.table({"block": [block[0]], "bits": [build_block(keys, counts - 1)], **vocabulary})
+    return pa.table({"block": [block[0]], "bits": [build_block(*np.concatenate(repeats, axis=1))], **vocabulary})
 
 
 @dataclass(frozen=True)
@@ -115,7 +124,7 @@ def train_model(docs: DataFrame, order: int = ORDER, block_bytes: int = TEXT_BYT
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     count = max(MIN_BLOCKS, math.ceil(size / block_bytes))
     runs = rows.mapInArrow(lambda batches: _counted_runs(batches, order, count), RUNS)
-    blocks = materialize(runs.groupBy("block").applyInArrow(_finish_block, BLOCKS))
+    blocks = materialize(runs.repartition(min(count, MAX_TASKS), "block").groupBy("block").applyInArrow(_finish_block, BLOCKS))
     totals = ("aggregate(counts, 0L, (total, n) -> total + n)", "size(counts)", "length(bits)")
     return BloomModel(blocks, count, order, *blocks.selectExpr(*(f"coalesce(sum({x}), 0)" for x in totals)).first())
 
@@ -155,8 +164,21 @@ def _least_broadcast_count(model: BloomModel, max_words: int) -> int:
     return 1
 
 
+def _broadcast_words(model: BloomModel, least: int) -> Broadcast:
+    """The sorted words that were seen ``least`` times or more, and their counts."""
+    head = model.vocabulary.where(F.col("count") >= least).toArrow().sort_by("word")
+    counts = head["count"].to_numpy().astype(np.min_scalar_type(model.tokens))
+    return model.blocks.sparkSession.sparkContext.broadcast((head["word"].to_numpy(), counts))
+
+
+def _broadcast_filter(model: BloomModel) -> Broadcast:
+    bits = dict(model.blocks.select("block", "bits").toLocalIterator())
+    whole = LogBloom.join([bits.pop(block, EMPTY_BLOCK) for block in range(model.block_count)])
+    return model.blocks.sparkSession.sparkContext.broadcast(tuple(whole))
+
+
 def _probe_block(grams: pa.Table, block: pa.Table) -> pa.Table:
-    levels = LogBloom.join(block["bits"].to_pylist() or [bytes(8)]).levels(grams["gram"].to_numpy())
+    levels = LogBloom.join(block["bits"].to_pylist() or [EMPTY_BLOCK]).levels(grams["gram"].to_numpy())
     return grams.select(["gram", "size"]).append_column("level", [levels]).filter(levels > 0)
 
 
@@ -190,7 +212,7 @@ def _look_up(sorted_keys: np.ndarray, values: np.ndarray, keys: np.ndarray) -> n
     if not len(sorted_keys):
         return np.zeros(len(keys), np.int64)
     places = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return np.where(sorted_keys[places] == keys, values[places], 0)
+    return np.where(sorted_keys[places] == keys, values[places].astype(np.int64), 0)
 
 
 def score_texts(
@@ -206,10 +228,9 @@ def score_texts(
     changes a result. A null or empty text is one end token. Rows are scored one by one, repeated rows and null ids
     included, and other columns are ignored. An empty table gives no rows, and an empty model scores everything 0.
     """
-    context, order, total = docs.sparkSession.sparkContext, model.order, model.tokens
+    order, total = model.order, model.tokens
     least = _least_broadcast_count(model, max_words)
-    head = model.vocabulary.where(F.col("count") >= least).toArrow().sort_by("word")
-    frequent = context.broadcast((head["word"].to_numpy(), head["count"].to_numpy()))
+    frequent = _broadcast_words(model, least)
 
     def score(batch: pa.Array, levels: Callable[[np.ndarray], np.ndarray]) -> list:
         tokens, bounds = _tokens(batch)
@@ -226,8 +247,7 @@ def score_texts(
 
     with workspace(docs.sparkSession, "language-model") as keep:
         if model.filter_bytes <= max_filter_bytes:
-            bits = dict(model.blocks.select("block", "bits").collect())
-            whole = context.broadcast(tuple(LogBloom.join([bits.pop(n, bytes(8)) for n in range(model.block_count)])))
+            whole = _broadcast_filter(model)
             partial = map_texts(texts(docs), lambda batch: score(batch, LogBloom(*whole.value).levels), PARTIAL_SCORES)
         else:
             answered = _with_routed_levels(texts(docs), model, keep)
