@@ -13,7 +13,9 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.llm.documents import map_texts, texts, whole_text
+from barcast.llm.documents import map_texts, text_hash, texts, whole_text
+from barcast.llm.joins import broadcast_if_small
+from barcast.scratch import workspace
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 1000
@@ -38,19 +40,20 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, of equal excerpts from the middle of at most ``sample_rows`` of its texts.
 
-    The sample is the texts with the least hashes, so it does not depend on row order. Rows without a language or
-    without a letter teach nothing. At most ``MAX_LANGUAGES * dictionary_bytes`` characters leave the cluster.
+    The sample is the distinct texts with the least hashes, so neither row order nor copies change it. Rows without a
+    language or without a letter teach nothing. About ``dictionary_bytes`` characters per language leave the cluster.
     """
-    rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text())
+    rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text(), text_hash())
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     language = Window.partitionBy("lang")
-    rank = F.row_number().over(language.orderBy(F.xxhash64("text")))
-    sample = rows.withColumn("rank", rank).where(F.col("rank") <= sample_rows)
-    length = F.greatest(F.floor(dictionary_bytes / F.count("*").over(language)), F.lit(1))
-    start = F.greatest(F.floor((F.length("text") - length) / 2), F.lit(0)) + 1
-    excerpts = sample.select("lang", "rank", F.substring("text", start.cast("int"), length.cast("int")).alias("text"))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "text")))["text"], " ")
-    contents = excerpts.groupBy("lang").agg(joined).take(MAX_LANGUAGES + 1)
+    ranked = rows.drop("text").distinct().withColumn("rank", F.row_number().over(language.orderBy("text_hash")))
+    length = F.greatest(F.floor(dictionary_bytes / F.count("*").over(language)), F.lit(1)).cast("int")
+    with workspace(labelled.sparkSession, "language-id") as keep:
+        chosen = keep(ranked.where(F.col("rank") <= sample_rows).withColumn("length", length))
+        sample = rows.join(broadcast_if_small(chosen), ["lang", "text_hash"])
+        start = F.greatest(F.floor((F.length("text") - F.col("length")) / 2), F.lit(0)).cast("int") + 1
+        excerpts = F.collect_set(F.struct("rank", F.substring("text", start, F.col("length")).alias("text")))
+        contents = sample.groupBy("lang").agg(F.array_join(F.sort_array(excerpts)["text"], " ")).take(MAX_LANGUAGES + 1)
     if len(contents) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     return {lang: _letters(content)[:dictionary_bytes] for lang, content in sorted(contents)}
