@@ -111,7 +111,8 @@ def _aligned_words(hits: DataFrame) -> DataFrame:
     """One row per matched word of an item and per ``shift`` at which a document matches it."""
     width = F.size("original")
     verbatim = F.slice("words", 1, width) == F.col("original")
-    confirmed = hits.withColumn("verbatim", verbatim).where(verbatim | (F.slice("template", 1, width) == F.col("pattern")))
+    same_template = F.slice("template", 1, width) == F.col("pattern")
+    confirmed = hits.withColumn("verbatim", verbatim).where(verbatim | same_template)
     words = confirmed.select("*", F.posexplode("original").alias("step", "item_value")).select(
         "doc",
         "item",

@@ -115,16 +115,20 @@ class BloomModel:
         return self.blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
 
 
+def _text_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+
+
 def train_model(docs: DataFrame, order: int = ORDER, block_bytes: int = TEXT_BYTES_PER_BLOCK) -> BloomModel:
     """Count all n-grams up to ``order`` in all whole texts, with a block for every ``block_bytes`` of them.
 
     A null or empty text is one end token, repeated rows count each time, and no rows give a model that knows nothing.
     """
     rows = docs.select(whole_text())
-    size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    count = max(MIN_BLOCKS, math.ceil(size / block_bytes))
+    count = max(MIN_BLOCKS, math.ceil(_text_bytes(rows) / block_bytes))
     runs = rows.mapInArrow(lambda batches: _counted_runs(batches, order, count), RUNS)
-    blocks = materialize(runs.repartition(min(count, MAX_TASKS), "block").groupBy("block").applyInArrow(_finish_block, BLOCKS))
+    by_block = runs.repartition(min(count, MAX_TASKS), "block").groupBy("block")
+    blocks = materialize(by_block.applyInArrow(_finish_block, BLOCKS))
     totals = ("aggregate(counts, 0L, (total, n) -> total + n)", "size(counts)", "length(bits)")
     return BloomModel(blocks, count, order, *blocks.selectExpr(*(f"coalesce(sum({x}), 0)" for x in totals)).first())
 
@@ -183,7 +187,10 @@ def _probe_block(grams: pa.Table, block: pa.Table) -> pa.Table:
 
 
 def _with_routed_levels(rows: DataFrame, model: BloomModel, keep: Keep) -> DataFrame:
-    """Add each text's ``grams`` and their ``levels``, by sending every distinct n-gram to the block that holds it."""
+    """Add each text's ``grams`` and their ``levels``, by sending every distinct n-gram to the block that holds it.
+
+    If there is more to score than there was to learn from, each block is copied to several lanes.
+    """
     order, blocks = model.order, model.block_count
 
     def all_grams(batch: pa.Array) -> list[pa.Array]:
@@ -195,11 +202,12 @@ def _with_routed_levels(rows: DataFrame, model: BloomModel, keep: Keep) -> DataF
     keyed = rows.select("*", text_hash())
     wanted = map_texts(keyed.select("text_hash", "text"), all_grams, "grams array<long>")
     wanted = wanted.select("text_hash", F.explode(F.array_distinct("grams")).alias("gram"))
-    lanes = math.ceil((rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / TEXT_BYTES_PER_BLOCK / blocks)
-    address = {"block": f"int(shiftright((shiftright(gram, 32) + {2**31}) * {blocks}, 32))", "lane": f"pmod(hash(gram), {lanes})"}
-    asked = wanted.groupBy("gram").agg(F.count("*").alias("size")).withColumns({k: F.expr(v) for k, v in address.items()})
+    lanes = math.ceil(_text_bytes(rows) / TEXT_BYTES_PER_BLOCK / blocks)
+    block = F.shiftright((F.shiftright("gram", 32) + 2**31) * blocks, 32).cast("int")
+    asked = wanted.groupBy("gram").agg(F.count("*").alias("size"))
+    asked = asked.withColumns({"block": block, "lane": F.pmod(F.hash("gram"), F.lit(lanes))})
     bits = model.blocks.select("block", "bits", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
-    probes = asked.groupBy(*address).cogroup(bits.groupBy(*address))
+    probes = asked.groupBy("block", "lane").cogroup(bits.groupBy("block", "lane"))
     answers = keep(probes.applyInArrow(_probe_block, "gram long, size long, level int"))
     found = salted_join(wanted, answers, "gram", ["text_hash"]).groupBy("text_hash")
     found = found.agg(F.collect_set(F.struct("gram", "level")).alias("found"))

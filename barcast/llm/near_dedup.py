@@ -123,7 +123,7 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, rule: Similarity, keep: Keep)
     pairs = candidates.where("leader < node").selectExpr("node as a", "leader as b")
     roots = flatten(keep(_confirmed(pairs, sets, rule).toDF("node", "root")), keep)
 
-    labelled = relabel(members.select("bucket", "node", F.col("node").alias("label")), "label", broadcast_if_small(roots))
+    labelled = relabel(members.selectExpr("bucket", "node", "node as label"), "label", broadcast_if_small(roots))
     spans = labelled.groupBy("bucket").agg(F.count("*").alias("size"), F.expr("min(label) < max(label) as mixed"))
     unsettled = salted_join(labelled, keep(spans.where("mixed")), "bucket", ["node"]).select("node", "label")
     unsettled = keep(unsettled.distinct())
@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
         labelled = nodes.select("digest", "size", "doc.doc_id", F.col("node").alias("root"))
         labelled = relabel(labelled, "root", broadcast_if_small(roots))
         names = keep(labelled.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size")))
-        named = salted_join(labelled.select("digest", "root"), names, "root", ["digest"]).select("digest", "component_id")
+        named = salted_join(labelled.select("digest", "root"), names, "root", ["digest"]).drop("root", "size")
         rows = salted_join(signed, named, "digest", ["doc_id"], "left", sizes=nodes)
         component = F.coalesce("component_id", "doc_id")
         kept = component.eqNullSafe(F.col("doc_id")).alias("kept")

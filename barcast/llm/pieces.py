@@ -25,7 +25,7 @@ LATTICE_BYTES = 2**19
 # Beyond this position few stretches are left, such as one letter over and over, and array steps no longer pay.
 ARRAY_POSITIONS = 256
 # Decoding writes one replacement character for each byte that is not valid UTF-8.
-INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 class Lattice(NamedTuple):

@@ -80,7 +80,8 @@ def _priors(hosts: DataFrame) -> tuple[float, float, float]:
         return 1.0, MAX_STRENGTH, MAX_STRENGTH
     in_hosts = (total.doc_squares - total.host_squares) / max(total.docs - total.hosts, 1)
     in_paths = (total.doc_squares - total.path_squares) / max(total.docs - total.paths, 1)
-    between_hosts, between_paths = total.host_squares - total.good**2 / total.docs, total.path_squares - total.host_squares
+    between_hosts = total.host_squares - total.good**2 / total.docs
+    between_paths = total.path_squares - total.host_squares
     return (
         total.good / total.docs,
         _prior_strength(between_hosts, total.hosts - 1, total.docs - total.host_sizes / total.docs, in_hosts),

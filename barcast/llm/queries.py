@@ -74,7 +74,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's likeliest language, learnt from three quarters of the corpus, and whether it is too close to call."""
+    """Every document's likeliest language, learnt from three quarters of the corpus, and whether it is in doubt."""
     docs = read_corpus_table(spark, data_dir)
     return identify_languages(docs, learn_dictionaries(docs.where(~held_out(4)))).select(
         "doc_id",

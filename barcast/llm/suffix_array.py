@@ -45,4 +45,5 @@ def find_all(symbols: np.ndarray, patterns: np.ndarray, lengths: np.ndarray) ->
         live = np.flatnonzero((lengths > step) & (low < high))
         low[live] = _first_at_least(padded[step:], suffixes, low[live], high[live], patterns[live, step])
         high[live] = _first_at_least(padded[step:], suffixes, low[live], high[live], patterns[live, step] + 1)
-    return suffixes.astype(np.int32)[ranges(low, high - low)], np.arange(len(lengths), dtype=np.int32).repeat(high - low)
+    counts = high - low
+    return suffixes.astype(np.int32)[ranges(low, counts)], np.arange(len(lengths), dtype=np.int32).repeat(counts)

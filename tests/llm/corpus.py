@@ -36,7 +36,7 @@ ODD_ROWS = [
     (107, "two texts"),
     (None, "Nobody gave this an id"),
     (None, None),
-    (108, "Ünïcode 日本語 😀 no-break \x00 nul"),
+    (108, "Ünïcode 日本語 😀\u00a0no-break \x00 nul"),
 ]
 
 

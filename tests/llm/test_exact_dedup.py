@@ -14,7 +14,7 @@ from tests.llm.corpus import LONG, ODD_ROWS, documents, in_order
 ROWS = [
     *ODD_ROWS,
     *((n, "a  hot\ttext" if n % 2 else "a hot\r\ntext") for n in range(0, 300, 9)),
-    *[(1, " a hot text"), (2, "A hot text"), (3, "a hot text"), (None, "a hot text")],
+    *[(1, " a hot text"), (2, "A hot text"), (3, "a\u00a0hot text"), (None, "a hot text")],
     *[(400, LONG.replace(" ", "\n")), (401, LONG + "."), (402, "tied  row"), (402, "tied row")],
 ]
 

@@ -48,7 +48,7 @@ def _scores_from_exact_counts(training, texts):
         weight = INTERPOLATION * bool(repeats(gram[:-1]))
         return weight * repeats(gram) / (repeats(gram[:-1]) or 1) + (1 - weight) * chance(gram[1:])
 
-    return [sum(math.log10(chance(s[max(0, i + 1 - ORDER) : i + 1])) for i in range(len(s))) for s in map(_tokens, texts)]
+    return [sum(math.log10(chance(s[: i + 1][-ORDER:])) for i in range(len(s))) for s in map(_tokens, texts)]
 
 
 @pytest.fixture(scope="module")

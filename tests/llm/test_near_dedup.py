@@ -31,7 +31,8 @@ def _hard_cases():
 
 
 def _all_pairs(rows, width):
-    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))} for w in (words_of(t) for _, t in rows)]
+    words = [words_of(text) for _, text in rows]
+    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))} for w in words]
     groups = [{n} for n in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
@@ -70,4 +71,5 @@ def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert in_order(kept, "doc_id", "text") == in_order(row for row, (*_, stays) in zip(rows, _all_pairs(rows, 5)) if stays)
+    expected = [row for row, (*_, stays) in zip(rows, _all_pairs(rows, 5)) if stays]
+    assert in_order(kept, "doc_id", "text") == in_order(expected)

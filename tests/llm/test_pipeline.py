@@ -12,23 +12,26 @@ from barcast.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import assert_same_rows
 
+ITEM = prose(99, 30)
+
 
 def _write_tables(spark, folder, rows, labels):
     documents(spark, rows, "lang", "source").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, prose(99, 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path, tokenizer_dir):
     clean = [(n, prose(n, 120), "en", f"site{n % 3}") for n in range(1, 41)]
     junk = [(n, f"WIN!! {n} $$$ " * 30, "en", "site0") for n in range(50, 60)]
-    planted = [(70, prose(1, 120).replace(" ", "\n")), (71, f"{prose(2, 120)} more"), (72, f"{prose(72, 90)} {prose(99, 30)}")]
+    planted = [(70, prose(1, 120).replace(" ", "\n")), (71, f"{prose(2, 120)} more"), (72, f"{ITEM} {prose(72, 90)}")]
     labels = [(row[0], 1, 0) for row in clean[:30]] + [(row[0], 0, 0) for row in junk[:7]]
     folder = _write_tables(spark, tmp_path, clean + junk + planted + ODD_ROWS, labels)
     docs = queries.read_corpus_table(spark, folder)
     ids = [doc_id for (doc_id,) in in_order(docs, "doc_id")]
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [range(50, 60), [70, 102, 106, None], [71], [72], []], strict=True):
+    removed_by_stage = [range(50, 60), [70, 102, 106, None], [71], [72], []]
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, removed_by_stage, strict=True):
         before, docs = docs, materialize(stage(spark, docs, folder))
         for doc_id in gone:
             ids.remove(doc_id)

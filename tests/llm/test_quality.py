@@ -52,7 +52,8 @@ def test_sites_decide_doubtful_texts_and_sparse_sites_shrink_to_the_corpus(spark
 
 def test_sites_that_do_not_differ_change_nothing(spark):
     rows = [(n, text, f"site{n % 7}") for n, text in enumerate(["splendid", "rubbish", "doubtful"] * 21)]
-    judged = classify_quality(documents(spark, rows, "source"), _two_word_model(), F.col("source"), F.lit("")).toPandas()
+    docs = documents(spark, rows, "source")
+    judged = classify_quality(docs, _two_word_model(), F.col("source"), F.lit("")).toPandas()
     assert np.allclose(judged.quality, judged.evidence, atol=1e-4)
 
 

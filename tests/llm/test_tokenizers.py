@@ -16,10 +16,11 @@ from barcast.llm.piece_model import PieceModel
 from barcast.llm.pieces import decode_batch, decode_pieces, encode_batch, encode_pieces
 from barcast.llm.suffix_array import find_all
 from barcast.llm.token_counts import ByteBpe, count_tokens
+from barcast.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, in_order
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "　", "'s", "'ll", "'", "a", "aaa", "the", "1", "==="]
-FRAGMENTS += ["<|endoftext|>", "<s>", "<0x41>", "▁", "é", "日本", "🧬", "՘", "\U000323b0", " " * 300, "ab" * 200]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u3000", "'s", "'ll", "'", "a", "aaa", "the", "1", "==="]
+FRAGMENTS += ["<|endoftext|>", "<s>", "<0x41>", "▁", "é", "日本", "🧬", "\u0558", "\U000323b0", " " * 300, "ab" * 200]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=12).map("".join), max_size=20)
 
 
@@ -57,7 +58,7 @@ def test_another_kind_of_vocabulary_is_refused(tokenizer_dir):
         ByteBpe.load(f"{tokenizer_dir}/word_bpe_49k.json")
 
 
-@given(st.lists(st.integers(0, 2), min_size=1, max_size=200), st.lists(st.lists(st.integers(0, 3), max_size=6), min_size=1))
+@given(st.lists(st.integers(0, 2), min_size=1, max_size=200), st.lists(st.lists(st.integers(0, 3), max_size=6)))
 def test_the_suffix_array_finds_every_occurrence(symbols, patterns):
     patterns = [*patterns, symbols[-40:]]
     matrix = np.array([pattern + [0] * (40 - len(pattern)) for pattern in patterns])
@@ -87,9 +88,10 @@ def test_any_ids_decode_as_in_the_library(pieces, ids, marked):
 
 def test_odd_rows_are_encoded_and_come_back(spark, pieces):
     model, library = pieces
-    encoded = encode_pieces(documents(spark, [*ODD_ROWS, (1, "a▁mark")]), model).cache()
+    rows = [*ODD_ROWS, (1, "a▁mark")]
+    encoded = materialize(encode_pieces(documents(spark, rows), model))
     assert in_order(encoded, *encoded.columns) == in_order(
-        (doc_id, ids := library.encode(text or ""), len(ids), doc_id != 1) for doc_id, text in [*ODD_ROWS, (1, "a▁mark")]
+        (doc_id, ids := library.encode(text or ""), len(ids), doc_id != 1) for doc_id, text in rows
     )
     expected = [(doc_id, text or "") for doc_id, text in [*ODD_ROWS, (1, "a mark")]]
     assert in_order(decode_pieces(encoded, model), "doc_id", "text") == in_order(expected)
