@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
-# The code of a series that does not move on a band's days. It collides with nothing.
+# The code of a series that covers less than MIN_COVERAGE of a band's days or does not move on them.
 NO_CODE = -1
+MIN_COVERAGE = 0.7
 
 _PAIRS_PER_CHUNK = 4096
 
@@ -18,30 +19,43 @@ def dense(offsets: Sequence[np.ndarray], returns: Sequence[np.ndarray], days: in
     return vectors
 
 
-def band_codes(vectors: np.ndarray, common_days: np.ndarray, bands: int, bits: int) -> np.ndarray:
-    """One code of ``bits`` signs per vector and band. The more two vectors correlate, the more codes they share.
+def band_days(days: int, stretch: int, common_days: np.ndarray, bands: int) -> np.ndarray:
+    """The days that each band looks at: a short stretch, and in every other band only the ``common_days`` in it.
 
-    A band looks at a random stretch of the days, and three bands in four only at the ``common_days`` in it. A
-    hole, a weekend or an outlier that only one of two series has therefore spoils some bands and not all.
+    The stretches begin evenly all over the window, so that any long overlap of two series holds many of them whole.
+    They wrap around its end, so that a single day which carries a correlation is seen equally often wherever it lies.
     """
-    days = vectors.shape[1]
-    random = np.random.default_rng(0)
-    codes = np.empty((len(vectors), bands), dtype=np.int64)
-    for band in range(bands):
-        stretch = (np.arange(days) + random.integers(days)) % days < random.integers(days // 3, days + 1)
-        seen = vectors[:, stretch & common_days if band % 4 else stretch]
-        centred = _centred(seen, ~np.isnan(seen))
-        signs = centred @ random.standard_normal((centred.shape[1], bits)) > 0
-        codes[:, band] = np.where(centred.any(axis=1), signs @ (1 << np.arange(bits)), NO_CODE)
+    age = (np.arange(days) - np.arange(bands)[:, None] * days // bands) % days
+    return (age < stretch) & (common_days | (np.arange(bands) % 2 == 1)[:, None])
+
+
+def coverage(vectors: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The share of each band's days on which each vector has a return, or 0 if too few to give it a code there."""
+    shares = np.isfinite(vectors) @ (seen / seen.sum(axis=1, keepdims=True).clip(1)).T
+    return np.where(shares >= MIN_COVERAGE, shares.clip(max=1), 0)
+
+
+def band_codes(vectors: np.ndarray, seen: np.ndarray, bits: int) -> np.ndarray:
+    """One code of ``bits`` signs per vector and band that it covers. Correlated vectors share many codes.
+
+    A band's hyperplanes are orthogonal, which keeps unrelated vectors apart although a stretch has few days.
+    """
+    random, covered = np.random.default_rng(0), coverage(vectors, seen) > 0
+    codes = np.empty(covered.shape, dtype=np.int64)
+    for band, days in enumerate(seen):
+        centred, size = _centred(vectors[:, days], ~np.isnan(vectors[:, days])), max(days.sum(), bits)
+        signs = centred @ np.linalg.qr(random.standard_normal((size, size))).Q[: days.sum(), :bits] > 0
+        codes[:, band] = np.where(covered[:, band] & centred.any(axis=1), signs @ (1 << np.arange(bits)), NO_CODE)
     return codes
 
 
-def first_collisions(codes: np.ndarray, band: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple:
-    """Of candidate row pairs, keep those that share no code before the ``band`` in which they met."""
-    for earlier, column in enumerate(codes.T):
-        is_new = (column[left] != column[right]) | (column[left] == NO_CODE) | (band[left] <= earlier)
-        left, right = left[is_new], right[is_new]
-    return left, right
+def rough_correlations(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The correlation of every left with every right vector on their shared days, up to rounding."""
+    has_x, has_y = np.isfinite(left), np.isfinite(right)
+    x, y, has_x, has_y = _centred(left, has_x), _centred(right, has_y).T, has_x.astype(float), has_y.T.astype(float)
+    count, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+    scale = (count * (x**2 @ has_y) - sum_x**2) * (count * (has_x @ y**2) - sum_y**2)
+    return (count * (x @ y) - sum_x * sum_y) / np.sqrt(np.where(scale > 0, scale, np.inf))
 
 
 def correlate(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ from datetime import date
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from barcast.operators.correlation import correlated_pairs, hashing_plan
@@ -76,6 +77,30 @@ def test_matches_near_the_threshold_survive_other_calendars_and_lone_outliers(sp
     assert len(twins & set(found)) >= 57
 
 
+def _twin(x: np.ndarray, correlation: float, random: np.random.Generator) -> np.ndarray:
+    """Returns whose sample correlation with ``x`` is exactly as given."""
+    _, along, across = np.linalg.qr(np.stack([np.ones(len(x)), x, random.normal(size=len(x))], axis=1)).Q.T
+    return 0.1 * (correlation * along * np.sign(along @ x) + math.sqrt(1 - correlation**2) * across)
+
+
+@pytest.mark.parametrize(
+    ("last_of_a", "first_of_b", "correlation", "wildness", "holes"),
+    [(130, 50, 0.92, 1, 0), (180, 95, 0.91, 1, 0), (180, 95, 0.95, 4, 0), (180, 0, 0.91, 1, 45)],
+    ids=["shifted", "newly listed", "wild before the overlap", "full of holes"],
+)
+def test_matches_that_share_few_days_are_found(spark, last_of_a, first_of_b, correlation, wildness, holes):
+    random, rows, days = np.random.default_rng(3), [], np.arange(180)
+    for number in range(200):
+        x, y = random.normal(0, 0.01, (2, 180)) * np.where(days < first_of_b, wildness, 1)
+        gaps = random.choice(181, holes, replace=False)
+        shared = (days >= first_of_b) & (days < last_of_a) & ~np.isin(days, [gaps, gaps - 1])
+        y[shared] = _twin(x[shared], correlation, random)
+        rows += close_rows(f"T{number}_A", x)[: last_of_a + 1]
+        rows += [row for day, row in enumerate(close_rows(f"T{number}_B", y)) if day >= first_of_b and day not in gaps]
+    found = values_of(correlated_pairs(closes_frame(spark, rows), date(2025, 6, 30)), "pair_a", "pair_b")
+    assert set(found) <= {(f"T{number}_A", f"T{number}_B") for number in range(200)} and len(found) >= 190
+
+
 def test_a_crowded_bucket_is_tiled_without_losing_or_repeating_a_match(spark):
     random = np.random.default_rng(2)
     x, names = random.normal(0, 0.01, 100), [f"P{number:02d}_X" for number in range(40)]
