@@ -11,7 +11,6 @@ _DIFFERENCE = 1e-3
 _RADII = np.array([30.0, 1.0, 0.3, 0.1, 0.02])
 _NUDGE = 0.01
 _TOLERANCE = 1e-6
-_MAX_ITERATIONS = 200
 
 
 def maximize(objective: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
@@ -20,7 +19,7 @@ def maximize(objective: Callable[[np.ndarray, np.ndarray], np.ndarray], start: n
     ``objective(rows, points)`` scores an array (row, candidate, coefficient) for the given row numbers. Each
     iteration tries Newton steps of several lengths and a nudge along every axis, and takes the best, so no row
     ever gets worse. Steps are taken in the angle whose sine is the coefficient, which makes a maximum on the bound
-    an ordinary smooth one.
+    an ordinary smooth one. A row stops only when it gains no more than the tolerance, as a bounded objective must.
     """
     best = np.array(start, dtype=float)
     size = best.shape[1]
@@ -33,7 +32,7 @@ def maximize(objective: Callable[[np.ndarray, np.ndarray], np.ndarray], start: n
     rows = np.arange(len(best))
     value = objective(rows, best[:, None])[:, 0]
 
-    for _ in range(_MAX_ITERATIONS):
+    while rows.size:
         angle = np.arcsin(best[rows, None] / BOUND)
         ahead, behind = np.split(objective(rows, BOUND * np.sin(angle + np.concatenate([probes, -probes]))), 2, axis=1)
         gradient = (ahead - behind)[:, :size] / (2 * _DIFFERENCE)
@@ -53,6 +52,4 @@ def maximize(objective: Callable[[np.ndarray, np.ndarray], np.ndarray], start: n
         best[rows[improved]] = trials[improved, scores.argmax(axis=1)[improved]]
         value[rows[improved]] += gain[improved]
         rows = rows[gain > _TOLERANCE]
-        if not rows.size:
-            break
     return best

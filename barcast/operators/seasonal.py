@@ -1,10 +1,11 @@
 """Seasonal models of intraday returns, fitted on each symbol's whole history without bringing it to one task.
 
 A history is cut into blocks, counted back from its end. The newest block goes to the fit as it is. Every older
-block is turned into a power spectrum on its own, and Spark adds the spectra up frequency by frequency. In a search,
-every candidate model of every symbol is a row, and the winner is found by aggregation.
+block is turned into a power spectrum on its own, and Spark adds the spectra up frequency by frequency. That leaves one
+bounded row per symbol, on which all candidate models are fitted without a further shuffle.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -12,21 +13,34 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.defaults import BAND_ALPHA, BAR_MINUTES, INTRADAY_SEASONAL_ORDER, SESSION_BARS, SESSION_OPEN, SYMBOL
+from barcast.defaults import (
+    BAND_ALPHA,
+    BAR_MINUTES,
+    INTRADAY_SEASONAL_ORDER,
+    NAIVE,
+    SARIMA,
+    SESSION_BARS,
+    SESSION_OPEN,
+    SYMBOL,
+)
 from barcast.estimation import seasonal
+from barcast.estimation.search import BOUND
 from barcast.functions.clock import at_time, day_of
-from barcast.functions.numeric import log_ratio, ordered_values
+from barcast.functions.metrics import error_metrics
+from barcast.functions.numeric import dot, log_ratio, ordered_values
 from barcast.operators import blocks
 from barcast.operators.diagnostics import DICKEY_FULLER_CRITICAL, dickey_fuller_statistic
-from barcast.operators.forecasting import forecast_interval
+from barcast.operators.forecasting import PRICE_QUANTILE_DECIMALS, forecast_interval, returns_to_prices
 from barcast.operators.intraday import regular_session, week_block
 from barcast.operators.rows import evaluated_once, spread
 
-# Only neighbouring blocks interact. What the slowest allowed model remembers after one block is 0.99 to the power
-# of 65,536 / 26, about 1e-11.
-BLOCK_LENGTH = 65536
+# Only neighbouring blocks interact, so the slowest allowed model must remember no more than this after one block.
+FORGOTTEN = 1e-11
 
+# The fixed seasonal model needs three sessions.
 MIN_RETURNS = 3 * SESSION_BARS
+# A search tries a candidate if the series has this many returns per parameter, beyond its first season.
+RETURNS_PER_PARAMETER = 2
 
 # What a search tries: season lengths of an hour, half a session and a session, each with these orders (P, D, Q).
 SEASONS = (4, 13, 26)
@@ -35,10 +49,21 @@ SEASONAL_TERMS = ((1, 0, 0), (0, 0, 1), (1, 0, 1), (0, 1, 1))
 COEFFICIENTS = ("phi", "theta", "seasonal_phi", "seasonal_theta")
 
 
+def block_length_for(season: int, block_length: int | None = None) -> int:
+    """A length of blocks at which cutting a history changes no fit or forecast with this season, rounding aside."""
+    if season < 2:
+        raise ValueError(f"a season must have at least 2 bars, not {season}")
+    least = math.ceil(season * math.log(FORGOTTEN) / math.log(BOUND))
+    if block_length is not None and block_length < least:
+        raise ValueError(f"a season of {season} needs blocks of at least {least} returns, not {block_length}")
+    return block_length or 2 ** math.ceil(math.log2(least))
+
+
 def session_steps(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
     """The steps from ``prev_close`` to ``close`` between clean regular-session bars, across nights and holes.
 
-    ``age`` counts the later steps of the series and ``n_returns`` all of them.
+    ``age`` counts the later steps of the series and ``n_returns`` all of them. A series of a single bar has no step
+    and keeps that bar, without a ``prev_close``.
     """
     linked = blocks.with_running(
         regular_session(bars).select(*keys, "bar_time", "close"),
@@ -50,7 +75,7 @@ def session_steps(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
         age=blocks.rows_after(),
     )
     columns = {"prev_close": F.col("before.close"), "n_returns": F.col("earlier") + F.col("age")}
-    return linked.where(F.isnotnull("before")).withColumns(columns).drop("before", "earlier")
+    return linked.withColumns(columns).where("before is not null or n_returns = 0").drop("before", "earlier")
 
 
 def _histories(values: DataFrame, block_length: int, keys: Sequence[str]) -> DataFrame:
@@ -78,50 +103,85 @@ def _histories(values: DataFrame, block_length: int, keys: Sequence[str]) -> Dat
     return recent.join(spectra, list(keys), "left")
 
 
-def _with_fit(candidates: DataFrame, horizon: int, keys: Sequence[str]) -> DataFrame:
-    """Add the struct ``fit`` to histories with a ``shape``, which is the array of p, q, P, D, Q and the season."""
-    scalars, arrays = [*COEFFICIENTS, "sigma2", "bic"], ["means", "effects"]
+def _with_fit(histories: DataFrame, shapes: Column, horizon: int, name: str = "fit") -> DataFrame:
+    """Add the fit of least BIC among ``shapes``, each an array of p, q, P, D, Q and the season, if any."""
+    fields = {
+        **dict.fromkeys([*COEFFICIENTS, "sigma2", "bic"], "double"),
+        "shape": "array<int>",
+        **dict.fromkeys(["means", "effects"], "array<double>"),
+    }
 
-    @F.pandas_udf(", ".join([f"{name} double" for name in scalars] + [f"{name} array<double>" for name in arrays]))
-    def fit_seasonal(length: pd.Series, recent: pd.Series, spectrum: pd.Series, shapes: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf(", ".join(map(" ".join, fields.items())))
+    def fit_seasonal(length: pd.Series, recent: pd.Series, spectrum: pd.Series, candidates: pd.Series) -> pd.DataFrame:
         rows = []
-        for history, shape in zip(map(seasonal.History, length, recent, spectrum), shapes):
-            fit = seasonal.fit_shape(history, seasonal.Shape(*shape.tolist()))
-            rows.append((*fit.coefficients, fit.sigma2, fit.bic, *seasonal.forecast(history, fit, horizon)))
-        return pd.DataFrame(rows, columns=scalars + arrays)
+        for history, listed in zip(map(seasonal.History, length, recent, spectrum), candidates):
+            fits = (seasonal.fit_shape(history, seasonal.Shape(*shape.tolist())) for shape in listed)
+            if fit := min(fits, key=lambda tried: (tried.bic, tried.shape), default=None):
+                means, effects = seasonal.forecast(history, fit, horizon)
+                rows.append((*fit.coefficients, fit.sigma2, fit.bic, list(fit.shape), means, effects))
+            else:
+                rows.append((None,) * len(fields))
+        return pd.DataFrame(rows, columns=list(fields))
 
-    fit = fit_seasonal("n_returns", "recent", "spectrum", "shape")
-    return evaluated_once(spread(candidates, *keys, "shape"), fit=fit)
+    return evaluated_once(histories, **{name: fit_seasonal("n_returns", "recent", "spectrum", shapes)})
 
 
 def fit_seasonal_models(
     steps: DataFrame,
     season: int = INTRADAY_SEASONAL_ORDER[3],
-    block_length: int = BLOCK_LENGTH,
+    block_length: int | None = None,
     keys: Sequence[str] = SYMBOL,
+    horizon: int | None = None,
 ) -> DataFrame:
-    """Fit orders (1,0,1) and (1,0,1,``season``) to each series' log returns and ``forecast`` one season of them.
+    """Fit orders (1,0,1) and (1,0,1,``season``) to each series' log returns and ``forecast`` the next ones.
 
-    ``steps`` come from ``session_steps`` and are read several times. Short or constant series are left out.
+    ``effects`` lists what one shock adds to each of them; the ``horizon`` is one season by default. ``steps`` come
+    from ``session_steps`` and are read several times. Short or constant series are left out.
     """
     values = steps.withColumn("value", log_ratio("close", "prev_close"))
     moves = values.where((F.col("n_returns") >= MIN_RETURNS) & (F.col("value") != 0))
-    histories = _histories(values, block_length, keys).join(moves.select(*keys, "n_returns").distinct(), list(keys))
-    fitted = _with_fit(histories.withColumn("shape", F.lit([1, 1, 1, 0, 1, season])), season, keys).select("*", "fit.*")
-    return fitted.select(*keys, "n_returns", *COEFFICIENTS, "sigma2", F.col("means").alias("forecast"))
+    histories = _histories(values, block_length_for(season, block_length), keys)
+    histories = spread(histories.join(moves.select(*keys, "n_returns").distinct(), list(keys)), *keys)
+    fitted = _with_fit(histories, F.lit([[1, 1, 1, 0, 1, season]]), horizon or season).select("*", "fit.*")
+    return fitted.select(*keys, "n_returns", *COEFFICIENTS, "sigma2", F.col("means").alias("forecast"), "effects")
+
+
+def without_last(steps: DataFrame, n: int) -> DataFrame:
+    """The steps of each series as they stood before its last ``n``."""
+    return steps.where(F.col("age") >= n).withColumns({name: F.col(name) - n for name in ("age", "n_returns")})
+
+
+def holdout_errors(steps: DataFrame, fits: DataFrame, n: int, keys: Sequence[str] = SYMBOL) -> DataFrame:
+    """Errors on each series' last ``n`` returns, of the ``forecast`` of a fit without them and of predicting zero."""
+    forecast = F.get("forecast", n - 1 - F.col("age").cast("int"))
+    predictions = F.create_map(F.lit(SARIMA), forecast, F.lit(NAIVE), F.lit(0.0))
+    tested = steps.where(F.col("age") < n).join(fits.select(*keys, "forecast"), list(keys))
+    actual = log_ratio("close", "prev_close").alias("y_true")
+    compared = tested.select(*keys, actual, F.explode(predictions).alias("model", "y_pred"))
+    return compared.groupBy(*keys, "model").agg(*error_metrics())
+
+
+def price_paths(
+    models: DataFrame, last: DataFrame, alpha: float = BAND_ALPHA, keys: Sequence[str] = SYMBOL
+) -> DataFrame:
+    """The prices that stored seasonal models forecast from the ``last`` close, with a compounded band."""
+    steps = models.select(*keys, "sigma2", "effects", F.posexplode("forecast").alias("index", "mean"))
+    so_far = F.slice("effects", 1, F.col("index") + 1)
+    steps = steps.withColumns({"step": F.col("index") + 1, "se": F.sqrt(F.col("sigma2") * dot(so_far, so_far))})
+    prices = returns_to_prices(forecast_interval(steps, alpha, PRICE_QUANTILE_DECIMALS), last, keys)
+    return prices.select(*keys, "step", F.lit(SARIMA).alias("model"), "mean", "lower", "upper")
 
 
 def _differencing(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series, where it ends and the order ``d``: 0 if a Dickey-Fuller test finds its log price stationary."""
     change, level = log_ratio("close", "prev_close"), F.log("prev_close")
-    count, slope = F.count("*"), F.regr_slope(change, level)
+    count, slope = F.count("prev_close"), F.regr_slope(change, level)
     squares = F.greatest(F.regr_syy(change, level) - slope * F.regr_sxy(change, level), F.lit(0.0))
     reverts = dickey_fuller_statistic(slope, squares, F.regr_sxx(change, level), count) < DICKEY_FULLER_CRITICAL
-    can_search = (count >= MIN_RETURNS) & F.bool_or(change != 0)
     return steps.groupBy(*keys).agg(
         count.alias("n_returns"),
-        can_search.alias("can_search"),
-        F.when(can_search & reverts, 0).otherwise(1).alias("d"),
+        (F.count_if(change != 0) > 0).alias("moves"),
+        F.when((count >= 3 * RETURNS_PER_PARAMETER) & reverts, 0).otherwise(1).alias("d"),
         F.avg(F.log("close")).alias("mean_level"),
         F.log(F.max_by("close", "bar_time")).alias("last_level"),
         F.max(day_of("bar_time")).alias("last_day"),
@@ -129,17 +189,23 @@ def _differencing(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _search(histories: DataFrame, seasons: Sequence[int], keys: Sequence[str]) -> DataFrame:
-    """The ``shape`` and ``fit`` with the least BIC: first among plain orders, then with seasonal terms added."""
+    """Add the ``fit`` of least BIC, among plain orders and then seasonal ones, and count the ``candidates``."""
 
-    def improve(rows: DataFrame, rivals: list[Column]) -> DataFrame:
-        shapes = F.when(F.col("can_search"), F.array("shape", *rivals)).otherwise(F.array("shape"))
-        fitted = _with_fit(rows.withColumn("shape", F.explode(shapes)), SESSION_BARS, keys)
-        best = F.min_by(F.struct(*fitted.drop(*keys).columns), F.struct("fit.bic", "shape"))
-        return fitted.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
+    def identifiable(shapes: list[Column]) -> Column:
+        def has_enough(shape: Column) -> Column:
+            parameters = shape[0] + shape[1] + shape[2] + shape[4] + 1
+            enough = F.col("moves") & (F.col("n_returns") - shape[5] >= RETURNS_PER_PARAMETER * parameters)
+            return F.when(parameters == 1, F.col("n_returns") > 0).otherwise(enough)
 
-    plain = [F.lit([p, q, 0, 0, 0, 0]) for p, q in ((1, 0), (0, 1), (1, 1))]
-    extended = [F.concat(F.slice("shape", 1, 2), F.lit([*terms, s])) for terms, s in product(SEASONAL_TERMS, seasons)]
-    return improve(improve(histories.withColumn("shape", F.lit([0] * 6)), plain).drop("fit"), extended)
+        return F.filter(F.array(*shapes), has_enough)
+
+    plain = identifiable([F.lit([p, q, 0, 0, 0, 0]) for p, q in product((0, 1), repeat=2)])
+    best_plain = F.slice("plain.shape", 1, 2)
+    extended = identifiable([F.concat(best_plain, F.lit([*terms, s])) for terms, s in product(SEASONAL_TERMS, seasons)])
+    fitted = _with_fit(spread(histories, *keys), plain, SESSION_BARS, "plain")
+    fitted = _with_fit(fitted, extended, SESSION_BARS, "rival")
+    best = F.when(F.col("rival.bic") < F.col("plain.bic"), F.col("rival")).otherwise(F.col("plain"))
+    return fitted.withColumns({"fit": best, "candidates": F.size(plain) + F.size(extended)})
 
 
 def _log_price_path(models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -152,7 +218,7 @@ def _log_price_path(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     origin = F.when(F.col("d") == 1, F.col("last_level")).otherwise(F.col("mean_level"))
     moments = {"mean": origin + integrated(F.col("value")), "effect": integrated(F.col("effects")[F.col("index")])}
     return (
-        models.select("*", F.posexplode("means").alias("index", "value"))
+        models.select("*", F.posexplode(F.coalesce("means", F.lit([0.0] * SESSION_BARS))).alias("index", "value"))
         .withColumns(moments)
         .withColumn("se", F.sqrt(F.col("sigma2") * F.sum(F.pow("effect", 2)).over(so_far)))
     )
@@ -162,21 +228,32 @@ def forecast_next_session(
     steps: DataFrame,
     seasons: Sequence[int] = SEASONS,
     alpha: float = BAND_ALPHA,
-    block_length: int = BLOCK_LENGTH,
+    block_length: int | None = None,
     keys: Sequence[str] = SYMBOL,
 ) -> DataFrame:
     """Choose a seasonal ARIMA model of each series' log closes and forecast the bars of the next weekday's session.
 
     A unit-root test decides the plain differencing. Orders up to one, the season and the seasonal differencing are
-    then searched by BIC. A series that is too short for that is treated as a random walk. ``median``, ``lower``
+    then searched by BIC, among all ``candidates`` that the series is long enough to identify. ``median``, ``lower``
     and ``upper`` are prices, the latter two a ``1 - alpha`` interval.
+
+    ``status`` is ``ok`` if the model won against others. Otherwise the forecast is a random walk, because the series
+    is ``constant``, ``too_short`` for any rival, or a ``single_bar``, which gives no interval.
     """
+    block_length = max(block_length_for(season, block_length) for season in seasons)
     series = _differencing(steps, keys)
     value = F.when(F.col("d") == 1, log_ratio("close", "prev_close")).otherwise(F.log("close") - F.col("mean_level"))
     values = steps.join(series.drop("n_returns"), list(keys)).withColumn("value", value)
     models = _search(_histories(values, block_length, keys).join(series, list(keys)), seasons, keys)
 
     next_session = F.when(F.weekday("last_day") < 4, F.date_add("last_day", 1)).otherwise(F.next_day("last_day", "Mon"))
+    shape = F.coalesce("shape", F.lit([0] * 6))
+    status = (
+        F.when(F.col("n_returns") == 0, "single_bar")
+        .when(~F.col("moves"), "constant")
+        .when(F.col("candidates") == 1, "too_short")
+        .otherwise("ok")
+    )
     return forecast_interval(_log_price_path(models.select("*", "fit.*"), keys), alpha).select(
         *keys,
         (F.col("index") + 1).cast("bigint").alias("step"),
@@ -184,9 +261,11 @@ def forecast_next_session(
         F.exp("mean").alias("median"),
         F.exp("lower").alias("lower"),
         F.exp("upper").alias("upper"),
-        F.array(F.col("shape")[0], "d", F.col("shape")[1]).alias("arima_order"),
-        F.slice("shape", 3, 4).alias("seasonal_order"),
+        F.array(shape[0], "d", shape[1]).alias("arima_order"),
+        F.slice(shape, 3, 4).alias("seasonal_order"),
         *COEFFICIENTS,
         "n_returns",
         F.when(F.col("sigma2") > 0, F.col("bic")).alias("bic"),
+        "candidates",
+        status.alias("status"),
     )

@@ -51,16 +51,23 @@ def test_seasonal_models_beat_grid_and_neighbours(spark, tables, histories):
 
 
 def test_a_history_of_many_blocks_gives_the_fit_of_the_whole(spark):
-    x = brute_force.simulate([0.5, 0, 0, 0.4, -0.2], [0.2], 3000, seed=4)
+    x = brute_force.simulate([0.5, 0, 0, 0.4, -0.2], [0.2], 21_000, seed=4)
     steps = steps_of(spark, {"LONG": np.cumsum([0, *x]), "SHORT": np.cumsum([0, *x[:200]])})
-    fitted = {row["symbol"]: row for row in rows_of(seasonal.fit_seasonal_models(steps, season=4, block_length=256))}
+    fitted = {row["symbol"]: row for row in rows_of(seasonal.fit_seasonal_models(steps, season=4, block_length=10_240))}
     assert_best_seasonal_fit(fitted["LONG"], x, season=4)
     assert_best_seasonal_fit(fitted["SHORT"], x[:200], season=4)
 
 
+def test_blocks_follow_the_season_and_shorter_ones_are_refused(spark):
+    assert [seasonal.block_length_for(season) for season in (26, 390)] == [2**16, 2**20]
+    with pytest.raises(ValueError, match="at least"):
+        seasonal.fit_seasonal_models(steps_of(spark, {"A": [0.0]}), season=390, block_length=2**16)
+
+
 def test_next_session_follows_from_the_reported_model(spark, tables, histories):
     rows = rows_of(intraday.auto_seasonal_forecast(spark, tables.path).orderBy("step"))
-    assert sorted((row["symbol"], row["step"]) for row in rows) == sorted(product(histories, range(1, 27)))
+    lone = {row["symbol"] for row in rows if row["status"] == "single_bar"}
+    assert sorted((row["symbol"], row["step"]) for row in rows) == sorted(product([*histories, *lone], range(1, 27)))
     for symbol, history in histories.items():
         steps, levels = [row for row in rows if row["symbol"] == symbol], np.array(history["levels"])
         model, is_differenced = steps[0], steps[0]["arima_order"][1] == 1
@@ -92,3 +99,18 @@ def test_search_finds_the_structure_and_beats_no_change_on_a_held_out_session(sp
     assert orders["SEASONAL"][1][3] == 26
     held_out, predicted = truth["SEASONAL"][-26:], np.log([r["median"] for r in rows if r["symbol"] == "SEASONAL"])
     assert np.abs(held_out - predicted).mean() < 0.5 * np.abs(held_out - truth["SEASONAL"][-27]).mean()
+
+
+def test_every_symbol_tries_what_its_data_can_identify(spark):
+    zigzag = np.cumsum(np.resize([0.01, 0.02, -0.01, 0.0], 40) + brute_force.simulate([], [], 40, seed=5, scale=0.0005))
+    levels = {"ZIGZAG": zigzag, "THREE": [0.0, 0.1, 0.3], "FLAT": np.zeros(30), "LONE": [0.5]}
+    rows = rows_of(seasonal.forecast_next_session(steps_of(spark, levels)).where("step = 26"))
+    found = {row["symbol"]: row for row in rows}
+    assert {symbol: (row["status"], row["candidates"]) for symbol, row in found.items()} == {
+        "ZIGZAG": ("ok", 16),
+        "THREE": ("too_short", 1),
+        "FLAT": ("constant", 1),
+        "LONE": ("single_bar", 0),
+    }
+    assert found["ZIGZAG"]["seasonal_order"][3] == 4
+    assert (found["LONE"]["median"], found["LONE"]["upper"]) == (approx(np.exp(0.5)), None)
