@@ -1,4 +1,4 @@
-"""Views over the logs of runs. One series may dominate a log, so its records are windowed hour by hour."""
+"""Views over the logs of runs. One series may dominate a log, so its records are windowed in blocks."""
 
 from collections.abc import Sequence
 
@@ -16,30 +16,50 @@ from barcast.operators.selection import RECENCY, active_selections
 RUN_STEPS = ("sarima_backtest", "naive_backtest", "selection", "sarima_forecast", "naive_forecast")
 
 VERSIONS_PER_BLOCK = 65536
+HOURS_PER_BLOCK = 7 * 24
 
 
 def active_periods(selections: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """The periods during which one model stayed active. The current period has no ``valid_to``."""
-    order, day = ("selected_at", "selection_id"), blocks.of_hours("selected_at")
-    log = blocks.with_running(
-        selections.select(*keys, *order, "selected_model").distinct(),
-        keys,
-        order,
-        day,
-        before=blocks.previous("selected_model"),
-        remaining=blocks.rows_after(),
+    order, block = ("selected_at", "selection_id"), [*keys, "block"]
+    within, across = Window.partitionBy(*block).orderBy(*order), Window.partitionBy(*keys).orderBy("block")
+    model, start = F.col("selected_model"), F.struct("position", "selected_at")
+    log = blocks.in_ranges(selections.select(*keys, *order, "selected_model"), keys, order).withColumns(
+        {"position": F.row_number().over(within).cast("bigint"), "is_change": model != F.lag(model).over(within)}
+    )
+    totals = log.groupBy(*block).agg(
+        F.count("*").alias("rows"),
+        F.count_if("is_change").alias("changes"),
+        F.min_by(model, "position").alias("first_model"),
+        F.max_by(model, "position").alias("last_model"),
+        F.min(start).alias("first_row"),
+        F.min(F.when(F.col("is_change"), start)).alias("first_change"),
+    )
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*keys).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumns(
+        {
+            "opens_period": ~F.col("first_model").eqNullSafe(F.lag("last_model").over(across)),
+            "offset": F.zeroifnull(F.sum("rows").over(earlier)),
+        }
     )
-    starts = log.where(~F.col("selected_model").eqNullSafe(F.col("before.selected_model"))).drop("before")
-    periods = blocks.with_running(
-        starts, keys, order, day, earlier=blocks.rows_before(), next=blocks.following("selected_at", "remaining")
+    first_start = F.when(F.col("opens_period"), F.col("first_row")).otherwise(F.col("first_change"))
+    end = F.sum("rows").over(Window.partitionBy(*keys)) + 1
+    outside = totals.select(
+        *block,
+        "opens_period",
+        F.zeroifnull(F.sum(F.col("changes") + F.col("opens_period").cast("int")).over(earlier)).alias("periods"),
+        F.min(first_start["selected_at"]).over(later).alias("next_time"),
+        (F.coalesce(F.min(F.col("offset") + first_start["position"]).over(later), end) - F.col("offset")).alias("next"),
     )
-    return periods.select(
+    starts = log.join(outside, block).where(F.coalesce("is_change", "opens_period"))
+    return starts.select(
         *keys,
-        (F.col("earlier") + 1).cast("int").alias("period"),
+        (F.col("periods") + F.row_number().over(within)).cast("int").alias("period"),
         "selected_model",
         F.col("selected_at").alias("valid_from"),
-        F.col("next.selected_at").alias("valid_to"),
-        (F.col("remaining") - F.coalesce("next.remaining", F.lit(-1))).alias("selections"),
+        F.coalesce(F.lead("selected_at").over(within), "next_time").alias("valid_to"),
+        (F.coalesce(F.lead("position").over(within), "next") - F.col("position")).alias("selections"),
     )
 
 
@@ -62,27 +82,39 @@ def leaderboard(selections: DataFrame) -> DataFrame:
 
 def score_drift(backtests: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """Each finite backtest MAE beside the one before, the best so far, and how often in a row it has risen."""
-    track, day = (*keys, "model"), blocks.of_hours("run_timestamp")
-    scores = backtests.select("backtest_id", *track, "run_timestamp", "metrics.mae").where(is_finite("mae")).distinct()
-    compared = blocks.with_running(
-        scores,
-        track,
-        RECENCY,
-        day,
-        before=blocks.previous("mae"),
-        best_before=blocks.least_before(F.col("mae")),
-        position=blocks.rows_before(),
+    track, block = [*keys, "model"], [*keys, "model", "block"]
+    within, across = Window.partitionBy(*block).orderBy(*RECENCY), Window.partitionBy(*track).orderBy("block")
+    scores = backtests.select("backtest_id", *track, "run_timestamp", "metrics.mae").where(is_finite("mae"))
+    rows = blocks.in_ranges(scores, track, RECENCY).withColumns(
+        {
+            "position": F.row_number().over(within).cast("bigint"),
+            "previous": F.lag("mae").over(within),
+            "best": F.min("mae").over(within.rowsBetween(Window.unboundedPreceding, -1)),
+        }
     )
-    is_worse = F.coalesce(F.col("mae") > F.col("before.mae"), F.lit(False))
-    streaks = blocks.with_running(
-        compared, track, RECENCY, day, last_not_worse=blocks.greatest_before(F.when(~is_worse, F.col("position")))
+    # A streak is the distance from the last calm record, one that is no worse than the record before it.
+    calm = F.when(F.col("mae") <= F.col("previous"), F.col("position"))
+    totals = rows.groupBy(*block).agg(
+        F.count("*").alias("rows"),
+        F.min_by("mae", "position").alias("first"),
+        F.max_by("mae", "position").alias("last"),
+        F.min("mae").alias("least"),
+        F.max(calm).alias("calm"),
     )
-    return streaks.select(
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.zeroifnull(F.sum("rows").over(earlier))
+    totals = totals.withColumns({"carried": F.lag("last").over(across), "offset": offset})
+    opens_calm = F.when(F.isnull("carried") | (F.col("first") <= F.col("carried")), 1)
+    calm_before = F.max(F.col("offset") + F.coalesce("calm", opens_calm)).over(earlier) - F.col("offset")
+    least = F.min("least").over(earlier).alias("least")
+    outside = totals.select(*block, "carried", least, F.coalesce(opens_calm, calm_before).alias("calm"))
+    prev_mae = F.coalesce("previous", "carried")
+    return rows.join(outside, block).select(
         *scores.columns,
-        F.col("before.mae").alias("prev_mae"),
-        "best_before",
-        F.try_divide("mae", "before.mae").alias("ratio"),
-        F.when(is_worse, F.col("position") - F.col("last_not_worse")).otherwise(0).alias("worse_streak"),
+        prev_mae.alias("prev_mae"),
+        F.least("best", "least").alias("best_before"),
+        F.try_divide("mae", prev_mae).alias("ratio"),
+        (F.col("position") - F.coalesce(F.max(calm).over(within), "calm")).alias("worse_streak"),
     )
 
 
@@ -119,7 +151,7 @@ def incomplete_runs(
         ends.unionByName(_step_records(backtests, selections, forecasts, keys), allowMissingColumns=True),
         keys,
         ["time", "step"],
-        blocks.of_hours("time"),
+        blocks.of_hours("time", HOURS_PER_BLOCK),
         **{step: blocks.greatest_before(F.when(F.col("step") == step, F.col("time"))) for step in RUN_STEPS},
     )
     missing = [F.when(F.isnull(step) | (F.col(step) < F.col("trained_at")), step) for step in RUN_STEPS]

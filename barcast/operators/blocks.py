@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import day_of
+from barcast.operators.rows import task_count
+from barcast.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -83,16 +85,28 @@ def with_running(
 
     ``block`` is an integer that never decreases along the order. Neither it nor a key may be null.
     """
-    # A nullable block would put a filter under one side of the join, and Spark would compute `rows` twice.
-    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(0)))
+    blocked = rows.withColumn("_block", block)
     position = F.struct(*order) if len(order) > 1 else order[0]
     totals = blocked.groupBy(*keys, "_block").agg(
         *(function.total(function.value, position).alias(f"_{name}") for name, function in functions.items())
     )
     across = Window.partitionBy(*keys).orderBy("_block")
-    outside = totals.withColumns({f"_{name}": f.window(F.col(f"_{name}"), across) for name, f in functions.items()})
+    outside = F.struct(*(f.window(F.col(f"_{name}"), across).alias(name) for name, f in functions.items()))
+    # What lies outside a block travels with its rows as one more row, which saves a join and its shuffle.
+    headed = blocked.unionByName(totals.select(*keys, "_block", outside.alias("_head")), allowMissingColumns=True)
+    headed = headed.withColumn("_outside", F.max("_head").over(Window.partitionBy(*keys, "_block")))
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
-    return blocked.join(outside, [*keys, "_block"]).select(
+    return headed.where(F.isnull("_head")).select(
         *rows.columns,
-        *(f.combine(f.window(f.value, within), F.col(f"_{name}")).alias(name) for name, f in functions.items()),
+        *(f.combine(f.window(f.value, within), F.col("_outside")[name]).alias(name) for name, f in functions.items()),
     )
+
+
+def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The distinct rows with a ``block``: their part of a sort of all rows into parts of equal size.
+
+    Most series lie within one block, and a hot one is split however close its times are. The parts come from a sample,
+    so the result is stored to give all its readers the same blocks.
+    """
+    ranged = rows.repartitionByRange(task_count(rows), *keys, *order)
+    return materialize(ranged.withColumn("block", F.spark_partition_id()).distinct())

@@ -1,8 +1,9 @@
 """What consumers of forecasts read: the active forecast and the data behind the forecast-versus-actual chart."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.defaults import HISTORY_DAYS, MODELS, PAIR, SARIMA
@@ -16,6 +17,11 @@ def _runs(active: DataFrame, keys: Sequence[str]) -> DataFrame:
     return active.select(*keys, "selected_model", "selected_at", day_of("selected_at").alias("run_date"))
 
 
+def active_run_dates(active: DataFrame) -> list[date]:
+    """The days on which the active selections were made. As a filter they spare a scan all other forecasts."""
+    return active.agg(F.collect_set(day_of("selected_at"))).first()[0]
+
+
 def date_forecasts(forecast: DataFrame, series: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """Add to each step its ``date``: the series' last date plus that many calendar days."""
     last = last_observation(series, keys).select(*keys, "last_date")
@@ -44,19 +50,20 @@ def forecast_vs_actual(
 
     Only SARIMA rows carry a band. A series without a selection, a close or any forecast has no rows.
     """
-    of_run = forecasts_for_selection(forecasts, active, keys)
-    band = [F.when(F.col("model") == SARIMA, F.col(bound)).alias(bound) for bound in ("lower", "upper")]
-    predicted = date_forecasts(of_run, series, keys).select(
-        *keys, F.col("model").alias("source"), "date", F.col("mean").alias("value"), *band
-    )
-    actual = to_calendar(series, keys, history_days).select(
-        *keys, F.lit(ACTUAL).alias("source"), "date", F.col("close").alias("value")
-    )
-    charted = active.join(of_run, list(keys), "semi").select(
-        *keys, F.col("selected_at").alias("run_id"), F.col("selected_model").alias("winner")
-    )
-    lines = predicted.unionByName(actual, allowMissingColumns=True).join(charted, list(keys))
-    return lines.select(*keys, "source", "date", "run_id", "winner", "value", "lower", "upper")
+
+    def points(source: str, day: str, step: str, value: str, lower: str = "null", upper: str = "null") -> Column:
+        fields = f"{source} as source, date({day}) as date, bigint({step}) as step, {value} as value"
+        return F.expr(f"collect_list(struct({fields}, double({lower}) as lower, double({upper}) as upper))")
+
+    band = (f"if(model = '{SARIMA}', {bound}, null)" for bound in ("lower", "upper"))
+    of_run = forecasts.where(F.col("model").isin(*MODELS)).join(_runs(active, keys), [*keys, "run_date"])
+    run = (F.max("selected_at").alias("run_id"), F.max("selected_model").alias("winner"))
+    predicted = of_run.groupBy(*keys).agg(*run, points("model", "null", "step", "mean", *band).alias("predicted"))
+    closes = points(f"'{ACTUAL}'", "date", "null", "close").alias("actual")
+    actual = to_calendar(series, keys, history_days).groupBy(*keys).agg(F.max("date").alias("last_date"), closes)
+    lines = predicted.join(actual, list(keys)).select("*", F.inline(F.concat("actual", "predicted")))
+    dated = lines.withColumn("date", F.coalesce("date", days_after("last_date")))
+    return dated.select(*keys, "source", "date", "run_id", "winner", "value", "lower", "upper")
 
 
 def served_forecasts(

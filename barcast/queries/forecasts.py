@@ -10,6 +10,7 @@ from barcast.operators import accuracy, forecasting, reporting
 from barcast.operators.registry import usable_models
 from barcast.plans import publishing
 from barcast.queries.inputs import FIRST_BACKFILL_DAY, LAST_CLOSE_DAY, RUN_TIME, read_active, read_closes
+from barcast.scratch import cached
 from barcast.sources.landing import read_table
 from barcast.sources.store import Store
 
@@ -49,7 +50,9 @@ def sarima_price_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored chart data of each pair: 120 days of closes, then the forecasts of its active selection's run."""
     store, closes = Store.scratch(spark), read_table(spark, data_dir, "daily_closes")
-    publishing.build_report(closes, _stored(spark, data_dir), read_active(spark, data_dir), store)
+    with cached(read_active(spark, data_dir)) as active:
+        of_runs = _stored(spark, data_dir).where(F.col("run_date").isin(reporting.active_run_dates(active)))
+        publishing.build_report(closes, of_runs, active, store)
     return store.reports.read()
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barcast.estimation import arma
-from barcast.operators import backtesting, blocks, forecasting, intraday
+from barcast.operators import backtesting, blocks, forecasting, intraday, reporting
 from barcast.operators.features import daily_features
 from barcast.operators.fitting import train_models
 from barcast.queries import catalog
-from barcast.queries.inputs import read_closes
+from barcast.queries.inputs import read_active, read_closes
 from barcast.sources.landing import read_table
-from tests.support import assert_same_rows, raw_bar, raw_frame, rows_of
+from tests.support import assert_same_rows, raw_bar, raw_frame, rows_of, values_of
 
 # The most shuffles that each query's plan may have.
 SHUFFLES = {
@@ -43,6 +43,23 @@ SHUFFLES = {
     "sarima_price_interval": 2,
 }
 
+# The most scans and shuffles of queries with joins, when nothing is small enough to broadcast.
+SCANS_AND_SHUFFLES = {
+    "backtest_score_drift": (2, 4),
+    "active_model_history": (2, 4),
+    "unfinished_runs": (10, 10),
+    "auto_seasonal_forecast": (7, 14),
+}
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
 
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
@@ -56,6 +73,27 @@ def test_plan_shape(spark, market, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
+def assert_at_most(frame, scans: int, shuffles: int) -> None:
+    plan = plan_of(frame)
+    found = plan.count("FileScan"), plan.count("- Exchange ")
+    assert found[0] <= scans and found[1] <= shuffles, found
+
+
+@pytest.mark.parametrize("name", SCANS_AND_SHUFFLES)
+def test_scans_and_shuffles(spark, market, no_broadcasts, name):
+    assert_at_most(catalog()[name](spark, market.path), *SCANS_AND_SHUFFLES[name])
+
+
+def test_the_report_scans_each_table_once(spark, market, no_broadcasts):
+    forecasts, active = read_table(spark, market.path, "stored_forecasts"), read_active(spark, market.path)
+    assert_at_most(reporting.forecast_vs_actual(read_closes(spark, market.path), forecasts, active), 3, 5)
+
+
+def test_records_of_one_series_and_one_moment_are_split_over_blocks(spark):
+    log = spark.range(4000).selectExpr("'HOT' as pair", "0 as time", "id")
+    assert max(values_of(blocks.in_ranges(log, ["pair"], ["time", "id"]).groupBy("block").count(), "count")) <= 2400
+
+
 def test_filters_and_projections_reach_the_scan(spark, market):
     plan = plan_of(catalog()["features_as_of"](spark, market.path))
     assert "LessThanOrEqual(ingest_date,2025-04-30)" in plan and "from_symbol" not in plan
