@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from barcast.defaults import BACKTEST_MODES, METRICS, SELECTION_METRIC
-from barcast.plans.cleaning import build_features, build_intraday_features, refresh_features
+from barcast.plans.cleaning import build_intraday_features, update_features
 from barcast.plans.daily_run import STEPS, DailyRun
 from barcast.plans.ingest import ingest_intraday
+from barcast.plans.intraday_run import IntradayRun
 from barcast.plans.modelling import train_seasonal
 from barcast.plans.publishing import backfill_naive
 from barcast.queries import catalog
@@ -50,20 +51,17 @@ def run(options: argparse.Namespace) -> None:
     store = _store(options)
     responses = read_payloads(store.spark, options.landing, "daily", options.plain_files) if options.landing else None
     settings = {"backtest_mode": options.backtest_mode, "metric": options.metric, "strict": options.strict}
-    DailyRun(store, options.run_time, responses, **settings).execute(options.steps)
+    DailyRun(store, options.run_time, responses, pairs=options.pairs, **settings).execute(options.steps)
 
 
 def features(options: argparse.Namespace) -> None:
     """Rebuild the daily features from the stored snapshots, for all or some pairs."""
-    store = _store(options)
-    build_features(store.read_raw_snapshots(), store, options.pairs)
+    update_features(_store(options), options.pairs or F.lit(True))
 
 
 def refresh(options: argparse.Namespace) -> None:
-    """Merge the snapshots from an ingest day on into the features. The first refresh takes all snapshots."""
-    store = _store(options)
-    since = options.since.isoformat() if store.current_bars.exists() else ""
-    refresh_features(store.read_raw_snapshots().where(F.col("ingest_date") >= since), store)
+    """Merge the snapshots that were added or replaced since the last refresh or run into the features."""
+    update_features(_store(options))
 
 
 def backfill(options: argparse.Namespace) -> None:
@@ -85,6 +83,13 @@ def intraday_models(options: argparse.Namespace) -> None:
     train_seasonal(store.raw_intraday.read(), store, options.run_time)
 
 
+def intraday_run(options: argparse.Namespace) -> None:
+    """Do the intraday run, from landed responses to a session's forecasts. Repeat the run time to resume it."""
+    store = _store(options)
+    responses = read_payloads(store.spark, options.landing, "intraday", options.plain_files)
+    IntradayRun(store, options.run_time, responses, options.strict).execute()
+
+
 def stream(options: argparse.Namespace) -> None:
     """Run a streaming job over folders in which Parquet files land."""
     make_job, source_schemas = STREAMS[options.name]
@@ -133,12 +138,13 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(run, stored, timed, landed)
     options.add_argument("--landing", help="folder of daily responses, needed by the ingest step")
+    options.add_argument("--pairs", nargs="+", help="run for these pairs and leave all others as they are")
     options.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS)
     options.add_argument("--backtest-mode", choices=BACKTEST_MODES, default="replay")
     options.add_argument("--metric", choices=METRICS, default=SELECTION_METRIC, help="what decides the selection")
 
     command(features, stored).add_argument("--pairs", nargs="+")
-    command(refresh, stored).add_argument("since", type=date.fromisoformat)
+    command(refresh, stored)
 
     options = command(backfill, stored, timed)
     options.add_argument("first_day", type=date.fromisoformat)
@@ -146,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(intraday_ingest, stored, landed).add_argument("--landing", required=True, help="folder of responses")
     command(intraday_models, stored, timed)
+    command(intraday_run, stored, timed, landed).add_argument("--landing", required=True, help="folder of responses")
 
     options = command(stream, stored)
     options.add_argument("name", choices=STREAMS)

@@ -87,16 +87,22 @@ def naive_backtest(
 
 
 def sarima_backtest(
-    models: DataFrame, series: DataFrame, n: int = BACKTEST_DAYS, mode: str = "replay", keys: Sequence[str] = PAIR
+    models: DataFrame,
+    series: DataFrame,
+    n: int = BACKTEST_DAYS,
+    mode: str = "replay",
+    keys: Sequence[str] = PAIR,
+    refitted: DataFrame | None = None,
 ) -> DataFrame:
     """Errors of ``sarima_replay`` in return units, for the stored model or one refitted before the last ``n`` returns.
 
     The stored model's forecast starts where its training ended, so a replay is not out of sample. A replay also
-    takes log returns to be relative already and reports its ``mae`` as ``mape``.
+    takes log returns to be relative already and reports its ``mae`` as ``mape``. Holdout fits that exist already can
+    be given as ``refitted``.
     """
     labels = {"model": F.lit(SARIMA), "backtest_days": F.lit(n)}
     if _is_holdout(mode):
-        refitted = fit_before_last(training_returns(series, keys=keys), n, keys)
+        refitted = fit_before_last(training_returns(series, keys=keys), n, keys) if refitted is None else refitted
         models = refitted.join(models.select(*keys, "version"), list(keys))
     else:
         labels["mape"] = F.col("mae")

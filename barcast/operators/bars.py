@@ -49,6 +49,20 @@ def price_columns(raw: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     return raw.select(*keys, "date", *PRICES, "ingest_date")
 
 
+def bars_by_ingest_day(raw: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """For every series and ``ingest_date`` that it has, the newest copy of each bar that was known on that day.
+
+    A copy is repeated for the series' snapshots up to the next copy of its bar, so no range join is needed.
+    """
+    snapshot, series = [*keys, "ingest_date"], Window.partitionBy(*keys)
+    numbers = {"number": F.row_number().over(series.orderBy("ingest_date")), "last": F.count("*").over(series)}
+    snapshots = raw.select(*snapshot).distinct().withColumns(numbers)
+    copies = dedupe_bars(parse_bar_dates(price_columns(raw, keys)), snapshot).join(snapshots, snapshot)
+    until = F.coalesce(F.lead("number").over(Window.partitionBy(*keys, "date").orderBy("number")) - 1, "last")
+    known = copies.withColumn("until", until.cast("int")).withColumn("number", F.explode(F.sequence("number", "until")))
+    return known.drop("ingest_date", "last").join(snapshots, [*keys, "number"]).select(*snapshot, "date", *PRICES)
+
+
 def clean_bars(raw: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """One valid bar per series and day, with the number of raw ``copies``.
 

@@ -32,14 +32,15 @@ def stamp_run(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumns({"run_date": stamp(run_time).cast("date"), "run_timestamp": stamp(run_time)})
 
 
-def _flat_forecast(origins: DataFrame, horizon: int, keys: Sequence[str]) -> DataFrame:
+def flat_forecast(origins: DataFrame, horizon: int, keys: Sequence[str]) -> DataFrame:
+    """The no-change forecast from each row's ``last_close``."""
     band = [F.col("last_close").alias(name) for name in ("mean", "lower", "upper")]
     return with_steps(origins, horizon).select(*keys, "step", F.lit(NAIVE).alias("model"), *band)
 
 
 def naive_forecast(series: DataFrame, horizon: int = NAIVE_HORIZON, keys: Sequence[str] = PAIR) -> DataFrame:
     """The last close, unchanged, as mean and both bounds of every step."""
-    return _flat_forecast(last_observation(series, keys), horizon, keys)
+    return flat_forecast(last_observation(series, keys), horizon, keys)
 
 
 def past_naive_forecasts(
@@ -53,7 +54,7 @@ def past_naive_forecasts(
     origins = last_observation(series.where(F.col("date") < last_day).withColumn("since", first_use), (*keys, "since"))
     until = F.coalesce(F.date_sub(F.lead("since").over(Window.partitionBy(*keys).orderBy("since")), 1), F.lit(last_day))
     runs = origins.withColumn("until", until).withColumn("run_date", F.explode(F.sequence("since", "until")))
-    return _flat_forecast(runs, horizon, (*keys, "run_date"))
+    return flat_forecast(runs, horizon, (*keys, "run_date"))
 
 
 def forecast_returns(models: DataFrame, horizon: int = SARIMA_HORIZON) -> DataFrame:

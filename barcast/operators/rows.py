@@ -1,6 +1,7 @@
 """Row selection and distribution helpers that hold up when one key has a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,16 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]
     return best.selectExpr(*(f"_best.`{name}`" if name in ranked else f"`{name}`" for name in columns))
 
 
+def side_by_side(keys: Sequence[str], *parts: DataFrame, counted: Sequence[str] = ()) -> DataFrame:
+    """One row per key with the greatest value of each column of all ``parts``, or the number of values if ``counted``.
+
+    For parts with one row per key this is their full outer join, in a single shuffle.
+    """
+    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    values = [f"{'count' if name in counted else 'max'}(`{name}`) `{name}`" for name in stacked.drop(*keys).columns]
+    return stacked.groupBy(*keys).agg(*map(F.expr, values))
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks heavy work on ``rows`` deserves: the session's shuffle partitions, or fewer for little data."""
     spark = rows.sparkSession

@@ -10,7 +10,7 @@ from barcast.defaults import METRICS, MODELS, NAIVE, PAIR, SARIMA, SELECTION_MET
 from barcast.functions.clock import stamp
 from barcast.functions.numeric import is_finite
 from barcast.operators.registry import highest_versions
-from barcast.operators.rows import greatest_row
+from barcast.operators.rows import greatest_row, side_by_side
 
 # Of two backtest records, the one that is greater by these columns is the later one.
 RECENCY = ("run_timestamp", "backtest_id")
@@ -94,9 +94,10 @@ def missing_backtests(
     The reason is ``absent`` without any record, ``superseded`` if none is among the current ``scores``, and
     ``no_score`` if the current score is not finite.
     """
-    needed = series.select(*keys).distinct().withColumn("model", F.explode(F.lit(list(candidates))))
-    tested = backtests.groupBy(*keys, "model").agg(F.max("run_timestamp").alias("last_tested"))
-    known = needed.join(tested, [*keys, "model"], "left").join(scores, [*keys, "model"], "left")
+    needed = series.select(*keys, F.explode(F.lit(list(candidates))).alias("model"), F.lit(True).alias("is_needed"))
+    tested = backtests.select(*keys, "model", F.col("run_timestamp").alias("last_tested"))
+    current = scores.select(*keys, "model", "backtest_id", "score")
+    known = side_by_side((*keys, "model"), needed, tested, current).where("is_needed")
     reason = (
         F.when(F.isnull("last_tested"), "absent")
         .when(F.isnull("backtest_id"), "superseded")

@@ -38,6 +38,11 @@ def series_counts(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("rows"))
 
 
+def first_dates(series: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """The day ``since`` which each series has rows."""
+    return series.groupBy(*keys).agg(F.min("date").alias("since"))
+
+
 def last_observation(series: DataFrame, keys: Sequence[str] = PAIR, *extra: Column) -> DataFrame:
     """The ``last_date`` and ``last_close`` of each series. ``extra`` adds further aggregates."""
     last_close = F.max_by("close", "date").alias("last_close")

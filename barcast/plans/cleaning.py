@@ -1,24 +1,25 @@
 """Jobs that turn raw bars into feature tables, by rebuilding them or by merging new snapshots into them."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.defaults import PAIR, SYMBOL
-from barcast.operators.bars import bar_revisions, dedupe_bars, parse_bar_dates, rejected_bars
+from barcast.operators.bars import bar_revisions, dedupe_bars, is_valid_bar, parse_bar_dates, rejected_bars
 from barcast.operators.features import daily_features, feature_changes, feature_rows
 from barcast.operators.intraday import clean_intraday, intraday_bar_features
+from barcast.operators.series import first_dates
 from barcast.scratch import cached
-from barcast.sources.store import Store
+from barcast.sources import files
+from barcast.sources.store import Pairs, Store, only_pairs
 
 log = logging.getLogger(__name__)
 
 
-def build_features(raw: DataFrame, store: Store, pairs: Sequence[str] | None = None) -> int:
+def build_features(raw: DataFrame, store: Store, pairs: Pairs = None) -> int:
     """Rebuild the features of the chosen pairs, or of all in ``raw``, and no others. Returns the rows written."""
-    chosen = raw if pairs is None else raw.where(F.col("pair").isin(list(pairs)))
+    chosen = only_pairs(raw, pairs)
     count = store.write_features(daily_features(chosen), processed=chosen)
     log.info("wrote %d feature rows to %s", count, store.features.path)
     return count
@@ -30,20 +31,77 @@ def upsert_bars(raw: DataFrame, store: Store) -> None:
 
 
 def refresh_features(arrived: DataFrame, store: Store, load: str | None = None) -> None:
-    """Bring the features of the pairs in newly ``arrived`` raw rows up to date, without reading older snapshots.
+    """Bring the features up to date with newly ``arrived`` raw rows, without reading older snapshots.
 
-    If the ``load`` is given a name, the rows that it changes are logged under that name in ``feature_changes``
-    before they are applied, so that a repeated or resumed load logs nothing different.
+    A pair is recomputed from the last valid bar before its first arrival, whose label may change, and only years in
+    which a row did change are rewritten. If the ``load`` is given a name, its changes are logged under that name in
+    ``feature_changes`` before they are applied, so that a repeated or resumed load logs nothing different.
     """
     upsert_bars(arrived, store)
-    with cached(arrived.select("pair").distinct()) as pairs:
-        with cached(feature_rows(store.current_bars.read_matching(pairs))) as features:
-            if load is not None:
-                store.feature_changes.append(feature_changes(store.features.read_matching(pairs), features), load)
-            count = store.write_features(features, processed=pairs)
+    store.features.recover()
+    with (
+        cached(first_dates(parse_bar_dates(arrived))) as starts,
+        cached(store.current_bars.read_with_lead_in(starts, 2, is_valid_bar()).repartition(*PAIR)) as bars,
+    ):
+        neighbour = F.max(F.when(is_valid_bar() & F.expr("date < since"), F.col("date")))
+        affected = bars.join(starts, "pair").groupBy("pair").agg(F.coalesce(neighbour, F.min("since")).alias("since"))
+        new = feature_rows(bars).join(affected, "pair").where("date >= since").drop("since")
+        old = store.features.read_from(affected)
+        if load is not None:
+            store.feature_changes.add(feature_changes(old, new), load)
+        count = _write_differences(old, new, store) if store.features.exists() else store.write_features(new)
     log.info("refreshed %d feature rows in %s", count, store.features.path)
 
 
+def _write_differences(old: DataFrame, new: DataFrame, store: Store) -> int:
+    row, keys = F.struct(*old.columns), ["pair", "date"]
+    compared = old.select(*keys, row.alias("old")).join(new.select(*keys, row.alias("new")), keys, "full")
+    with cached(compared.where("not old <=> new").drop("old")) as changed:
+        return store.features.replace(changed.where("new is not null").select("new.*"), keys, scope=changed)
+
+
+def _rebuild(raw: DataFrame, pairs: DataFrame, store: Store) -> None:
+    """Replace the features and then the current bars of ``pairs``, so that stale bars still show if this breaks off."""
+    with cached(dedupe_bars(parse_bar_dates(raw.drop("market"))).repartition(*PAIR)) as bars:
+        count = store.write_features(feature_rows(bars), processed=pairs)
+        store.current_bars.replace(bars, PAIR, scope=pairs)
+    log.info("rebuilt %d feature rows in %s", count, store.features.path)
+
+
+def _merge_days(ingest_dates: list[str], store: Store) -> None:
+    """Merge the snapshots of some days. A pair whose current bars are no longer all among them is rebuilt."""
+    raw, of_days = store.read_raw_snapshots(), F.col("ingest_date").isin(ingest_dates)
+    store.current_bars.recover()
+    merged = store.current_bars.read().where(of_days)
+    withdrawn = merged.subtract(parse_bar_dates(raw.where(of_days)).select(merged.columns))
+    with cached(withdrawn.select("pair").distinct()) as stale:
+        if not stale.isEmpty():
+            _rebuild(raw.join(stale, "pair", "semi"), stale, store)
+    refresh_features(raw.where(of_days), store)
+
+
+def update_features(store: Store, pairs: Pairs = None) -> None:
+    """Make the features equal to a rebuild from the stored snapshots, reading only those written since the last time.
+
+    The store notes the time of the newest raw file that has been merged. The first update reads everything. Chosen
+    ``pairs`` are rebuilt from all their snapshots, and those of the other pairs keep waiting.
+    """
+    store.raw_daily.recover()
+    raw, marks = store.read_raw_snapshots(pairs), store.path("merged_through")
+    if pairs is not None:
+        _rebuild(raw, raw, store)
+        return
+    merged_through = max(map(int, files.children(store.spark, marks)), default=0)
+    ingest_dates, newest = store.raw_daily.written_after("ingest_date", merged_through)
+    if not ingest_dates:
+        return
+    if merged_through:
+        _merge_days(ingest_dates, store)
+    else:
+        _rebuild(raw, raw, store)
+    files.make_folder(store.spark, f"{marks}/{newest}")
+
+
 def quarantine_bars(raw: DataFrame, store: Store) -> int:
     """Replace the quarantined bars of the pairs in ``raw`` by those that cleaning rejects now."""
     return store.rejected_bars.replace(rejected_bars(raw), PAIR, scope=raw)

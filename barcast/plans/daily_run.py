@@ -1,92 +1,74 @@
 """The daily run: from landed responses to features, models, backtests, winners, forecasts and the report."""
 
-import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from barcast.defaults import SELECTION_METRIC
-from barcast.functions.clock import day_of
+from barcast.functions.parsing import pair_name
+from barcast.operators.reporting import active_run_dates
 from barcast.plans import cleaning, ingest, modelling, publishing
-from barcast.sources import files
-from barcast.sources.store import Store, run_name
-
-log = logging.getLogger(__name__)
+from barcast.plans.runs import Run
+from barcast.sources.store import Pairs, only_pairs
 
 MODEL_STEPS = ("train", "backtest_sarima", "backtest_naive", "select", "forecast_sarima", "forecast_naive")
 STEPS = ("ingest", "features", *MODEL_STEPS, "report")
 
 
 @dataclass(frozen=True)
-class DailyRun:
-    """One run over all pairs of a store, identified by its ``run_time``. Each method in ``STEPS`` is one job.
-
-    Jobs talk to each other only through the store, and each can be repeated without doubling anything. A finished
-    job leaves a marker, so starting the same run again continues where it stopped.
+class DailyRun(Run):
+    """The nine daily jobs. Responses and snapshots that an earlier run has processed are not read again.
 
-    ``closes`` replaces the feature table as the series that the models see. ``strict`` makes a rejected response
-    or a missing backtest fail the run; otherwise a bad pair is reported and stops no other.
+    With ``pairs``, the run changes no row of any other pair, and their responses wait for a later run. ``closes``
+    replaces the feature table as the series that the models see. ``strict`` makes a rejected response or a missing
+    backtest fail the run; otherwise a bad pair is reported and stops no other.
     """
 
-    store: Store
-    run_time: datetime
+    steps = STEPS
+    markers = "runs"
+
     responses: DataFrame | None = None
     closes: DataFrame | None = None
     backtest_mode: str = "replay"
     metric: str = SELECTION_METRIC
     strict: bool = False
-
-    def execute(self, steps: Sequence[str] = STEPS, stop_after: str | None = None) -> list[str]:
-        """Run the given jobs in order and return those that were not finished already. A failure ends the run."""
-        unknown = {*steps, stop_after} - {*STEPS, None}
-        if unknown:
-            raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {STEPS}")
-        done = []
-        for step in sorted(steps, key=STEPS.index):
-            marker = self.store.path(f"runs/{run_name(self.run_time)}/{step}")
-            if not files.exists(self.store.spark, marker):
-                log.info("run %s: %s", self.run_time, step)
-                getattr(self, step)()
-                files.touch(self.store.spark, marker)
-                done.append(step)
-            if step == stop_after:
-                break
-        return done
+    pairs: Pairs = None
 
     def ingest(self) -> None:
         if self.responses is None:
             raise ValueError("the ingest step needs landed responses")
-        ingest.ingest_daily(self.responses, self.store, self.strict)
+        chosen = only_pairs(self.responses.withColumn("pair", pair_name()), self.pairs).drop("pair")
+        ingest.ingest_waiting(chosen, self.store, self.strict)
 
     def features(self) -> None:
-        cleaning.build_features(self.store.read_raw_snapshots(), self.store)
+        cleaning.update_features(self.store, self.pairs)
 
     def train(self) -> None:
         modelling.train(self._series(), self.store, self.run_time)
 
     def backtest_sarima(self) -> None:
-        models = self.store.models.read()
-        modelling.backtest_sarima(self._series(), models, self.store, self.run_time, self.backtest_mode)
+        modelling.backtest_sarima(self._series(), self._models(), self.store, self.run_time, self.backtest_mode)
 
     def backtest_naive(self) -> None:
         modelling.backtest_naive(self._series(), self.store, self.run_time, self.backtest_mode)
 
     def select(self) -> None:
-        backtests, models = self.store.backtests.read(), self.store.models.read()
-        modelling.select_models(backtests, models, self.store, self.run_time, self.metric, self.strict)
+        backtests = only_pairs(self.store.backtests.read(), self.pairs)
+        modelling.select_models(backtests, self._models(), self.store, self.run_time, self.metric, self.strict)
 
     def forecast_sarima(self) -> None:
-        publishing.forecast_sarima(self._series(), self.store.models.read(), self.store, self.run_time)
+        publishing.forecast_sarima(self._series(), self._models(), self.store, self.run_time)
 
     def forecast_naive(self) -> None:
         publishing.forecast_naive(self._series(), self.store, self.run_time)
 
     def report(self) -> None:
-        active = self.store.active_models.read()
-        run_dates = active.select(day_of("selected_at").alias("run_date")).distinct()
-        publishing.build_report(self._series(), self.store.forecasts.read_matching(run_dates), active, self.store)
+        active = only_pairs(self.store.active_models.read(), self.pairs)
+        forecasts = self.store.forecasts.read_values("run_date", active_run_dates(active))
+        publishing.build_report(self._series(), forecasts, active, self.store)
 
     def _series(self) -> DataFrame:
-        return self.store.read_series() if self.closes is None else self.closes
+        return self.store.read_series(pairs=self.pairs) if self.closes is None else only_pairs(self.closes, self.pairs)
+
+    def _models(self) -> DataFrame:
+        return only_pairs(self.store.models.read(), self.pairs)

@@ -3,9 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barcast.errors import RejectedResponseError
+from barcast.functions.clock import stamp
 from barcast.operators import payloads
+from barcast.operators.payloads import RECENCY, SNAPSHOT
 from barcast.scratch import cached
 from barcast.sources.store import Store
 
@@ -36,6 +39,36 @@ def ingest_daily(responses: DataFrame, store: Store, strict: bool = False) -> in
     return count
 
 
+def merge_checked_responses(checked: DataFrame, store: Store, strict: bool = False) -> int:
+    """Like ``ingest_daily`` for a part of the responses: one that is older than its stored snapshot changes nothing."""
+    quarantine(payloads.rejected_payloads(checked), store, strict)
+    offered = payloads.tag_bars(payloads.accepted_payloads(checked))
+    store.raw_daily.recover()
+    stored = store.raw_daily.read_matching(offered.select(*SNAPSHOT))
+    origins = stored.select(*SNAPSHOT, *RECENCY).distinct().select(*SNAPSHOT, F.struct(*RECENCY).alias("origin"))
+    is_newer = F.isnull("origin") | (F.struct(*RECENCY) > F.col("origin"))
+    newer = offered.join(origins, list(SNAPSHOT), "left").where(is_newer).drop("origin")
+    return store.write_raw_snapshot(payloads.daily_snapshots(newer), snapshots=newer)
+
+
+def ingest_waiting(responses: DataFrame, store: Store, strict: bool = False) -> None:
+    """Ingest the daily responses that no earlier call has processed, however late they land, and note them.
+
+    They are found by their ids alone. No body is parsed twice, and none older than the oldest waiting one is read.
+    """
+    processed, landed = store.processed_responses, responses.select(*RECENCY)
+    if not processed.exists():
+        ingest_daily(responses, store, strict)
+        processed.insert_missing(landed, RECENCY)
+        return
+    with cached(landed.join(processed.read(), list(RECENCY), "anti")) as waiting:
+        if oldest := waiting.agg(F.min("fetched_at")).first()[0]:
+            new = responses.where(F.col("fetched_at") >= stamp(oldest)).join(waiting, list(RECENCY), "semi")
+            with cached(payloads.check_payloads(new)) as checked:
+                merge_checked_responses(checked, store, strict)
+            processed.insert_missing(waiting, RECENCY)
+
+
 def ingest_intraday(responses: DataFrame, store: Store, strict: bool = False) -> int:
     """Replace each symbol's bars by those of its latest usable response. Returns the number of bars."""
     with cached(payloads.check_payloads(responses)) as checked:

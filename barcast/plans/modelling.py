@@ -12,8 +12,10 @@ from barcast.functions.clock import stamp
 from barcast.operators import backtesting, fitting, registry, seasonal, selection
 from barcast.operators.forecasting import advance_models
 from barcast.operators.intraday import clean_intraday
-from barcast.operators.series import usable_closes
-from barcast.scratch import cached, materialize
+from barcast.operators.rows import spread
+from barcast.operators.series import training_returns, usable_closes
+from barcast.operators.validation import fit_before_last
+from barcast.scratch import cached, workspace
 from barcast.sources.store import Store, run_name
 
 log = logging.getLogger(__name__)
@@ -34,16 +36,26 @@ def train(closes: DataFrame, store: Store, run_time: datetime) -> DataFrame:
     return register_models(fitting.train_models(usable_closes(closes)), store, run_time)
 
 
+def fit_holdout(closes: DataFrame, store: Store, run_time: datetime) -> DataFrame:
+    """The run's fits without the tested returns. They are made once and kept apart from the registry."""
+    returns = training_returns(spread(usable_closes(closes), "pair"))
+    return store.holdout_fits.append(fit_before_last(returns), run_name(run_time))
+
+
 def backtest_sarima(
     closes: DataFrame, models: DataFrame, store: Store, run_time: datetime, mode: str = "replay"
 ) -> DataFrame:
     """Score each pair's latest model and return the records as stored."""
-    scores = backtesting.sarima_backtest(registry.usable_models(models), usable_closes(closes), mode=mode)
+    fits = fit_holdout(closes, store, run_time) if mode == "holdout" else None
+    usable = registry.usable_models(models)
+    scores = backtesting.sarima_backtest(usable, usable_closes(closes), mode=mode, refitted=fits)
     return store.write_backtests(backtesting.backtest_records(scores, run_time), SARIMA, run_time)
 
 
 def backtest_naive(closes: DataFrame, store: Store, run_time: datetime, mode: str = "replay") -> DataFrame:
-    """Score each pair's no-change forecast and return the records as stored."""
+    """Score each pair's no-change forecast and return the records as stored. A holdout test needs a rival fit."""
+    if mode == "holdout":
+        closes = closes.join(fit_holdout(closes, store, run_time), "pair", "semi")
     scores = backtesting.naive_backtest(usable_closes(closes), mode=mode)
     return store.write_backtests(backtesting.backtest_records(scores, run_time), NAIVE, run_time)
 
@@ -74,7 +86,7 @@ def select_models(
         if strict:
             for example in blocked.take(1):
                 raise MissingBacktestError(f"{example.model} backtest of {example.pair}: {example.reason}")
-        elif count := store.blocked_pairs.append(blocked, run_name(run_time)).count():
+        elif count := store.blocked_pairs.add(blocked, run_name(run_time)):
             log.warning("%d missing backtests block a selection, see %s", count, store.blocked_pairs.path)
         return publish_selection(selection.select_best_model(scores), store, run_time, metric)
 
@@ -85,14 +97,14 @@ def advance_states(closes: DataFrame, models: DataFrame, store: Store) -> int:
     return store.model_states.replace(states, ("pair", "version"))
 
 
+def seasonal_records(fits: DataFrame, run_time: datetime) -> DataFrame:
+    """Seasonal fits as they are stored: with their orders and the time of their run."""
+    orders = {"arima_order": F.lit(list(ARIMA_ORDER)), "seasonal_order": F.lit(list(INTRADAY_SEASONAL_ORDER))}
+    return fits.withColumns({**orders, "trained_at": stamp(run_time)})
+
+
 def train_seasonal(raw_intraday: DataFrame, store: Store, run_time: datetime) -> DataFrame:
     """Fit the seasonal model of every symbol, store it with its orders, and return the models as stored."""
-    steps = materialize(seasonal.session_steps(clean_intraday(raw_intraday)))
-    models = seasonal.fit_seasonal_models(steps).withColumns(
-        {
-            "arima_order": F.lit(list(ARIMA_ORDER)),
-            "seasonal_order": F.lit(list(INTRADAY_SEASONAL_ORDER)),
-            "trained_at": stamp(run_time),
-        }
-    )
-    return store.seasonal_models.append(models, run_name(run_time))
+    with workspace(store.spark, "seasonal") as keep:
+        fits = seasonal.fit_seasonal_models(keep(seasonal.session_steps(clean_intraday(raw_intraday))))
+        return store.seasonal_models.append(seasonal_records(fits, run_time), run_name(run_time))

@@ -51,7 +51,10 @@ def publish_metadata(models: DataFrame, store: Store) -> DataFrame:
     """Replace the JSON records that describe each pair's latest model, and return them as stored."""
     path, schema = store.path("model_metadata"), StructType.fromDDL(schemas.MODEL_METADATA)
     records = registry.model_metadata(models).selectExpr(*schema.names, "'latest' as edition")
+    if models.isEmpty():
+        # A partition without rows would replace nothing, so an empty set is stored as one blank record.
+        records = records.unionByName(store.spark.sql("select 'latest' as edition"), allowMissingColumns=True)
     # Written as one partition, the new set is staged in full before it takes the place of the old one.
     writer = records.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS)
     writer.partitionBy("edition").json(path)
-    return store.spark.read.schema(schema).options(**_JSON_OPTIONS).json(path).select(*schema.names)
+    return store.spark.read.schema(schema).options(**_JSON_OPTIONS).json(path).select(*schema.names).dropna(how="all")

@@ -7,8 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.defaults import MODELS, PAIR, SARIMA, SARIMA_HORIZON
+from barcast.defaults import MODELS, PAIR, SARIMA, SARIMA_HORIZON, SYMBOL
 from barcast.functions.clock import naive_utc, stamp
+from barcast.functions.numeric import ordered_values
+from barcast.operators.features import LABEL
+from barcast.operators.registry import latest_models
+from barcast.operators.rows import side_by_side
+from barcast.operators.seasonal import COEFFICIENTS
 from barcast.operators.series import last_observation
 from barcast.sources.store import Store, run_name
 
@@ -28,28 +33,66 @@ def load_summary(
 
 def run_summary(store: Store, run_time: datetime) -> DataFrame:
     """One row per pair with features: its data, model, scores, winner and output in one finished run."""
-    run = run_name(run_time)
+    run, time = run_name(run_time), naive_utc(run_time)
     series = last_observation(store.read_series(), PAIR, F.count("*").alias("feature_rows"))
-    models = store.models.read(run).select("pair", "status", "n_returns", "phi", "theta", "next_mean", "loglik")
-    scores = (
-        store.backtests.read()
-        .where(F.col("run_timestamp") == stamp(run_time))
-        .groupBy("pair")
-        .agg(*(F.max(F.when(F.col("model") == m, F.col("metrics.mae"))).alias(f"{m.lower()}_mae") for m in MODELS))
+    is_final = (F.col("model") == SARIMA) & (F.col("step") == SARIMA_HORIZON) & (F.col("run_timestamp") == stamp(time))
+    forecasts = store.read_forecasts(run_date=time.date()).withColumn("sarima_final", F.when(is_final, F.col("mean")))
+    summary = side_by_side(
+        PAIR,
+        series.select("pair", "feature_rows", "last_date", "last_close"),
+        store.models.read(run).select("pair", "status", "n_returns", "phi", "theta", "next_mean", "loglik"),
+        *(store.read_backtests(m, time).selectExpr("pair", f"metrics.mae as {m.lower()}_mae") for m in MODELS),
+        store.selections.read(run).selectExpr("pair", "selected_model as winner"),
+        forecasts.selectExpr("pair", "sarima_final", "step as forecast_rows"),
+        store.reports.read_values("run_id", [stamp(time)]).selectExpr("pair", "1 as report_rows"),
+        counted=("forecast_rows", "report_rows"),
     )
-    winners = store.selections.read(run).select("pair", F.col("selected_model").alias("winner"))
-    is_final = (F.col("model") == SARIMA) & (F.col("step") == SARIMA_HORIZON)
-    forecasts = (
-        store.read_forecasts(run_date=naive_utc(run_time).date())
-        .groupBy("pair")
-        .agg(F.max(F.when(is_final, F.col("mean"))).alias("sarima_final"), F.count("*").alias("forecast_rows"))
+    return summary.where(F.isnotnull("feature_rows"))
+
+
+def holdout_run_summary(store: Store, run_time: datetime) -> DataFrame:
+    """Like ``run_summary``, with the fit behind the holdout backtest after the registered one."""
+    estimates = (f"{name} as holdout_{name}" for name in ("phi", "theta", "next_mean", "loglik"))
+    summary, fits = run_summary(store, run_time), store.holdout_fits.read(run_name(run_time))
+    fits, cut = fits.selectExpr("pair", "n_train", *estimates), summary.columns.index("naive_mae")
+    return summary.join(fits, "pair", "left").select(*summary.columns[:cut], *fits.columns[1:], *summary.columns[cut:])
+
+
+def pair_summary(store: Store, run_times: Sequence[datetime]) -> DataFrame:
+    """One row per pair with features: its rows in each table, and the outcome of the run of its latest model."""
+    features = store.features.read().groupBy("pair")
+    features = features.agg(F.sum("close").alias("close_sum"), F.max_by(LABEL, "date").alias("last_target"))
+    tables = {
+        "raw_rows": store.raw_daily,
+        "backtests": store.backtests,
+        "selections": store.selections,
+        "forecast_rows": store.forecasts,
+        "report_rows": store.reports,
+    }
+    rows = (table.read().selectExpr("pair", f"1 as {name}") for name, table in tables.items())
+    latest = latest_models(store.models.read().select("pair", "version", "trained_at"))
+    totals = side_by_side(PAIR, features, latest, *rows, counted=tuple(tables))
+    runs = reduce(DataFrame.union, (run_summary(store, time).withColumn("run", stamp(time)) for time in run_times))
+    last_run = totals.withColumn("run", F.coalesce("trained_at", stamp(max(run_times))))
+    return last_run.join(runs.drop(*tables), ["pair", "run"]).drop("run")
+
+
+def intraday_run_summary(store: Store, run_time: datetime) -> DataFrame:
+    """One row per symbol with a session bar: its model, forecast path, holdout fit, scores and winner in one run."""
+    run, coefficients = run_name(run_time), f"array({', '.join(COEFFICIENTS)})"
+    forecasts = store.intraday_forecasts.read_values("run_date", [naive_utc(run_time).date()])
+    paths = forecasts.where((F.col("model") == SARIMA) & (F.col("run_timestamp") == stamp(run_time))).groupBy("symbol")
+    errors = (f"if(model = '{model}', metrics.mae, null) as {model.lower()}_mae" for model in reversed(MODELS))
+    summary = side_by_side(
+        SYMBOL,
+        store.intraday_origins.read(run),
+        store.seasonal_models.read(run).selectExpr("symbol", "'ok' status", f"{coefficients} coefficients", "sigma2"),
+        paths.agg(*(ordered_values(name, "step").alias(name) for name in ("mean", "lower", "upper"))),
+        store.seasonal_holdout_fits.read(run).selectExpr("symbol", f"{coefficients} as holdout_coefficients"),
+        store.intraday_backtests.read(run).selectExpr("symbol", *errors),
+        store.intraday_selections.read(run).selectExpr("symbol", "selected_model as winner"),
     )
-    of_run = store.reports.read().where(F.col("run_id") == stamp(run_time))
-    reports = of_run.groupBy("pair").agg(F.count("*").alias("report_rows"))
-    summary = series.select("pair", "feature_rows", "last_date", "last_close")
-    for part in (models, scores, winners, forecasts, reports):
-        summary = summary.join(part, "pair", "left")
-    return summary.fillna(0, ["forecast_rows", "report_rows"])
+    return summary.fillna({"status": "unfit"})
 
 
 def records_by_run(store: Store, run_times: Sequence[datetime]) -> DataFrame:

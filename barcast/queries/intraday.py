@@ -43,7 +43,7 @@ def intraday_seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_intraday_models(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each symbol's stored model with a season of one session, and its forecast of the next 26 returns."""
     models = modelling.train_seasonal(read_table(spark, data_dir, "raw_intraday"), Store.scratch(spark), run_time)
-    return models.drop("arima_order", "seasonal_order", "trained_at")
+    return models.drop("effects", "arima_order", "seasonal_order", "trained_at")
 
 
 def auto_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,70 @@
 """Queries that execute and audit whole runs."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barcast.functions.clock import stamp
 from barcast.operators.audit import incomplete_runs
+from barcast.plans import replays, summaries
 from barcast.plans.daily_run import MODEL_STEPS, DailyRun
+from barcast.plans.intraday_run import IntradayRun
 from barcast.plans.modelling import import_models
-from barcast.plans.summaries import records_by_run, run_summary
 from barcast.queries.inputs import RUN_TIME, read_responses
 from barcast.sources.landing import read_table
 from barcast.sources.store import Store
 
 
-def daily_forecast_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """What all nine jobs of a daily run leave for each pair, starting from the raw store and new responses."""
+def _loaded_store(spark: SparkSession, data_dir: str) -> Store:
     store = Store.scratch(spark)
     store.write_raw_snapshot(read_table(spark, data_dir, "raw_daily"))
+    return store
+
+
+def daily_forecast_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """What all nine jobs of a daily run leave for each pair, starting from the raw store and new responses."""
+    store = _loaded_store(spark, data_dir)
     DailyRun(store, run_time, responses=read_responses(spark, data_dir, "daily")).execute()
-    return run_summary(store, run_time)
+    return summaries.run_summary(store, run_time)
+
+
+def holdout_daily_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The daily run with both backtests on the same unseen returns, so that no price level decides the winner."""
+    store = _loaded_store(spark, data_dir)
+    DailyRun(store, run_time, read_responses(spark, data_dir, "daily"), backtest_mode="holdout").execute()
+    return summaries.holdout_run_summary(store, run_time)
+
+
+def rerun_chosen_pairs(
+    spark: SparkSession, data_dir: str, quote: str = "ZUL", run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Every pair's stored state after a run at noon and an evening run for the pairs of one quote currency alone."""
+    store, responses = _loaded_store(spark, data_dir), read_responses(spark, data_dir, "daily")
+    noon, chosen = datetime.combine(run_time.date(), time(12)), F.col("pair").endswith(f"_{quote}")
+    DailyRun(store, noon, responses.where(F.col("fetched_at") <= stamp(noon))).execute()
+    DailyRun(store, run_time, responses, pairs=chosen).execute()
+    return summaries.pair_summary(store, (noon, run_time)).select(
+        *("pair", chosen.alias("chosen"), "raw_rows", "feature_rows", "close_sum", "last_date", "last_close"),
+        *("last_target", "version", "trained_at", "status", "n_returns", "phi", "theta", "next_mean", "loglik"),
+        *("naive_mae", "sarima_mae", "winner", "sarima_final", "backtests", "selections"),
+        *("forecast_rows", "report_rows"),
+    )
+
+
+def replay_past_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run redone for every stored snapshot from what was known then, scored against today's closes."""
+    store, raw = Store.scratch(spark), read_table(spark, data_dir, "raw_daily")
+    replays.replay_runs(raw, store)
+    return replays.realized_scores(raw, store).drop("sigma2", "next_var")
+
+
+def intraday_forecast_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """What the intraday run leaves for each symbol: seasonal model, holdout scores, winner and a session's forecast."""
+    store = Store.scratch(spark)
+    store.write_intraday(read_table(spark, data_dir, "raw_intraday"))
+    IntradayRun(store, run_time, read_responses(spark, data_dir, "intraday")).execute()
+    return summaries.intraday_run_summary(store, run_time)
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -29,7 +75,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, run_time: datetime =
     next_run_time = run_time + timedelta(days=1)
     for started_as in (run_time, run_time, next_run_time):
         DailyRun(store, started_as, closes=closes).execute(MODEL_STEPS)
-    return records_by_run(store, (run_time, next_run_time))
+    return summaries.records_by_run(store, (run_time, next_run_time))
 
 
 def unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ INTRADAY_PAYLOADS = f"payload_id bigint, symbol string, bar_interval string, {_R
 REJECTED_RESPONSES = (
     f"feed string, payload_id bigint, instrument string, {_RESPONSE}, reason string, found_keys array<string>"
 )
+PROCESSED_RESPONSES = "payload_id bigint, fetched_at timestamp_ntz"
 
 RAW_DAILY = f"pair string, ingest_date string, date string, {_PRICES}, {_TAGS}, market string"
 SNAPSHOTS = f"{RAW_DAILY}, fetched_at timestamp_ntz, payload_id bigint"
@@ -34,7 +35,7 @@ INTRADAY_FEATURES = (
 )
 SEASONAL_MODELS = (
     "symbol string, n_returns bigint, phi double, theta double, seasonal_phi double, seasonal_theta double, "
-    f"sigma2 double, forecast array<double>, {_ORDERS}, trained_at timestamp_ntz"
+    f"sigma2 double, forecast array<double>, effects array<double>, {_ORDERS}, trained_at timestamp_ntz"
 )
 
 MODEL_VERSIONS = (
@@ -54,6 +55,7 @@ BACKTEST_RUNS = (
     "backtest_id bigint, model string, pair string, model_version bigint, backtest_days int, "
     "metrics struct<mae: double, rmse: double, mape: double, observations: bigint>, run_timestamp timestamp_ntz"
 )
+HOLDOUT_FITS = f"pair string, n_train bigint, {_ESTIMATES}, loglik double"
 BLOCKED_PAIRS = "pair string, model string, reason string, last_tested timestamp_ntz"
 MODEL_SELECTIONS = (
     "selection_id bigint, pair string, selected_model string, metric string, metric_value double, "
@@ -73,6 +75,19 @@ LEARNED_SCORES = (
     "model string, metric string, value double, baseline double, model_path string, run_timestamp timestamp_ntz"
 )
 
+# Tables of the intraday run and of replays of past daily runs.
+INTRADAY_ORIGINS = "symbol string, last_bar timestamp_ntz, last_close double, n_returns bigint"
+INTRADAY_BACKTESTS, INTRADAY_SELECTIONS, INTRADAY_FORECASTS = (
+    ddl.replace("pair string", "symbol string") for ddl in (BACKTEST_RUNS, MODEL_SELECTIONS, FORECASTS)
+)
+REPLAYED_RUNS = (
+    "pair string, ingest_date string, feature_rows bigint, last_date date, last_close double, status string, "
+    f"n_returns bigint, {_ESTIMATES}, loglik double, naive_mae double, sarima_mae double, winner string"
+)
+REPLAYED_FORECASTS = (
+    "pair string, ingest_date string, model string, step bigint, mean double, lower double, upper double"
+)
+
 # Tables that streaming jobs keep.
 INTRADAY_HISTORY = (
     f"symbol string, bar_interval string, timestamp string, {_PRICES}, volume bigint, payload_id bigint, "
@@ -89,6 +104,10 @@ LIVE_WINNERS = "pair string, selected_model string, metric_value double, backtes
 BAND_BREACHES = (
     "pair string, run_date date, step bigint, target_date date, actual double, lower double, upper double, side string"
 )
+TRACKED_MODELS = (
+    f"pair string, version bigint, train_end date, {_ESTIMATES}, trained_mean double, trained_var double, "
+    "state_date date, settled bigint, missed double, moved double, squares double, recent array<double>"
+)
 REFITS = f"{MODELS}, reason string, new_returns bigint, model_mae double, naive_mae double, variance_ratio double"
 
 INPUTS = {

@@ -1,9 +1,10 @@
 """The tables under one store root, and what replaces what in each of them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.defaults import MODELS, PAIR, SELECTION_METRIC, SYMBOL
@@ -12,11 +13,15 @@ from barcast.operators.payloads import RECENCY, SNAPSHOT
 from barcast.operators.selection import current_scores
 from barcast.scratch import scratch_path
 from barcast.sources import schemas
-from barcast.sources.tables import CalendarTable, Folder, RunLog, Table
+from barcast.sources.tables import AmendedTable, CalendarTable, Folder, RunLog, Table
 
 DEFAULT_BUCKETS = 8
+HOT_SERIES_SALTS = 64
 PERIODS = ("day", "week", "month", "year")
 
+# Pairs are chosen by name or by a condition on ``pair``; ``None`` chooses all.
+Pairs = Sequence[str] | Column | None
+
 # What identifies a stored forecast.
 FORECAST = ("model", "pair", "run_date")
 
@@ -31,8 +36,10 @@ class Store:
 
     Data is addressed and replaced by series, but a folder per series and day would mean billions of tiny files.
     By default a table that is updated at its recent end has a folder per ``period`` of time, and any other table
-    one for each of ``buckets`` hashes of the series. Files are sorted by series, so Parquet statistics still skip
-    the others. Both settings only decide how much an update rewrites: a large folder is written by many tasks.
+    one for each of ``buckets`` hashes of the series, which daily tables divide by year. Files are sorted by series,
+    so Parquet statistics still skip the others.
+
+    Both settings only decide how much an update rewrites: a large folder is written by many tasks.
     If ``spark.sql.shuffle.partitions`` is a multiple of ``buckets``, each shuffle partition yields a single file.
 
     ``series_folders`` gives every series folders of its own instead, which suits up to a few thousand series.
@@ -59,19 +66,31 @@ class Store:
 
         self.raw_daily = self.table("raw_daily", schemas.SNAPSHOTS, snapshots, "pair", "date")
         self.rejected_responses = self.table("rejected_responses", schemas.REJECTED_RESPONSES, responses, "payload_id")
+        self.processed_responses = self.table(
+            "processed_responses", schemas.PROCESSED_RESPONSES, [self.by_period("fetched_at", "month")], "payload_id"
+        )
         self.current_bars = self.calendar_table("current_bars", schemas.CURRENT_BARS)
         self.rejected_bars = self.series_table("rejected_bars", schemas.REJECTED_BARS, "pair", "date_text")
         self.bar_revisions = self.series_table("bar_revisions", schemas.BAR_REVISIONS, "pair", "date", "revision")
         self.features = self.calendar_table("features", schemas.FEATURES)
         self.feature_changes = self.log("feature_changes", schemas.FEATURE_CHANGES)
 
-        self.raw_intraday = self.series_table("raw_intraday", schemas.RAW_INTRADAY, "symbol", "timestamp")
-        self.intraday_features = self.series_table("intraday_features", schemas.INTRADAY_FEATURES, "symbol", "bar_time")
+        self.raw_intraday = AmendedTable(self.hot_table("raw_intraday", schemas.RAW_INTRADAY, "timestamp"), SYMBOL)
+        self.intraday_features = self.hot_table("intraday_features", schemas.INTRADAY_FEATURES, "bar_time")
         self.seasonal_models = self.log("seasonal_models", schemas.SEASONAL_MODELS)
+        self.seasonal_holdout_fits = self.log("seasonal_holdout_fits", schemas.SEASONAL_MODELS)
+        self.intraday_origins = self.log("intraday_origins", schemas.INTRADAY_ORIGINS)
+        self.intraday_backtests = self.log("intraday_backtests", schemas.INTRADAY_BACKTESTS)
+        self.intraday_selections = self.log("intraday_selections", schemas.INTRADAY_SELECTIONS)
+        sessions = [Folder("model"), self.by_period("run_date")]
+        self.intraday_forecasts = self.table(
+            "intraday_forecasts", schemas.INTRADAY_FORECASTS, sessions, "symbol", "step"
+        )
 
         self.models = self.log("models", schemas.MODELS)
         self.model_states = self.series_table("model_states", schemas.MODEL_STATES, "pair", "version")
         self.backtests = self.log("backtests", schemas.BACKTEST_RUNS)
+        self.holdout_fits = self.log("holdout_fits", schemas.HOLDOUT_FITS)
         self.blocked_pairs = self.log("blocked_pairs", schemas.BLOCKED_PAIRS)
         self.selections = self.log("selections", schemas.SELECTIONS)
         self.active_models = self.series_table("active_models", schemas.SELECTIONS, "pair", "selected_at")
@@ -80,6 +99,10 @@ class Store:
         self.missing_forecasts = self.series_table("missing_forecasts", schemas.MISSING_FORECASTS, "pair", "model")
         self.learned_scores = self.log("learned_scores", schemas.LEARNED_SCORES)
 
+        replays = [self.by_period("ingest_date", "month")]
+        self.replayed_runs = self.table("replayed_runs", schemas.REPLAYED_RUNS, replays, "pair", "ingest_date")
+        self.replayed_forecasts = self.table("replayed_forecasts", schemas.REPLAYED_FORECASTS, replays, "pair", "step")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
         """An empty store in the session's shared folder. It is loaded in bulk, so its folders span a month."""
@@ -91,12 +114,16 @@ class Store:
 
     def by_period(self, column: str, period: str | None = None) -> Folder:
         """Folders by the period in which a date or time falls. Unreadable texts share one folder."""
-        period, day = period or self.period, f"try_cast({column} as date)"
-        return Folder(column, f"in_{period}", day if period == "day" else f"trunc({day}, '{period}')")
+        period = period or self.period
+
+        def first_day(value: Column) -> Column:
+            return value.try_cast("date") if period == "day" else F.trunc(value.try_cast("date"), period)
+
+        return Folder(column, f"in_{period}", first_day)
 
     def by_series(self, column: str) -> Folder:
         """Folders by series, or by the hash that Spark also shuffles with."""
-        bucket = Folder(column, f"bucket_of_{self.buckets}", f"pmod(hash({column}), {self.buckets})")
+        bucket = Folder(column, f"bucket_of_{self.buckets}", lambda value: F.pmod(F.hash(value), F.lit(self.buckets)))
         return Folder(column) if self.series_folders else bucket
 
     def table(self, name: str, ddl: str, layout: Sequence[Folder], *order: str) -> Table:
@@ -107,9 +134,14 @@ class Store:
         """A table with folders by the ``series`` column alone."""
         return Table(self.spark, self.path(name), ddl, [self.by_series(series)], [series, *order], [series])
 
+    def hot_table(self, name: str, ddl: str, time: str) -> Table:
+        """A table by symbol, in which one symbol may have a large share of all rows."""
+        return replace(self.series_table(name, ddl, "symbol", time), salts=HOT_SERIES_SALTS)
+
     def calendar_table(self, name: str, ddl: str) -> Table:
         """A table with at most one row per pair and date."""
-        return CalendarTable(self.spark, self.path(name), ddl, [self.by_series("pair")], ["pair", "date"], PAIR)
+        layout = [self.by_series("pair"), self.by_period("date", "year")]
+        return CalendarTable(self.spark, self.path(name), ddl, layout, ["pair", "date"], PAIR)
 
     def log(self, name: str, ddl: str) -> RunLog:
         """An append-only table."""
@@ -124,25 +156,29 @@ class Store:
         unknown = {name: F.lit(None) for name in RECENCY if name not in bars.columns}
         return self.raw_daily.replace(bars.withColumns(unknown), SNAPSHOT, snapshots)
 
-    def read_raw_snapshots(self, pairs: Sequence[str] | None = None) -> DataFrame:
+    def read_raw_snapshots(self, pairs: Pairs = None) -> DataFrame:
         """All snapshots of the chosen pairs, overlaps included."""
         return _of_pairs(self.raw_daily, pairs).drop(*RECENCY)
 
     def write_intraday(self, bars: DataFrame, symbols: DataFrame | None = None) -> int:
         """Store intraday bars instead of all earlier bars of their ``symbols``."""
-        return self.raw_intraday.replace(bars, SYMBOL, symbols)
+        return self.raw_intraday.replace(bars, symbols)
 
     def write_features(self, features: DataFrame, processed: DataFrame | None = None) -> int:
         """Replace the features of the pairs in ``processed``, by default of those that have new rows."""
         return self.features.replace(features, PAIR, processed)
 
-    def read_series(self, value: str = "close", pairs: Sequence[str] | None = None) -> DataFrame:
+    def read_series(self, value: str = "close", pairs: Pairs = None) -> DataFrame:
         """One column of the feature table as ``(pair, date, value)``, on observed days only."""
         return _of_pairs(self.features, pairs).select("pair", "date", value)
 
     def write_backtests(self, records: DataFrame, model: str, run_time: datetime) -> DataFrame:
         """Append one model's backtest records of a run, once, and return them as stored."""
-        return self.backtests.append(records, f"{run_name(run_time)}-{model.lower()}")
+        return self.backtests.append(records, _backtest_name(model, run_time))
+
+    def read_backtests(self, model: str, run_time: datetime) -> DataFrame:
+        """One model's backtest records of one run. No other run's folder is opened."""
+        return self.backtests.read(_backtest_name(model, run_time))
 
     def read_scores(self, metric: str = SELECTION_METRIC) -> DataFrame:
         """One metric of each pair's and model's current backtest, as ``score``."""
@@ -158,5 +194,18 @@ class Store:
         return stored.where(F.col("model").isin(*models))
 
 
-def _of_pairs(table: Table, pairs: Sequence[str] | None) -> DataFrame:
-    return table.read() if pairs is None else table.read_values("pair", pairs)
+def only_pairs(rows: DataFrame, pairs: Pairs) -> DataFrame:
+    """The rows of the chosen pairs."""
+    if pairs is None:
+        return rows
+    return rows.where(pairs if isinstance(pairs, Column) else F.col("pair").isin(list(pairs)))
+
+
+def _of_pairs(table: Table, pairs: Pairs) -> DataFrame:
+    if pairs is None or isinstance(pairs, Column):
+        return only_pairs(table.read(), pairs)
+    return table.read_values("pair", pairs)
+
+
+def _backtest_name(model: str, run_time: datetime) -> str:
+    return f"{run_name(run_time)}-{model.lower()}"

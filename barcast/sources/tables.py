@@ -1,6 +1,6 @@
-"""The two ways in which results are kept as Parquet: tables whose rows are replaced by key, and logs of runs.
+"""How results are kept as Parquet: in tables whose folders are rewritten, logs of runs, and tables with amendments.
 
-Both expect one writer at a time.
+All expect one writer at a time.
 """
 
 import re
@@ -12,26 +12,34 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from barcast.scratch import cached
 from barcast.sources import files
 
+# How far before a change its neighbouring rows are looked for first.
+LEAD_IN_DAYS = 31
+MAX_AMENDMENTS = 32
+
 
 class Folder(NamedTuple):
-    """A partition column: ``source`` itself, or the SQL ``rule`` computed from it and stored as ``alias``."""
+    """A partition column: ``source`` itself, or the ``rule`` computed from it and stored as ``alias``."""
 
     source: str
     alias: str | None = None
-    rule: str | None = None
+    rule: Callable[[Column], Column] | None = None
 
     @property
     def name(self) -> str:
         return self.alias or self.source
 
     @property
-    def value(self) -> str:
-        return f"cast({self.rule or self.source} as string)"
+    def value(self) -> Column:
+        return self.value_of(F.col(self.source))
+
+    def value_of(self, source: Column) -> Column:
+        """The name of the folder in which a value of the source column falls."""
+        return (self.rule(source) if self.rule else source).cast("string")
 
 
 @dataclass(frozen=True)
@@ -58,11 +66,13 @@ class Table(_Dataset):
     has succeeded, so lost executors and failed jobs leave the table as it was.
 
     Before a write, rows are rebalanced by ``shuffle_by``: small groups share a task and a large one is split.
+    Where one key may hold a large share of the rows, joins by key deal each key over ``salts`` tasks.
     """
 
     layout: Sequence[Folder]
     order: Sequence[str]
     shuffle_by: Sequence[str]
+    salts: int = 1
 
     @property
     def folders(self) -> list[str]:
@@ -78,13 +88,30 @@ class Table(_Dataset):
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys`` in all its columns. Other folders are not opened."""
-        return self._rows(self._scan_near(keys)).join(keys, keys.columns, "semi")
+        return self.match(self._rows(self._scan_near(keys)), keys, "semi")
+
+    def match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """A ``semi`` or ``anti`` join of this table's rows with distinct ``keys``, in which null equals null."""
+        listed = keys.toDF(*(f"listed_{name}" for name in keys.columns))
+        same = [f"`{name}` {'=' if name in self.order else '<=>'} `listed_{name}`" for name in keys.columns]
+        if self.salts > 1:
+            listed = listed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
+            same.append(f"pmod(hash(`{'`, `'.join(self.order)}`), {self.salts}) = salt")
+        return rows.join(listed, F.expr(" and ".join(same)), how)
+
+    def written_after(self, column: str, micros: int) -> tuple[list[str], int | None]:
+        """The values of a partition ``column`` that have a file newer than a time, and the time of the newest file."""
+        modified = F.col("_metadata.file_modification_time")
+        newer = self._scan().where(modified > F.timestamp_micros(F.lit(micros)))
+        return tuple(newer.agg(F.collect_set(F.ifnull(column, F.lit(""))), F.unix_micros(F.max(modified))).first())
 
     def read_values(self, column: str, values: Sequence) -> DataFrame:
         """The rows whose ``column`` holds one of a few given values. The filter reaches folders and row groups."""
-        wanted = F.explode(F.lit(list(values)).cast(ArrayType(self.schema[column].dataType)))
-        near = self._scan_near(self.spark.range(1, numPartitions=1).select(wanted.alias(column)))
-        return self._rows(near).where(F.col(column).isin(list(values)))
+        scan, kind = self._scan(), self.schema[column].dataType
+        for folder in (folder for folder in self.layout if folder.source == column):
+            names = [folder.value_of(F.lit(value).cast(kind)) for value in values]
+            scan = scan.where(F.ifnull(folder.name, F.lit("")).isin(names))
+        return self._rows(scan).where(F.col(column).isin(list(values)))
 
     def recover(self) -> None:
         """Finish a write whose application died while it was swapping folders. Every write begins with this.
@@ -121,7 +148,7 @@ class Table(_Dataset):
 
         processed = scope.select(*keys)
         stored = self._scan_near(processed)
-        written = self._write(rows, kept=self._rows(stored).join(processed.distinct(), list(keys), "anti"))
+        written = self._write(rows, kept=self.match(self._rows(stored), processed.distinct(), "anti"))
         # Dynamic overwrite skips a folder that gets no row, so an emptied folder is overwritten with a blank one.
         emptied = stored.where(~_is_among(self.folders, written["folders"]))
         if not emptied.isEmpty():
@@ -165,7 +192,7 @@ class Table(_Dataset):
         known = [folder for folder in self.layout if folder.source in rows.columns]
         if not known:
             return self._scan()
-        found = rows.selectExpr(f"collect_set({_folder_key([folder.value for folder in known])})").first()[0]
+        found = rows.agg(F.collect_set(_folder_key([folder.value for folder in known]))).first()[0]
         return self._scan().where(_is_among([folder.name for folder in known], found))
 
     def _rows(self, scan: DataFrame) -> DataFrame:
@@ -176,17 +203,17 @@ class Table(_Dataset):
         return scan.where(f"`{always_set}` is not null").selectExpr(*columns)
 
     def _placed(self, rows: DataFrame, kept: DataFrame | None = None) -> DataFrame:
-        computed = [f"{folder.value} as {folder.name}" for folder in self.layout if folder.rule]
-        placed = self._conform(rows, *computed, "true as is_new")
+        placed = self._conform(rows, "true as is_new")
         if kept is not None:
-            placed = placed.union(self._conform(kept, *computed, "false as is_new"))
-        return self._distribute(placed)
+            placed = placed.union(self._conform(kept, "false as is_new"))
+        computed = {folder.name: folder.value for folder in self.layout if folder.rule}
+        return self._distribute(placed.withColumns(computed))
 
     def _write(self, rows: DataFrame, kept: DataFrame | None = None, mode: str = "overwrite") -> dict:
         """Write and report the number of new ``rows`` and, if others were kept, the ``folders`` written."""
         measures, written = [F.expr("count_if(is_new) as rows")], Observation()
         if kept is not None:
-            measures.append(F.expr(f"collect_set({_folder_key(self.folders)}) as folders"))
+            measures.append(F.collect_set(_folder_key(self.folders)).alias("folders"))
         self._save(self._placed(rows, kept).observe(written, *measures).drop("is_new"), mode)
         return written.get
 
@@ -197,12 +224,29 @@ class Table(_Dataset):
 
 
 class CalendarTable(Table):
-    """A table with folders by series and at most one row per series and day, so that no series is hot.
+    """A table with folders by pair and then by year, and at most one row per pair and day, so that no pair is hot.
 
-    It can be hashed by series without splitting. Spark drops that shuffle if the rows come from a window over the
-    series, and a merge needs no other one for the stored rows.
+    An update by pair and date rewrites only its own years. The rows can be hashed by pair without splitting; Spark
+    drops that shuffle if they come from a window over the pair, and a merge needs no other one for the stored rows.
     """
 
+    def read_from(self, starts: DataFrame) -> DataFrame:
+        """The rows of each ``pair`` in ``starts`` from its day ``since`` on. Earlier years are not opened."""
+        series, year = self.layout
+        buckets, first_year = starts.agg(F.collect_set(series.value), F.min(year.value_of(F.col("since")))).first()
+        scan = self._scan().where(_is_among([series.name], buckets) & (F.col(year.name) >= first_year))
+        return self._rows(scan).join(starts.select("pair", "since"), "pair").where("date >= since").drop("since")
+
+    def read_with_lead_in(self, starts: DataFrame, rows: int, counted: Column) -> DataFrame:
+        """Like ``read_from``, but reaching back over at least so many earlier ``rows`` that meet a condition.
+
+        Only a pair that lacks them shortly before its start is read in full.
+        """
+        near = self.read_from(starts.withColumn("since", F.date_sub("since", LEAD_IN_DAYS)))
+        earlier = near.join(starts, "pair").where(counted & F.expr("date < since")).groupBy("pair").count()
+        lacking = starts.select("pair").join(earlier.where(F.col("count") >= rows), "pair", "anti")
+        return near.join(lacking, "pair", "anti").unionByName(self.read_matching(lacking))
+
     def _combine(self, new: DataFrame, stored: DataFrame) -> DataFrame:
         return self._distribute(new.unionByName(stored))
 
@@ -210,13 +254,13 @@ class CalendarTable(Table):
         return rows.repartition(*self.shuffle_by)
 
 
-def _folder_key(values: Sequence[str]) -> str:
-    """SQL for one text that identifies a folder by the values of its partition columns."""
-    return f"array_join(array({', '.join(values)}), char(31), '')"
+def _folder_key(values: Sequence[Column | str]) -> Column:
+    """One text that identifies a folder by the values of its partition columns."""
+    return F.array_join(F.array(*values), "\x1f", "")
 
 
 def _is_among(columns: Sequence[str], folder_keys: list[str]) -> Column:
-    return F.expr(_folder_key(columns)).isin(folder_keys)
+    return _folder_key(columns).isin(folder_keys)
 
 
 @dataclass(frozen=True)
@@ -237,11 +281,79 @@ class RunLog(_Dataset):
 
     def append(self, rows: DataFrame, run: str) -> DataFrame:
         """Add a run's rows unless it has added them already. Returns the run's rows as they are stored."""
+        self.add(rows, run)
+        return self.read(run)
+
+    def add(self, rows: DataFrame, run: str, counted: str = "true") -> int:
+        """Like ``append``, but return how many rows that meet the condition ``counted`` this call has added."""
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", run):
             raise ValueError(f"a run's name may hold only letters, digits, underscores and hyphens, unlike {run!r}")
-        if not self.has(run):
-            self._conform(rows).hint("rebalance").write.parquet(f"{self.path}/{run}.{uuid.uuid4().hex}")
-        return self.read(run)
+        if self.has(run):
+            return 0
+        added = Observation()
+        observed = self._conform(rows).hint("rebalance").observe(added, F.expr(f"count_if({counted}) as rows"))
+        observed.write.parquet(f"{self.path}/{run}/{uuid.uuid4().hex}")
+        return added.get["rows"]
+
+    def run_count(self) -> int:
+        """How many runs have finished adding their rows."""
+        return len(self._finished(None))
 
     def _finished(self, run: str | None) -> list[str]:
-        return files.folders_with(self.spark, f"{self.path}/{'*' if run is None else run}.*/_SUCCESS")
+        return files.folders_with(self.spark, f"{self.path}/{'*' if run is None else run}/*/_SUCCESS")
+
+
+@dataclass(frozen=True)
+class AmendedTable:
+    """A table whose updates touch ``keys`` all over it, so that rewriting folders would rewrite everything.
+
+    After the first load, an update only appends an amendment: the keys that it replaces and their new rows. Reading
+    gives each key's newest version. Every ``MAX_AMENDMENTS`` updates they are folded into the base and a new log is
+    begun. Folded logs are never read again and are left to a retention rule.
+    """
+
+    base: Table
+    keys: Sequence[str]
+
+    @property
+    def path(self) -> str:
+        return self.base.path
+
+    def read(self) -> DataFrame:
+        """All current rows."""
+        log = self._log()
+        if not log.run_count():
+            return self.base.read()
+        rows, amended = self._newest(log)
+        return self.base.match(self.base.read(), amended, "anti").unionByName(rows)
+
+    def replace(self, rows: DataFrame, scope: DataFrame | None = None) -> int:
+        """Like ``Table.replace`` by this table's keys, at the cost of the new rows alone."""
+        self.base.recover()
+        if not self.base.exists():
+            return self.base.replace(rows, self.keys)
+        log = self._log()
+        number, replaced = log.run_count(), (rows if scope is None else scope).select(*self.keys).distinct()
+        entries = rows.withColumn("is_row", F.lit(True)).unionByName(replaced, allowMissingColumns=True)
+        count = log.add(entries.withColumn("amendment", F.lit(number)), f"{number:06d}", counted="is_row")
+        if number + 1 >= MAX_AMENDMENTS:
+            self.compact()
+        return count
+
+    def compact(self) -> None:
+        """Fold the amendments into the base. If this breaks off, they stay in force and it can be repeated."""
+        rows, amended = self._newest(self._log())
+        self.base.replace(rows, self.keys, scope=amended)
+        files.make_folder(self.base.spark, self._log(ahead=1).path)
+
+    def _log(self, ahead: int = 0) -> RunLog:
+        folder = f"{self.base.path}_amendments"
+        number = max(map(int, files.children(self.base.spark, folder)), default=0) + ahead
+        return RunLog(self.base.spark, f"{folder}/{number:06d}", f"{self.base.ddl}, amendment int, is_row boolean")
+
+    def _newest(self, log: RunLog) -> tuple[DataFrame, DataFrame]:
+        """The rows of each key's last amendment, and all amended keys."""
+        entries = log.read()
+        last = entries.where("is_row is null").groupBy(*self.keys).agg(F.max("amendment").alias("amendment"))
+        rows = self.base.match(entries.where("is_row"), last, "semi")
+        return rows.drop("amendment", "is_row"), last.drop("amendment")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from barcast.functions.clock import hour_start
 from barcast.operators import payloads
-from barcast.operators.payloads import RECENCY, SNAPSHOT
 from barcast.operators.rows import greatest_row
-from barcast.plans.ingest import quarantine
+from barcast.plans.ingest import merge_checked_responses, quarantine
 from barcast.sources import schemas
 from barcast.sources.store import Store
 from barcast.streaming.job import StreamJob
@@ -26,14 +25,7 @@ class DailyIngest(StreamJob):
         return payloads.check_payloads(responses)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        quarantine(payloads.rejected_payloads(batch), self.store)
-        offered = payloads.tag_bars(payloads.accepted_payloads(batch))
-        self.store.raw_daily.recover()
-        stored = self.store.raw_daily.read_matching(offered.select(*SNAPSHOT))
-        origins = stored.select(*SNAPSHOT, *RECENCY).distinct().select(*SNAPSHOT, F.struct(*RECENCY).alias("origin"))
-        is_newer = F.isnull("origin") | (F.struct(*RECENCY) > F.col("origin"))
-        newer = offered.join(origins, list(SNAPSHOT), "left").where(is_newer).drop("origin")
-        self.store.write_raw_snapshot(payloads.daily_snapshots(newer), snapshots=newer)
+        merge_checked_responses(batch, self.store)
 
     def result(self) -> DataFrame:
         return self.store.read_raw_snapshots()

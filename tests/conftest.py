@@ -39,9 +39,16 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def market():
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def market(data_dir):
     """Market tables of realistic shape."""
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Tables(os.path.join(data_dir, "sf0.01"))
 
 
 @pytest.fixture(scope="session")

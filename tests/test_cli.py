@@ -10,8 +10,8 @@ from tests.support import RUN, assert_same_rows, values_of
 
 
 @pytest.fixture(scope="module")
-def data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data(data_dir):
+    return os.path.join(data_dir, "sf0.001")
 
 
 def test_daily_run_in_two_parts_and_a_backfill(store, data):
@@ -30,7 +30,7 @@ def test_daily_run_in_two_parts_and_a_backfill(store, data):
 def test_the_first_refresh_takes_all_snapshots(spark, store, data):
     raw = read_table(spark, data, "raw_daily")
     store.write_raw_snapshot(raw)
-    main(["refresh", "--store", store.root, "2025-06-27"])
+    main(["refresh", "--store", store.root])
     assert_same_rows(store.features.read(), daily_features(raw))
 
 

@@ -192,3 +192,4 @@ def test_published_metadata_replaces_the_previous_set(store, finished):
     models = finished.models.read()
     assert publishing.publish_metadata(models, store).count() == 3
     assert values_of(publishing.publish_metadata(models.where("status = 'unfit'"), store), "pair") == ["FLAT_BBB"]
+    assert publishing.publish_metadata(models.limit(0), store).isEmpty()

@@ -80,7 +80,7 @@ def test_a_table_refuses_another_layout(spark, store):
 def test_a_log_takes_each_run_once_and_ignores_unfinished_output(spark, store):
     log = store.log("closes", schemas.DAILY_CLOSES)
     log.append(closes_of(spark, ["BROKEN"]), "first")
-    (marker,) = Path(log.path).glob("*/_SUCCESS")
+    (marker,) = Path(log.path).glob("*/*/_SUCCESS")
     marker.unlink()
     assert not log.has("first") and log.read().isEmpty()
     for pair, run in (("A", "first"), ("B", "first"), ("C", "second")):
