@@ -1,19 +1,28 @@
-"""Deciding from live one-step errors whether a model has degraded."""
+"""Deciding from live one-step errors whether a model has degraded.
+
+A tracked model is a row of bounded size. It holds the ``recent`` returns as they are, and for the ``settled`` ones
+before them only sums of errors and the state that they led to, so it can advance from batch to batch.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.defaults import PAIR
-from barcast.operators.forecasting import advance_models
+from barcast.functions.arma import ESTIMATES, follow_returns, has_coherent_state
+from barcast.functions.numeric import ordered_values
 from barcast.operators.registry import latest_estimates
+from barcast.operators.series import calendar_returns
+
+# Each score of ``follow_returns`` and the column that holds its sum over the settled returns.
+_SUMS = {"model_mae": "missed", "naive_mae": "moved", "variance_ratio": "squares"}
 
 
 @dataclass(frozen=True)
 class DriftRule:
-    """When a model counts as degraded, judged on all returns since its training.
+    """When a model counts as degraded, judged on the last ``window`` returns and on all since its training.
 
     It takes ``min_returns`` of them to judge. The model has degraded if its MAE exceeds that of predicting no
     change by the factor ``max_error_ratio``, or if its errors' variance is off from the predicted one by the factor
@@ -23,22 +32,79 @@ class DriftRule:
     min_returns: int = 15
     max_error_ratio: float = 1.1
     max_variance_ratio: float = 2.5
+    window: int = 30
 
 
-def degraded_models(
-    models: DataFrame, series: DataFrame, rule: DriftRule = DriftRule(), keys: Sequence[str] = PAIR
+def _as_trained() -> dict[str, Column]:
+    state = {"next_mean": F.col("trained_mean"), "next_var": F.col("trained_var"), "state_date": F.col("train_end")}
+    sums = dict.fromkeys(_SUMS.values(), F.lit(0.0))
+    return {**state, "settled": F.lit(0).cast("bigint"), **sums, "recent": F.array().cast("array<double>")}
+
+
+def start_tracking(models: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """Registered models as tracked ones that have seen no return yet."""
+    trained = ("next_mean as trained_mean", "next_var as trained_var")
+    return models.selectExpr(*keys, "version", "train_end", *ESTIMATES, *trained).withColumns(_as_trained())
+
+
+def rewind_for_late_closes(tracked: DataFrame) -> DataFrame:
+    """Take a model back to its training if closes have come ``since`` a day that it has passed already."""
+    is_late = F.col("since") <= F.col("state_date")
+    rewound = {name: F.when(is_late, value).otherwise(F.col(name)) for name, value in _as_trained().items()}
+    return tracked.withColumns(rewound).drop("since")
+
+
+def track(
+    tracked: DataFrame, series: DataFrame, rule: DriftRule = DriftRule(), keys: Sequence[str] = PAIR
 ) -> DataFrame:
-    """The series that need a new model, with the ``reason`` and the live scores of their latest one.
+    """Advance each usable model over the returns after its ``state_date``. ``series`` need begin no earlier."""
+    waiting = tracked.where(has_coherent_state()).select(*keys, "state_date")
+    unseen = calendar_returns(series, keys).join(waiting, list(keys)).where("date > state_date").groupBy(*keys)
+    unseen = unseen.agg(ordered_values("log_return", "date").alias("unseen"), F.max("date").alias("last_return"))
+    returns = F.coalesce(F.concat("recent", "unseen"), "recent")
+    leaving = F.greatest(F.size(returns) - rule.window, F.lit(0))
+    split = {"leaving": F.slice(returns, 1, leaving), "recent": F.slice(returns, leaving + 1, rule.window)}
+    advanced = tracked.join(unseen, list(keys), "left").withColumns(split)
+    advanced = advanced.withColumn("after", F.when(F.size("leaving") > 0, follow_returns("leaving")))
+    return advanced.withColumns(
+        {
+            **{name: F.coalesce(f"after.{name}", name) for name in ("next_mean", "next_var")},
+            **{name: F.expr(f"{name} + zeroifnull(after.{score} * size(leaving))") for score, name in _SUMS.items()},
+            "settled": F.col("settled") + F.size("leaving"),
+            "state_date": F.coalesce("last_return", "state_date"),
+        }
+    ).select(tracked.columns)
+
+
+def degraded_states(tracked: DataFrame, rule: DriftRule = DriftRule(), keys: Sequence[str] = PAIR) -> DataFrame:
+    """The series that need a new model, with the ``reason`` and the scores that gave it, the window's if both do.
 
     The reason is ``no_usable_model``, ``worse_than_naive`` or ``variance_shift``.
     """
-    advanced = advance_models(latest_estimates(models, keys), series, keys)
-    live = series.select(*keys).distinct().join(advanced, list(keys), "left")
-    reason = (
-        F.when(F.isnull("version"), "no_usable_model")
-        .when(F.col("new_returns") < rule.min_returns, None)
-        .when(F.col("model_mae") > rule.max_error_ratio * F.col("naive_mae"), "worse_than_naive")
-        .when(~F.col("variance_ratio").between(1 / rule.max_variance_ratio, rule.max_variance_ratio), "variance_shift")
+
+    def verdict(scores: dict[str, Column]) -> Column:
+        is_worse = scores["model_mae"] > rule.max_error_ratio * scores["naive_mae"]
+        has_shifted = ~scores["variance_ratio"].between(1 / rule.max_variance_ratio, rule.max_variance_ratio)
+        reason = F.when(is_worse, "worse_than_naive").otherwise("variance_shift").alias("reason")
+        found = F.struct(reason, *(value.alias(name) for name, value in scores.items()))
+        return F.when((count >= rule.min_returns) & (is_worse | has_shifted), found)
+
+    count, lately = F.col("settled") + F.size("recent"), {score: F.col("lately")[score] for score in _SUMS}
+    sums = {score: F.col(name) + lately[score] * F.size("recent") for score, name in _SUMS.items()}
+    overall = {score: F.try_divide(total, count) for score, total in sums.items()}
+    judged = tracked.withColumn("lately", F.when(has_coherent_state(), follow_returns("recent")))
+    judged = judged.withColumn("verdict", F.coalesce(verdict(lately), verdict(overall)))
+    return judged.where("lately is null or verdict is not null").select(
+        *keys,
+        F.coalesce("verdict.reason", F.lit("no_usable_model")).alias("reason"),
+        F.when(F.isnotnull("lately"), count).alias("new_returns"),
+        *(f"verdict.{score}" for score in _SUMS),
     )
-    judged = live.select(*keys, reason.alias("reason"), "new_returns", "model_mae", "naive_mae", "variance_ratio")
-    return judged.where(F.isnotnull("reason"))
+
+
+def degraded_models(
+    models: DataFrame, series: DataFrame, rule: DriftRule = DriftRule(), keys: Sequence[str] = PAIR
+) -> DataFrame:
+    """``degraded_states`` for the latest registered model of every series, followed from its training in one go."""
+    tracked = track(start_tracking(latest_estimates(models, keys), keys), series, rule, keys)
+    return degraded_states(series.select(*keys).distinct().join(tracked, list(keys), "left"), rule, keys)

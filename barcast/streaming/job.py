@@ -1,9 +1,6 @@
 """What all streaming jobs share: how they start, and how a stored table is replayed through one."""
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +14,14 @@ from barcast.sources.store import Store
 
 REPLAY_BATCHES = 3
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
 
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the session's setting while one stream starts, which is when a stream copies it."""
-    with _STARTING:
-        configured = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, partitions or configured)
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
+def _own_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session with the settings of ``spark`` but its own number of shuffle partitions."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": partitions}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
 
 class StreamJob(ABC):
@@ -54,15 +45,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output after the batches so far."""
 
-    def start(self, *sources: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    def start(self, *sources: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Continue from the checkpoint. Without an ``interval`` the stream stops once it has caught up.
 
-        ``partitions`` replaces the session's shuffle partitions for this stream. State keeps the number it began with.
+        The stream runs in the session of its sources. State keeps the number of shuffle partitions that it began with.
         """
         writer = self.transform(*sources).writeStream.outputMode("update").foreachBatch(self._sink)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _shuffle_partitions(self.store.spark, partitions):
-            return writer.option("checkpointLocation", self.store.path(f"checkpoints/{self.name}")).start()
+        return writer.option("checkpointLocation", self.store.path(f"checkpoints/{self.name}")).start()
 
     def _sink(self, batch: DataFrame, batch_id: int) -> None:
         # Spark 4.1 cannot cache a sorted aggregate's batch as it is. A real projection in between clears its order.
@@ -93,11 +83,12 @@ def replay(job: StreamJob, *tables: DataFrame, batch: Column | None = None) -> D
         table.withColumn("batch", number).write.partitionBy("batch").parquet(f"{folder}/waiting")
         files.make_folder(spark, f"{folder}/landed")
 
-    sources = [read_stream(spark, f"{folder}/landed", table.schema) for table, folder in zip(tables, folders)]
+    session = _own_session(spark, max(map(task_count, tables)))
+    sources = [read_stream(session, f"{folder}/landed", table.schema) for table, folder in zip(tables, folders)]
     waiting = {folder: files.children(spark, f"{folder}/waiting") for folder in folders}
     for name in sorted(set().union(*waiting.values()), key=lambda name: int(name.partition("=")[2])):
         for folder in folders:
             if name in waiting[folder]:
                 files.move_into(spark, f"{folder}/waiting/{name}", f"{folder}/landed")
-        job.start(*sources, partitions=max(map(task_count, tables))).awaitTermination()
+        job.start(*sources).awaitTermination()
     return job.result()

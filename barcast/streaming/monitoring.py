@@ -8,19 +8,22 @@ from barcast.functions.metrics import error_metrics
 from barcast.operators import selection
 from barcast.operators.accuracy import band_breaches
 from barcast.operators.backtesting import naive_one_step
-from barcast.operators.series import usable_closes
+from barcast.operators.series import first_dates, usable_closes
+from barcast.scratch import cached
 from barcast.sources import schemas
 from barcast.sources.store import Store
-from barcast.sources.tables import Table
+from barcast.sources.tables import AmendedTable, Table
 from barcast.streaming.job import StreamJob
 
 _MONTH = ("pair", "month")
+_VERSION = ("pair", "model", "model_version")
+_STEP = ("pair", "run_date", "step")
 
 
 def remember_closes(seen: Table, batch: DataFrame) -> DataFrame:
-    """Add a batch to the closes ``seen`` so far and return the whole series of the pairs in it."""
+    """Add a batch to the closes ``seen`` so far and return the day ``since`` which it changes each of its pairs."""
     seen.merge(batch, lambda rows: rows.groupBy("pair", "date").agg(F.max("close").alias("close")))
-    return seen.read_matching(batch.select("pair").distinct())
+    return first_dates(batch)
 
 
 class NaiveErrors(StreamJob):
@@ -60,14 +63,17 @@ class ModelSelection(StreamJob):
     def __init__(self, store: Store, models: DataFrame, metric: str = SELECTION_METRIC):
         super().__init__(store)
         self.models, self.metric = models, metric
-        self.records = store.series_table("live_backtests", schemas.BACKTEST_RUNS, "pair", "model")
-        self.winners = store.series_table("live_winners", schemas.LIVE_WINNERS, "pair", "scored_at")
+        records = store.series_table("live_backtests", schemas.BACKTEST_RUNS, "pair", "model")
+        self.records = AmendedTable(records, _VERSION)
+        self.winners = AmendedTable(store.series_table("live_winners", schemas.LIVE_WINNERS, "pair", "scored_at"), PAIR)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.records.merge(batch, selection.latest_per_version)
-        records = self.records.read_matching(batch.select("pair").distinct())
-        scores = selection.current_scores(records, self.models, self.metric)
-        self.winners.replace(selection.select_best_model(scores), PAIR, scope=batch)
+        offered = selection.latest_per_version(batch)
+        stored = self.records.read().join(batch.select("pair").distinct(), "pair", "semi")
+        with cached(selection.latest_per_version(stored.unionByName(offered))) as records:
+            scores = selection.current_scores(records, self.models, self.metric)
+            self.winners.replace(selection.select_best_model(scores), scope=batch)
+            self.records.replace(records.join(offered, ["pair", "backtest_id"], "semi"))
 
     def result(self) -> DataFrame:
         return self.winners.read()
@@ -76,7 +82,8 @@ class ModelSelection(StreamJob):
 class BandBreaches(StreamJob):
     """Keeps the alerts for closes outside a stored SARIMA band.
 
-    A late close can move a forecast's origin, so all alerts of a pair are judged anew when one of its closes comes.
+    A close can be a forecast's target or move its origin. A target lies less than ``step`` days after the run date,
+    so a batch judges anew only the forecast rows that reach as far as its pair's first new close.
     """
 
     name = "band_breaches"
@@ -85,13 +92,18 @@ class BandBreaches(StreamJob):
         super().__init__(store)
         self.forecasts = forecasts
         self.closes = store.calendar_table("band_breach_closes", schemas.DAILY_CLOSES)
-        self.alerts = store.series_table("band_breaches", schemas.BAND_BREACHES, "pair", "run_date", "step")
+        self.alerts = store.table("band_breaches", schemas.BAND_BREACHES, [store.by_period("run_date")], *_STEP)
 
     def transform(self, closes: DataFrame) -> DataFrame:
         return usable_closes(closes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.replace(band_breaches(self.forecasts, remember_closes(self.closes, batch)), PAIR, scope=batch)
+        reached = self.forecasts.join(remember_closes(self.closes, batch), "pair")
+        with cached(reached.where("datediff(since, run_date) < greatest(step, 0)").drop("since")) as affected:
+            # A target before its origin, which only a negative step gives, needs the pair's whole series.
+            needed = F.expr("if(step < 0, date'0001-02-01', run_date) as date")
+            closes = self.closes.read_with_lead_in(first_dates(affected.select("pair", needed)), 1, F.lit(True))
+            self.alerts.replace(band_breaches(affected, closes), _STEP, scope=affected)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -5,17 +5,20 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from barcast.defaults import SARIMA_HORIZON
+from barcast.defaults import PAIR, SARIMA_HORIZON
 from barcast.functions.clock import day_of
-from barcast.operators.drift import DriftRule, degraded_models
+from barcast.operators.drift import DriftRule, degraded_states, rewind_for_late_closes, start_tracking, track
 from barcast.operators.fitting import train_models
 from barcast.operators.forecasting import sarima_forecast
-from barcast.operators.registry import as_next_versions
+from barcast.operators.registry import as_next_versions, latest_models
+from barcast.operators.rows import greatest_row
 from barcast.operators.series import usable_closes
-from barcast.scratch import cached
+from barcast.scratch import Keep, workspace
 from barcast.sources import schemas
 from barcast.sources.store import Store
+from barcast.sources.tables import AmendedTable
 from barcast.streaming.job import StreamJob
 from barcast.streaming.monitoring import remember_closes
 
@@ -23,6 +26,9 @@ from barcast.streaming.monitoring import remember_closes
 class RefitOnDrift(StreamJob):
     """Scores the latest registered model of every pair that gets a close, and replaces the degraded ones.
 
+    Each model's state and errors are stored and advance from the last batch. The registry is listed once, when the
+    stream starts, and nothing else may add to it while the stream runs.
+
     A batch first logs its refits, with their reasons and estimates, and then registers them and stores their
     forecasts from that log. A replayed batch finds its log entry and completes it instead of deciding again. A fit
     that fails is not registered, and the pair is tried again with its next close. ``clock`` stamps the refits.
@@ -37,21 +43,43 @@ class RefitOnDrift(StreamJob):
         self.rule, self.clock = rule, clock
         self.closes = store.calendar_table("refit_closes", schemas.DAILY_CLOSES)
         self.refits = store.log("refits", schemas.REFITS)
+        tracked = store.series_table("tracked_models", schemas.TRACKED_MODELS, "pair", "version")
+        self.tracked = AmendedTable(tracked, PAIR)
+        self.registry: DataFrame | None = None
 
     def transform(self, closes: DataFrame) -> DataFrame:
         return usable_closes(closes)
 
+    def start(self, *sources: DataFrame, interval: str | None = None) -> StreamingQuery:
+        self.registry = self.store.models.read()
+        return super().start(*sources, interval=interval)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        run = f"{self.name}-{batch_id:012d}"
-        series, models = remember_closes(self.closes, batch), self.store.models.read()
-        with cached(degraded_models(models, series, self.rule)) as degraded:
-            fitted = train_models(series.join(degraded, "pair", "semi")).where(F.col("status") == "ok")
-            refits = self.refits.append(as_next_versions(fitted, models, self.clock()).join(degraded, "pair"), run)
-        self.store.models.append(refits, run)
-        runs = refits.select(
-            "model", "pair", day_of("trained_at").alias("run_date"), F.col("trained_at").alias("run_timestamp")
-        )
-        self.store.write_forecasts(sarima_forecast(refits, series).join(runs, ["model", "pair"]))
+        with workspace(self.store.spark, "refit") as keep:
+            starts = keep(remember_closes(self.closes, batch))
+            known = self.tracked.read().unionByName(start_tracking(self.registry)).join(starts, "pair")
+            resumed = keep(rewind_for_late_closes(greatest_row(known, PAIR, ("version", "state_date", "settled"))))
+            unseen = self.closes.read_from(resumed.selectExpr("pair", "state_date as since"))
+            tracked = keep(track(resumed, unseen, self.rule))
+            degraded = keep(degraded_states(starts.select("pair").join(tracked, "pair", "left"), self.rule))
+            refits = self._refit(degraded, tracked, f"{self.name}-{batch_id:012d}", keep)
+            self.tracked.replace(latest_models(tracked.unionByName(start_tracking(refits))))
+
+    def _refit(self, degraded: DataFrame, models: DataFrame, run: str, keep: Keep) -> DataFrame:
+        """Log, register and forecast with new models for the ``degraded`` pairs. Without any, nothing is written."""
+        if not self.refits.has(run) and not degraded.isEmpty():
+            fitted = train_models(self.closes.read_matching(degraded.select("pair"))).where("status = 'ok'")
+            refits = keep(as_next_versions(fitted, models, self.clock()).join(degraded, "pair"))
+            if not refits.isEmpty():
+                self.refits.add(refits, run)
+        refits = self.refits.read(run)
+        if self.refits.has(run):
+            self.store.models.add(refits, run)
+            runs = refits.select("model", "pair", day_of("trained_at"), "trained_at")
+            forecasts = sarima_forecast(refits, self.closes.read_from(refits.selectExpr("pair", "train_end as since")))
+            runs = runs.toDF("model", "pair", "run_date", "run_timestamp")
+            self.store.write_forecasts(forecasts.join(runs, ["model", "pair"]))
+        return refits
 
     def result(self) -> DataFrame:
         """One row per refit: why it was made, the new model, and the last step of its stored forecast.

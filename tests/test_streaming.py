@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from barcast.operators.drift import start_tracking, track
 from barcast.operators.features import daily_features
 from barcast.queries import streams, streams_sql
 from barcast.queries.inputs_sql import CLOSES
@@ -20,6 +21,7 @@ from tests.support import (
     assert_best_fit,
     assert_same_rows,
     close_rows,
+    closes_frame,
     daily_body,
     daily_response,
     raw_bar,
@@ -107,6 +109,18 @@ def test_only_models_that_degrade_are_refitted(store, feed):
     assert (store.models.read().count(), store.forecasts.read().count()) == (5, 5 * 14)
 
 
+def test_a_break_after_a_long_calm_causes_a_refit_and_calm_batches_log_nothing(spark, store, feed):
+    returns = brute_force.simulate([], [], 730, seed=1) * np.repeat([1, 4], [700, 30])
+    rows, days = close_rows("A_B", returns), iter([RUN - timedelta(days=430), RUN])
+    job = RefitOnDrift(store, clock=lambda: next(days))
+    for batch in (rows[:301], rows[301:400] + rows[401:600], rows[400:401], rows[600:701]):
+        feed(job, schemas.DAILY_CLOSES, batch)
+    assert job.refits.run_count() == store.models.run_count() == 1
+    assert_same_rows(job.tracked.read(), track(start_tracking(store.models.read()), closes_frame(spark, rows[:701])))
+    result = feed(job, schemas.DAILY_CLOSES, rows[701:])
+    assert values_of(result, "version", "reason", "new_returns")[1:] == [(2, "variance_shift", 430)]
+
+
 def test_features_match_the_rows_seen_after_every_batch(spark, store, feed):
     batches = [
         [raw_bar(f"2024-01-0{number}", float(number)) for number in (1, 2, 4, 5)],
