@@ -28,7 +28,8 @@ def import_models(models: DataFrame, store: Store) -> None:
 
 def register_models(fitted: DataFrame, store: Store, run_time: datetime) -> DataFrame:
     """Append fitted models as their pairs' next versions and return them as stored."""
-    return store.models.append(registry.as_next_versions(fitted, store.models.read(), run_time), run_name(run_time))
+    versions = registry.as_next_versions(fitted, store.models.read(), run_time)
+    return store.models.append(versions.hint("rebalance"), run_name(run_time))
 
 
 def train(closes: DataFrame, store: Store, run_time: datetime) -> DataFrame:

@@ -291,7 +291,7 @@ class RunLog(_Dataset):
         if self.has(run):
             return 0
         added = Observation()
-        observed = self._conform(rows).hint("rebalance").observe(added, F.expr(f"count_if({counted}) as rows"))
+        observed = self._conform(rows).observe(added, F.expr(f"count_if({counted}) as rows"))
         observed.write.parquet(f"{self.path}/{run}/{uuid.uuid4().hex}")
         return added.get["rows"]
 
@@ -335,7 +335,7 @@ class AmendedTable:
         log = self._log()
         number, replaced = log.run_count(), (rows if scope is None else scope).select(*self.keys).distinct()
         entries = rows.withColumn("is_row", F.lit(True)).unionByName(replaced, allowMissingColumns=True)
-        count = log.add(entries.withColumn("amendment", F.lit(number)), f"{number:06d}", counted="is_row")
+        count = log.add(entries.withColumn("amendment", F.lit(number)).hint("rebalance"), f"{number:06d}", "is_row")
         if number + 1 >= MAX_AMENDMENTS:
             self.compact()
         return count
