@@ -22,8 +22,8 @@ from barcast.llm.ragged import bounds_of, cut_words, from_lists, portions, range
 from barcast.llm.suffix_array import find_all
 
 LATTICE_BYTES = 2**19
-# Beyond this position few stretches are left, such as one letter over and over, and array steps no longer pay.
-ARRAY_POSITIONS = 256
+# Once only a few long stretches are left, such as one letter over and over, array steps no longer pay.
+MIN_EDGES_PER_STEP = 128
 # Decoding writes one replacement character for each byte that is not valid UTF-8.
 INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
@@ -68,17 +68,17 @@ def _relax_by_score(model: PieceModel, lattice: Lattice) -> np.ndarray:
 def _relax_by_merges(model: PieceModel, lattice: Lattice) -> np.ndarray:
     """The last piece of the BPE encoding up to each position: the one edge that suits the last piece before it."""
     last, compatible = np.full(len(lattice.cuts), model.unknown, np.int32), model.merge_rules.compatible
-    steps = lattice.steps[: ARRAY_POSITIONS + 1]
+    steps = lattice.steps[: np.flatnonzero(np.diff(lattice.steps) >= MIN_EDGES_PER_STEP).max(initial=0) + 2]
     for low, high in pairwise(steps):
         starts, ends, pieces = (column[low:high] for column in lattice[:3])
         suits = compatible(np.where(lattice.cuts[starts], model.unknown, last[starts]), pieces)
         last[ends[suits]] = pieces[suits]
-    known, cells = {}, last.data
+    offered, followers, cells = np.unique(lattice.pieces[steps[-1] :]), {}, last.data
     for start, end, piece in zip(*(column[steps[-1] :].data for column in lattice[:3]), strict=True):
-        pair = model.unknown if lattice.cuts[start] else cells[start], piece
-        if pair not in known:
-            known[pair] = compatible(*np.array(pair)[:, None]).item()
-        if known[pair]:
+        before = model.unknown if lattice.cuts[start] else cells[start]
+        if before not in followers:
+            followers[before] = set(offered[compatible(np.full_like(offered, before), offered)].tolist())
+        if piece in followers[before]:
             cells[end] = piece
     return last
 
