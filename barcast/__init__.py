@@ -1,3 +1,3 @@
 """Price bars, features and forecasts for any number of instruments, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
