@@ -28,7 +28,7 @@ def flatten(parents: DataFrame, keep: Keep) -> DataFrame:
 def merge_components(roots: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     """The components that result when ``links`` between nodes ``a`` and ``b`` are added to those of ``roots``.
 
-    In each round every component hooks onto its least neighbour, which a partial aggregation finds, so the rounds are
+    In each pass every component hooks onto its least neighbour, which a partial aggregation finds, so the passes are
     logarithmic in the size of a component. Adaptive execution splits the joins where a component is very large.
     """
     while True:

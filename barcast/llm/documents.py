@@ -22,8 +22,8 @@ BATCH_BYTES = 4 * 2**20
 
 
 def whole_text() -> Column:
-    """The ``text`` column, with null as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The ``text`` column, with null as empty and the replacement character for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def text_hash() -> Column:

@@ -154,7 +154,8 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     Other columns are ignored, and an empty table gives no rows.
     """
     spark, rows = docs.sparkSession, texts(docs)
-    cuts = [int(cut) for cut in rows.approxQuantile("doc_id", [n / batches for n in range(1, batches)], 0.01)]
+    quantiles = F.percentile_approx("doc_id", [(n + 1) / batches for n in range(batches)], 100)
+    cuts = (rows.agg(quantiles).first()[0] or [])[:-1]
     doc_id, always = F.col("doc_id"), F.lit(True)
     lower, upper = [always, *(doc_id.isNull() | (doc_id > cut) for cut in cuts)], [doc_id <= cut for cut in cuts]
     with temporary_folder(spark, shared_folder(spark), "barcast-snapshots") as folder:

@@ -92,8 +92,8 @@ def _still_open(prefixes: DataFrame, keep: Keep) -> DataFrame:
 def _settle(unsettled: DataFrame, sets: DataFrame, roots: DataFrame, rule: Similarity, keep: Keep) -> DataFrame:
     """Merge into ``roots`` every link among the ``unsettled`` nodes that joins two components.
 
-    In each round the entries of furthest reach under each shingle are compared with the other labels' entries and
-    then leave. Shingles whose holders have come to share a label leave too, so a large group costs few rounds.
+    In each pass the entries of furthest reach under each shingle are compared with the other labels' entries and
+    then leave. Shingles whose holders have come to share a label leave too, so a large group costs few passes.
     """
     prefixes, count = keep(_prefixes(sets.join(broadcast_if_small(unsettled), "node"), rule, keep)), FIRST_PIVOTS
     rank = F.row_number().over(Window.partitionBy("shingle").orderBy(F.col("n") - F.col("reach"), "node"))

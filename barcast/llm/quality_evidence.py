@@ -25,8 +25,9 @@ WORD_SHAPES = (
 # A share sets one feature for each of these steps that it reaches.
 SHARE_STEPS = np.array([0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 FEATURES = WORD_FEATURES + (len(WORD_SHAPES) + 2) * len(SHARE_STEPS)
-SELECTION_ROUNDS = 10
-WORDS_PER_ROUND = 32
+# A model takes up words in so many steps, each time those whose score test exceeds MIN_GAIN by most.
+SELECTION_STEPS = 10
+WORDS_PER_STEP = 32
 MIN_GAIN = 8
 RIDGE = 0.1
 
@@ -93,7 +94,7 @@ class DefectModel(NamedTuple):
         """
         rows, chosen = row_numbers(bounds), np.empty(0, np.int64)
         fresh = np.arange(WORD_FEATURES, FEATURES)
-        for _ in range(SELECTION_ROUNDS):
+        for _ in range(SELECTION_STEPS):
             chosen, columns = np.concatenate([chosen, fresh]), np.zeros(FEATURES, np.int32)
             columns[chosen] = np.arange(1, len(chosen) + 1)
             design = np.zeros((len(target), len(chosen) + 1))
@@ -104,7 +105,7 @@ class DefectModel(NamedTuple):
             curvature = np.bincount(features, (chance * (1 - chance))[rows], FEATURES)
             gain = np.where(columns > 0, 0, slope**2 / (curvature + 1))
             useful = np.flatnonzero(gain > MIN_GAIN)
-            fresh = useful[np.argsort(-gain[useful], kind="stable")[:WORDS_PER_ROUND]]
+            fresh = useful[np.argsort(-gain[useful], kind="stable")[:WORDS_PER_STEP]]
             if not len(fresh):
                 break
         return cls(name, weights[0], chosen, weights[1:])

@@ -68,6 +68,12 @@ def test_a_new_batch_is_screened_against_a_reopened_snapshot(spark, tmp_path, mo
         Snapshot.seal(old, history.path)
 
 
+@pytest.mark.parametrize("batches", [1, 2])
+def test_the_greatest_possible_ids(spark, batches):
+    verdicts = exact_duplicates(documents(spark, [(2**63 - 1, "a"), (2**63 - 2, "a")]), batches)
+    assert in_order(verdicts, "keep_id") == [(2**63 - 2,)] * 2
+
+
 def test_equal_digests_do_not_make_different_texts_equal(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup.F, "sha2", lambda *_: exact_dedup.F.lit("00"))
     verdicts = exact_duplicates(documents(spark, [(1, "a"), (2, "b"), (3, "b"), (4, "a"), (5, "c")]))

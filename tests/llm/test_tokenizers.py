@@ -53,6 +53,12 @@ def test_counts_of_odd_rows(spark, bpe):
     assert count_tokens(documents(spark, []), vocabulary).isEmpty()
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, bpe):
+    # This text is corrupted on purpose.
+    docs = spark.sql("select 1 as doc_id, string(x'61ff62') as text")
+    assert in_order(count_tokens(docs, bpe[0]), "n_tokens") == [(bpe[1]("a\ufffdb"),)]
+
+
 def test_another_kind_of_vocabulary_is_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpe.load(f"{tokenizer_dir}/word_bpe_49k.json")
