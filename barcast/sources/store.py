@@ -70,13 +70,14 @@ class Store:
             "processed_responses", schemas.PROCESSED_RESPONSES, [self.by_period("fetched_at", "month")], "payload_id"
         )
         self.current_bars = self.calendar_table("current_bars", schemas.CURRENT_BARS)
-        self.rejected_bars = self.series_table("rejected_bars", schemas.REJECTED_BARS, "pair", "date_text")
-        self.bar_revisions = self.series_table("bar_revisions", schemas.BAR_REVISIONS, "pair", "date", "revision")
+        self.rejected_bars = self.hot_table("rejected_bars", schemas.REJECTED_BARS, "pair", "date_text")
+        self.bar_revisions = self.hot_table("bar_revisions", schemas.BAR_REVISIONS, "pair", "date", "revision")
         self.features = self.calendar_table("features", schemas.FEATURES)
         self.feature_changes = self.log("feature_changes", schemas.FEATURE_CHANGES)
 
-        self.raw_intraday = AmendedTable(self.hot_table("raw_intraday", schemas.RAW_INTRADAY, "timestamp"), SYMBOL)
-        self.intraday_features = self.hot_table("intraday_features", schemas.INTRADAY_FEATURES, "bar_time")
+        intraday_bars = self.hot_table("raw_intraday", schemas.RAW_INTRADAY, "symbol", "timestamp")
+        self.raw_intraday = AmendedTable(intraday_bars, SYMBOL)
+        self.intraday_features = self.hot_table("intraday_features", schemas.INTRADAY_FEATURES, "symbol", "bar_time")
         self.seasonal_models = self.log("seasonal_models", schemas.SEASONAL_MODELS)
         self.seasonal_holdout_fits = self.log("seasonal_holdout_fits", schemas.SEASONAL_MODELS)
         self.intraday_origins = self.log("intraday_origins", schemas.INTRADAY_ORIGINS)
@@ -134,9 +135,9 @@ class Store:
         """A table with folders by the ``series`` column alone."""
         return Table(self.spark, self.path(name), ddl, [self.by_series(series)], [series, *order], [series])
 
-    def hot_table(self, name: str, ddl: str, time: str) -> Table:
-        """A table by symbol, in which one symbol may have a large share of all rows."""
-        return replace(self.series_table(name, ddl, "symbol", time), salts=HOT_SERIES_SALTS)
+    def hot_table(self, name: str, ddl: str, series: str, *order: str) -> Table:
+        """A ``series_table`` in which one series may have a large share of all rows."""
+        return replace(self.series_table(name, ddl, series, *order), salts=HOT_SERIES_SALTS)
 
     def calendar_table(self, name: str, ddl: str) -> Table:
         """A table with at most one row per pair and date."""
