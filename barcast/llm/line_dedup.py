@@ -60,7 +60,8 @@ def _segment_keys(band: Column, rule: Tolerance) -> list[Column]:
         slack = min(segment, edits - segment)
         start = segment * width if segment == slack else F.col("length") - (slack + 1) * width
         for shift in range(-slack, slack + 1):
-            keys[shift != 0, segment, shift] = F.xxhash64(band, F.lit(segment), F.substring("text", start + shift + 1, width))
+            substring = F.substring("text", start + shift + 1, width)
+            keys[shift != 0, segment, shift] = F.xxhash64(band, F.lit(segment), substring)
     return [keys[name] for name in sorted(keys)]
 
 
@@ -84,10 +85,9 @@ def _contested_keys(entries: DataFrame) -> DataFrame:
     return entries.groupBy("key").agg(F.count("*").alias("size"), contested).where("contested").drop("contested")
 
 
-def _projections(batch: pa.Array, classes: int) -> pa.Array:
+def _projections(characters: np.ndarray, bounds: np.ndarray, classes: int) -> pa.Array:
     """For each line and each class of characters, a hash of what is left of the line without all other classes."""
-    characters = np.frombuffer(to_bytes(batch)[0].tobytes().decode().encode("utf-32-le"), np.int32)
-    bounds, owners, hashes = bounds_of(pc.utf8_length(batch).to_numpy()), characters % classes, []
+    owners, hashes = characters % classes, []
     for number in range(classes):
         own = owners == number
         own_bounds = bounds_of(row_sums(own, bounds))
@@ -95,22 +95,38 @@ def _projections(batch: pa.Array, classes: int) -> pa.Array:
     return to_lists(np.stack(hashes, axis=1).ravel(), np.arange(len(bounds)) * classes)
 
 
+def _parities(characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each line, 64 bits of which every two neighbouring characters flip one. An edit flips four at most."""
+    before = np.where(places_in_rows(bounds) > 0, np.roll(characters, 1), 0).astype(np.int64)
+    return np.bitwise_xor.reduceat(1 << (mix(before << 32 | characters) & 63), bounds[:-1])
+
+
+def _with_sketches(lines: DataFrame, rule: Tolerance) -> DataFrame:
+    def sketch(batch: pa.Array) -> list:
+        characters = np.frombuffer(to_bytes(batch)[0].tobytes().decode().encode("utf-32-le"), np.int32)
+        bounds = bounds_of(pc.utf8_length(batch).to_numpy())
+        return [batch, _projections(characters, bounds, 2 * rule.max_edits + 1), _parities(characters, bounds)]
+
+    return map_texts(lines, sketch, "text string, projections array<long>, parity long")
+
+
 def _candidate_pairs(suspects: DataFrame, contested: DataFrame, rule: Tolerance, keep: Keep) -> DataFrame:
     """Pairs ``a``, ``b`` of lines that meet under a segment and could be near.
 
     Thousands of different lines may share a segment, as variants of a template do. An edit touches two characters at
     most, so of ``2 * max_edits + 1`` classes of characters one reads the same in both lines of a near pair. Splitting
-    each segment's lines by these projections loses no pair, and what is still crowded after that is salted.
+    each segment's lines by these projections loses no pair, and what is still crowded after that is salted. Lines that
+    meet become a pair only if their lengths and parities allow it.
     """
-    entries = _entries(suspects, rule, "line", "length", "projections").join(contested, "key", "left_semi")
+    entries = _entries(suspects, rule, "line", "length", "parity", "projections").join(contested, "key", "left_semi")
     entries = entries.withColumn("projection", F.explode("projections"))
-    entries = entries.select(F.xxhash64("key", "projection").alias("key"), "line", "length", "indexed")
+    entries = entries.select(F.xxhash64("key", "projection").alias("key"), "line", "length", "parity", "indexed")
     sizes = keep(_contested_keys(entries))
     entries = entries.join(broadcast_if_small(sizes.select("key")), "key", "left_semi")
-    index = entries.where("indexed").selectExpr("key", "line as other", "length as other_length")
-    met = salted_join(entries, index, "key", ["line"], sizes=sizes)
-    met = met.where(f"(other_length, other) < (length, line) and length - other_length <= {rule.max_edits}")
-    return met.selectExpr("line as a", "other as b").distinct()
+    index = entries.where("indexed").selectExpr("key", "line as b", "length as b_length", "parity as b_parity")
+    met = salted_join(entries, index, "key", ["line"], sizes=sizes).where("(b_length, b) < (length, line)")
+    met = met.where(f"length - b_length <= {rule.max_edits} and bit_count(parity ^ b_parity) <= {4 * rule.max_edits}")
+    return met.selectExpr("line as a", "b").distinct()
 
 
 def _near_links(docs: DataFrame, hashed: DataFrame, rule: Tolerance, keep: Keep) -> DataFrame:
@@ -120,9 +136,7 @@ def _near_links(docs: DataFrame, hashed: DataFrame, rule: Tolerance, keep: Keep)
     wanted = broadcast_if_small(keep(entries.join(contested, "key", "left_semi").select("line").distinct()))
     suspects = _lines(docs).join(wanted, F.xxhash64("digest") == wanted["line"], "left_semi")
     suspects = _with_probes(suspects.groupBy("text").agg(F.min("place").alias("place")), rule)
-    classes = 2 * rule.max_edits + 1
-    suspects = map_texts(suspects, lambda batch: [batch, _projections(batch, classes)], "text string, projections array<long>")
-    suspects = keep(suspects.withColumn("line", F.monotonically_increasing_id()))
+    suspects = keep(_with_sketches(suspects, rule).withColumn("line", F.monotonically_increasing_id()))
 
     def distances(left: pa.Array, right: pa.Array) -> list[pa.Array]:
         pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
@@ -132,7 +146,8 @@ def _near_links(docs: DataFrame, hashed: DataFrame, rule: Tolerance, keep: Keep)
     pairs = pairs.join(suspects.selectExpr("line as a", "place", "text"), "a")
     pairs = pairs.join(suspects.selectExpr("line as b", "place as other_place", "text as other_text"), "b")
     later, earlier = F.greatest("place", "other_place").alias("place"), F.least("place", "other_place").alias("earlier")
-    pairs = map_texts(pairs.select(later, earlier, "text", "other_text"), distances, "distance int", ("text", "other_text"))
+    compared = ("text", "other_text")
+    pairs = map_texts(pairs.select(later, earlier, *compared), distances, "distance int", compared)
     return pairs.where(F.col("distance") <= rule.max_edits)
 
 
@@ -160,7 +175,8 @@ def drop_repeated_lines(docs: DataFrame, rule: Tolerance = Tolerance()) -> DataF
     Other columns are ignored, and an empty table gives no rows.
     """
     links = line_links(docs, rule)
-    lines = links.groupBy("place").agg(F.min(F.struct("earlier", "distance")).alias("first"), F.count("*").alias("n_links"))
+    first = F.min(F.struct("earlier", "distance")).alias("first")
+    lines = links.groupBy("place").agg(first, F.count("*").alias("n_links"))
     entry = F.struct(
         "place.line_no",
         F.col("first.earlier.doc.doc_id").alias("earlier_doc_id"),
@@ -169,8 +185,14 @@ def drop_repeated_lines(docs: DataFrame, rule: Tolerance = Tolerance()) -> DataF
         "n_links",
     )
     removed = lines.groupBy(F.col("place.doc").alias("doc")).agg(F.sort_array(F.collect_list(entry)).alias("removed"))
-    rows = docs.select(identity(text_hash()).alias("doc"), whole_text()).join(broadcast_if_small(removed, links), "doc", "left")
-    rows = rows.select("doc.doc_id", F.split("text", "\n").alias("lines"), F.coalesce("removed", F.array()).alias("removed"))
+    rows = docs.select(identity(text_hash()).alias("doc"), F.split(whole_text(), "\n").alias("lines"))
+    rows = rows.join(broadcast_if_small(removed, links), "doc", "left")
+    rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed.line_no")
-    text = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n").alias("text")
-    return rows.select("doc_id", text, F.size("lines").alias("n_lines"), F.size("removed").alias("n_removed"), "removed")
+    return rows.select(
+        "doc.doc_id",
+        F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n").alias("text"),
+        F.size("lines").alias("n_lines"),
+        F.size("removed").alias("n_removed"),
+        "removed",
+    )
