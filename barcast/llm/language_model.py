@@ -11,6 +11,7 @@ filter that owns their range of hashes. The number of blocks follows the corpus,
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from barcast.llm.documents import map_texts, small_batches, text_hash, texts, whole_text
-from barcast.llm.joins import salted_join
+from barcast.llm.documents import map_texts, small_batches, texts, whole_text
 from barcast.llm.log_bloom import LogBloom, block_of, build_block, dequantise
 from barcast.llm.ragged import (
     bounds_of,
@@ -33,21 +34,26 @@ from barcast.llm.ragged import (
     split_words,
     to_lists,
 )
-from barcast.scratch import Keep, materialize, workspace
+from barcast.scratch import materialize, workspace
 
 ORDER = 3
 # Each order's own share of a probability; the rest comes from the order below.
 INTERPOLATION = 0.2
 TEXT_BYTES_PER_BLOCK = 4 * 2**20
 MIN_BLOCKS, MAX_TASKS = 16, 200_000
+CHUNKS_PER_LANE = 2**20
 BROADCAST_FILTER_BYTES = 128 * 2**20
 BROADCAST_WORDS = 2**21
 END = 0
 EMPTY_BLOCK = bytes(8)
 RUNS = "block int, n int, run binary"
 BLOCKS = "block int, bits binary, words array<long>, counts array<long>"
+ANSWERS = "chunk long, block int, levels array<byte>"
 PARTIAL_SCORES = "n_tokens long, score double, n_known long, log_counts double, rare_words array<long>"
 
+# Gives the filter's level for each of some keys.
+Levels = Callable[[np.ndarray], np.ndarray]
+
 
 def _tokens(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(pc.ascii_lower(batch))
@@ -133,9 +139,7 @@ def train_model(docs: DataFrame, order: int = ORDER, block_bytes: int = TEXT_BYT
     return BloomModel(blocks, count, order, *blocks.selectExpr(*(f"coalesce(sum({x}), 0)" for x in totals)).first())
 
 
-def _log_probabilities(
-    tokens: np.ndarray, bounds: np.ndarray, levels: Callable[[np.ndarray], np.ndarray], order: int, total: int
-) -> np.ndarray:
+def _log_probabilities(tokens: np.ndarray, bounds: np.ndarray, levels: Levels, order: int, total: int) -> np.ndarray:
     """The log10 probability of each token, interpolated from the highest order whose context has repeats.
 
     An n-gram cannot have more repeats than the two shorter ones inside it. That spares most probes for absent
@@ -181,38 +185,46 @@ def _broadcast_filter(model: BloomModel) -> Broadcast:
     return model.blocks.sparkSession.sparkContext.broadcast(tuple(whole))
 
 
-def _probe_block(grams: pa.Table, block: pa.Table) -> pa.Table:
-    levels = LogBloom.join(block["bits"].to_pylist() or [EMPTY_BLOCK]).levels(grams["gram"].to_numpy())
-    return grams.select(["gram", "size"]).append_column("level", [levels]).filter(levels > 0)
+def _distinct_grams(batch: pa.Array, order: int) -> np.ndarray:
+    tokens, bounds = _tokens(batch)
+    places = places_in_rows(bounds)
+    keys = np.sort(np.concatenate([grams[places >= n] for n, grams in enumerate(ngram_hashes(tokens, order))]))
+    return keys[run_starts(keys)]
 
 
-def _with_routed_levels(rows: DataFrame, model: BloomModel, keep: Keep) -> DataFrame:
-    """Add each text's ``grams`` and their ``levels``, by sending every distinct n-gram to the block that holds it.
+def _answer_probes(probes: pa.Table, block: pa.Table) -> pa.Table:
+    keys, bounds = from_lists(probes["grams"])
+    levels = LogBloom.join(block["bits"].to_pylist() or [EMPTY_BLOCK]).levels(keys)
+    return probes.select(["chunk", "block"]).append_column("levels", to_lists(levels.astype(np.int8), bounds))
 
-    If there is more to score than there was to learn from, each block is copied to several lanes.
-    """
-    order, blocks = model.order, model.block_count
 
-    def all_grams(batch: pa.Array) -> list[pa.Array]:
-        tokens, bounds = _tokens(batch)
-        places = places_in_rows(bounds)
-        grams = [np.where(places >= n, keys, END) for n, keys in enumerate(ngram_hashes(tokens, order))]
-        return [to_lists(np.stack(grams, axis=1).ravel(), bounds * order)]
-
-    keyed = rows.select("*", text_hash())
-    wanted = map_texts(keyed.select("text_hash", "text"), all_grams, "grams array<long>")
-    wanted = wanted.select("text_hash", F.explode(F.array_distinct("grams")).alias("gram"))
-    lanes = math.ceil(_text_bytes(rows) / TEXT_BYTES_PER_BLOCK / blocks)
-    block = F.shiftright((F.shiftright("gram", 32) + 2**31) * blocks, 32).cast("int")
-    asked = wanted.groupBy("gram").agg(F.count("*").alias("size"))
-    asked = asked.withColumns({"block": block, "lane": F.pmod(F.hash("gram"), F.lit(lanes))})
+def _score_by_routing(rows: DataFrame, model: BloomModel, score: Callable[[pa.Array, Levels], list]) -> DataFrame:
+    """Score chunks of texts whose distinct n-grams have gone, as sorted runs, to the blocks that hold them.
+
+    The levels come back in the same order, so they need no keys. Where one block would hear from too many chunks, it
+    is copied to several lanes.
+    """
+    order, blocks, chunks = model.order, model.block_count, math.ceil(_text_bytes(rows) / TEXT_BYTES_PER_BLOCK)
+    lanes = math.ceil(chunks / min(blocks, CHUNKS_PER_LANE))
+    schema = StructType.fromDDL(f"doc_id long, {PARTIAL_SCORES}")
+
+    def ask(chunk: tuple[pa.Scalar], docs: pa.Table) -> pa.Table:
+        keys = _distinct_grams(docs["text"].combine_chunks(), order)
+        owners, starts = np.unique(block_of(keys, blocks).astype(np.int32), return_index=True)
+        grams = to_lists(keys, np.append(starts, len(keys)))
+        return pa.table({"chunk": pa.repeat(chunk[0], len(owners)), "block": owners, "grams": grams})
+
+    def finish(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        batch, (levels, _) = docs["text"].combine_chunks(), from_lists(answers.sort_by("block")["levels"])
+        known = partial(_look_up, _distinct_grams(batch, order), levels)
+        return pa.table([docs["doc_id"], *score(batch, known)], schema.names)
+
+    chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))).groupBy("chunk")
+    probes = chunked.applyInArrow(ask, "chunk long, block int, grams array<long>")
+    probes = probes.withColumn("lane", (F.col("chunk") % lanes).cast("int")).groupBy("block", "lane")
     bits = model.blocks.select("block", "bits", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
-    probes = asked.groupBy("block", "lane").cogroup(bits.groupBy("block", "lane"))
-    answers = keep(probes.applyInArrow(_probe_block, "gram long, size long, level int"))
-    found = salted_join(wanted, answers, "gram", ["text_hash"]).groupBy("text_hash")
-    found = found.agg(F.collect_set(F.struct("gram", "level")).alias("found"))
-    answered = keyed.join(found, "text_hash", "left")
-    return answered.select(*rows.columns, F.col("found.gram").alias("grams"), F.col("found.level").alias("levels"))
+    answers = probes.cogroup(bits.groupBy("block", "lane")).applyInArrow(_answer_probes, ANSWERS)
+    return chunked.cogroup(answers.groupBy("chunk")).applyInArrow(finish, schema)
 
 
 def _look_up(sorted_keys: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -240,7 +252,7 @@ def score_texts(
     least = _least_broadcast_count(model, max_words)
     frequent = _broadcast_words(model, least)
 
-    def score(batch: pa.Array, levels: Callable[[np.ndarray], np.ndarray]) -> list:
+    def score(batch: pa.Array, levels: Levels) -> list:
         tokens, bounds = _tokens(batch)
         codes, distinct = pd.factorize(tokens)
         counts = _look_up(*frequent.value, distinct)[codes]
@@ -249,28 +261,23 @@ def score_texts(
         rare_words = to_lists(tokens[rare], bounds_of(row_sums(rare, bounds)))
         return [np.diff(bounds), *(row_sums(values, bounds) for values in per_token), rare_words]
 
-    def score_answered(batch: pa.Array, grams: pa.Array, levels: pa.Array) -> list:
-        known, first = np.unique(from_lists(grams)[0], return_index=True)
-        return score(batch, lambda keys: _look_up(known, from_lists(levels)[0][first], keys))
-
+    if model.filter_bytes <= max_filter_bytes:
+        whole = _broadcast_filter(model)
+        scores = map_texts(texts(docs), lambda batch: score(batch, LogBloom(*whole.value).levels), PARTIAL_SCORES)
+    else:
+        scores = _score_by_routing(texts(docs), model, score)
     with workspace(docs.sparkSession, "language-model") as keep:
-        if model.filter_bytes <= max_filter_bytes:
-            whole = _broadcast_filter(model)
-            partial = map_texts(texts(docs), lambda batch: score(batch, LogBloom(*whole.value).levels), PARTIAL_SCORES)
-        else:
-            answered = _with_routed_levels(texts(docs), model, keep)
-            partial = map_texts(answered, score_answered, PARTIAL_SCORES, ("text", "grams", "levels"))
-        partial = keep(partial.withColumn("row", F.monotonically_increasing_id()))
-        return materialize(_with_rare_words(partial, model, least))
+        scores = keep(scores.withColumn("row", F.monotonically_increasing_id()))
+        return materialize(_with_rare_words(scores, model, least))
 
 
-def _with_rare_words(partial: DataFrame, model: BloomModel, least: int) -> DataFrame:
+def _with_rare_words(scores: DataFrame, model: BloomModel, least: int) -> DataFrame:
     """Complete the scores with the exact counts of the words that were too rare to broadcast."""
-    rare = partial.select("row", F.explode("rare_words").alias("word"))
+    rare = scores.select("row", F.explode("rare_words").alias("word"))
     rare = rare.join(model.vocabulary.where(F.col("count") < least), "word").groupBy("row")
     rare = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     per_token = math.log10(model.tokens + model.distinct_tokens + 1)
-    return partial.join(rare, "row", "left").select(
+    return scores.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from barcast.llm import queries
+from barcast.llm import language_model, queries
 from barcast.llm.language_model import INTERPOLATION, ORDER, score_texts, train_model
 from barcast.llm.log_bloom import LogBloom, block_of, build_block
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, words_of
@@ -81,13 +81,16 @@ def test_scores_are_those_of_exact_quantised_counts_but_for_rare_filter_errors(s
     assert found[200] > found[201] + 5
 
 
-def test_nothing_changes_when_filter_and_vocabulary_are_too_large_to_broadcast(spark, model, scores, as_if_large):
+@pytest.mark.parametrize("chunk_bytes", [2**15, 2**22])
+def test_nothing_changes_when_the_model_is_too_large_to_broadcast(spark, model, scores, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(language_model, "TEXT_BYTES_PER_BLOCK", chunk_bytes)
     assert_same_rows(score_texts(documents(spark, SCORED), model, max_filter_bytes=0, max_words=3), scores)
 
 
-def test_empty_tables(spark, model):
-    assert score_texts(documents(spark, []), model).isEmpty()
-    (row,) = rows_of(score_texts(documents(spark, [(1, "a b")]), train_model(documents(spark, []))))
+@pytest.mark.parametrize("limit", [-1, 2**20], ids=["routed", "broadcast"])
+def test_empty_tables(spark, model, limit):
+    assert score_texts(documents(spark, []), model, limit).isEmpty()
+    (row,) = rows_of(score_texts(documents(spark, [(1, "a b")]), train_model(documents(spark, [])), limit))
     assert row == {"doc_id": 1, "n_tokens": 3, "n_known": 0, "base_score": 0, "score": 0, "perplexity": 1}
 
 
