@@ -68,6 +68,14 @@ def _rebuild(raw: DataFrame, pairs: DataFrame, store: Store) -> None:
     log.info("rebuilt %d feature rows in %s", count, store.features.path)
 
 
+def _build_all(raw: DataFrame, store: Store) -> None:
+    """Store all current bars and derive the features from them. All history is too much to cache in between."""
+    store.current_bars.replace(dedupe_bars(parse_bar_dates(raw.drop("market"))), PAIR, scope=raw)
+    bars = store.current_bars.read()
+    count = store.write_features(feature_rows(bars), processed=raw.select("pair").union(bars.select("pair")))
+    log.info("wrote %d feature rows to %s", count, store.features.path)
+
+
 def _merge_days(ingest_dates: list[str], store: Store) -> None:
     """Merge the snapshots of some days. A pair whose current bars are no longer all among them is rebuilt."""
     raw, of_days = store.read_raw_snapshots(), F.col("ingest_date").isin(ingest_dates)
@@ -98,7 +106,7 @@ def update_features(store: Store, pairs: Pairs = None) -> None:
     if merged_through:
         _merge_days(ingest_dates, store)
     else:
-        _rebuild(raw, raw, store)
+        _build_all(raw, store)
     files.make_folder(store.spark, f"{marks}/{newest}")
 
 
