@@ -8,16 +8,18 @@ each of its documents, so a site decides the doubtful cases and clear evidence d
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.documents import drop_documents, map_texts, text_hash, texts
 from barcast.llm.joins import salted_join
-from barcast.llm.quality_evidence import DefectModel, text_evidence, text_features
+from barcast.llm.quality_evidence import TERMS, DefectModel, text_evidence, text_features
 from barcast.llm.ragged import from_lists, to_lists
-from barcast.scratch import materialize, workspace
+from barcast.scratch import Keep, materialize, workspace
 
 SAMPLE_ROWS = 10_000
+CANDIDATE_TERMS = 4096
 # A prior counts as this many documents at least and at most.
 MIN_STRENGTH, MAX_STRENGTH = 2.0, 1e6
 # No site is taken to be surer than this, and no text surer than that.
@@ -34,6 +36,23 @@ def url_section(url: Column | str) -> Column:
     return F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
 
+def _with_features(examples: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
+    return map_texts(examples, lambda batch: [to_lists(*text_features(batch, vocabulary))], "features array<int>")
+
+
+def _telling_terms(examples: DataFrame, flags: Sequence[str], keep: Keep) -> np.ndarray:
+    """For each flag, the ``CANDIDATE_TERMS`` whose flagged examples exceed chance by most standard deviations."""
+    terms = _with_features(examples).select(*flags, F.explode("features").alias("term")).where(F.col("term") < TERMS)
+    tallies = [F.struct(F.count(flag).alias("known"), F.count_if(flag).alias("flagged")).alias(flag) for flag in flags]
+    counts, found = keep(terms.groupBy("term").agg(*tallies)), set()
+    rates = examples.agg(*(F.zeroifnull(F.avg(F.col(flag).cast("int"))) for flag in flags)).first()
+    for flag, rate in zip(flags, rates, strict=True):
+        expected = F.col(flag)["known"] * rate
+        excess = (F.col(flag)["flagged"] - expected) / F.sqrt(expected * (1 - rate) + 1)
+        found.update(row.term for row in counts.orderBy(-excess, "term").select("term").take(CANDIDATE_TERMS))
+    return np.array(sorted(found), np.int64)
+
+
 def fit_defect_models(
     docs: DataFrame, labels: DataFrame, defects: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS
 ) -> list[DefectModel]:
@@ -41,13 +60,15 @@ def fit_defect_models(
 
     ``defects`` names conditions on ``labels``, each of which makes a document bad. A null label is no example, and a
     document with several labels has a defect if any says so. A defect without examples on both sides is not learnt.
+    Terms are counted and screened on the cluster, so the fit sees at most ``CANDIDATE_TERMS`` per defect.
     """
     flags = [F.bool_or(condition).alias(f"defect_{n}") for n, condition in enumerate(defects.values())]
     present = labels.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(*flags)
     chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(sample_rows))
-    examples = texts(docs).join(chosen, "doc_id")
-    examples = map_texts(examples, lambda batch: [to_lists(*text_features(batch))], "features array<int>")
-    sample = examples.groupBy(*chosen.columns).agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
+    with workspace(docs.sparkSession, "quality-sample") as keep:
+        examples = keep(texts(docs).join(chosen, "doc_id").groupBy(*chosen.columns).agg(F.min("text").alias("text")))
+        vocabulary = _telling_terms(examples, chosen.columns[1:], keep)
+        sample = _with_features(examples, vocabulary).toArrow().sort_by("doc_id")
     models = []
     for name, flag in zip(defects, chosen.columns[1:], strict=True):
         known = sample.select(["features", flag]).drop_null()

@@ -4,12 +4,27 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barcast.llm.ragged import hash_strings, mix, row_numbers, row_sums, run_starts, split_words
+from barcast.llm.ragged import (
+    Words,
+    bounds_of,
+    hash_strings,
+    mix,
+    ranges,
+    row_numbers,
+    row_sums,
+    run_starts,
+    split_words,
+)
 
-WORD_FEATURES = 2**20
+# A term is a word or its beginning of one of these lengths, which the inflected forms of the word share.
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+TERMS = 2**21
+# Each term has one feature for occurring in a text and another for recurring in it.
+WORD_FEATURES = 2 * TERMS
 # Kinds of word whose share of a text is measured: without letters, with digits, with unusual signs, shouted,
 # capitalised, at the end of a sentence, very short and very long.
 WORD_SHAPES = (
@@ -25,10 +40,10 @@ WORD_SHAPES = (
 # A share sets one feature for each of these steps that it reaches.
 SHARE_STEPS = np.array([0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 FEATURES = WORD_FEATURES + (len(WORD_SHAPES) + 2) * len(SHARE_STEPS)
-# A model takes up words in so many steps, each time those whose score test exceeds MIN_GAIN by most.
+# A model takes up terms in so many steps, each time those whose score test exceeds MIN_GAIN by most.
 SELECTION_STEPS = 10
-WORDS_PER_STEP = 32
-MIN_GAIN = 8
+TERMS_PER_STEP = 32
+MIN_GAIN = 4
 RIDGE = 0.1
 
 
@@ -37,25 +52,50 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
-def text_features(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The features that each text has, as a ragged array: its hashed words, their shapes and their repetition."""
-    words = split_words(batch)
+def _shape_cells(words: Words, bare: pa.Array) -> np.ndarray:
+    """``row * FEATURES + feature`` for the shares of each kind of word, of doubled words and of repeated pairs."""
     rows, lengths = row_numbers(words.bounds), np.diff(words.bounds)
     shapes = [pc.match_substring_regex(words.distinct, shape).to_numpy(zero_copy_only=False) for shape in WORD_SHAPES]
     counts = [row_sums(shape[words.codes], words.bounds) for shape in shapes]
 
-    stems = hash_strings(pc.utf8_lower(pc.replace_substring_regex(words.distinct, r"^\PL+|\PL+$", "")))[words.codes]
-    before = np.where(run_starts(rows), 0, np.roll(stems, 1))
-    word_pairs = _distinct(rows << 32 | (mix(before) + stems) % 2**32)
-    counts += [row_sums(stems == before, words.bounds), lengths - np.bincount(word_pairs >> 32, minlength=len(batch))]
+    hashes = hash_strings(bare)[words.codes]
+    before = np.where(run_starts(rows), 0, np.roll(hashes, 1))
+    pairs = _distinct(rows << 32 | (mix(before) + hashes) % 2**32)
+    counts += [row_sums(hashes == before, words.bounds), lengths - np.bincount(pairs >> 32, minlength=len(lengths))]
 
     shares = np.stack(counts, axis=1) / np.maximum(lengths, 1)[:, None]
-    shaped, steps = np.nonzero((shares[:, :, None] >= SHARE_STEPS).reshape(len(batch), -1))
-    cells = np.concatenate([rows * FEATURES + stems % WORD_FEATURES, shaped * FEATURES + WORD_FEATURES + steps])
-    cells = _distinct(cells)
+    shaped, steps = np.nonzero((shares[:, :, None] >= SHARE_STEPS).reshape(len(lengths), -1))
+    return shaped * FEATURES + WORD_FEATURES + steps
+
+
+def _term_cells(words: Words, bare: pa.Array, vocabulary: np.ndarray | None) -> np.ndarray:
+    """``row * FEATURES + feature`` for the terms that occur in each text and for those that recur."""
+    stems = [pc.utf8_slice_codeunits(bare, 0, length).dictionary_encode() for length in STEM_LENGTHS]
+    hashes = [hash_strings(stem.dictionary)[stem.indices.to_numpy()] for stem in stems]
+    terms = np.stack([*hashes, hash_strings(bare)], axis=1) % TERMS
+    used = np.diff(terms, axis=1, prepend=-1) != 0
+    if vocabulary is not None:
+        used &= np.isin(terms, vocabulary, kind="table")
+    own = bounds_of(used.sum(axis=1))
+    sizes = np.diff(own)[words.codes]
+    cells = np.repeat(row_numbers(words.bounds) * FEATURES, sizes) + terms[used][ranges(own[words.codes], sizes)]
+    cells, counts = np.unique(cells, return_counts=True)
+    return np.concatenate([cells, cells[counts > 1] + TERMS])
+
+
+def text_features(batch: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The features that each text has, as a ragged array. With a ``vocabulary``, all other terms are left out."""
+    words = split_words(batch)
+    bare = pc.utf8_lower(pc.replace_substring_regex(words.distinct, r"^\PL+|\PL+$", ""))
+    cells = np.sort(np.concatenate([_term_cells(words, bare, vocabulary), _shape_cells(words, bare)]))
     return (cells % FEATURES).astype(np.int32), np.searchsorted(cells, np.arange(len(batch) + 1) * FEATURES)
 
 
+def terms_of(features: np.ndarray) -> np.ndarray:
+    """The vocabulary that these features need."""
+    return _distinct(features[features < WORD_FEATURES] % TERMS)
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
@@ -88,27 +128,27 @@ class DefectModel(NamedTuple):
 
     @classmethod
     def fit(cls, name: str, features: np.ndarray, bounds: np.ndarray, target: np.ndarray) -> "DefectModel":
-        """Start from the shapes and keep adding the words that best explain what is still misjudged.
+        """Start from the shapes and keep adding the terms that best explain the defects that are still missed.
 
-        Choosing words by the residuals keeps one much-copied text from filling the model with its own vocabulary.
+        Choosing terms by the residuals keeps one much-copied text from filling the model with its own vocabulary.
         """
-        rows, chosen = row_numbers(bounds), np.empty(0, np.int64)
-        fresh = np.arange(WORD_FEATURES, FEATURES)
+        rows, (codes, names) = row_numbers(bounds), pd.factorize(features, sort=True)
+        chosen, fresh = np.empty(0, np.int64), np.flatnonzero(names >= WORD_FEATURES)
         for _ in range(SELECTION_STEPS):
-            chosen, columns = np.concatenate([chosen, fresh]), np.zeros(FEATURES, np.int32)
+            chosen, columns = np.concatenate([chosen, fresh]), np.zeros(len(names), np.int32)
             columns[chosen] = np.arange(1, len(chosen) + 1)
             design = np.zeros((len(target), len(chosen) + 1))
-            design[:, 0] = design[rows, columns[features]] = 1
+            design[:, 0] = design[rows, columns[codes]] = 1
             weights = _ridge_logistic(design, target)
             chance = _sigmoid(design @ weights)
-            slope = np.bincount(features, (target - chance)[rows], FEATURES)
-            curvature = np.bincount(features, (chance * (1 - chance))[rows], FEATURES)
-            gain = np.where(columns > 0, 0, slope**2 / (curvature + 1))
+            slope = np.bincount(codes, (target - chance)[rows])
+            curvature = np.bincount(codes, (chance * (1 - chance))[rows])
+            gain = np.where((columns > 0) | (slope < 0), 0, slope**2 / (curvature + 1))
             useful = np.flatnonzero(gain > MIN_GAIN)
-            fresh = useful[np.argsort(-gain[useful], kind="stable")[:WORDS_PER_STEP]]
+            fresh = useful[np.argsort(-gain[useful], kind="stable")[:TERMS_PER_STEP]]
             if not len(fresh):
                 break
-        return cls(name, weights[0], chosen, weights[1:])
+        return cls(name, weights[0], names[chosen], weights[1:])
 
     def chance(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability that each text has the defect."""
@@ -121,6 +161,6 @@ def text_evidence(batch: pa.Array, models: Sequence[DefectModel]) -> tuple[np.nd
     """Each text's probability of having no defect, and its likeliest defect."""
     if not models:
         return np.ones(len(batch)), pa.nulls(len(batch), pa.string())
-    features, bounds = text_features(batch)
+    features, bounds = text_features(batch, terms_of(np.concatenate([model.features for model in models])))
     chances = np.stack([model.chance(features, bounds) for model in models])
     return (1 - chances).prod(axis=0), pa.array([model.name for model in models]).take(chances.argmax(axis=0))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm import queries
 from barcast.llm.quality import classify_quality, drop_low_quality, fit_defect_models, url_host, url_section
-from barcast.llm.quality_evidence import DefectModel, text_features
+from barcast.llm.quality_evidence import TERMS, WORD_FEATURES, DefectModel, terms_of, text_features
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
 JUNK = {"junk": "quality = 0"}
@@ -16,7 +16,8 @@ def _defects(conditions):
 
 def _two_word_model():
     """Sure of texts that say "splendid" or "rubbish", and undecided about all others."""
-    return [DefectModel("junk", 0.0, text_features(pa.array(["splendid", "rubbish"]))[0], np.array([-9.0, 9.0]))]
+    features, bounds = text_features(pa.array(["splendid", "rubbish"]))
+    return [DefectModel("junk", 0.0, features[bounds[:-1]], np.array([-9.0, 9.0]))]
 
 
 def test_held_out_labels_are_predicted_and_clean_documents_stay(spark, corpus_dir):
@@ -26,7 +27,26 @@ def test_held_out_labels_are_predicted_and_clean_documents_stay(spark, corpus_di
     rows = verdicts.select("doc_id", "kept").join(labels.where(queries.held_out(4)), "doc_id").toPandas()
     assert rows.query("quality == 1 and toxic == 0").kept.mean() > 0.97
     assert rows.query("quality == 0").kept.mean() < 0.15
-    assert rows.query("toxic == 1").kept.mean() < 0.5
+    assert rows.query("toxic == 1").kept.mean() < 0.3
+
+
+def test_an_unseen_form_of_a_learnt_stem_is_caught(spark):
+    # "Grumbl" is an insult made up for this test. No two documents inflect it alike.
+    rows = [(n, prose(n, 60) + (f" grumbl{prose(-n, 1)}" if n % 5 == 0 else "")) for n in range(1, 201)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(1, 101)], "doc_id long, toxic int")
+    docs, site = documents(spark, rows), F.lit("")
+    kept = drop_low_quality(docs, fit_defect_models(docs, labels, _defects({"toxic": "toxic = 1"})), site, site)
+    assert in_order(kept, "doc_id", "text") == in_order(row for row in rows if row[0] % 5)
+
+
+def test_a_vocabulary_leaves_out_other_terms_and_nothing_else():
+    batch = pa.array([prose(1, 300, 50), "", "Über über-all 42", prose(2, 300, 50)])
+    features, bounds = text_features(batch)
+    vocabulary = terms_of(features[::7])
+    wanted = np.isin(features % TERMS, vocabulary) | (features >= WORD_FEATURES)
+    narrowed, narrowed_bounds = text_features(batch, vocabulary)
+    assert narrowed.tolist() == features[wanted].tolist()
+    assert narrowed_bounds.tolist() == [wanted[:bound].sum() for bound in bounds]
 
 
 def test_sites_decide_doubtful_texts_and_sparse_sites_shrink_to_the_corpus(spark, as_if_large):
