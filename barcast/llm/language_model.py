@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast.llm.documents import map_texts, small_batches, texts, whole_text
-from barcast.llm.log_bloom import LogBloom, block_of, build_block, dequantise
+from barcast.llm.log_bloom import FINGERPRINT_BYTES, LogBloom, block_of, build_block, dequantise
 from barcast.llm.ragged import (
     bounds_of,
     from_lists,
@@ -60,28 +60,31 @@ def _tokens(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """A record's width, then the records with bytes of equal weight side by side, which the shuffle compresses well."""
-    width = 8 + np.min_scalar_type(counts.max()).itemsize
-    return bytes([width]) + np.stack([keys, counts], axis=1).view(np.uint8)[:, :width].T.tobytes()
+def _pack(key_bytes: int, keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The widths of keys and counts, then their low bytes with equal weights side by side, which compresses well."""
+    count_bytes = np.min_scalar_type(counts.max()).itemsize
+    planes = np.stack([keys, counts], axis=1).view(np.uint8).T
+    return bytes([key_bytes, count_bytes]) + planes[:key_bytes].tobytes() + planes[8 : 8 + count_bytes].tobytes()
 
 
 def _unpack(run: bytes) -> np.ndarray:
-    planes = np.frombuffer(run, np.uint8, offset=1).reshape(run[0], -1)
-    records = np.zeros((planes.shape[1], 16), np.uint8)
-    records[:, : run[0]] = planes.T
+    key_bytes, count_bytes = run[:2]
+    packed = np.frombuffer(run, np.uint8, offset=2).reshape(key_bytes + count_bytes, -1).T
+    records = np.zeros((len(packed), 16), np.uint8)
+    records[:, :key_bytes], records[:, 8 : 8 + count_bytes] = packed[:, :key_bytes], packed[:, key_bytes:]
     return records.view(np.int64)
 
 
 def _counted_runs(batches: Iterable[pa.RecordBatch], order: int, blocks: int) -> Iterator[pa.RecordBatch]:
-    """For each batch of texts, order and block, the distinct n-grams with their counts."""
+    """For each batch of texts, order and block, the distinct n-grams with their counts. Words keep whole keys."""
     for batch in small_batches(batches):
         tokens, bounds = _tokens(batch["text"])
         places = places_in_rows(bounds)
         for n, grams in enumerate(ngram_hashes(tokens, order), 1):
             keys, counts = np.unique(grams[places >= n - 1], return_counts=True)
             owners, starts = np.unique(block_of(keys, blocks).astype(np.int32), return_index=True)
-            runs = pa.array(map(_pack, np.split(keys, starts)[1:], np.split(counts, starts)[1:]), pa.binary())
+            pack = partial(_pack, keys.itemsize if n == 1 else FINGERPRINT_BYTES)
+            runs = pa.array(map(pack, np.split(keys, starts)[1:], np.split(counts, starts)[1:]), pa.binary())
             yield pa.record_batch({"block": owners, "n": np.full_like(owners, n), "run": runs})
 
 
@@ -193,13 +196,13 @@ def _distinct_grams(batch: pa.Array, order: int) -> np.ndarray:
 
 
 def _answer_probes(probes: pa.Table, block: pa.Table) -> pa.Table:
-    keys, bounds = from_lists(probes["grams"])
-    levels = LogBloom.join(block["bits"].to_pylist() or [EMPTY_BLOCK]).levels(keys)
+    fingerprints, bounds = from_lists(probes["grams"])
+    levels = LogBloom.join(block["bits"].to_pylist() or [EMPTY_BLOCK]).levels(fingerprints.astype(np.int64))
     return probes.select(["chunk", "block"]).append_column("levels", to_lists(levels.astype(np.int8), bounds))
 
 
 def _score_by_routing(rows: DataFrame, model: BloomModel, score: Callable[[pa.Array, Levels], list]) -> DataFrame:
-    """Score chunks of texts whose distinct n-grams have gone, as sorted runs, to the blocks that hold them.
+    """Score chunks of texts whose distinct n-grams have gone, as runs of fingerprints, to the blocks that hold them.
 
     The levels come back in the same order, so they need no keys. Where one block would hear from too many chunks, it
     is copied to several lanes.
@@ -211,7 +214,7 @@ def _score_by_routing(rows: DataFrame, model: BloomModel, score: Callable[[pa.Ar
     def ask(chunk: tuple[pa.Scalar], docs: pa.Table) -> pa.Table:
         keys = _distinct_grams(docs["text"].combine_chunks(), order)
         owners, starts = np.unique(block_of(keys, blocks).astype(np.int32), return_index=True)
-        grams = to_lists(keys, np.append(starts, len(keys)))
+        grams = to_lists(keys.astype(np.int32), np.append(starts, len(keys)))
         return pa.table({"chunk": pa.repeat(chunk[0], len(owners)), "block": owners, "grams": grams})
 
     def finish(docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -220,7 +223,7 @@ def _score_by_routing(rows: DataFrame, model: BloomModel, score: Callable[[pa.Ar
         return pa.table([docs["doc_id"], *score(batch, known)], schema.names)
 
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))).groupBy("chunk")
-    probes = chunked.applyInArrow(ask, "chunk long, block int, grams array<long>")
+    probes = chunked.applyInArrow(ask, "chunk long, block int, grams array<int>")
     probes = probes.withColumn("lane", (F.col("chunk") % lanes).cast("int")).groupBy("block", "lane")
     bits = model.blocks.select("block", "bits", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
     answers = probes.cogroup(bits.groupBy("block", "lane")).applyInArrow(_answer_probes, ANSWERS)

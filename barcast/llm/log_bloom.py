@@ -2,6 +2,8 @@
 
 A count is quantised to its number of binary digits, and its key is inserted once for each digit. Reading it back
 asks for the first digit, the second and so on until the filter says no. It can err only upward, and rarely does.
+
+The upper half of a 64-bit key picks its block. Within the block only the lower half counts, so only that is sent there.
 """
 
 from collections.abc import Sequence
@@ -15,6 +17,8 @@ from barcast.llm.ragged import bounds_of, mix
 BITS_PER_ENTRY = 12
 HASHES = 8
 MAX_LEVEL = 63
+# Among a million keys of a block, a fingerprint is shared about twice in ten thousand times.
+FINGERPRINT_BYTES = 4
 
 
 def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
@@ -33,7 +37,7 @@ def dequantise(levels: np.ndarray) -> np.ndarray:
 
 
 def _hash_pair(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    hashed = mix(keys + level)
+    hashed = mix(keys.astype(np.uint32).astype(np.int64) | level << 32)
     return hashed.astype(np.uint32), (hashed >> 32).astype(np.uint32)
 
 
