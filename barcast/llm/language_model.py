@@ -12,9 +12,10 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -27,6 +28,7 @@ from barcast.llm.log_bloom import FINGERPRINT_BYTES, LogBloom, block_of, build_b
 from barcast.llm.ragged import (
     bounds_of,
     from_lists,
+    hash_strings,
     ngram_hashes,
     places_in_rows,
     row_sums,
@@ -55,9 +57,21 @@ PARTIAL_SCORES = "n_tokens long, score double, n_known long, log_counts double,
 Levels = Callable[[np.ndarray], np.ndarray]
 
 
-def _tokens(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(pc.ascii_lower(batch))
-    return np.insert(words.hashes(), words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
+class _Tokens(NamedTuple):
+    """The tokens of several texts as ragged codes, so that each ``distinct`` one is looked up once."""
+
+    distinct: np.ndarray
+    codes: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.Array) -> "_Tokens":
+        words = split_words(pc.ascii_lower(batch))
+        codes = np.insert(words.codes, words.bounds[1:], len(words.distinct))
+        return cls(np.append(hash_strings(words.distinct), END), codes, words.bounds + np.arange(len(words.bounds)))
+
+    def ngrams(self, order: int) -> Iterator[np.ndarray]:
+        return ngram_hashes(self.distinct[self.codes], order)
 
 
 def _pack(key_bytes: int, keys: np.ndarray, counts: np.ndarray) -> bytes:
@@ -78,9 +92,9 @@ def _unpack(run: bytes) -> np.ndarray:
 def _counted_runs(batches: Iterable[pa.RecordBatch], order: int, blocks: int) -> Iterator[pa.RecordBatch]:
     """For each batch of texts, order and block, the distinct n-grams with their counts. Words keep whole keys."""
     for batch in small_batches(batches):
-        tokens, bounds = _tokens(batch["text"])
-        places = places_in_rows(bounds)
-        for n, grams in enumerate(ngram_hashes(tokens, order), 1):
+        tokens = _Tokens.of(batch["text"])
+        places = places_in_rows(tokens.bounds)
+        for n, grams in enumerate(tokens.ngrams(order), 1):
             keys, counts = np.unique(grams[places >= n - 1], return_counts=True)
             owners, starts = np.unique(block_of(keys, blocks).astype(np.int32), return_index=True)
             pack = partial(_pack, keys.itemsize if n == 1 else FINGERPRINT_BYTES)
@@ -142,25 +156,20 @@ def train_model(docs: DataFrame, order: int = ORDER, block_bytes: int = TEXT_BYT
     return BloomModel(blocks, count, order, *blocks.selectExpr(*(f"coalesce(sum({x}), 0)" for x in totals)).first())
 
 
-def _log_probabilities(tokens: np.ndarray, bounds: np.ndarray, levels: Levels, order: int, total: int) -> np.ndarray:
+def _log_probabilities(tokens: _Tokens, levels: Levels, order: int, total: int) -> np.ndarray:
     """The log10 probability of each token, interpolated from the highest order whose context has repeats.
 
     An n-gram cannot have more repeats than the two shorter ones inside it. That spares most probes for absent
     n-grams and removes most of the filter's errors.
     """
-
-    def repeats(keys: np.ndarray) -> np.ndarray:
-        codes, distinct = pd.factorize(keys)
-        return dequantise(levels(distinct))[codes]
-
-    places, grams = places_in_rows(bounds), ngram_hashes(tokens, order)
-    counts = repeats(next(grams))
+    places, grams = places_in_rows(tokens.bounds), islice(tokens.ngrams(order), 1, None)
+    counts = dequantise(levels(tokens.distinct))[tokens.codes]
     chance = np.minimum((counts + 1) / (total + 1), 1)
     for context_words, keys in enumerate(grams, 1):
         context = np.where(places >= context_words, np.roll(counts, 1), 0)
         counts = np.minimum(context, counts)
         possible, seen = counts > 0, context > 0
-        counts[possible] = np.minimum(counts[possible], repeats(keys[possible]))
+        counts[possible] = np.minimum(counts[possible], dequantise(levels(keys[possible])))
         chance[seen] = INTERPOLATION * counts[seen] / context[seen] + (1 - INTERPOLATION) * chance[seen]
     return np.log10(chance)
 
@@ -189,9 +198,9 @@ def _broadcast_filter(model: BloomModel) -> Broadcast:
 
 
 def _distinct_grams(batch: pa.Array, order: int) -> np.ndarray:
-    tokens, bounds = _tokens(batch)
-    places = places_in_rows(bounds)
-    keys = np.sort(np.concatenate([grams[places >= n] for n, grams in enumerate(ngram_hashes(tokens, order))]))
+    tokens = _Tokens.of(batch)
+    places = places_in_rows(tokens.bounds)
+    keys = np.sort(np.concatenate([grams[places >= n] for n, grams in enumerate(tokens.ngrams(order))]))
     return keys[run_starts(keys)]
 
 
@@ -234,7 +243,9 @@ def _look_up(sorted_keys: np.ndarray, values: np.ndarray, keys: np.ndarray) -> n
     """The value of each key, or 0 if it is not among ``sorted_keys``."""
     if not len(sorted_keys):
         return np.zeros(len(keys), np.int64)
-    places = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    # Searching in ascending order walks through memory instead of jumping about in it.
+    ascending, places = np.argsort(keys), np.empty(len(keys), np.int64)
+    places[ascending] = np.minimum(np.searchsorted(sorted_keys, keys[ascending]), len(sorted_keys) - 1)
     return np.where(sorted_keys[places] == keys, values[places].astype(np.int64), 0)
 
 
@@ -256,12 +267,12 @@ def score_texts(
     frequent = _broadcast_words(model, least)
 
     def score(batch: pa.Array, levels: Levels) -> list:
-        tokens, bounds = _tokens(batch)
-        codes, distinct = pd.factorize(tokens)
-        counts = _look_up(*frequent.value, distinct)[codes]
-        per_token = (_log_probabilities(tokens, bounds, levels, order, total), counts > 0, np.log10(counts + 1))
-        rare = (counts == 0) & (least > 1)
-        rare_words = to_lists(tokens[rare], bounds_of(row_sums(rare, bounds)))
+        distinct, codes, bounds = tokens = _Tokens.of(batch)
+        counts = _look_up(*frequent.value, distinct)
+        known = (counts > 0)[codes]
+        per_token = (_log_probabilities(tokens, levels, order, total), known, np.log10(counts + 1)[codes])
+        rare = ~known & (least > 1)
+        rare_words = to_lists(distinct[codes[rare]], bounds_of(row_sums(rare, bounds)))
         return [np.diff(bounds), *(row_sums(values, bounds) for values in per_token), rare_words]
 
     if model.filter_bytes <= max_filter_bytes:

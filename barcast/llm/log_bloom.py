@@ -3,10 +3,13 @@
 A count is quantised to its number of binary digits, and its key is inserted once for each digit. Reading it back
 asks for the first digit, the second and so on until the filter says no. It can err only upward, and rarely does.
 
-The upper half of a 64-bit key picks its block. Within the block only the lower half counts, so only that is sent there.
+The upper half of a 64-bit key picks its block. Only the lower half, its fingerprint, counts there and is sent there.
+An entry is a pattern of bits in each of two machine words, and a key's next digit lies in the words after these. All
+probes for a key thus cost about two cache misses, where scattered bits would cost eight for every digit.
 """
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,11 +17,14 @@ import numpy as np
 from barcast.llm.ragged import bounds_of, mix
 
 # With these, a membership probe is wrong about three times in a thousand.
-BITS_PER_ENTRY = 12
-HASHES = 8
+BITS_PER_ENTRY = 14
+BITS_PER_PATTERN = 4
+PATTERNS = 4096
 MAX_LEVEL = 63
 # Among a million keys of a block, a fingerprint is shared about twice in ten thousand times.
 FINGERPRINT_BYTES = 4
+# So many keys are probed together that their working arrays stay in the processor's cache.
+KEYS_AT_ONCE = 2**14
 
 
 def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
@@ -33,33 +39,54 @@ def quantise(counts: np.ndarray) -> np.ndarray:
 
 def dequantise(levels: np.ndarray) -> np.ndarray:
     """The count that each level stands for: the geometric middle of its range."""
-    return np.sqrt(2.0 ** (levels - 1) * (2.0**levels - 1))
+    ends = 2.0 ** np.arange(MAX_LEVEL + 1)
+    return np.sqrt(ends / 2 * (ends - 1))[levels]
 
 
-def _hash_pair(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    hashed = mix(keys.astype(np.uint32).astype(np.int64) | level << 32)
-    return hashed.astype(np.uint32), (hashed >> 32).astype(np.uint32)
+@cache
+def _patterns() -> np.ndarray:
+    places = mix(np.arange(PATTERNS * BITS_PER_PATTERN)).reshape(PATTERNS, -1) & 63
+    return np.bitwise_or.reduce(1 << places, axis=1)
 
 
-def _bit(hashed: np.ndarray, size: np.ndarray | int) -> np.ndarray:
-    return hashed.astype(np.int64) * size >> 32
+class _Probes(NamedTuple):
+    """For each key and the digit at hand, its two words and their patterns, and where its block starts and ends."""
+
+    words: np.ndarray
+    patterns: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def first(cls, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> "_Probes":
+        hashed = mix(keys.astype(np.uint32) | np.array([[0], [1 << 32]]))
+        words = starts + ((hashed & 0xFFFFFFFF) * (ends - starts) >> 32)
+        return cls(words, (hashed >> 32).astype(np.uint16), starts, ends)
+
+    def masks(self) -> np.ndarray:
+        return _patterns().take(self.patterns & PATTERNS - 1)
+
+    def next_digit(self, remaining: np.ndarray) -> "_Probes":
+        words, patterns, starts, ends = (values.take(remaining, axis=-1) for values in self)
+        words += 1
+        np.copyto(words, starts, where=words == ends)
+        return _Probes(words, patterns + 1, starts, ends)
 
 
 def build_block(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits of one block, sized for what it holds so that its error rate does not depend on the corpus."""
-    levels = quantise(counts)
-    bits = np.zeros((int(levels.sum()) * BITS_PER_ENTRY // 64 + 1) * 64, bool)
-    for level in range(levels.max(initial=0)):
-        keys, levels = keys[levels > level], levels[levels > level]
-        hashed, stride = _hash_pair(keys, level)
-        for _ in range(HASHES):
-            bits[_bit(hashed, len(bits))] = True
-            hashed += stride
-    return np.packbits(bits, bitorder="little").tobytes()
+    keys, levels = keys[counts > 0], quantise(counts[counts > 0])
+    data = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.int64)
+    probes = _Probes.first(keys, np.zeros_like(keys), np.full_like(keys, len(data)))
+    while len(levels):
+        np.bitwise_or.at(data, probes.words.ravel(), probes.masks().ravel())
+        remaining = np.flatnonzero(levels > 1)
+        probes, levels = probes.next_digit(remaining), levels[remaining] - 1
+    return data.tobytes()
 
 
 class LogBloom(NamedTuple):
-    """All blocks of a filter one after the other, and the bit at which each begins."""
+    """All blocks of a filter one after the other, and the word at which each begins."""
 
     data: np.ndarray
     bounds: np.ndarray
@@ -67,22 +94,23 @@ class LogBloom(NamedTuple):
     @classmethod
     def join(cls, blocks: Sequence[bytes]) -> "LogBloom":
         """The filter made of these blocks. A single block answers for its own keys as the whole filter would."""
-        return cls(np.frombuffer(b"".join(blocks), np.uint8), 8 * bounds_of([len(block) for block in blocks]))
+        return cls(np.frombuffer(b"".join(blocks), np.int64), bounds_of([len(block) // 8 for block in blocks]))
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each key, by probing for one level after the other."""
+        """The level of each key, by probing for one level after the other. Distinct keys are probed block by block."""
+        distinct, codes = np.unique(keys, return_inverse=True)
+        parts = np.array_split(distinct, len(distinct) // KEYS_AT_ONCE + 1)
+        return np.concatenate([self._levels(part) for part in parts])[codes]
+
+    def _levels(self, keys: np.ndarray) -> np.ndarray:
         blocks = block_of(keys, len(self.bounds) - 1)
-        starts, sizes = self.bounds[blocks], np.diff(self.bounds)[blocks]
-        levels, active = np.zeros(len(keys), np.int32), np.arange(len(keys))
-        for level in range(MAX_LEVEL):
-            hashed, stride = _hash_pair(keys[active], level)
-            start, size, present = starts[active], sizes[active], np.ones(len(active), np.uint8)
-            for _ in range(HASHES):
-                bit = start + _bit(hashed, size)
-                present &= self.data[bit >> 3] >> (bit & 7).astype(np.uint8)
-                hashed += stride
-            active = active[present > 0]
-            if not len(active):
+        probes = _Probes.first(keys, self.bounds[blocks], self.bounds[blocks + 1])
+        levels, active = np.zeros(len(keys), np.int8), np.arange(len(keys))
+        for level in range(1, MAX_LEVEL + 1):
+            missing = probes.masks() & ~self.data.take(probes.words)
+            remaining = np.flatnonzero(missing[0] | missing[1] == 0)
+            if not len(remaining):
                 break
-            levels[active] += 1
+            probes, active = probes.next_digit(remaining), active[remaining]
+            levels[active] = level
         return levels
