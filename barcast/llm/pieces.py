@@ -43,14 +43,15 @@ class Lattice(NamedTuple):
 
 def _lattice(model: PieceModel, symbols: np.ndarray, word_bounds: np.ndarray) -> Lattice:
     starts, pieces = find_all(symbols, model.spellings, model.lengths)
-    ends = starts + model.lengths[pieces]
-    inside = ends <= np.repeat(word_bounds[1:], np.diff(word_bounds))[starts]
+    ends = starts + model.lengths.astype(np.int32).take(pieces)
+    inside = ends <= np.repeat(word_bounds[1:].astype(np.int32), np.diff(word_bounds)).take(starts)
     starts, ends, pieces = starts[inside], ends[inside], pieces[inside]
-    size = len(symbols) + 1
-    cuts = np.cumsum(np.bincount(starts + 1, minlength=size) - np.bincount(ends, minlength=size)) == 0
-    positions = ends - np.maximum.accumulate(np.where(cuts, np.arange(size, dtype=np.int32), 0))[starts] - 1
+    places, reach = np.arange(len(symbols) + 1, dtype=np.int32), np.zeros(len(symbols) + 1, np.int32)
+    np.maximum.at(reach[1:], starts, ends)
+    cuts = np.maximum.accumulate(reach) <= places
+    positions = (places[:-1] - np.maximum.accumulate(places * cuts)[:-1]).take(ends - 1)
     order = np.argsort(positions.astype(np.min_scalar_type(positions.max(initial=0))), kind="stable")
-    return Lattice(starts[order], ends[order], pieces[order], bounds_of(np.bincount(positions)), cuts)
+    return Lattice(starts.take(order), ends.take(order), pieces.take(order), bounds_of(np.bincount(positions)), cuts)
 
 
 def _relax_by_score(model: PieceModel, lattice: Lattice) -> np.ndarray:
@@ -71,8 +72,9 @@ def _relax_by_merges(model: PieceModel, lattice: Lattice) -> np.ndarray:
     steps = lattice.steps[: np.flatnonzero(np.diff(lattice.steps) >= MIN_EDGES_PER_STEP).max(initial=0) + 2]
     for low, high in pairwise(steps):
         starts, ends, pieces = (column[low:high] for column in lattice[:3])
-        suits = compatible(np.where(lattice.cuts[starts], model.unknown, last[starts]), pieces)
-        last[ends[suits]] = pieces[suits]
+        befores = np.where(lattice.cuts.take(starts), model.unknown, last.take(starts))
+        suited = np.flatnonzero(compatible(befores, pieces))
+        last[ends.take(suited)] = pieces.take(suited)
     offered, followers, cells = np.unique(lattice.pieces[steps[-1] :]), {}, last.data
     for start, end, piece in zip(*(column[steps[-1] :].data for column in lattice[:3]), strict=True):
         before = model.unknown if lattice.cuts[start] else cells[start]
