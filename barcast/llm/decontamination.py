@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.llm.documents import drop_documents, identity, text_hash, whole_text
-from barcast.llm.joins import broadcast_if_small
+from barcast.llm.joins import screened_join
 from barcast.scratch import materialize, workspace
 
 # A word is a run of letters, a number with its separators, or a sign that stands for a unit.
@@ -143,12 +143,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rule
 
     Columns: ``doc_id``, ``text_hash``, ``item_id``, ``matched_words``, ``coverage``, ``changed_slots`` (0 for a plain
     copy), and the span ``first_word`` to ``last_word`` in the document, counted from 0. While the benchmark's windows
-    are few enough to broadcast, only matching windows are shuffled.
+    are few enough to broadcast, only matching windows are shuffled; after that, those that pass a screen of its keys.
     """
     with workspace(docs.sparkSession, "decontamination") as keep:
         index = keep(_item_windows(benchmark, rules))
         widths = [width for (width,) in index.select(F.size("original")).distinct().collect()] or [rules.window]
-        hits = _document_windows(docs, widths).join(broadcast_if_small(index), "key")
+        hits = screened_join(_document_windows(docs, widths), index, "key")
         words = _aligned_words(hits).withColumn("consistency", _slot_consistency())
         counted = words.where(F.col("verbatim") | (F.col("consistency") >= rules.min_consistency))
         changed = F.when(F.col("item_value") != F.col("doc_value"), F.col("position"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barcast.llm.joins import broadcast_if_small
+from barcast.llm.joins import screened_join
 from barcast.llm.ragged import portions
 
 # The text that a task works on at once. Its working arrays take some tens of times as much.
@@ -68,8 +68,7 @@ def map_texts(
 
 
 def _join_listed(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    keys = broadcast_if_small(listed.select(identity().alias("listed")))
-    return docs.join(keys, identity(text_hash()) == keys["listed"], how)
+    return screened_join(docs, listed.select(identity().alias("doc")), "doc", how, identity(text_hash()))
 
 
 def only_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.documents import drop_documents, identity, only_documents, text_hash, texts
 from barcast.llm.fuse_filter import FuseFilter
-from barcast.llm.joins import broadcast_if_small, salted_join
+from barcast.llm.joins import broadcast_if_small, salted_join, screened_join
 from barcast.scratch import materialize, shared_folder, workspace
 from barcast.sources.files import temporary_folder
 
@@ -122,8 +122,8 @@ def judge_batches(batches: Sequence[Snapshot], history: Sequence[Snapshot] = ())
     rows = reduce(DataFrame.union, tagged)
 
     with workspace(rows.sparkSession, "exact-dedup") as keep:
-        contested = broadcast_if_small(keep(reduce(DataFrame.union, suspects)))
-        rivals = rows.join(contested, "digest", "left_semi")
+        contested = keep(reduce(DataFrame.union, suspects))
+        rivals = screened_join(rows, contested, "digest", "left_semi")
         groups = rivals.groupBy("digest", "body").agg(
             F.coalesce(F.min(F.when(~F.col("new"), F.col("doc_id"))), F.min("doc_id")).alias("keep_id"),
             F.count("*").alias("size"),
@@ -132,7 +132,7 @@ def judge_batches(batches: Sequence[Snapshot], history: Sequence[Snapshot] = ())
         groups = keep(groups.withColumnRenamed("body", "group_body"))
         copies = salted_join(rivals.where("new"), groups, "digest", ["doc_id"]).where("body = group_body")
         alone = {"keep_id": F.col("doc_id"), "size": F.lit(1), "first_seen": F.lit(True)}
-        unique = rows.where("new").join(contested, "digest", "left_anti").withColumns(alone)
+        unique = rows.where("new").join(broadcast_if_small(contested), "digest", "left_anti").withColumns(alone)
         verdict = (
             "doc_id",
             "keep_id",

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
+# A screen has at most so many rows of 64 bits. When it is full, about one in seven unlisted keys passes it.
+SCREEN_CELLS = 2**21
+SCREENED_ROWS = 16 * SCREEN_CELLS
 # Only the largest keys are salted. Any other key then has less than one row in HOT_KEYS.
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 200
@@ -20,6 +23,43 @@ def broadcast_if_small(rows: DataFrame, source: DataFrame | None = None) -> Data
     return F.broadcast(rows) if (rows if source is None else source).count() <= BROADCAST_ROWS else rows
 
 
+def _screen_place(key: Column) -> tuple[Column, Column]:
+    """The cell of a screen that stands for a key, and the mask of the key's two bits in it."""
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (52, 58))
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    return F.pmod(hashed, F.lit(SCREEN_CELLS)), first.bitwiseOR(second)
+
+
+def screened_join(
+    rows: DataFrame, listed: DataFrame, on: str, how: str = "inner", key: Column | None = None
+) -> DataFrame:
+    """An ``inner``, ``left_semi`` or ``left_anti`` join of bulky ``rows`` to a stored table that lists few of them.
+
+    The column ``on`` of ``listed`` must equal ``key``, by default the same column of ``rows``, and have its type. A
+    short list of a fixed width is broadcast. A longer one is folded into a screen, a blocked Bloom filter of bounded
+    size, and only the rows that pass it are shuffled to the exact join. A list that would fill the screen is joined
+    without one. All three ways give the same rows.
+    """
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be screened")
+    key, count = F.col(on) if key is None else key, listed.count()
+
+    def exact(candidates: DataFrame) -> DataFrame:
+        keys = (F.broadcast(listed) if count <= BROADCAST_ROWS else listed).withColumnRenamed(on, "_listed")
+        joined = candidates.join(keys, key == keys["_listed"], how)
+        return joined.drop("_listed") if how == "inner" else joined
+
+    if not BROADCAST_ROWS < count <= SCREENED_ROWS:
+        return exact(rows)
+    cell, mask = _screen_place(F.col(on))
+    screen = F.broadcast(listed.groupBy(cell.alias("_cell")).agg(F.bitwise_not(F.bit_or(mask)).alias("_unset")))
+    cell, mask = _screen_place(key)
+    passes = (cell == screen["_cell"]) & (mask.bitwiseAND(screen["_unset"]) == 0)
+    joined = exact(rows.join(screen, passes, "left_semi"))
+    return joined.union(rows.join(screen, passes, "left_anti")) if how == "left_anti" else joined
+
+
 def salted_join(
     rows: DataFrame,
     groups: DataFrame,

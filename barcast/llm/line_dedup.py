@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.documents import identity, map_texts, text_hash, whole_text
 from barcast.llm.edit_distance import bounded_edit_distance
-from barcast.llm.joins import broadcast_if_small, salted_join
+from barcast.llm.joins import broadcast_if_small, salted_join, screened_join
 from barcast.llm.ragged import bounds_of, mix, places_in_rows, row_sums, to_bytes, to_lists
 from barcast.scratch import Keep, materialize, workspace
 
@@ -132,9 +132,9 @@ def _candidate_pairs(suspects: DataFrame, contested: DataFrame, rule: Tolerance,
 def _near_links(docs: DataFrame, hashed: DataFrame, rule: Tolerance, keep: Keep) -> DataFrame:
     """All near pairs of distinct lines, each line at its first place."""
     entries = _entries(hashed, rule, F.xxhash64("digest").alias("line"))
-    contested = broadcast_if_small(keep(_contested_keys(entries).select("key")))
-    wanted = broadcast_if_small(keep(entries.join(contested, "key", "left_semi").select("line").distinct()))
-    suspects = _lines(docs).join(wanted, F.xxhash64("digest") == wanted["line"], "left_semi")
+    contested = keep(_contested_keys(entries).select("key"))
+    wanted = keep(screened_join(entries, contested, "key", "left_semi").select("line").distinct())
+    suspects = screened_join(_lines(docs), wanted, "line", "left_semi", F.xxhash64("digest"))
     suspects = _with_probes(suspects.groupBy("text").agg(F.min("place").alias("place")), rule)
     suspects = keep(_with_sketches(suspects, rule).withColumn("line", F.monotonically_increasing_id()))
 
@@ -142,7 +142,7 @@ def _near_links(docs: DataFrame, hashed: DataFrame, rule: Tolerance, keep: Keep)
         pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
         return [pa.array([bounded_edit_distance(*pair, rule.max_edits) for pair in pairs], pa.int32())]
 
-    pairs = keep(_candidate_pairs(suspects, contested, rule, keep))
+    pairs = keep(_candidate_pairs(suspects, broadcast_if_small(contested), rule, keep))
     pairs = pairs.join(suspects.selectExpr("line as a", "place", "text"), "a")
     pairs = pairs.join(suspects.selectExpr("line as b", "place as other_place", "text as other_text"), "b")
     later, earlier = F.greatest("place", "other_place").alias("place"), F.least("place", "other_place").alias("earlier")

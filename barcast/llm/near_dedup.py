@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.components import flatten, merge_components, relabel
 from barcast.llm.documents import drop_documents, identity, map_texts, text_hash, texts, whole_text
-from barcast.llm.joins import broadcast_if_small, salted_join
+from barcast.llm.joins import broadcast_if_small, salted_join, screened_join
 from barcast.llm.min_max_hash import band_keys, set_digests, shingle_sets
 from barcast.llm.ragged import to_lists
 from barcast.scratch import Keep, materialize, workspace
@@ -53,7 +53,7 @@ def _signed(docs: DataFrame, rule: Similarity) -> DataFrame:
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame:
     """``node`` and ``shingles`` for the stored table ``wanted`` of each ``node`` and its ``doc``."""
-    rows = docs.select(identity(text_hash()).alias("doc"), whole_text()).join(broadcast_if_small(wanted), "doc")
+    rows = screened_join(docs.select(identity(text_hash()).alias("doc"), whole_text()), wanted, "doc")
     rows = rows.select("node", "text").distinct()
     return map_texts(rows, lambda batch: [to_lists(*shingle_sets(batch, rule.shingle_words))], "shingles array<long>")
 

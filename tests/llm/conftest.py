@@ -20,7 +20,7 @@ def tokenizer_dir():
 
 @pytest.fixture
 def as_if_large(monkeypatch, spark):
-    """Make small inputs take the ways of large ones: joins shuffle, and any repeated key is salted."""
+    """Make small inputs take the ways of large ones: joins screen and shuffle, and any repeated key is salted."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

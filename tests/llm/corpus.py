@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own columns.
 CLASHING = """
     body bucket digest doc evidence host kept key label line listed n_bytes n_tokens node path place row score shard
-    size slot text_hash words _salt
+    size slot text_hash words _cell _listed _salt _unset
 """.split()
 
 
