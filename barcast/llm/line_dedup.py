@@ -7,6 +7,8 @@ Candidates are verified by edit distance. Texts stay where they are; only hashes
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +41,17 @@ class Tolerance:
         return 4 * max(self.max_edits, 1)
 
 
+def _trimmed(line: Column) -> Column:
+    """A line without the white space around it. Trimming walks a whole line, so only those that have some take it."""
+    padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in WHITE_SPACE))
+    return F.when(padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line that is not blank: its ``place`` in the corpus, its trimmed ``text`` and a ``digest`` of that."""
-    numbered = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
+    numbered = F.posexplode(F.transform(F.split("text", "\n"), _trimmed)).alias("line_no", "line")
     lines = docs.select(identity(text_hash()).alias("doc"), whole_text()).select("doc", numbered)
-    lines = lines.select(F.struct("doc", "line_no").alias("place"), F.btrim("line", F.lit(WHITE_SPACE)).alias("text"))
+    lines = lines.select(F.struct("doc", "line_no").alias("place"), F.col("line").alias("text"))
     return lines.where("text != ''").withColumn("digest", F.unhex(F.md5("text")))
 
 
