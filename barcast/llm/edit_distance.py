@@ -14,6 +14,8 @@ def bounded_edit_distance(left: str, right: str, limit: int) -> int:
     left, right, distance = left[shared:], right[shared:], abs(len(left) - len(right))
     if distance > limit:
         return limit + 1
+    shared = len(commonprefix((left[::-1], right[::-1])))
+    left, right = left[: len(left) - shared], right[: len(right) - shared]
     band, bottom, diagonal = 2 ** (2 * limit + 1) - 1, 2 ** (2 * limit), 2 ** (limit + len(left) - len(right))
     minus = 2**limit - 1
     plus, last_seen = band ^ minus, {}

@@ -1,44 +1,83 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Remove lines that repeat an earlier line of the corpus, exactly or within edits in proportion to their length.
 
-Near repeats are found by a segment-partition join (Pass-Join; Li et al., 2011). A line is split into one segment
-more than the edits allowed, so a line near it holds one of those segments untouched, at almost the same place. Lines
-are indexed by length band, segment number and segment, and probe the few substrings at which a segment could lie.
+Near repeats are found by a segment-partition join (Pass-Join; Li et al., 2011). A line is split into more segments
+than the edits allowed, so a line near it holds the surplus of them untouched, at almost the same place. Lines are
+indexed by length band, segment number and segment, and probe the substrings at which a segment could lie.
 Candidates are verified by edit distance. Texts stay where they are; only hashes and the lines of candidates move.
 """
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.documents import identity, map_texts, text_hash, whole_text
 from barcast.llm.edit_distance import bounded_edit_distance
 from barcast.llm.joins import broadcast_if_small, salted_join, screened_join
-from barcast.llm.ragged import bounds_of, mix, places_in_rows, row_sums, to_bytes, to_lists
+from barcast.llm.log_bloom import LogBloom, block_of, build_block
+from barcast.llm.ragged import bounds_of, mix, places_in_rows, portions, ranges, row_sums, to_bytes, to_lists
 from barcast.scratch import Keep, materialize, workspace
 
 WHITE_SPACE = " \t\v\f\r"
+# So much text is hashed together that its working arrays stay in the processor's cache.
+BYTES_AT_ONCE = 2**17
+HASH_BASE = 0x9E3779B97F4A7C15
+# A filter of so many keys takes about 128 MB. With more, all entries go to the join, which gives the same pairs.
+FILTERED_KEYS = 2**26
+KEYS_PER_BLOCK = 2**20
+ENTRIES = "key long, line long, length long, parity long, projections array<long>, votes long"
+# The votes that make two lines a candidate pair. A segment has one, or both if a near line may share no other.
+VOTES = 2
+# From this length on a line is allowed this share, up to so many edits, so that a whole word may differ.
+WORD_FROM, WORD_PERCENT, WORD_EDITS = 100, 8, 16
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Lines are near if both have ``min_length`` characters and at most ``max_edits`` turn one into the other.
+    """Lines are near if both have ``min_length`` characters and few enough edits turn one into the other.
 
-    Shorter lines must be equal, because a few edits make them say something else.
+    Allowed are ``percent`` of the shorter line's characters, rounded down, or ``max_edits`` if that is more, and from
+    ``WORD_FROM`` characters on at least the edits of a word, unless ``percent`` is 0.
+    Lines under ``min_length`` must be equal, because a few edits make them say something else.
     """
 
     max_edits: int = 2
     min_length: int = 24
+    percent: int = 5
 
-    @property
-    def band(self) -> int:
-        """How many lengths share one layout of segments. A line's partners are in its own band or the next."""
-        return 4 * max(self.max_edits, 1)
+    def __post_init__(self) -> None:
+        if not 0 <= self.percent <= 50:
+            raise ValueError("percent must be from 0 to 50")
+
+    def edits(self, length: int) -> int:
+        """The edits allowed between a line of this length and one that is no shorter."""
+        word = min(length * WORD_PERCENT // 100, WORD_EDITS) if self.percent and length >= WORD_FROM else 0
+        return max(self.max_edits, word, length * self.percent // 100)
+
+
+class _Bands(NamedTuple):
+    """Ranges of lengths that share one layout of segments. A line's partners are in its own band or the next."""
+
+    starts: np.ndarray
+    edits: np.ndarray
+    segments: np.ndarray
+
+    @classmethod
+    def of(cls, rule: Tolerance) -> "_Bands":
+        """Long lines often share one segment by chance, so they get a second to spare and must share two."""
+        starts = [rule.min_length]
+        while starts[-1] < 2**31:
+            starts.append(starts[-1] + 4 * max(rule.edits(starts[-1]), 1))
+        edits = np.array([rule.edits(end - 1) for end in starts[1:]])
+        return cls(np.array(starts[:-1]), edits, edits + np.where(edits > rule.max_edits, VOTES, 1))
 
 
 def _trimmed(line: Column) -> Column:
@@ -55,42 +94,73 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where("text != ''").withColumn("digest", F.unhex(F.md5("text")))
 
 
-def _segment_keys(band: Column, rule: Tolerance) -> list[Column]:
-    """The keys of a line in the layout of a length band: its segments in place, then shifted.
-
-    Some untouched segment has no more edits before it than there are segments before it, and likewise after it. The
-    first half is therefore measured from the start of the line and the rest from its end, and a segment shifts by no
-    more than its number from that end.
-    """
-    edits, keys = rule.max_edits, {}
-    width = F.floor(band * rule.band / (edits + 1)).cast("int")
-    for segment in range(edits + 1):
-        slack = min(segment, edits - segment)
-        start = segment * width if segment == slack else F.col("length") - (slack + 1) * width
-        for shift in range(-slack, slack + 1):
-            substring = F.substring("text", start + shift + 1, width)
-            keys[shift != 0, segment, shift] = F.xxhash64(band, F.lit(segment), substring)
-    return [keys[name] for name in sorted(keys)]
+def _characters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    characters = np.frombuffer(to_bytes(lines)[0].tobytes().decode().encode("utf-32-le"), np.int32)
+    return characters, bounds_of(pc.utf8_length(lines).to_numpy())
 
 
-def _with_probes(lines: DataFrame, rule: Tolerance) -> DataFrame:
-    """Add the keys that a line ``probes``. The first ``max_edits + 1`` are also those under which it is indexed."""
-    length = F.col("length")
-    band = F.floor(length / rule.band)
-    own, below = F.array(*_segment_keys(band, rule)), F.array(*_segment_keys(band - 1, rule))
-    probes = F.concat(own, F.when(length % rule.band < rule.max_edits, below).otherwise(F.array()))
-    return lines.withColumn("length", F.length("text")).withColumn("probes", F.when(length >= rule.min_length, probes))
+def _substring_hashes(characters: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each substring, from sums over the characters before its start and its end."""
+    bases = (HASH_BASE, pow(HASH_BASE, -1, 2**64))
+    powers, inverses = (np.cumprod(np.full(len(characters) + 1, base, np.uint64)).view(np.int64) for base in bases)
+    sums = bounds_of(characters * powers[:-1])
+    return (sums[starts + widths] - sums[starts]) * inverses[starts]
 
 
-def _entries(lines: DataFrame, rule: Tolerance, *carried: Column | str) -> DataFrame:
-    rows = lines.select(*carried, F.posexplode("probes").alias("number", "key"))
-    return rows.withColumn("indexed", F.col("number") <= rule.max_edits).drop("number")
+def _segment_keys(characters: np.ndarray, bounds: np.ndarray, bands: _Bands, probing: bool) -> tuple[np.ndarray, ...]:
+    """The keys under which lines are indexed, or those that they probe, each with its line and its band.
 
-
-def _contested_keys(entries: DataFrame) -> DataFrame:
-    """The keys under which a line is indexed and another is met, with their numbers of entries."""
-    contested = F.expr("min(line) < max(line) and bool_or(indexed) as contested")
-    return entries.groupBy("key").agg(F.count("*").alias("size"), contested).where("contested").drop("contested")
+    The untouched segments that the join relies on have no more edits before them than there are segments before them,
+    and likewise after them. The first half is therefore measured from the start of the line and the rest from its
+    end, and a segment shifts by no more than its number from that end. Where these shifts would outnumber the line's
+    characters, segments go without a number and every substring is probed once.
+    """
+    lengths = np.diff(bounds)
+    row, band = np.arange(len(lengths)), np.searchsorted(bands.starts, lengths, "right") - 1
+    if probing:
+        low = (band > 0) & (lengths - bands.starts[band] < bands.edits[band - 1])
+        row, band = np.append(row, row[low]), np.append(band, band[low] - 1)
+    segment = places_in_rows(bounds_of(bands.segments[band]))
+    row, band = np.repeat([row, band], bands.segments[band], axis=1)
+    count, length = bands.segments[band], lengths[row]
+    width, slack = bands.starts[band] // count, np.minimum(segment, count - 1 - segment)
+    start = np.where(segment == slack, segment * width, length - (slack + 1) * width)
+    numbered, sizes = count <= 2 * width, np.ones_like(start)
+    if probing:
+        last = np.where(numbered, np.minimum(start + slack, length - width), length - width)
+        start = np.where(numbered, np.maximum(start - slack, 0), 0)
+        sizes = np.where(numbered | (segment == 0), last - start + 1, 0)
+    hashes = _substring_hashes(characters, ranges(bounds[row] + start, sizes), np.repeat(width, sizes))
+    label, row, band = np.repeat([mix(band << 32 | segment * numbered), row, band], sizes, axis=1)
+    return mix(hashes + label), row, band
+
+
+def _short_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for portion in portions(pc.binary_length(batch["text"]).to_numpy(), BYTES_AT_ONCE):
+            yield batch[portion]
+
+
+def _key_filter(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], count: int) -> Broadcast | None:
+    """A filter of about ``count`` keys, or none if they are too many. A key has level 1, or 2 if it is repeated."""
+    if count > FILTERED_KEYS:
+        return None
+    blocks = count // KEYS_PER_BLOCK + 1
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys in (np.sort(keys_of(batch)) for batch in batches if len(batch)):
+            owners, starts = np.unique(block_of(keys, blocks), return_index=True)
+            fingerprints = [run.tobytes() for run in np.split(keys.astype(np.uint32), starts[1:])]
+            yield pa.record_batch({"block": owners, "run": fingerprints})
+
+    def build(block: tuple[pa.Scalar], sent: pa.Table) -> pa.Table:
+        keys, counts = np.unique(np.frombuffer(b"".join(sent["run"].to_pylist()), np.uint32), return_counts=True)
+        return pa.table({"block": [block[0]], "bits": [build_block(keys.astype(np.int64), np.minimum(counts, 2))]})
+
+    by_block = rows.mapInArrow(runs, "block long, run binary").repartition(blocks, "block").groupBy("block")
+    bits = dict(by_block.applyInArrow(build, "block long, bits binary").collect())
+    whole = LogBloom.join([bits.pop(block, bytes(8)) for block in range(blocks)])
+    return rows.sparkSession.sparkContext.broadcast(tuple(whole))
 
 
 def _projections(characters: np.ndarray, bounds: np.ndarray, classes: int) -> pa.Array:
@@ -109,54 +179,103 @@ def _parities(characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(1 << (mix(before << 32 | characters) & 63), bounds[:-1])
 
 
-def _with_sketches(lines: DataFrame, rule: Tolerance) -> DataFrame:
-    def sketch(batch: pa.Array) -> list:
-        characters = np.frombuffer(to_bytes(batch)[0].tobytes().decode().encode("utf-32-le"), np.int32)
-        bounds = bounds_of(pc.utf8_length(batch).to_numpy())
-        return [batch, _projections(characters, bounds, 2 * rule.max_edits + 1), _parities(characters, bounds)]
+def _entries(lines: DataFrame, rule: Tolerance, others: Broadcast | None, probing: bool) -> DataFrame:
+    """The distinct probes or index entries of each line, less those that the other side's filter shows to be futile."""
+    bands, classes = _Bands.of(rule), 2 * rule.max_edits + 1
+
+    def entries(batch: pa.RecordBatch) -> pa.RecordBatch:
+        characters, bounds = _characters(batch["text"])
+        keys, rows, band = _segment_keys(characters, bounds, bands, probing)
+        if others is not None:
+            levels = LogBloom(*others.value).levels(keys)
+            passed = np.flatnonzero(levels)
+            if probing:
+                own_keys, own_rows, _ = _segment_keys(characters, bounds, bands, probing=False)
+                order = np.argsort(own_keys)
+                own = order[np.searchsorted(own_keys[order], keys[passed]) % len(order)]
+                itself = (own_keys[own] == keys[passed]) & (own_rows[own] == rows[passed])
+                passed = passed[(levels[passed] > 1) | ~itself]
+            keys, rows, band = keys[passed], rows[passed], band[passed]
+        _, distinct, counts = np.unique(keys + rows, return_index=True, return_counts=True)
+        keys, rows, short = keys[distinct], rows[distinct], bands.edits[band[distinct]] == rule.max_edits
+        projected, codes = np.unique(rows[short], return_inverse=True)
+        projections = _projections(*_characters(batch["text"].take(projected)), classes)
+        chosen = np.full(len(keys), len(projected))
+        chosen[short] = codes
+        return pa.record_batch(
+            {
+                "key": keys,
+                "line": batch["line"].take(rows),
+                "length": np.diff(bounds)[rows],
+                "parity": _parities(characters, bounds)[rows],
+                "projections": pa.concat_arrays([projections, pa.array([[0]])]).take(chosen),
+                "votes": np.where(short, VOTES, counts),
+            }
+        )
+
+    return lines.mapInArrow(lambda batches: map(entries, _short_batches(batches)), ENTRIES)
+
+
+def _candidate_pairs(lines: DataFrame, segments: int, rule: Tolerance, keep: Keep) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines that meet under enough of the corpus's ``segments`` and could be near.
 
-    return map_texts(lines, sketch, "text string, projections array<long>, parity long")
+    Thousands of different lines may share a segment, as variants of a template do. An edit touches two characters at
+    most, so of ``2 * max_edits + 1`` classes of characters one reads the same in two lines within ``max_edits``. Where
+    no more are allowed, splitting each segment's lines by these projections loses no pair. What is still crowded is
+    salted. Lines that meet become a pair only if their lengths and parities allow it.
+    """
+    bands = _Bands.of(rule)
 
+    def indexed_keys(batch: pa.RecordBatch) -> np.ndarray:
+        parts = (_characters(part["text"]) for part in _short_batches([batch]))
+        return np.concatenate([_segment_keys(*part, bands, probing=False)[0] for part in parts])
 
-def _candidate_pairs(suspects: DataFrame, contested: DataFrame, rule: Tolerance, keep: Keep) -> DataFrame:
-    """Pairs ``a``, ``b`` of lines that meet under a segment and could be near.
+    def split(entries: DataFrame) -> DataFrame:
+        entries = entries.withColumn("projection", F.explode("projections"))
+        return entries.withColumn("key", F.xxhash64("key", "projection")).drop("projection", "projections")
 
-    Thousands of different lines may share a segment, as variants of a template do. An edit touches two characters at
-    most, so of ``2 * max_edits + 1`` classes of characters one reads the same in both lines of a near pair. Splitting
-    each segment's lines by these projections loses no pair, and what is still crowded after that is salted. Lines that
-    meet become a pair only if their lengths and parities allow it.
-    """
-    entries = _entries(suspects, rule, "line", "length", "parity", "projections").join(contested, "key", "left_semi")
-    entries = entries.withColumn("projection", F.explode("projections"))
-    entries = entries.select(F.xxhash64("key", "projection").alias("key"), "line", "length", "parity", "indexed")
-    sizes = keep(_contested_keys(entries))
-    entries = entries.join(broadcast_if_small(sizes.select("key")), "key", "left_semi")
-    index = entries.where("indexed").selectExpr("key", "line as b", "length as b_length", "parity as b_parity")
-    met = salted_join(entries, index, "key", ["line"], sizes=sizes).where("(b_length, b) < (length, line)")
-    met = met.where(f"length - b_length <= {rule.max_edits} and bit_count(parity ^ b_parity) <= {4 * rule.max_edits}")
-    return met.selectExpr("line as a", "b").distinct()
-
-
-def _near_links(docs: DataFrame, hashed: DataFrame, rule: Tolerance, keep: Keep) -> DataFrame:
+    probes = keep(_entries(lines, rule, _key_filter(lines, indexed_keys, segments), probing=True).drop("votes"))
+    probed = _key_filter(probes.select("key"), lambda batch: batch["key"].to_numpy(), probes.count())
+    probes, index = split(probes), split(_entries(lines, rule, probed, probing=False))
+    index = index.selectExpr("key", "line as b", "length as b_length", "parity as b_parity", "votes")
+    sizes = keep(probes.groupBy("key").agg(F.count("*").alias("size")).where("size > 2"))
+    met = salted_join(probes, index, "key", ["line"], sizes=sizes).where("(b_length, b) < (length, line)")
+    edits = _allowed("b_length", rule)
+    met = met.where(f"length - b_length <= {edits} and bit_count(parity ^ b_parity) <= 4 * {edits}")
+    pairs = met.groupBy(F.col("line").alias("a"), "b").agg(F.sum("votes").alias("votes"))
+    return pairs.where(F.col("votes") >= VOTES).drop("votes")
+
+
+def _allowed(length: str, rule: Tolerance) -> str:
+    """``Tolerance.edits`` of a column, in SQL."""
+    word = f"if({length} >= {WORD_FROM}, least({length} * {WORD_PERCENT}L div 100, {WORD_EDITS}), 0)"
+    return f"greatest({rule.max_edits}, {word if rule.percent else 0}, {length} * {rule.percent}L div 100)"
+
+
+def _near_links(docs: DataFrame, hashed: DataFrame, copies: DataFrame, rule: Tolerance, keep: Keep) -> DataFrame:
     """All near pairs of distinct lines, each line at its first place."""
-    entries = _entries(hashed, rule, F.xxhash64("digest").alias("line"))
-    contested = keep(_contested_keys(entries).select("key"))
-    wanted = keep(screened_join(entries, contested, "key", "left_semi").select("line").distinct())
-    suspects = screened_join(_lines(docs), wanted, "line", "left_semi", F.xxhash64("digest"))
-    suspects = _with_probes(suspects.groupBy("text").agg(F.min("place").alias("place")), rule)
-    suspects = keep(_with_sketches(suspects, rule).withColumn("line", F.monotonically_increasing_id()))
+    lines = _lines(docs).where(F.length("text") >= rule.min_length)
+    lines = screened_join(lines, copies.select("place"), "place", "left_anti").withColumn("line", F.xxhash64("text"))
+    segments = hashed.where(F.col("length") >= rule.min_length).selectExpr(f"sum({_allowed('length', rule)} + {VOTES})")
+    pairs = keep(_candidate_pairs(lines.select("line", "text"), segments.first()[0] or 0, rule, keep))
+    wanted = keep(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
+    suspects = screened_join(lines, wanted, "line", "left_semi")
+    suspects = keep(suspects.groupBy("line", "text").agg(F.min("place").alias("place")))
+
+    def near_distance(left: str, right: str) -> int | None:
+        limit = rule.edits(min(len(left), len(right)))
+        distance = bounded_edit_distance(left, right, limit)
+        return distance if distance <= limit else None
 
     def distances(left: pa.Array, right: pa.Array) -> list[pa.Array]:
-        pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
-        return [pa.array([bounded_edit_distance(*pair, rule.max_edits) for pair in pairs], pa.int32())]
+        return [pa.array(map(near_distance, left.to_pylist(), right.to_pylist()), pa.int32())]
 
-    pairs = keep(_candidate_pairs(suspects, broadcast_if_small(contested), rule, keep))
     pairs = pairs.join(suspects.selectExpr("line as a", "place", "text"), "a")
     pairs = pairs.join(suspects.selectExpr("line as b", "place as other_place", "text as other_text"), "b")
     later, earlier = F.greatest("place", "other_place").alias("place"), F.least("place", "other_place").alias("earlier")
     compared = ("text", "other_text")
     pairs = map_texts(pairs.select(later, earlier, *compared), distances, "distance int", compared)
-    return pairs.where(F.col("distance") <= rule.max_edits)
+    return pairs.where("distance is not null")
 
 
 def line_links(docs: DataFrame, rule: Tolerance = Tolerance()) -> DataFrame:
@@ -166,11 +285,11 @@ def line_links(docs: DataFrame, rule: Tolerance = Tolerance()) -> DataFrame:
     That first place is linked to the first place of every near text before it.
     """
     with workspace(docs.sparkSession, "line-dedup") as keep:
-        hashed = keep(_with_probes(_lines(docs), rule).select("place", "digest", "probes"))
+        hashed = keep(_lines(docs).select("place", "digest", F.length("text").alias("length")))
         firsts = hashed.groupBy("digest").agg(F.count("*").alias("size"), F.min("place").alias("earlier"))
-        copies = salted_join(hashed.drop("probes"), keep(firsts.where("size > 1")), "digest", ["place"])
-        copies = copies.where("earlier < place").select("place", "earlier", F.lit(0).alias("distance"))
-        return materialize(copies.union(_near_links(docs, hashed, rule, keep)))
+        copies = salted_join(hashed.drop("length"), keep(firsts.where("size > 1")), "digest", ["place"])
+        copies = keep(copies.where("earlier < place").select("place", "earlier", F.lit(0).alias("distance")))
+        return materialize(copies.union(_near_links(docs, hashed, copies, rule, keep)))
 
 
 def drop_repeated_lines(docs: DataFrame, rule: Tolerance = Tolerance()) -> DataFrame:

@@ -69,7 +69,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that occur earlier in the corpus, exactly or within two edits."""
+    """Every document without the lines that occur earlier in the corpus, exactly or nearly (see ``Tolerance``)."""
     return drop_repeated_lines(read_corpus_table(spark, data_dir))
 
 

@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barcast.llm import line_dedup
 from barcast.llm.edit_distance import bounded_edit_distance
 from barcast.llm.line_dedup import Tolerance, drop_repeated_lines, line_links
-from tests.llm.corpus import LONG, ODD_ROWS, documents, in_order
+from tests.llm.corpus import LONG, ODD_ROWS, documents, in_order, prose
 
 
 @cache
@@ -21,6 +22,10 @@ def _edit_distance(left, right):
     return row[-1]
 
 
+def _allowed(length):
+    return max(2, length // 20, min(length * 8 // 100, 16) * (length >= 100))
+
+
 def _variant(line, chance):
     for _ in range(chance.randint(0, 3)):
         at = chance.randint(0, len(line))
@@ -68,5 +73,36 @@ def test_repeated_lines_go_and_all_else_stays_as_it_was(spark):
     assert (second.n_lines, second.n_removed, in_order(second.removed)) == (4, 2, [(0, 1, 2, 0, 1), (3, 1, 2, 2, 1)])
 
 
+def test_a_long_line_with_one_word_replaced_goes(spark):
+    lines = [prose(seed, words) for seed, words in enumerate((40, 90, 3000), 1)]
+    copies = [line.replace(line.split()[20], "changed", 1) for line in lines]
+    half_new = f"{lines[1][:270]} {prose(9, 45)}"
+    cleaned = drop_repeated_lines(documents(spark, [(1, "\n".join(lines)), (2, "\n".join([*copies, half_new]))]))
+    assert in_order(cleaned, "doc_id", "text") == [(1, "\n".join(lines)), (2, half_new)]
+
+
+@pytest.mark.parametrize("filtered_keys", [-1, 2**26], ids=["unfiltered", "filtered"])
+def test_links_of_long_lines_equal_those_of_comparing_all_pairs(spark, monkeypatch, filtered_keys):
+    monkeypatch.setattr(line_dedup, "FILTERED_KEYS", filtered_keys)
+    monkeypatch.setattr(line_dedup, "KEYS_PER_BLOCK", 2000)
+    chance, lines = random.Random(0), ["x" * 900, "x" * 945, "x" * 946]
+    for length in [*range(50, 130, 3), *range(130, 1200, 37)]:
+        base = "".join(chance.choices("abcdeé ", k=length))
+        lines.append(base)
+        for extra, changes in [(0, ["+"]), (0, ["-"]), (0, ["+-"]), (0, ["+", "-", "+-"]), (1, ["+-"])]:
+            line, edits = base, _allowed(length) + extra
+            for number in reversed(range(edits)):
+                at, change = number * length // edits + chance.randrange(10), chance.choice(changes)
+                line = line[:at] + "😀" * ("+" in change) + line[at + ("-" in change) :]
+            lines.append(line)
+    rows, expected = list(enumerate(dict.fromkeys(map(str.strip, lines)))), []
+    for (earlier, a), (later, b) in combinations(rows, 2):
+        limit = _allowed(min(len(a), len(b)))
+        if (distance := bounded_edit_distance(a, b, limit)) <= limit:
+            expected.append((later, earlier, distance))
+    links = line_links(documents(spark, rows))
+    assert in_order(links, "place.doc.doc_id", "earlier.doc.doc_id", "distance") == in_order(expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
