@@ -3,11 +3,13 @@
 Both sides are reduced to templates, in which those words are typed placeholders, and windows of the templates are
 hash-joined. A match counts if the document fills the item's slots consistently: where the item repeats a value the
 document repeats its own, and different values stay different. Windows are also joined word for word, which finds
-copies in another case and items that are mostly numbers. All of this runs in the JVM.
+copies in another case and items that are nothing but slots. All of this runs in the JVM.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +40,8 @@ class Rules:
 
     Matching windows of ``window`` words must cover ``min_words`` of the item's words or the share ``min_coverage``.
     An item shorter than a window is matched whole, and one under ``min_item_words`` not at all, because so few words
-    recur by chance. ``min_consistency`` is the share of a match's substitutions that must be one to one.
+    recur by chance. ``min_consistency`` is the share of a match's substitutions that must be one to one. A match
+    with substitutions must also hold half a window of fixed words, those that are no slots, or all that the item has.
     """
 
     window: int = 8
@@ -75,49 +78,73 @@ def _window_key(values: str, start: Column, width: int) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, rules: Rules) -> DataFrame:
-    """Each window of each item under the key of its words and, if it is at most half slots, of its template."""
+    """Each window of each item under the key of its words and under that of its template.
+
+    A template of slots alone would meet every list of numbers or names. Such a window takes the keys of the nearest
+    windows on either side that hold a fixed word, and its ``offset`` from them.
+    """
     item = F.struct(F.col("item_id").cast("long").alias("item_id"), text_hash()).alias("item")
-    items = _templates(benchmark, item).withColumn("item_words", F.size("words"))
+    fixed = F.array_compact(F.transform("template", lambda word, place: F.when(~word.isin(*PLACEHOLDERS), place)))
+    items = _templates(benchmark, item).withColumns({"item_words": F.size("words"), "fixed": fixed})
     starts = F.sequence(F.lit(0), F.greatest(F.col("item_words") - rules.window, F.lit(0)))
     windows = items.withColumn("item_start", F.explode(F.when(F.col("item_words") >= rules.min_item_words, starts)))
-    windows = windows.select(
+    start = F.col("item_start")
+    original, pattern = (F.slice(values, start + 1, rules.window) for values in ("words", "template"))
+
+    def keyed(values: str, anchor: Column) -> Column:
+        return F.struct(_window_key(values, anchor, rules.window).alias("key"), (start - anchor).alias("offset"))
+
+    before = F.array_max(F.filter("fixed", lambda place: place < start))
+    after = F.array_min(F.filter("fixed", lambda place: place > start)) - rules.window + 1
+    only_slots = F.forall(pattern, lambda word: word.isin(*PLACEHOLDERS))
+    anchors = F.when(only_slots, F.array_compact(F.array(before, after))).otherwise(F.array(start))
+    keys = F.concat(F.array(keyed("words", start)), F.transform(anchors, lambda anchor: keyed("template", anchor)))
+    return windows.select(
         "item",
         "item_words",
+        F.size("fixed").alias("item_fixed"),
         "item_start",
-        F.slice("words", F.col("item_start") + 1, rules.window).alias("original"),
-        F.slice("template", F.col("item_start") + 1, rules.window).alias("pattern"),
-    )
-    slots = F.size(F.filter("pattern", lambda word: word.isin(*PLACEHOLDERS)))
-    by_template = F.when(2 * slots <= F.size("pattern"), _window_key("pattern", F.lit(0), rules.window))
-    keys = F.array_compact(F.array(_window_key("original", F.lit(0), rules.window), by_template))
-    return windows.withColumn("key", F.explode(keys)).distinct()
+        original.alias("original"),
+        pattern.alias("pattern"),
+        F.inline(keys),
+    ).distinct()
+
 
+def _document_windows(docs: DataFrame, widths: Sequence[int], reach: int) -> DataFrame:
+    """Each window of each document under the keys of its words and of its template.
 
-def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Each window of each document under the keys of its words and of its template."""
+    One that may border on a run of slots brings ``reach`` more words on either side, ``lead`` of them before it.
+    """
     rows = _templates(docs, identity(text_hash()).alias("doc"))
     last = F.size("words") - min(widths)
     rows = rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    keys = [_window_key(values, F.col("start"), width) for values in ("words", "template") for width in widths]
+    start, widest = F.col("start"), max(widths)
+    keys = [_window_key(values, start, width) for values in ("words", "template") for width in widths]
+    inner_slots = (F.get("template", start + step).isin(*PLACEHOLDERS) for step in range(1, widest - 1))
+    margin = F.when(reduce(and_, inner_slots, F.lit(reach > 0)), reach).otherwise(0)
+    lead = F.least(margin, start)
     return rows.withColumn("key", F.explode(F.array(*keys))).select(
         "doc",
         "start",
         "key",
-        *(F.slice(values, F.col("start") + 1, max(widths)).alias(values) for values in ("words", "template")),
+        lead.alias("lead"),
+        *(F.slice(values, start - lead + 1, lead + widest + margin).alias(values) for values in ("words", "template")),
     )
 
 
 def _aligned_words(hits: DataFrame) -> DataFrame:
     """One row per matched word of an item and per ``shift`` at which a document matches it."""
-    width = F.size("original")
-    verbatim = F.slice("words", 1, width) == F.col("original")
-    same_template = F.slice("template", 1, width) == F.col("pattern")
+    width, first = F.size("original"), F.col("lead") + F.col("offset")
+    stretches = {values: F.slice(values, F.greatest(first, F.lit(0)) + 1, width) for values in ("words", "template")}
+    hits = hits.where(first >= 0).withColumns(stretches)
+    verbatim, same_template = F.col("words") == F.col("original"), F.col("template") == F.col("pattern")
     confirmed = hits.withColumn("verbatim", verbatim).where(verbatim | same_template)
     words = confirmed.select("*", F.posexplode("original").alias("step", "item_value")).select(
         "doc",
         "item",
         "item_words",
-        (F.col("start") - F.col("item_start")).alias("shift"),
+        "item_fixed",
+        (F.col("start") + F.col("offset") - F.col("item_start")).alias("shift"),
         (F.col("item_start") + F.col("step")).alias("position"),
         "item_value",
         F.get("words", "step").alias("doc_value"),
@@ -138,6 +165,12 @@ def _slot_consistency() -> Column:
     return F.coalesce(F.try_divide(one_to_one, distinct("item_value", "doc_value")), F.lit(1.0))
 
 
+def _enough_fixed_words(rules: Rules) -> Column:
+    """Whether an alignment shares enough wording with the item to be more than a like sequence of slots."""
+    fixed = F.count_if(~F.col("slot")).over(Window.partitionBy("doc", "item", "shift"))
+    return (2 * fixed >= rules.window) | (fixed == F.col("item_fixed"))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per document and item (``item_id``, ``text``) that it holds.
 
@@ -147,10 +180,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rule
     """
     with workspace(docs.sparkSession, "decontamination") as keep:
         index = keep(_item_windows(benchmark, rules))
-        widths = [width for (width,) in index.select(F.size("original")).distinct().collect()] or [rules.window]
-        hits = screened_join(_document_windows(docs, widths), index, "key")
-        words = _aligned_words(hits).withColumn("consistency", _slot_consistency())
-        counted = words.where(F.col("verbatim") | (F.col("consistency") >= rules.min_consistency))
+        reaches = dict(index.groupBy(F.size("original")).agg(F.max(F.abs("offset"))).collect()) or {rules.window: 0}
+        hits = screened_join(_document_windows(docs, list(reaches), max(reaches.values())), index, "key")
+        fitting = (_slot_consistency() >= rules.min_consistency) & _enough_fixed_words(rules)
+        counted = _aligned_words(hits).withColumn("fitting", fitting).where("verbatim or fitting")
         changed = F.when(F.col("item_value") != F.col("doc_value"), F.col("position"))
         matches = counted.groupBy("doc", "item", "item_words").agg(
             F.size(F.collect_set("position")).alias("matched_words"),

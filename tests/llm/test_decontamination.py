@@ -64,6 +64,29 @@ def test_only_clean_rows_stay_also_when_the_benchmark_is_too_large_to_broadcast(
     assert kept.columns == docs.columns and in_order(kept, "doc_id", "text") == in_order(clean + ODD_ROWS)
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    # These questions are made up for the test.
+    paying = "{0} pays {1} {2} dollars for {3} kg and {4} {5} dollars for {6} kg. How many dollars does {7} pay?"
+    numbers, others = (" ".join(map(str, range(first, first + 30))) for first in (1, 101))
+    lists = {2: "Find the mean of {}", 3: "{} sorted descending"}
+    items = [(1, paying.format("Tom", "Maria", 5, 3, "Anna", 8, 4, "Tom"))]
+    items += [(number, text.format(numbers)) for number, text in lists.items()]
+    items += [(4, "Tom, Anna, Ben, Kim and Lisa Maria Meier share a cake")]
+    rows = [
+        (1, paying.format("Ben", "Lisa", 7, 2, "Kim", 9, 6, "Ben")),
+        *((number, f"try this: {text.format(others)}") for number, text in lists.items()),
+        (4, "Oslo, Bern, Rome, Riga and New York City have an airport"),
+        (5, paying.format("Ben", "Ben", 7, 7, "Ben", 7, 7, "Kim")),
+        (6, others),
+    ]
+    found = flag_contaminated(documents(spark, rows), _benchmark(spark, items)).where("contaminated")
+    expected = [(1, 1, 1.0, 0), (2, 2, 1.0, 2), (3, 3, 1.0, 2)]
+    assert in_order(found, "doc_id", "item_id", "coverage", "first_word") == expected
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), _benchmark(spark, ITEMS)).isEmpty()
     assert in_order(flag_contaminated(documents(spark, ROWS[:1]), _benchmark(spark, [])), "contaminated") == [(False,)]
