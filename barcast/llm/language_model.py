@@ -1,8 +1,8 @@
 """Score texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per text. Words and
-n-grams are known by 64-bit hashes. The filter holds each n-gram's *repeats*, its count less one: an n-gram seen once
-takes no space, and a training text earns nothing from its own wording.
+n-grams are known by 64-bit hashes. The filter holds the count of every n-gram, also of those seen once. Counts are
+discounted when a text is scored, because rare n-grams recur less often than their counts suggest.
 
 Training is one pass and one shuffle. Tasks count their own n-grams and send them, as sorted runs, to the block of the
 filter that owns their range of hashes. The number of blocks follows the corpus, so a block's work stays the same.
@@ -41,6 +41,8 @@ from barcast.scratch import materialize, workspace
 ORDER = 3
 # Each order's own share of a probability; the rest comes from the order below.
 INTERPOLATION = 0.2
+# What is taken off the count of an n-gram of several words, and off its context's claim to that share.
+DISCOUNT = 0.75
 TEXT_BYTES_PER_BLOCK = 4 * 2**20
 MIN_BLOCKS, MAX_TASKS = 16, 200_000
 CHUNKS_PER_LANE = 2**20
@@ -112,13 +114,12 @@ def _merge_runs(runs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 def _finish_block(block: tuple[pa.Scalar], runs: pa.Table) -> pa.Table:
     """The bits of one block, and beside them the exact counts of its single words."""
     words, word_counts = _merge_runs(runs.filter(pc.field("n") == 1)["run"])
-    repeats = [(words, word_counts - 1)]
+    counted = [(words, word_counts)]
     for n in range(2, pc.max(runs["n"]).as_py() + 1):
-        keys, counts = _merge_runs(runs.filter(pc.field("n") == n)["run"])
-        repeats.append((keys[counts > 1], counts[counts > 1] - 1))
+        counted.append(_merge_runs(runs.filter(pc.field("n") == n)["run"]))
     bounds = np.array([0, len(words)])
     vocabulary = {"words": to_lists(words, bounds), "counts": to_lists(word_counts, bounds)}
-    return pa.table({"block": [block[0]], "bits": [build_block(*np.concatenate(repeats, axis=1))], **vocabulary})
+    return pa.table({"block": [block[0]], "bits": [build_block(*np.concatenate(counted, axis=1))], **vocabulary})
 
 
 @dataclass(frozen=True)
@@ -157,9 +158,9 @@ def train_model(docs: DataFrame, order: int = ORDER, block_bytes: int = TEXT_BYT
 
 
 def _log_probabilities(tokens: _Tokens, levels: Levels, order: int, total: int) -> np.ndarray:
-    """The log10 probability of each token, interpolated from the highest order whose context has repeats.
+    """The log10 probability of each token, interpolated from the highest order whose context was seen.
 
-    An n-gram cannot have more repeats than the two shorter ones inside it. That spares most probes for absent
+    An n-gram cannot be more frequent than the two shorter ones inside it. That spares most probes for absent
     n-grams and removes most of the filter's errors.
     """
     places, grams = places_in_rows(tokens.bounds), islice(tokens.ngrams(order), 1, None)
@@ -170,7 +171,8 @@ def _log_probabilities(tokens: _Tokens, levels: Levels, order: int, total: int)
         counts = np.minimum(context, counts)
         possible, seen = counts > 0, context > 0
         counts[possible] = np.minimum(counts[possible], dequantise(levels(keys[possible])))
-        chance[seen] = INTERPOLATION * counts[seen] / context[seen] + (1 - INTERPOLATION) * chance[seen]
+        own, claimed = np.maximum(counts[seen] - DISCOUNT, 0) / context[seen], 1 - DISCOUNT / context[seen]
+        chance[seen] = INTERPOLATION * own + (1 - INTERPOLATION * claimed) * chance[seen]
     return np.log10(chance)
 
 
@@ -262,7 +264,7 @@ def score_texts(
     changes a result. A null or empty text is one end token. Rows are scored one by one, repeated rows and null ids
     included, and other columns are ignored. An empty table gives no rows, and an empty model scores everything 0.
     """
-    order, total = model.order, model.tokens
+    order, total = model.order, model.tokens + model.distinct_tokens
     least = _least_broadcast_count(model, max_words)
     frequent = _broadcast_words(model, least)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from barcast.llm import language_model, queries
-from barcast.llm.language_model import INTERPOLATION, ORDER, score_texts, train_model
+from barcast.llm.language_model import DISCOUNT, INTERPOLATION, ORDER, score_texts, train_model
 from barcast.llm.log_bloom import LogBloom, block_of, build_block
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, words_of
 from tests.support import assert_same_rows, rows_of
@@ -36,17 +36,17 @@ def _baseline(training, scored):
 def _scores_from_exact_counts(training, texts):
     sequences = [_tokens(text) for _, text in training]
     grams = Counter(tuple(s[i : i + n]) for s in sequences for n in range(1, ORDER + 1) for i in range(len(s) - n + 1))
-    total = sum(map(len, sequences))
+    total = sum(map(len, sequences)) + sum(len(gram) == 1 for gram in grams)
 
-    def repeats(gram):
-        level = max(grams[tuple(gram)] - 1, 0).bit_length()
+    def count(gram):
+        level = grams[tuple(gram)].bit_length()
         return math.sqrt(2 ** (level - 1) * (2**level - 1))
 
     def chance(gram):
         if len(gram) == 1:
-            return (repeats(gram) + 1) / (total + 1)
-        weight = INTERPOLATION * bool(repeats(gram[:-1]))
-        return weight * repeats(gram) / (repeats(gram[:-1]) or 1) + (1 - weight) * chance(gram[1:])
+            return (count(gram) + 1) / (total + 1)
+        own, claimed = (max(count(part) - DISCOUNT, 0) / (count(gram[:-1]) or 1) for part in (gram, gram[:-1]))
+        return INTERPOLATION * own + (1 - INTERPOLATION * claimed) * chance(gram[1:])
 
     return [sum(math.log10(chance(s[: i + 1][-ORDER:])) for i in range(len(s))) for s in map(_tokens, texts)]
 
@@ -81,6 +81,14 @@ def test_scores_are_those_of_exact_quantised_counts_but_for_rare_filter_errors(s
     assert found[200] > found[201] + 5
 
 
+def test_words_and_wording_seen_once_raise_a_score(spark):
+    once = train_model(documents(spark, [(1, "red fox runs"), (2, "old fox naps"), (3, prose(3, 2000))]))
+    texts = ["red", "blue", "red fox", "fox red", "red fox runs", "red fox naps"]
+    scored = in_order(score_texts(documents(spark, enumerate(texts)), once), "doc_id", "score")
+    word, other_word, pair, other_pair, triple, other_triple = (score for _, score in scored)
+    assert word > other_word and pair > other_pair and triple > other_triple
+
+
 @pytest.mark.parametrize("chunk_bytes", [2**15, 2**22])
 def test_nothing_changes_when_the_model_is_too_large_to_broadcast(spark, model, scores, monkeypatch, chunk_bytes):
     monkeypatch.setattr(language_model, "TEXT_BYTES_PER_BLOCK", chunk_bytes)
