@@ -40,8 +40,7 @@ WORD_SHAPES = (
 # A share sets one feature for each of these steps that it reaches.
 SHARE_STEPS = np.array([0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 FEATURES = WORD_FEATURES + (len(WORD_SHAPES) + 2) * len(SHARE_STEPS)
-# A model takes up terms in so many steps, each time those whose score test exceeds MIN_GAIN by most.
-SELECTION_STEPS = 10
+# A model takes up terms in steps, each time those whose score test exceeds MIN_GAIN by most, until none does.
 TERMS_PER_STEP = 32
 MIN_GAIN = 4
 RIDGE = 0.1
@@ -134,7 +133,7 @@ class DefectModel(NamedTuple):
         """
         rows, (codes, names) = row_numbers(bounds), pd.factorize(features, sort=True)
         chosen, fresh = np.empty(0, np.int64), np.flatnonzero(names >= WORD_FEATURES)
-        for _ in range(SELECTION_STEPS):
+        while True:
             chosen, columns = np.concatenate([chosen, fresh]), np.zeros(len(names), np.int32)
             columns[chosen] = np.arange(1, len(chosen) + 1)
             design = np.zeros((len(target), len(chosen) + 1))
@@ -147,8 +146,7 @@ class DefectModel(NamedTuple):
             useful = np.flatnonzero(gain > MIN_GAIN)
             fresh = useful[np.argsort(-gain[useful], kind="stable")[:TERMS_PER_STEP]]
             if not len(fresh):
-                break
-        return cls(name, weights[0], names[chosen], weights[1:])
+                return cls(name, weights[0], names[chosen], weights[1:])
 
     def chance(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability that each text has the defect."""

@@ -39,6 +39,16 @@ def test_an_unseen_form_of_a_learnt_stem_is_caught(spark):
     assert in_order(kept, "doc_id", "text") == in_order(row for row in rows if row[0] % 5)
 
 
+def test_every_telling_term_is_learnt_however_many_there_are():
+    terms, flagged, clean = 400, 1600, 4800
+    features = np.arange(flagged) % terms
+    bounds = np.minimum(np.arange(flagged + clean + 1), flagged)
+    target = np.repeat([1.0, 0.0], [flagged, clean])
+    model = DefectModel.fit("toxic", features, bounds, target)
+    assert sorted(model.features) == list(range(terms))
+    assert ((model.chance(features, bounds) > 0.5) == target).all()
+
+
 def test_a_vocabulary_leaves_out_other_terms_and_nothing_else():
     batch = pa.array([prose(1, 300, 50), "", "Über über-all 42", prose(2, 300, 50)])
     features, bounds = text_features(batch)
