@@ -2,12 +2,13 @@ import random
 from functools import cache
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barcast.llm import line_dedup
-from barcast.llm.edit_distance import bounded_edit_distance
+from barcast.llm.edit_distance import bounded_edit_distance, bounded_edit_distances
 from barcast.llm.line_dedup import Tolerance, drop_repeated_lines, line_links
 from tests.llm.corpus import LONG, ODD_ROWS, documents, in_order, prose
 
@@ -39,6 +40,17 @@ def test_the_banded_distance_equals_the_full_table(left, right, limit):
     assert bounded_edit_distance(left, right, limit) == min(_edit_distance(left, right), limit + 1)
 
 
+def test_distances_side_by_side_equal_those_of_single_pairs():
+    chance = random.Random(0)
+    lefts = rights = ["".join(chance.choices("ab\0é", k=chance.randrange(200))) for _ in range(500)]
+    for first in range(0, 500, 10):
+        rights = rights[:first] + [_variant(line, chance) for line in rights[first:]]
+    limits = [chance.randrange(50) for _ in lefts]
+    for pairs in ((lefts, rights), (rights, lefts)):
+        expected = list(map(bounded_edit_distance, *pairs, limits))
+        assert bounded_edit_distances(*pairs, np.array(limits)).tolist() == expected
+
+
 @pytest.mark.parametrize("edits", [2, 3])
 def test_links_equal_those_of_comparing_all_pairs(spark, as_if_large, edits):
     chance, rule = random.Random(edits), Tolerance(edits)
@@ -104,5 +116,22 @@ def test_links_of_long_lines_equal_those_of_comparing_all_pairs(spark, monkeypat
     assert in_order(links, "place.doc.doc_id", "earlier.doc.doc_id", "distance") == in_order(expected)
 
 
+def test_a_corpus_too_large_for_one_filter_is_still_filtered_and_loses_no_link(spark, monkeypatch):
+    def noting(probes, *others, join=line_dedup.salted_join, **named):
+        if "key" in probes.columns:
+            joined.append(probes.count())
+        return join(probes, *others, **named)
+
+    chance, joined = random.Random(0), []
+    monkeypatch.setattr(line_dedup, "FILTERED_KEYS", 1500)
+    monkeypatch.setattr(line_dedup, "salted_join", noting)
+    # Made-up lines of random letters, and copies of some with three more in the middle.
+    lines = ["".join(chance.choices("abcdefgh", k=length)) for length in [*range(150, 180), *[640] * 40]]
+    copies = {100 + n: f"{line[:70]}new{line[70:]}" for n, line in enumerate(lines) if n % 3 == 0}
+    links = line_links(documents(spark, [*enumerate(lines), *copies.items()]))
+    assert in_order(links, "place.doc.doc_id", "earlier.doc.doc_id", "distance") == [(n, n - 100, 3) for n in copies]
+    assert len(joined) > 2 and sum(joined) < sum(map(len, lines)) / 10
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
