@@ -2,6 +2,7 @@
 
 A series may have any number of raw rows. ``dedupe_bars`` reduces them by series *and* day, which spreads a busy
 series over all tasks. What is left has at most one row per calendar day, and only then is a series windowed.
+Jobs that gather each series anyway save that shuffle: ``thin_busy_series`` spends it on the busy series alone.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,8 @@ from barcast.operators.rows import greatest_row
 # Which copy of a bar wins: the newest snapshot's, and within one snapshot a fixed choice by price.
 PRICE_PRECEDENCE = ("close", "high", "low", "open")
 PRECEDENCE = ("ingest_date", *PRICE_PRECEDENCE)
+# A series with more raw rows is reduced on all tasks before one task gets it.
+BUSY_ROWS = 2**17
 
 
 def parse_bar_dates(bars: DataFrame) -> DataFrame:
@@ -29,6 +32,21 @@ def dedupe_bars(bars: DataFrame, keys: Sequence[str] = PAIR, *extra: Column) ->
     return greatest_row(bars, (*keys, "date"), PRECEDENCE, *extra)
 
 
+def thin_busy_series(bars: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """Drop the older copies in the series that have very many rows, so that any series fits into a task."""
+    series = F.xxhash64(*keys)
+    busy = [row[0] for row in bars.groupBy(series).count().where(F.col("count") > BUSY_ROWS).collect()]
+    if not busy:
+        return bars
+    return bars.where(~series.isin(busy)).unionByName(dedupe_bars(bars.where(series.isin(busy)), keys))
+
+
+def newest_bars(raw: DataFrame, keys: Sequence[str] = PAIR, tasks: int | None = None) -> DataFrame:
+    """The newest copy of each bar with a readable date. With ``tasks``, the same shuffle also gathers each series."""
+    dated = parse_bar_dates(raw.drop("market"))
+    return dedupe_bars(thin_busy_series(dated, keys).repartition(tasks, *keys) if tasks else dated, keys)
+
+
 def is_valid_bar() -> Column:
     """Whether open and close are positive and high is at least low. Null if a price that decides is missing."""
     return F.expr("open > 0 and close > 0 and high >= low")

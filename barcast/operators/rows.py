@@ -1,12 +1,16 @@
 """Row selection and distribution helpers that hold up when one key has a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BYTES_PER_HEAVY_TASK = 4 * 2**20
+# So many bars take a few hundred MB while they are sorted and windowed.
+ROWS_PER_SORT = 2**20
+BROADCAST_KEYS = 1_000_000
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], *extra: Column) -> DataFrame:
@@ -47,6 +51,16 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def sort_tasks(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to sort so many rows in bounded memory, whatever the session's shuffle partitions."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_SORT))
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark at most ``count`` narrow rows for a broadcast if they are few, so that the other side need not move."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add expensive columns behind a generator, so that later filters on them do not compute them again."""
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.defaults import PAIR, SYMBOL
-from barcast.operators.bars import bar_revisions, dedupe_bars, is_valid_bar, parse_bar_dates, rejected_bars
+from barcast.operators.bars import (
+    bar_revisions,
+    dedupe_bars,
+    is_valid_bar,
+    parse_bar_dates,
+    rejected_bars,
+    thin_busy_series,
+)
 from barcast.operators.features import daily_features, feature_changes, feature_rows
 from barcast.operators.intraday import clean_intraday, intraday_bar_features
+from barcast.operators.rows import broadcast_if_few
 from barcast.operators.series import first_dates
-from barcast.scratch import cached
+from barcast.scratch import cached, workspace
 from barcast.sources import files
 from barcast.sources.store import Pairs, Store, only_pairs
 
@@ -27,7 +35,8 @@ def build_features(raw: DataFrame, store: Store, pairs: Pairs = None) -> int:
 
 def upsert_bars(raw: DataFrame, store: Store) -> None:
     """Merge raw rows into the table of each bar's newest copy. Loads may come in any order and any number of times."""
-    store.current_bars.merge(parse_bar_dates(raw), dedupe_bars)
+    store = store.sized_for(raw.count() + store.current_bars.read().count())
+    store.current_bars.merge(parse_bar_dates(raw), dedupe_bars, thin_busy_series)
 
 
 def refresh_features(arrived: DataFrame, store: Store, load: str | None = None) -> None:
@@ -38,28 +47,25 @@ def refresh_features(arrived: DataFrame, store: Store, load: str | None = None)
     ``feature_changes`` before they are applied, so that a repeated or resumed load logs nothing different.
     """
     upsert_bars(arrived, store)
+    store = store.sized_for(store.current_bars.read().count())
     store.features.recover()
-    with (
-        cached(first_dates(parse_bar_dates(arrived))) as starts,
-        cached(store.current_bars.read_with_lead_in(starts, 2, is_valid_bar()).repartition(*PAIR)) as bars,
-    ):
-        neighbour = F.max(F.when(is_valid_bar() & F.expr("date < since"), F.col("date")))
-        affected = bars.join(starts, "pair").groupBy("pair").agg(F.coalesce(neighbour, F.min("since")).alias("since"))
-        new = feature_rows(bars).join(affected, "pair").where("date >= since").drop("since")
-        old = store.features.read_from(affected)
-        if load is not None:
-            store.feature_changes.add(feature_changes(old, new), load)
-        count = _write_differences(old, new, store) if store.features.exists() else store.write_features(new)
+    current, neighbour = store.current_bars, F.max(F.when(is_valid_bar() & F.expr("date < since"), F.col("date")))
+    since = F.coalesce(neighbour, F.min("since")).alias("since")
+    with cached(first_dates(parse_bar_dates(arrived))) as starts:
+        pairs = starts.count()
+        with (
+            cached(current.read_with_lead_in(starts, 2, is_valid_bar()).repartition(current.tasks, *PAIR)) as bars,
+            workspace(store.spark, "refresh") as keep,
+        ):
+            affected = keep(bars.join(broadcast_if_few(starts, pairs), "pair").groupBy("pair").agg(since))
+            new = feature_rows(bars).join(broadcast_if_few(affected, pairs), "pair")
+            new = new.where("date >= since").drop("since")
+            if load is not None:
+                store.feature_changes.add(feature_changes(store.features.read_from(affected), new), load)
+            count = store.write_features(new, processed=affected)
     log.info("refreshed %d feature rows in %s", count, store.features.path)
 
 
-def _write_differences(old: DataFrame, new: DataFrame, store: Store) -> int:
-    row, keys = F.struct(*old.columns), ["pair", "date"]
-    compared = old.select(*keys, row.alias("old")).join(new.select(*keys, row.alias("new")), keys, "full")
-    with cached(compared.where("not old <=> new").drop("old")) as changed:
-        return store.features.replace(changed.where("new is not null").select("new.*"), keys, scope=changed)
-
-
 def _rebuild(raw: DataFrame, pairs: DataFrame, store: Store) -> None:
     """Replace the features and then the current bars of ``pairs``, so that stale bars still show if this breaks off."""
     with cached(dedupe_bars(parse_bar_dates(raw.drop("market"))).repartition(*PAIR)) as bars:

@@ -1,6 +1,8 @@
 """The tables under one store root, and what replaces what in each of them."""
 
+import math
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from barcast.defaults import MODELS, PAIR, SELECTION_METRIC, SYMBOL
 from barcast.functions.clock import naive_utc
 from barcast.operators.payloads import RECENCY, SNAPSHOT
+from barcast.operators.rows import sort_tasks
 from barcast.operators.selection import current_scores
 from barcast.scratch import scratch_path
 from barcast.sources import schemas
@@ -109,6 +112,13 @@ class Store:
         """An empty store in the session's shared folder. It is loaded in bulk, so its folders span a month."""
         return cls(spark, scratch_path(spark, "store"), period="month")
 
+    def sized_for(self, rows: int) -> "Store":
+        """The same store, writing bars and features with as many tasks as so many rows need, each into one bucket."""
+        sized, tasks = copy(self), math.ceil(sort_tasks(self.spark, rows) / self.buckets) * self.buckets
+        sized.current_bars = replace(self.current_bars, tasks=tasks)
+        sized.features = replace(self.features, tasks=tasks)
+        return sized
+
     def path(self, name: str) -> str:
         """A path below the root."""
         return f"{self.root}/{name}"
@@ -139,7 +149,7 @@ class Store:
         """A ``series_table`` in which one series may have a large share of all rows."""
         return replace(self.series_table(name, ddl, series, *order), salts=HOT_SERIES_SALTS)
 
-    def calendar_table(self, name: str, ddl: str) -> Table:
+    def calendar_table(self, name: str, ddl: str) -> CalendarTable:
         """A table with at most one row per pair and date."""
         layout = [self.by_series("pair"), self.by_period("date", "year")]
         return CalendarTable(self.spark, self.path(name), ddl, layout, ["pair", "date"], PAIR)
@@ -166,7 +176,12 @@ class Store:
         return self.raw_intraday.replace(bars, symbols)
 
     def write_features(self, features: DataFrame, processed: DataFrame | None = None) -> int:
-        """Replace the features of the pairs in ``processed``, by default of those that have new rows."""
+        """Replace the features of the pairs in ``processed``, by default of those that have new rows.
+
+        If ``processed`` lists each pair once with a day ``since``, earlier rows and unchanged years stay as they are.
+        """
+        if processed is not None and "since" in processed.columns:
+            return self.features.replace_from(features, processed)
         return self.features.replace(features, PAIR, processed)
 
     def read_series(self, value: str = "close", pairs: Pairs = None) -> DataFrame:

@@ -11,6 +11,7 @@ from barcast.operators.rows import task_count
 from barcast.scratch import cached, scratch_path
 from barcast.sources import files
 from barcast.sources.store import Store
+from barcast.sources.tables import parquet_options
 
 REPLAY_BATCHES = 3
 
@@ -80,7 +81,8 @@ def replay(job: StreamJob, *tables: DataFrame, batch: Column | None = None) -> D
     folders = [scratch_path(spark, "replay") for _ in tables]
     for table, folder in zip(tables, folders):
         number = F.pmod(F.xxhash64(*table.columns), F.lit(REPLAY_BATCHES)) if batch is None else batch
-        table.withColumn("batch", number).write.partitionBy("batch").parquet(f"{folder}/waiting")
+        writer = table.withColumn("batch", number).write.options(**parquet_options(table))
+        writer.partitionBy("batch").parquet(f"{folder}/waiting")
         files.make_folder(spark, f"{folder}/landed")
 
     session = _own_session(spark, max(map(task_count, tables)))
