@@ -1,6 +1,7 @@
 """Jobs that turn raw bars into feature tables, by rebuilding them or by merging new snapshots into them."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from barcast.operators.bars import (
     bar_revisions,
     dedupe_bars,
     is_valid_bar,
+    newest_bars,
     parse_bar_dates,
     rejected_bars,
     thin_busy_series,
@@ -68,9 +70,15 @@ def refresh_features(arrived: DataFrame, store: Store, load: str | None = None)
 
 def _rebuild(raw: DataFrame, pairs: DataFrame, store: Store) -> None:
     """Replace the features and then the current bars of ``pairs``, so that stale bars still show if this breaks off."""
-    with cached(dedupe_bars(parse_bar_dates(raw.drop("market"))).repartition(*PAIR)) as bars:
-        count = store.write_features(feature_rows(bars), processed=pairs)
-        store.current_bars.replace(bars, PAIR, scope=pairs)
+    store = store.sized_for(raw.count() + store.current_bars.read().count())
+    with (
+        cached(pairs.select("pair").distinct().withColumn("since", F.lit(str(date.min)).cast("date"))) as starts,
+        cached(newest_bars(raw, tasks=store.features.tasks)) as bars,
+    ):
+        # Spark knows how cached rows are partitioned only once they are there.
+        bars.count()
+        count = store.write_features(feature_rows(bars), processed=starts)
+        store.current_bars.replace_from(bars, starts)
     log.info("rebuilt %d feature rows in %s", count, store.features.path)
 
 

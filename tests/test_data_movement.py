@@ -60,3 +60,14 @@ def test_a_busy_series_is_reduced_before_it_is_gathered(spark, raw, monkeypatch)
     copies = raw.union(raw).union(busy)
     assert bars.thin_busy_series(bars.parse_bar_dates(copies)).count() == 2 * 120 + 3
     assert_same_rows(bars.newest_bars(copies, tasks=rows.sort_tasks(spark, 330)), bars.newest_bars(copies))
+
+
+def test_rebuilding_chosen_pairs_leaves_their_unchanged_years_alone(spark, store, raw):
+    store.write_raw_snapshot(raw)
+    cleaning.update_features(store)
+    before = data_files(store.features.path) | data_files(store.current_bars.path)
+    store.write_raw_snapshot(raw_frame(spark, [raw_bar("2024-01-05", 9.0, "P1_X", "2024-03-01")]))
+    cleaning.update_features(store, ["P1_X"])
+    assert {path.parent.name for path in before if not path.exists()} == {"in_year=2024-01-01"}
+    assert_same_rows(store.features.read(), features.daily_features(store.read_raw_snapshots()))
+    assert_same_rows(store.current_bars.read(), bars.newest_bars(store.read_raw_snapshots()))
