@@ -10,6 +10,7 @@ from barcast.defaults import PAIR, PRICES
 from barcast.functions.numeric import is_finite, is_number, log_ratio
 from barcast.functions.parsing import parse_day
 from barcast.operators.bars import dedupe_bars, is_valid_bar, parse_bar_dates, price_columns, valid_bars
+from barcast.operators.rows import side_by_side
 from barcast.operators.series import by_date
 
 LABEL = "target_return_1d"
@@ -97,10 +98,11 @@ def stage_counts(raw: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     return snapshots.join(counts, list(keys))
 
 
-def feature_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+def feature_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = PAIR, tasks: int | None = None) -> DataFrame:
     """The inserts, updates and deletes that turn one feature table into another.
 
-    A newer ``ingest_date`` alone is no change.
+    A newer ``ingest_date`` alone is no change. With ``tasks``, the tables meet hashed by series over so many tasks, so
+    that one which is dealt like that already does not move.
     """
     inputs = F.struct(*PRICES, "prev_close", "gap_days")
     before = old.select(*keys, "date", inputs.alias("old"), F.col(LABEL).alias("old_label"))
@@ -111,7 +113,9 @@ def feature_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = PAIR)
         .when(F.isnull("new"), "delete")
         .when((F.col("old") != F.col("new")) | label_moved, "update")
     )
-    compared = before.join(after, [*keys, "date"], "full").select(
+    if tasks:
+        before, after = before.repartition(tasks, *keys), after.repartition(tasks, *keys)
+    compared = side_by_side([*keys, "date"], before, after).select(
         *keys, "date", change.alias("change"), F.col("old.close").alias("old_close"), "new.*", "log_return", LABEL
     )
     changed = compared.where(F.isnotnull("change"))

@@ -63,7 +63,8 @@ def refresh_features(arrived: DataFrame, store: Store, load: str | None = None)
             new = feature_rows(bars).join(broadcast_if_few(affected, pairs), "pair")
             new = new.where("date >= since").drop("since")
             if load is not None:
-                store.feature_changes.add(feature_changes(store.features.read_from(affected), new), load)
+                old = store.features.read_from(affected)
+                store.feature_changes.add(feature_changes(old, new, tasks=current.tasks), load)
             count = store.write_features(new, processed=affected)
     log.info("refreshed %d feature rows in %s", count, store.features.path)
 

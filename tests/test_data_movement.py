@@ -71,3 +71,11 @@ def test_rebuilding_chosen_pairs_leaves_their_unchanged_years_alone(spark, store
     assert {path.parent.name for path in before if not path.exists()} == {"in_year=2024-01-01"}
     assert_same_rows(store.features.read(), features.daily_features(store.read_raw_snapshots()))
     assert_same_rows(store.current_bars.read(), bars.newest_bars(store.read_raw_snapshots()))
+
+
+def test_changes_are_listed_without_moving_features_again(spark, raw, plans):
+    late = raw_frame(spark, [raw_bar("2024-01-05", 9.0, "P1_X", "2024-03-01")])
+    old, new = (features.feature_rows(bars.newest_bars(known, tasks=4)) for known in (raw, raw.union(late)))
+    changes = features.feature_changes(old, new, tasks=4)
+    assert plan_of(changes).count("Exchange hashpartitioning") == 2
+    assert sorted((row.date.day, row.change) for row in changes.collect()) == [(day, "update") for day in (4, 5, 6)]
