@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barcast.defaults import PAIR, PRICES
 from barcast.functions.numeric import is_finite, is_number, log_ratio
 from barcast.functions.parsing import parse_day
-from barcast.operators.bars import dedupe_bars, is_valid_bar, parse_bar_dates, price_columns, valid_bars
+from barcast.operators.bars import dedupe_bars, is_valid_bar, newest_bars, parse_bar_dates, price_columns, valid_bars
 from barcast.operators.rows import side_by_side
 from barcast.operators.series import by_date
 
@@ -63,9 +63,14 @@ def feature_rows(bars: DataFrame, keys: Sequence[str] = PAIR, keep_unlabelled: b
     return features.where(is_number("log_return")) if keep_unlabelled else drop_incomplete(features)
 
 
-def daily_features(raw: DataFrame, keys: Sequence[str] = PAIR, keep_unlabelled: bool = False) -> DataFrame:
-    """The whole cleaning job: parse dates, keep the newest copy of each bar, validate, and derive the features."""
-    return feature_rows(dedupe_bars(parse_bar_dates(raw.drop("market")), keys), keys, keep_unlabelled)
+def daily_features(
+    raw: DataFrame, keys: Sequence[str] = PAIR, keep_unlabelled: bool = False, tasks: int | None = None
+) -> DataFrame:
+    """The whole cleaning job: parse dates, keep the newest copy of each bar, validate, and derive the features.
+
+    With ``tasks``, the rows of each series are counted at once, and then shuffled a single time into so many tasks.
+    """
+    return feature_rows(newest_bars(raw, keys, tasks), keys, keep_unlabelled)
 
 
 def newest_features(raw: DataFrame, today: date, keys: Sequence[str] = PAIR) -> DataFrame:

@@ -30,7 +30,8 @@ log = logging.getLogger(__name__)
 def build_features(raw: DataFrame, store: Store, pairs: Pairs = None) -> int:
     """Rebuild the features of the chosen pairs, or of all in ``raw``, and no others. Returns the rows written."""
     chosen = only_pairs(raw, pairs)
-    count = store.write_features(daily_features(chosen), processed=chosen)
+    store = store.sized_for(chosen.count() + store.features.read().count())
+    count = store.write_features(daily_features(chosen, tasks=store.features.tasks), processed=chosen)
     log.info("wrote %d feature rows to %s", count, store.features.path)
     return count
 

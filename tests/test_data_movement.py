@@ -79,3 +79,11 @@ def test_changes_are_listed_without_moving_features_again(spark, raw, plans):
     changes = features.feature_changes(old, new, tasks=4)
     assert plan_of(changes).count("Exchange hashpartitioning") == 2
     assert sorted((row.date.day, row.change) for row in changes.collect()) == [(day, "update") for day in (4, 5, 6)]
+
+
+def test_features_are_sorted_only_in_tasks_whose_number_follows_the_rows(store, raw, plans, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_SORT", 1)
+    assert cleaning.build_features(raw, store) == 6 * 18
+    _, before_shuffle = plans[store.features.path].split("Exchange hashpartitioning")
+    assert ", 120)" in before_shuffle and "Sort" not in before_shuffle
+    assert_same_rows(store.features.read(), features.daily_features(raw))
