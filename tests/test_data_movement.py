@@ -6,6 +6,7 @@ import pytest
 
 from barcast.operators import bars, features, rows
 from barcast.plans import cleaning
+from barcast.queries import steps
 from barcast.sources.store import Store
 from barcast.sources.tables import Table
 from tests.support import assert_same_rows, data_files, raw_bar, raw_frame
@@ -87,3 +88,12 @@ def test_features_are_sorted_only_in_tasks_whose_number_follows_the_rows(store,
     _, before_shuffle = plans[store.features.path].split("Exchange hashpartitioning")
     assert ", 120)" in before_shuffle and "Sort" not in before_shuffle
     assert_same_rows(store.features.read(), features.daily_features(raw))
+
+
+def test_the_series_query_builds_its_features_in_such_tasks_too(spark, raw, plans, monkeypatch, tmp_path):
+    monkeypatch.setattr(rows, "ROWS_PER_SORT", 1)
+    raw.write.parquet(str(tmp_path / "raw_daily.parquet"))
+    series = steps.read_series(spark, str(tmp_path))
+    (plan,) = plans.values()
+    assert plan.count("Exchange hashpartitioning") == 1 and ", 120)" in plan
+    assert_same_rows(series, features.daily_features(raw).select("pair", "date", "close"))
