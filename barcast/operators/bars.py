@@ -20,6 +20,8 @@ PRICE_PRECEDENCE = ("close", "high", "low", "open")
 PRECEDENCE = ("ingest_date", *PRICE_PRECEDENCE)
 # A series with more raw rows is reduced on all tasks before one task gets it.
 BUSY_ROWS = 2**17
+# The history of a series is dealt over so many lanes, in stretches of as many days.
+LANES = 32
 
 
 def parse_bar_dates(bars: DataFrame) -> DataFrame:
@@ -67,18 +69,24 @@ def price_columns(raw: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     return raw.select(*keys, "date", *PRICES, "ingest_date")
 
 
-def bars_by_ingest_day(raw: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+def bars_by_ingest_day(raw: DataFrame, keys: Sequence[str] = PAIR, tasks: int | None = None) -> DataFrame:
     """For every series and ``ingest_date`` that it has, the newest copy of each bar that was known on that day.
 
-    A copy is repeated for the series' snapshots up to the next copy of its bar, so no range join is needed.
+    A copy is repeated for the series' snapshots up to the next copy of its bar, so no range join is needed. The
+    copies are shuffled once, by series and lane into ``tasks`` tasks, and each lane is sent its series' ingest days.
     """
-    snapshot, series = [*keys, "ingest_date"], Window.partitionBy(*keys)
-    numbers = {"number": F.row_number().over(series.orderBy("ingest_date")), "last": F.count("*").over(series)}
-    snapshots = raw.select(*snapshot).distinct().withColumns(numbers)
-    copies = dedupe_bars(parse_bar_dates(price_columns(raw, keys)), snapshot).join(snapshots, snapshot)
-    until = F.coalesce(F.lead("number").over(Window.partitionBy(*keys, "date").orderBy("number")) - 1, "last")
-    known = copies.withColumn("until", until.cast("int")).withColumn("number", F.explode(F.sequence("number", "until")))
-    return known.drop("ingest_date", "last").join(snapshots, [*keys, "number"]).select(*snapshot, "date", *PRICES)
+    snapshot, lane, raw = [*keys, "ingest_date"], [*keys, "lane"], raw.where(F.isnotnull("ingest_date"))
+    days = raw.select(*snapshot).distinct().groupBy(*keys)
+    days = days.agg(F.sort_array(F.collect_list("ingest_date")).alias("days"))
+    days = days.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    dated = parse_bar_dates(price_columns(raw, keys))
+    dated = dated.withColumn("lane", F.expr(f"int(pmod(unix_date(date) div {LANES}, {LANES}))"))
+    copies = dedupe_bars(dated.repartition(tasks, *lane) if tasks else dated.repartition(*lane), [*lane, "ingest_date"])
+    history = Window.partitionBy(*lane, "date").orderBy("ingest_date")
+    copies = copies.withColumn("until", F.lead("ingest_date").over(history))
+    first, end = (F.array_position("days", F.col(name)).cast("int") for name in ("ingest_date", "until"))
+    known_on = F.explode(F.slice("days", first, F.coalesce(end, F.size("days") + 1) - first))
+    return copies.join(days.hint("merge"), lane).select(*keys, known_on.alias("ingest_date"), "date", *PRICES)
 
 
 def clean_bars(raw: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:

@@ -14,10 +14,11 @@ from barcast.operators import backtesting, forecasting
 from barcast.operators.bars import bars_by_ingest_day, price_columns
 from barcast.operators.features import daily_features, feature_rows
 from barcast.operators.fitting import train_models
-from barcast.operators.rows import side_by_side
+from barcast.operators.rows import side_by_side, sort_tasks
 from barcast.operators.series import last_observation, usable_closes
 from barcast.scratch import workspace
 from barcast.sources.store import Store
+from barcast.sources.tables import parquet_options
 
 RUN = ["pair", "ingest_date"]
 
@@ -25,7 +26,10 @@ RUN = ["pair", "ingest_date"]
 def replay_runs(raw: DataFrame, store: Store) -> None:
     """Store each past run's fit, scores, winner and forecasts in tables of their own. No live table changes."""
     with workspace(store.spark, "replay") as keep:
-        closes = keep(feature_rows(bars_by_ingest_day(raw), RUN).select(*RUN, "date", "close"))
+        tasks = sort_tasks(store.spark, raw.count())
+        known = bars_by_ingest_day(raw, tasks=tasks).repartition(tasks, *RUN)
+        closes = feature_rows(known, RUN).select(*RUN, "date", "close")
+        closes = keep(closes, **parquet_options(closes))
         series = usable_closes(closes)
         fits = keep(train_models(series, keys=RUN).select(*RUN, "status", "n_returns", *ESTIMATES, "loglik"))
         models = fits.where(can_forecast()).withColumn("version", F.lit(1))
@@ -47,7 +51,8 @@ def realized_scores(raw: DataFrame, store: Store) -> DataFrame:
     """Each replayed run with its models' mean absolute price errors on the steps that have a close by now."""
     runs = store.replayed_runs.read()
     targets = forecasting.with_steps(runs, NAIVE_HORIZON).select(*RUN, "step", days_after("last_date").alias("date"))
-    actuals = targets.join(daily_features(price_columns(raw)).select("pair", "date", "close"), ["pair", "date"])
+    features = daily_features(price_columns(raw), tasks=sort_tasks(store.spark, raw.count()))
+    actuals = targets.join(features.select("pair", "date", "close"), ["pair", "date"])
     means = (F.when(F.col("model") == model, F.col("mean")).alias(model) for model in MODELS)
     steps = side_by_side([*RUN, "step"], actuals, store.replayed_forecasts.read().select(*RUN, "step", *means))
     errors = (F.avg(F.abs(F.col("close") - F.col(model))).alias(f"{model.lower()}_realized_mae") for model in MODELS)

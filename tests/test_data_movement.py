@@ -97,3 +97,14 @@ def test_the_series_query_builds_its_features_in_such_tasks_too(spark, raw, plan
     (plan,) = plans.values()
     assert plan.count("Exchange hashpartitioning") == 1 and ", 120)" in plan
     assert_same_rows(series, features.daily_features(raw).select("pair", "date", "close"))
+
+
+def test_the_bars_known_on_each_day_take_one_shuffle_of_the_copies(spark, plans):
+    loads = [(1, 1.0, "a"), (2, 2.0, "a"), (2, 2.5, "a"), (3, 3.0, "b"), (1, 4.0, "c"), (99, 5.0, "d")]
+    copies = raw_frame(spark, [raw_bar(f"2024-{n:02}-01", close, ingest_date=day) for n, close, day in loads])
+    known = bars.bars_by_ingest_day(copies)
+    shuffles = [line for line in plan_of(known).splitlines() if "Exchange hashpartitioning" in line]
+    assert not any(" date#" in line for line in shuffles) and sum("REPARTITION" in line for line in shuffles) == 1
+    expected = {"a": [1.0, 2.5], "b": [1.0, 2.5, 3.0], "c": [4.0, 2.5, 3.0], "d": [4.0, 2.5, 3.0]}
+    found = sorted((row.ingest_date, row.date.month, row.close) for row in known.collect())
+    assert found == [(day, month, close) for day, closes in expected.items() for month, close in enumerate(closes, 1)]
