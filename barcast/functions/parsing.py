@@ -15,7 +15,10 @@ _PRICE_TEXT = r"(?i)^\s*[+-]?(?:[\d.]+(?:e[+-]?\d+)?|nan|inf|infinity)\s*\z"
 
 def parse_day(text: Column) -> Column:
     """Read ``yyyy-MM-dd``, ignoring outer spaces and a trailing time."""
-    return F.when(text.rlike(_DAY_TEXT), text.try_cast("date"))
+    # Nearly all texts have the plain shape, in which the cast accepts only digits. They are spared the pattern.
+    dashed = (F.octet_length(text) == 10) & (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
+    is_plain = dashed & (text >= "0001") & text.substr(10, 1).between("0", "9")
+    return F.when(is_plain | text.rlike(_DAY_TEXT), text.try_cast("date"))
 
 
 def parse_time(text: Column) -> Column:

@@ -86,7 +86,8 @@ def _rebuild(raw: DataFrame, pairs: DataFrame, store: Store) -> None:
 
 def _build_all(raw: DataFrame, store: Store) -> None:
     """Store all current bars and derive the features from them. All history is too much to cache in between."""
-    store.current_bars.replace(dedupe_bars(parse_bar_dates(raw.drop("market"))), PAIR, scope=raw)
+    store = store.sized_for(raw.count() + store.current_bars.read().count())
+    store.current_bars.replace(newest_bars(raw, tasks=store.current_bars.tasks), PAIR, scope=raw)
     bars = store.current_bars.read()
     count = store.write_features(feature_rows(bars), processed=raw.select("pair").union(bars.select("pair")))
     log.info("wrote %d feature rows to %s", count, store.features.path)

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from barcast.operators import bars, features, rows
@@ -108,3 +109,19 @@ def test_the_bars_known_on_each_day_take_one_shuffle_of_the_copies(spark, plans)
     expected = {"a": [1.0, 2.5], "b": [1.0, 2.5, 3.0], "c": [4.0, 2.5, 3.0], "d": [4.0, 2.5, 3.0]}
     found = sorted((row.ingest_date, row.date.month, row.close) for row in known.collect())
     assert found == [(day, month, close) for day, closes in expected.items() for month, close in enumerate(closes, 1)]
+
+
+def test_the_first_update_shuffles_raw_bars_once_and_builds_no_dictionary_of_prices(store, raw, plans):
+    store.write_raw_snapshot(raw)
+    cleaning.update_features(store)
+    assert plans[store.current_bars.path].count("Exchange hashpartitioning") == 1
+    for path in data_files(store.raw_daily.path):
+        layout = pq.read_metadata(path)
+        assert not layout.row_group(0).column(layout.schema.names.index("close")).has_dictionary_page
+
+
+def test_texts_that_only_look_like_plain_dates_stay_unreadable(spark):
+    odd = ["0000-01-01", "2024-01-1 ", "2024-01-1T", "2024-1 -01", "+024-01-01", " 024-01-01", "2024-01- 1"]
+    odd += ["2024-01-T1", "2024-02-30", "20T4-01-01", "2024-1T-01", "2024--1-01"]
+    dated = bars.parse_bar_dates(raw_frame(spark, [raw_bar(text) for text in (*odd, "2024-02-29", " 2024-03-01")]))
+    assert sorted(row.date for row in dated.collect()) == [date(2024, 2, 29), date(2024, 3, 1)]
