@@ -8,6 +8,7 @@ import pytest
 from barcast.operators import bars, features, rows
 from barcast.plans import cleaning
 from barcast.queries import steps
+from barcast.sources import tables
 from barcast.sources.store import Store
 from barcast.sources.tables import Table
 from tests.support import assert_same_rows, data_files, raw_bar, raw_frame
@@ -125,3 +126,12 @@ def test_texts_that_only_look_like_plain_dates_stay_unreadable(spark):
     odd += ["2024-01-T1", "2024-02-30", "20T4-01-01", "2024-1T-01", "2024--1-01"]
     dated = bars.parse_bar_dates(raw_frame(spark, [raw_bar(text) for text in (*odd, "2024-02-29", " 2024-03-01")]))
     assert sorted(row.date for row in dated.collect()) == [date(2024, 2, 29), date(2024, 3, 1)]
+
+
+def test_a_large_folder_is_written_in_bounded_tasks_and_the_session_keeps_its_setting(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "SHUFFLED_BYTES_PER_TASK", 2**14)
+    values = (f"rand({seed}) as {name}" for seed, name in enumerate(("mean", "lower", "upper")))
+    run = ("'NAIVE' as model", "date'2025-06-02' as run_date", "timestamp_ntz'2025-06-02' as run_timestamp")
+    assert store.write_forecasts(spark.range(0, 8000, 1, 8).selectExpr("id pair", "1 step", *run, *values)) == 8000
+    assert max(pq.read_metadata(path).num_rows for path in data_files(store.forecasts.path)) <= 1000
+    assert spark.conf.get(tables.TASK_SIZE, None) is None
