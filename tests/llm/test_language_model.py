@@ -1,6 +1,8 @@
 import math
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -95,6 +97,20 @@ def test_nothing_changes_when_the_model_is_too_large_to_broadcast(spark, model,
     assert_same_rows(score_texts(documents(spark, SCORED), model, max_filter_bytes=0, max_words=3), scores)
 
 
+def test_training_and_routed_scoring_free_their_shuffle_files(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, docs = shuffle_files(), documents(spark, TRAINING[:60])
+    score_texts(docs, train_model(docs), max_filter_bytes=0)
+    deadline = time.monotonic() + 3
+    # Only the counts and totals that the model collects may leave files, and those are tiny.
+    while large := [path for path in shuffle_files() - before if path.exists() and path.stat().st_size > 2000]:
+        assert time.monotonic() < deadline, large
+        time.sleep(0.1)
+
+
 @pytest.mark.parametrize("limit", [-1, 2**20], ids=["routed", "broadcast"])
 def test_empty_tables(spark, model, limit):
     assert score_texts(documents(spark, []), model, limit).isEmpty()
