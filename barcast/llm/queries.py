@@ -56,7 +56,7 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a trigram model of six sevenths of the corpus, beside a unigram baseline."""
     docs = read_corpus_table(spark, data_dir)
-    model = train_model(docs.where(~held_out(7)))
+    model = train_model(docs, learn_from=~held_out(7))
     trained_on = F.lit(model.tokens).cast("long").alias("train_tokens")
     scores = score_texts(docs, model)
     return scores.select("doc_id", held_out(7), "n_tokens", "n_known", trained_on, "base_score", "score", "perplexity")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barcast.llm import language_model, queries
 from barcast.llm.language_model import DISCOUNT, INTERPOLATION, ORDER, score_texts, train_model
@@ -97,6 +98,22 @@ def test_nothing_changes_when_the_model_is_too_large_to_broadcast(spark, model,
     assert_same_rows(score_texts(documents(spark, SCORED), model, max_filter_bytes=0, max_words=3), scores)
 
 
+def test_a_corpus_is_scored_from_the_runs_that_trained_its_model(spark, model, scores, monkeypatch):
+    monkeypatch.setattr(language_model, "TEXT_BYTES_PER_BLOCK", 2**10)
+    docs = documents(spark, SCORED)
+    own = train_model(docs, learn_from=F.expr("doc_id is null or doc_id not in (200, 201, 202)"))
+    assert in_order(own.vocabulary, "word", "count") == in_order(model.vocabulary, "word", "count")
+    for name in ("_runs", "_chunks", "_broadcast_filter"):
+        monkeypatch.delattr(language_model, name)
+    assert_same_rows(score_texts(docs, own), scores)
+
+
+def test_a_model_of_a_small_part_scores_the_whole_corpus_too(spark):
+    docs, few = documents(spark, SCORED), F.col("doc_id") < 3
+    expected = score_texts(docs, train_model(docs.where(few)))
+    assert_same_rows(score_texts(docs, train_model(docs, learn_from=few)), expected)
+
+
 def test_training_and_routed_scoring_free_their_shuffle_files(spark):
     def shuffle_files():
         folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
