@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barcast.defaults import PAIR, PRICES
 from barcast.functions.numeric import is_finite, log_ratio
 from barcast.functions.parsing import parse_day
-from barcast.operators.rows import greatest_row
+from barcast.operators.rows import greatest_row, in_bounded_tasks
 
 # Which copy of a bar wins: the newest snapshot's, and within one snapshot a fixed choice by price.
 PRICE_PRECEDENCE = ("close", "high", "low", "open")
@@ -37,10 +37,11 @@ def dedupe_bars(bars: DataFrame, keys: Sequence[str] = PAIR, *extra: Column) ->
 def thin_busy_series(bars: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """Drop the older copies in the series that have very many rows, so that any series fits into a task."""
     series = F.xxhash64(*keys)
-    busy = [row[0] for row in bars.groupBy(series).count().where(F.col("count") > BUSY_ROWS).collect()]
+    busy = dict(bars.groupBy(series).count().where(F.col("count") > BUSY_ROWS).collect())
     if not busy:
         return bars
-    return bars.where(~series.isin(busy)).unionByName(dedupe_bars(bars.where(series.isin(busy)), keys))
+    crowded = in_bounded_tasks(bars.where(series.isin(*busy)), sum(busy.values()), *keys, "date")
+    return bars.where(~series.isin(*busy)).unionByName(dedupe_bars(crowded, keys))
 
 
 def newest_bars(raw: DataFrame, keys: Sequence[str] = PAIR, tasks: int | None = None) -> DataFrame:

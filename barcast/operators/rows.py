@@ -56,6 +56,17 @@ def sort_tasks(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_SORT))
 
 
+def in_bounded_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Deal out ``count`` rows that are too many for one sort, before each task reduces its own by ``keys``.
+
+    A scan is split by compressed bytes, which do not bound its rows. A key's rows from one split stay together, so
+    they reduce as well as they would have there, and those from all splits do not meet in one task.
+    """
+    if count <= ROWS_PER_SORT:
+        return rows
+    return rows.repartition(sort_tasks(rows.sparkSession, count), *keys, F.spark_partition_id())
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Mark at most ``count`` narrow rows for a broadcast if they are few, so that the other side need not move."""
     return F.broadcast(keys) if count <= BROADCAST_KEYS else keys

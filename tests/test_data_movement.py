@@ -101,6 +101,17 @@ def test_the_series_query_builds_its_features_in_such_tasks_too(spark, raw, plan
     assert_same_rows(series, features.daily_features(raw).select("pair", "date", "close"))
 
 
+def test_the_series_query_sorts_no_busy_series_in_its_scan_tasks(spark, raw, plans, monkeypatch, tmp_path):
+    monkeypatch.setattr(bars, "BUSY_ROWS", 50)
+    monkeypatch.setattr(rows, "ROWS_PER_SORT", 30)
+    copies = raw.union(raw_frame(spark, [raw_bar(str(DAYS[number % 9]), 1.0 + number) for number in range(90)]))
+    copies.write.parquet(str(tmp_path / "raw_daily.parquet"))
+    series = steps.read_series(spark, str(tmp_path))
+    (plan,) = plans.values()
+    assert "Sort" not in plan.split("Exchange hashpartitioning")[-1]
+    assert_same_rows(series, features.daily_features(copies).select("pair", "date", "close"))
+
+
 def test_the_bars_known_on_each_day_take_one_shuffle_of_the_copies(spark, plans):
     loads = [(1, 1.0, "a"), (2, 2.0, "a"), (2, 2.5, "a"), (3, 3.0, "b"), (1, 4.0, "c"), (99, 5.0, "d")]
     copies = raw_frame(spark, [raw_bar(f"2024-{n:02}-01", close, ingest_date=day) for n, close, day in loads])
