@@ -73,12 +73,27 @@ def _is_holdout(mode: str) -> bool:
     return mode == "holdout"
 
 
+def _withheld_returns(refitted: DataFrame) -> DataFrame:
+    """Each holdout fit beside every ``log_return`` of its ``test``, whose ``offset`` counts from 0."""
+    return refitted.select(*refitted.drop("test").columns, F.posexplode("test").alias("offset", "log_return"))
+
+
 def naive_backtest(
-    series: DataFrame, days: int = BACKTEST_DAYS, mode: str = "replay", keys: Sequence[str] = PAIR
+    series: DataFrame,
+    days: int = BACKTEST_DAYS,
+    mode: str = "replay",
+    keys: Sequence[str] = PAIR,
+    refitted: DataFrame | None = None,
 ) -> DataFrame:
-    """Errors of the no-change forecast: of prices over the last ``days`` calendar days, or of so many returns."""
+    """Errors of the no-change forecast: of prices over the last ``days`` calendar days, or of so many returns.
+
+    Given the rival's holdout fits as ``refitted``, a holdout test scores just their series, on their ``test`` returns.
+    """
     if _is_holdout(mode):
-        tested = tail_rows(calendar_returns(series, keys), days, keys)
+        if refitted is None:
+            tested = tail_rows(calendar_returns(series, keys), days, keys)
+        else:
+            tested = _withheld_returns(refitted)
         compared = tested.withColumns({"y_true": F.col("log_return"), "y_pred": F.lit(0.0)})
     else:
         compared = naive_one_step(tail_days(series, days, keys), keys)
@@ -98,7 +113,7 @@ def sarima_backtest(
 
     The stored model's forecast starts where its training ended, so a replay is not out of sample. A replay also
     takes log returns to be relative already and reports its ``mae`` as ``mape``. Holdout fits that exist already can
-    be given as ``refitted``.
+    be given as ``refitted``. Where these carry their ``test`` returns, the series is not read again.
     """
     labels = {"model": F.lit(SARIMA), "backtest_days": F.lit(n)}
     if _is_holdout(mode):
@@ -106,7 +121,11 @@ def sarima_backtest(
         models = refitted.join(models.select(*keys, "version"), list(keys))
     else:
         labels["mape"] = F.col("mae")
-    compared = sarima_replay(models, series, n, keys)
+    if _is_holdout(mode) and "test" in refitted.columns:
+        values = {"y_true": F.col("log_return"), "y_pred": return_mean(F.col("offset") + 1)}
+        compared = finite_pairs(_withheld_returns(models).withColumns(values))
+    else:
+        compared = sarima_replay(models, series, n, keys)
     return compared.groupBy(*keys, F.col("version").alias("model_version")).agg(*error_metrics()).withColumns(labels)
 
 

@@ -38,7 +38,7 @@ def train(closes: DataFrame, store: Store, run_time: datetime) -> DataFrame:
 
 
 def fit_holdout(closes: DataFrame, store: Store, run_time: datetime) -> DataFrame:
-    """The run's fits without the tested returns. They are made once and kept apart from the registry."""
+    """The run's fits, each with the returns withheld from it. They are made once and kept apart from the registry."""
     returns = training_returns(spread(usable_closes(closes), "pair"))
     return store.holdout_fits.append(fit_before_last(returns), run_name(run_time))
 
@@ -55,9 +55,8 @@ def backtest_sarima(
 
 def backtest_naive(closes: DataFrame, store: Store, run_time: datetime, mode: str = "replay") -> DataFrame:
     """Score each pair's no-change forecast and return the records as stored. A holdout test needs a rival fit."""
-    if mode == "holdout":
-        closes = closes.join(fit_holdout(closes, store, run_time), "pair", "semi")
-    scores = backtesting.naive_backtest(usable_closes(closes), mode=mode)
+    fits = fit_holdout(closes, store, run_time) if mode == "holdout" else None
+    scores = backtesting.naive_backtest(usable_closes(closes), mode=mode, refitted=fits)
     return store.write_backtests(backtesting.backtest_records(scores, run_time), NAIVE, run_time)
 
 

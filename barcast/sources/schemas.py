@@ -55,7 +55,7 @@ BACKTEST_RUNS = (
     "backtest_id bigint, model string, pair string, model_version bigint, backtest_days int, "
     "metrics struct<mae: double, rmse: double, mape: double, observations: bigint>, run_timestamp timestamp_ntz"
 )
-HOLDOUT_FITS = f"pair string, n_train bigint, {_ESTIMATES}, loglik double"
+HOLDOUT_FITS = f"pair string, n_train bigint, {_ESTIMATES}, loglik double, test array<double>"
 BLOCKED_PAIRS = "pair string, model string, reason string, last_tested timestamp_ntz"
 MODEL_SELECTIONS = (
     "selection_id bigint, pair string, selected_model string, metric string, metric_value double, "

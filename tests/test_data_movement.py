@@ -1,12 +1,12 @@
 """The jobs over all history move each bar as seldom as they can, in tasks of a bounded size."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from barcast.operators import bars, features, rows
-from barcast.plans import cleaning
+from barcast.operators import backtesting, bars, features, rows
+from barcast.plans import cleaning, modelling
 from barcast.queries import steps
 from barcast.sources import tables
 from barcast.sources.store import Store
@@ -132,6 +132,20 @@ def test_the_first_update_shuffles_raw_bars_once_and_builds_no_dictionary_of_pri
         assert not layout.row_group(0).column(layout.schema.names.index("close")).has_dictionary_page
 
 
+def test_holdout_backtests_read_no_history_once_their_fits_are_stored(spark, store):
+    days = ("concat('P', id % 2) as pair", "date'2023-01-01' + int(id div 2) as date", "2 + sin(id * id) as close")
+    closes, run = spark.range(0, 900, 1, 2).where("id % 17 != 0").selectExpr(*days), datetime(2025, 1, 1)
+    models, fits = modelling.train(closes, store, run), modelling.fit_holdout(closes, store, run)
+    unreadable = spark.range(9).selectExpr(*days[:2], "double(raise_error('history was read')) as close")
+    from_history = backtesting.sarima_backtest(models, closes, mode="holdout", refitted=fits.drop("test"))
+    from_history = from_history.unionByName(backtesting.naive_backtest(closes, mode="holdout"))
+    modelling.backtest_sarima(unreadable, models, store, run, "holdout")
+    modelling.backtest_naive(unreadable, store, run, "holdout")
+    scores = store.backtests.read().select("pair", "model", "model_version", "metrics.*")
+    assert scores.count() == 4
+    assert_same_rows(scores, from_history.select(scores.columns))
+
+
 def test_texts_that_only_look_like_plain_dates_stay_unreadable(spark):
     odd = ["0000-01-01", "2024-01-1 ", "2024-01-1T", "2024-1 -01", "+024-01-01", " 024-01-01", "2024-01- 1"]
     odd += ["2024-01-T1", "2024-02-30", "20T4-01-01", "2024-1T-01", "2024--1-01"]
