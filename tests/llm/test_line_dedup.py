@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barcast.llm import line_dedup
+from barcast import scratch
+from barcast.llm import edit_distance, line_dedup
 from barcast.llm.edit_distance import bounded_edit_distance, bounded_edit_distances
 from barcast.llm.line_dedup import Tolerance, drop_repeated_lines, line_links
 from tests.llm.corpus import LONG, ODD_ROWS, documents, in_order, prose
@@ -51,6 +52,16 @@ def test_distances_side_by_side_equal_those_of_single_pairs():
         assert bounded_edit_distances(*pairs, np.array(limits)).tolist() == expected
 
 
+@pytest.mark.parametrize("followed", [3, 512])
+def test_distances_of_unrelated_texts_equal_the_full_table(monkeypatch, followed):
+    monkeypatch.setattr(edit_distance, "FOLLOWED_EDITS", followed)
+    chance = random.Random(1)
+    lefts, rights = (["".join(chance.choices("a 😀", k=chance.randrange(14))) for _ in range(2000)] for _ in range(2))
+    limits = [chance.randrange(16) for _ in lefts]
+    expected = [min(_edit_distance(a, b), limit + 1) for a, b, limit in zip(lefts, rights, limits)]
+    assert bounded_edit_distances(lefts, rights, np.array(limits)).tolist() == expected
+
+
 @pytest.mark.parametrize("edits", [2, 3])
 def test_links_equal_those_of_comparing_all_pairs(spark, as_if_large, edits):
     chance, rule = random.Random(edits), Tolerance(edits)
@@ -133,5 +144,31 @@ def test_a_corpus_too_large_for_one_filter_is_still_filtered_and_loses_no_link(s
     assert len(joined) > 2 and sum(joined) < sum(map(len, lines)) / 10
 
 
+def test_crowds_and_phrases_at_other_places_make_no_rows_of_pairs_and_lose_no_link(spark, monkeypatch):
+    def noting(rows, path, store=scratch.stored, **options):
+        rows = store(rows, path, **options)
+        if {"b", "distance"} & set(rows.columns):
+            stored.append(rows.count())
+        return rows
+
+    chance, stored = random.Random(0), []
+    monkeypatch.setattr(scratch, "stored", noting)
+    monkeypatch.setattr(line_dedup, "LINES_PER_SHARE", 50, raising=False)
+    # Made-up lines of random letters: variants of one, and rotations of another that are too far apart to be near.
+    base, wheel = ("".join(chance.choices("abcdefgh", k=length)) for length in (300, 2400))
+    cuts = [(chance.randrange(280), chance.randrange(1, 12)) for _ in range(120)]
+    lines = list(dict.fromkeys(base[:at] + "é" * size + base[at + size :] for at, size in cuts))
+    expected = []
+    for later, line in enumerate(lines):
+        distances = [bounded_edit_distance(line, other, 16) for other in lines[:later]]
+        if near := [(earlier, distance) for earlier, distance in enumerate(distances) if distance <= 16]:
+            expected.append((later, *near[0], len(near)))
+    lines += [wheel[at:] + wheel[:at] for at in range(0, 2400, 75)]
+    cleaned = drop_repeated_lines(documents(spark, [*enumerate(lines), (7, lines[7])])).distinct()
+    removed = cleaned.selectExpr("doc_id", "inline(removed)")
+    assert in_order(removed, "doc_id", "earlier_doc_id", "distance", "n_links") == in_order(expected)
+    assert max(stored) < 3 * len(lines) < sum(links for *_, links in expected) / 10
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
