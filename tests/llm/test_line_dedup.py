@@ -170,5 +170,59 @@ def test_crowds_and_phrases_at_other_places_make_no_rows_of_pairs_and_lose_no_li
     assert max(stored) < 3 * len(lines) < sum(links for *_, links in expected) / 10
 
 
+def _all_links(rows, rule):
+    for (earlier, a), (later, b) in combinations(rows, 2):
+        shorter = min(len(a), len(b))
+        if shorter >= rule.min_length:
+            limit = rule.edits(shorter)
+            if (distance := bounded_edit_distance(a, b, limit)) <= limit:
+                yield later, earlier, distance
+
+
+def test_lines_of_many_lengths_with_one_passage_make_no_rows_of_pairs_and_lose_no_link(spark, monkeypatch):
+    def noting(rows, path, store=scratch.stored, **options):
+        rows = store(rows, path, **options)
+        if "b" in rows.columns:
+            stored.append(rows.count())
+        return rows
+
+    chance, stored = random.Random(0), []
+    monkeypatch.setattr(scratch, "stored", noting)
+    monkeypatch.setattr(line_dedup, "LINES_PER_SHARE", 40)
+    # Made-up lines of random letters. Each has its own beginning, and their lengths lie around the end of a band.
+    passage = "".join(chance.choices("abcdefgh", k=700))
+    rows = [(n, "".join(chance.choices("abcdefgé", k=chance.randrange(20, 52))) + passage) for n in range(200)]
+    links = line_links(documents(spark, rows))
+    expected = list(_all_links(rows, Tolerance()))
+    assert in_order(links, "place.doc.doc_id", "earlier.doc.doc_id", "distance") == in_order(expected)
+    assert max(stored) < 3 * len(rows) < len(expected) / 10
+
+
+def test_passages_at_other_places_of_long_lines_do_not_reach_the_join(spark, monkeypatch):
+    def noting(probes, *others, join=line_dedup.salted_join, **named):
+        if "key" in probes.columns:
+            joined.append(probes.count())
+        return join(probes, *others, **named)
+
+    chance, joined = random.Random(0), []
+    monkeypatch.setattr(line_dedup, "salted_join", noting)
+    # Made-up lines of random letters, each also with its halves exchanged.
+    lines = ["".join(chance.choices("abcdefgh", k=800)) for _ in range(50)]
+    lines += [line[400:] + line[:400] for line in lines]
+    assert line_links(documents(spark, list(enumerate(lines)))).isEmpty()
+    assert joined and sum(joined) < len(lines)
+
+
+@pytest.mark.parametrize("rule", [Tolerance(3, 1, 5), Tolerance(0, 10, 30), Tolerance(2, 24, 0)], ids=str)
+def test_links_under_other_tolerances_equal_those_of_comparing_all_pairs(spark, rule):
+    chance = random.Random(0)
+    # Made-up lines of random letters, and variants of them.
+    bases = ["".join(chance.choices("abcdé語", k=length)) for length in (2, 5, 12, 30, 70, 150, 560)]
+    lines = (_variant(_variant(base, chance), chance) for base in bases for _ in range(18))
+    rows = list(enumerate(dict.fromkeys(filter(None, lines))))
+    links, expected = line_links(documents(spark, rows), rule), list(_all_links(rows, rule))
+    assert in_order(links, "place.doc.doc_id", "earlier.doc.doc_id", "distance") == in_order(expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
