@@ -45,6 +45,14 @@ def test_rows_that_fail_the_screen_are_not_shuffled(spark, as_if_large, monkeypa
     assert 1000 <= _shuffled_rows(screened_join(rows, listed, "id", how)) < 1600
 
 
+@pytest.mark.parametrize("way", WAYS)
+def test_screening_keeps_every_listed_row_once(spark, as_if_large, monkeypatch, way):
+    for name, value in WAYS[way].items():
+        monkeypatch.setattr(joins, name, value)
+    passed = joins.screened(spark.range(300), spark.range(0, 600, 3), "id")
+    assert in_order(passed.where("id % 3 = 0"), "id") == in_order([(n,) for n in range(0, 300, 3)])
+
+
 def test_an_outer_join_is_refused(spark):
     with pytest.raises(ValueError, match="cannot be screened"):
         screened_join(spark.range(1), spark.range(1), "id", "left")

@@ -224,5 +224,40 @@ def test_links_under_other_tolerances_equal_those_of_comparing_all_pairs(spark,
     assert in_order(links, "place.doc.doc_id", "earlier.doc.doc_id", "distance") == in_order(expected)
 
 
+@pytest.mark.parametrize("letters", [3, 300, 70_000])
+def test_distances_among_shared_texts_equal_those_of_single_pairs(letters):
+    chance, alphabet = random.Random(0), [chr(0x10000 + n) for n in range(letters)]
+    # Made-up lines of random characters, variants of them, and one text that has the whole alphabet.
+    bases = ["".join(chance.choices(alphabet, k=length)) for length in (0, 9, 300)]
+    texts = [_variant(_variant(base, chance), chance) for base in bases for _ in range(10)] + ["".join(alphabet)]
+    pairs = [(a, b, chance.randrange(12)) for a in range(len(texts)) for b in range(len(texts))]
+    expected = [bounded_edit_distance(texts[a], texts[b], limit) for a, b, limit in pairs]
+    assert edit_distance.distances_among(texts, *np.array(pairs).T).tolist() == expected
+
+
+def test_lines_that_occur_once_and_repeat_only_themselves_reach_no_join(spark, monkeypatch):
+    def noting(rows, *others, join=line_dedup.salted_join, **named):
+        joined.append(rows.count())
+        return join(rows, *others, **named)
+
+    chance, joined = random.Random(0), []
+    monkeypatch.setattr(line_dedup, "salted_join", noting)
+    # Made-up lines, each of which repeats its own phrase of random letters.
+    lines = ["".join(chance.choices("abcdefgh", k=21)) * 100 for _ in range(30)] + ["Twice", "Twice"]
+    links = line_links(documents(spark, list(enumerate(lines))))
+    assert in_order(links, "place.doc.doc_id", "earlier.doc.doc_id", "distance") == [(31, 30, 0)]
+    assert joined == [2, 0]
+
+
+def test_lines_of_many_bands_in_one_task_lose_no_link(spark):
+    chance = random.Random(0)
+    # Made-up lines of random letters, half of them of a repeated phrase, and variants of them.
+    bases = ["".join(chance.choices("abcdefgé", k=length)) for length in range(30, 1500, 70)]
+    bases += [(base[:27] * 60)[: len(base)] for base in bases]
+    rows = list(enumerate(dict.fromkeys(_variant(_variant(base, chance), chance) for base in bases for _ in range(3))))
+    links, expected = line_links(documents(spark, rows).coalesce(1)), list(_all_links(rows, Tolerance()))
+    assert in_order(links, "place.doc.doc_id", "earlier.doc.doc_id", "distance") == in_order(expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
