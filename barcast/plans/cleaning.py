@@ -26,6 +26,9 @@ from barcast.sources.store import Pairs, Store, only_pairs
 
 log = logging.getLogger(__name__)
 
+# Cached rows may keep half of the memory in which tasks sort, so jobs that run beside a cache take twice the tasks.
+CACHE_HEADROOM = 2
+
 
 def build_features(raw: DataFrame, store: Store, pairs: Pairs = None) -> int:
     """Rebuild the features of the chosen pairs, or of all in ``raw``, and no others. Returns the rows written."""
@@ -38,8 +41,8 @@ def build_features(raw: DataFrame, store: Store, pairs: Pairs = None) -> int:
 
 def upsert_bars(raw: DataFrame, store: Store) -> None:
     """Merge raw rows into the table of each bar's newest copy. Loads may come in any order and any number of times."""
-    store = store.sized_for(raw.count() + store.current_bars.read().count())
-    store.current_bars.merge(parse_bar_dates(raw), dedupe_bars, thin_busy_series)
+    current = store.sized_for(CACHE_HEADROOM * (raw.count() + store.current_bars.read().count())).current_bars
+    current.merge(parse_bar_dates(raw), current.in_file_order(dedupe_bars), thin_busy_series)
 
 
 def refresh_features(arrived: DataFrame, store: Store, load: str | None = None) -> None:
@@ -50,14 +53,16 @@ def refresh_features(arrived: DataFrame, store: Store, load: str | None = None)
     ``feature_changes`` before they are applied, so that a repeated or resumed load logs nothing different.
     """
     upsert_bars(arrived, store)
-    store = store.sized_for(store.current_bars.read().count())
+    store = store.sized_for(CACHE_HEADROOM * store.current_bars.read().count())
     store.features.recover()
     current, neighbour = store.current_bars, F.max(F.when(is_valid_bar() & F.expr("date < since"), F.col("date")))
     since = F.coalesce(neighbour, F.min("since")).alias("since")
     with cached(first_dates(parse_bar_dates(arrived))) as starts:
         pairs = starts.count()
+        gathered = current.read_with_lead_in(starts, 2, is_valid_bar()).repartition(current.tasks, *PAIR)
+        # Bars that are cached in date order need no sort for their windows beside the one that orders the files.
         with (
-            cached(current.read_with_lead_in(starts, 2, is_valid_bar()).repartition(current.tasks, *PAIR)) as bars,
+            cached(gathered.sortWithinPartitions(*PAIR, "date")) as bars,
             workspace(store.spark, "refresh") as keep,
         ):
             affected = keep(bars.join(broadcast_if_few(starts, pairs), "pair").groupBy("pair").agg(since))

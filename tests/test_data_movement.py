@@ -1,5 +1,6 @@
 """The jobs over all history move each bar as seldom as they can, in tasks of a bounded size."""
 
+import re
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -57,6 +58,29 @@ def test_an_arrival_moves_bars_once_and_joins_no_old_features_to_new_ones(spark,
     assert data_files(store.features.path) == before
 
 
+@pytest.mark.parametrize("series_folders", [False, True])
+def test_a_refresh_sorts_once_in_each_writing_task(spark, raw, monkeypatch, tmp_path, series_folders):
+    def noting(table, placed, mode, save=Table._save):
+        ordered = placed.sortWithinPartitions(*dict.fromkeys([*table.folders, *table.order]))
+        last_stage = re.split("Exchange|InMemoryRelation", plan_of(ordered))[0]
+        writes.append((last_stage.count("Sort ["), table.tasks))
+        save(table, placed, mode)
+
+    writes, store = [], Store(spark, str(tmp_path / "store"), buckets=2, series_folders=series_folders)
+    monkeypatch.setattr(Table, "_save", noting)
+    monkeypatch.setattr(rows, "ROWS_PER_SORT", 20)
+    # Made-up corrections: a repeat, a tie within a snapshot, a missing close, ingest day and date, an unreadable date.
+    late = [raw_bar("2024-01-01", close, "P1_X", "2024-03-01") for close in (7.0, 7.0, 8.0)]
+    late += [raw_bar("2024-01-03", None, "P2_X", "2024-03-01"), raw_bar("2024-01-03", 5.0, "P3_X", None)]
+    late = raw_frame(spark, [*late, raw_bar(None), raw_bar("pending")])
+    for arrived in (raw, late):
+        cleaning.refresh_features(arrived, store)
+    assert [sorts for sorts, _ in writes] == [1, 1, 1, 1]
+    assert min(tasks for _, tasks in writes) >= 12
+    assert_same_rows(store.current_bars.read(), bars.newest_bars(raw.union(late)))
+    assert_same_rows(store.features.read(), features.daily_features(raw.union(late)))
+
+
 def test_a_busy_series_is_reduced_before_it_is_gathered(spark, raw, monkeypatch):
     monkeypatch.setattr(bars, "BUSY_ROWS", 50)
     busy = raw_frame(spark, [raw_bar(str(DAYS[number % 3]), 1.0 + number) for number in range(90)])
