@@ -34,10 +34,20 @@ def dedupe_bars(bars: DataFrame, keys: Sequence[str] = PAIR, *extra: Column) ->
     return greatest_row(bars, (*keys, "date"), PRECEDENCE, *extra)
 
 
-def thin_busy_series(bars: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """Drop the older copies in the series that have very many rows, so that any series fits into a task."""
+def yearly_counts(bars: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """The first ``date`` and the number of ``rows`` of each series in each calendar year."""
+    years = bars.groupBy(*keys, F.year("date").alias("year"))
+    return years.agg(F.min("date").alias("date"), F.count("*").alias("rows")).drop("year")
+
+
+def thin_busy_series(bars: DataFrame, keys: Sequence[str] = PAIR, counts: DataFrame | None = None) -> DataFrame:
+    """Drop the older copies in the series that have very many rows, so that any series fits into a task.
+
+    Giving their ``yearly_counts`` as ``counts`` saves a pass over the bars.
+    """
     series = F.xxhash64(*keys)
-    busy = dict(bars.groupBy(series).count().where(F.col("count") > BUSY_ROWS).collect())
+    counted, size = (bars, F.count("*")) if counts is None else (counts, F.sum("rows"))
+    busy = dict(counted.groupBy(series).agg(size.alias("count")).where(F.col("count") > BUSY_ROWS).collect())
     if not busy:
         return bars
     crowded = in_bounded_tasks(bars.where(series.isin(*busy)), sum(busy.values()), *keys, "date")

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from barcast.operators.bars import (
     parse_bar_dates,
     rejected_bars,
     thin_busy_series,
+    yearly_counts,
 )
 from barcast.operators.features import daily_features, feature_changes, feature_rows
 from barcast.operators.intraday import clean_intraday, intraday_bar_features
@@ -39,10 +41,19 @@ def build_features(raw: DataFrame, store: Store, pairs: Pairs = None) -> int:
     return count
 
 
-def upsert_bars(raw: DataFrame, store: Store) -> None:
-    """Merge raw rows into the table of each bar's newest copy. Loads may come in any order and any number of times."""
-    current = store.sized_for(CACHE_HEADROOM * (raw.count() + store.current_bars.read().count())).current_bars
-    current.merge(parse_bar_dates(raw), current.in_file_order(dedupe_bars), thin_busy_series)
+def upsert_bars(raw: DataFrame, store: Store, counts: DataFrame | None = None) -> Store:
+    """Merge raw rows into the table of each bar's newest copy. Loads may come in any order and any number of times.
+
+    The rows' ``yearly_counts``, which may be given as ``counts``, tell their number, busy series and folders in one
+    pass. Returns the store, sized for the new and the stored rows together.
+    """
+    dated = parse_bar_dates(raw)
+    with cached(yearly_counts(dated) if counts is None else counts) as years:
+        rows = (years.agg(F.sum("rows")).first()[0] or 0) + store.current_bars.read().count()
+        store = store.sized_for(CACHE_HEADROOM * rows)
+        current = store.current_bars
+        current.merge(dated, current.in_file_order(dedupe_bars), partial(thin_busy_series, counts=years), scope=years)
+    return store
 
 
 def refresh_features(arrived: DataFrame, store: Store, load: str | None = None) -> None:
@@ -52,19 +63,24 @@ def refresh_features(arrived: DataFrame, store: Store, load: str | None = None)
     which a row did change are rewritten. If the ``load`` is given a name, its changes are logged under that name in
     ``feature_changes`` before they are applied, so that a repeated or resumed load logs nothing different.
     """
-    upsert_bars(arrived, store)
-    store = store.sized_for(CACHE_HEADROOM * store.current_bars.read().count())
-    store.features.recover()
-    current, neighbour = store.current_bars, F.max(F.when(is_valid_bar() & F.expr("date < since"), F.col("date")))
+    store.current_bars.recover()
+    is_first_load = not store.current_bars.exists()
+    neighbour = F.max(F.when(is_valid_bar() & F.expr("date < since"), F.col("date")))
     since = F.coalesce(neighbour, F.min("since")).alias("since")
-    with cached(first_dates(parse_bar_dates(arrived))) as starts:
-        pairs = starts.count()
-        gathered = current.read_with_lead_in(starts, 2, is_valid_bar()).repartition(current.tasks, *PAIR)
+    with (
+        cached(yearly_counts(parse_bar_dates(arrived))) as counts,
+        cached(first_dates(counts)) as starts,
+        workspace(store.spark, "refresh") as keep,
+    ):
+        store = upsert_bars(arrived, store, counts)
+        store.features.recover()
+        current, pairs = store.current_bars, starts.count()
+        if is_first_load:
+            needed = current.read_from(starts)
+        else:
+            needed = current.read_with_lead_in(starts, 2, is_valid_bar(), keep)
         # Bars that are cached in date order need no sort for their windows beside the one that orders the files.
-        with (
-            cached(gathered.sortWithinPartitions(*PAIR, "date")) as bars,
-            workspace(store.spark, "refresh") as keep,
-        ):
+        with cached(needed.repartition(current.tasks, *PAIR).sortWithinPartitions(*PAIR, "date")) as bars:
             affected = keep(bars.join(broadcast_if_few(starts, pairs), "pair").groupBy("pair").agg(since))
             new = feature_rows(bars).join(broadcast_if_few(affected, pairs), "pair")
             new = new.where("date >= since").drop("since")

@@ -9,7 +9,7 @@ from barcast.operators import selection
 from barcast.operators.accuracy import band_breaches
 from barcast.operators.backtesting import naive_one_step
 from barcast.operators.series import first_dates, usable_closes
-from barcast.scratch import cached
+from barcast.scratch import cached, workspace
 from barcast.sources import schemas
 from barcast.sources.store import Store
 from barcast.sources.tables import AmendedTable, Table
@@ -99,10 +99,13 @@ class BandBreaches(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reached = self.forecasts.join(remember_closes(self.closes, batch), "pair")
-        with cached(reached.where("datediff(since, run_date) < greatest(step, 0)").drop("since")) as affected:
+        with (
+            cached(reached.where("datediff(since, run_date) < greatest(step, 0)").drop("since")) as affected,
+            workspace(self.store.spark, "breaches") as keep,
+        ):
             # A target before its origin, which only a negative step gives, needs the pair's whole series.
             needed = F.expr("if(step < 0, date'0001-02-01', run_date) as date")
-            closes = self.closes.read_with_lead_in(first_dates(affected.select("pair", needed)), 1, F.lit(True))
+            closes = self.closes.read_with_lead_in(first_dates(affected.select("pair", needed)), 1, F.lit(True), keep)
             self.alerts.replace(band_breaches(affected, closes), _STEP, scope=affected)
 
     def result(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The jobs over all history move each bar as seldom as they can, in tasks of a bounded size."""
 
 import re
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -42,6 +43,29 @@ def plans(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """An accumulator for each table's path that adds up the rows of all its scans."""
+
+    def noting(table, scan, stored_rows=Table._rows):
+        return counting(stored_rows(table, scan), totals[table.path])
+
+    totals = defaultdict(lambda: spark.sparkContext.accumulator(0))
+    monkeypatch.setattr(Table, "_rows", noting)
+    return totals
+
+
+def counting(frame, total):
+    """The same rows, which are added to an accumulator whenever they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            total.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema)
+
+
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
@@ -81,11 +105,39 @@ def test_a_refresh_sorts_once_in_each_writing_task(spark, raw, monkeypatch, tmp_
     assert_same_rows(store.features.read(), features.daily_features(raw.union(late)))
 
 
+def test_a_refresh_reads_its_arrivals_twice_and_the_stored_bars_once_for_each_purpose(spark, store, raw, rows_read):
+    late = raw_frame(spark, [raw_bar("2024-01-05", 9.0, pair, "2024-03-01") for pair in ("P1_X", "NEW_X")])
+    arrivals, stored = rows_read["arrivals"], rows_read[store.current_bars.path]
+    cleaning.refresh_features(counting(raw, arrivals), store)
+    assert (arrivals.value, stored.value) == (2 * 120, 120)
+    arrivals.value = stored.value = 0
+    cleaning.refresh_features(counting(late, arrivals), store, "late")
+    # Stored bars are counted, merged, searched for a lead-in and turned into features.
+    assert arrivals.value == 2 * 2 and stored.value <= 4 * 121
+    assert_same_rows(store.features.read(), features.daily_features(raw.union(late)))
+
+
+def test_odd_arrivals_and_neighbours_in_distant_years_leave_what_a_rebuild_would(spark, store, monkeypatch):
+    monkeypatch.setattr(bars, "BUSY_ROWS", 3)
+    # Made-up loads: empty, then a long gap behind an invalid bar, repeats, and rows without a pair or a readable date.
+    base = [raw_bar(f"{year}-03-01", year / 1000, "GAP_X") for year in (2018, 2019, 2021, 2024)]
+    base += [raw_bar("2024-06-25", None, "GAP_X"), *(raw_bar(f"2024-06-2{n}", 1.0 + n) for n in range(5))]
+    late = [raw_bar(day, 7.0, "GAP_X", "2025-02-01") for day in ("2024-07-01", "2025-01-02")] * 2
+    late += [*({**row, "pair": None} for row in late), raw_bar("2024-07-01"), raw_bar(None), raw_bar("pending")]
+    for name, arrived in {"empty": [], "base": base, "late": late}.items():
+        cleaning.refresh_features(raw_frame(spark, arrived), store, name)
+    old, new = (features.daily_features(raw_frame(spark, known).dropna(subset="pair")) for known in (base, base + late))
+    assert_same_rows(store.features.read(), new)
+    assert_same_rows(store.feature_changes.read("late"), features.feature_changes(old, new))
+
+
 def test_a_busy_series_is_reduced_before_it_is_gathered(spark, raw, monkeypatch):
     monkeypatch.setattr(bars, "BUSY_ROWS", 50)
     busy = raw_frame(spark, [raw_bar(str(DAYS[number % 3]), 1.0 + number) for number in range(90)])
     copies = raw.union(raw).union(busy)
     assert bars.thin_busy_series(bars.parse_bar_dates(copies)).count() == 2 * 120 + 3
+    dated = bars.parse_bar_dates(copies)
+    assert bars.thin_busy_series(dated, counts=bars.yearly_counts(dated)).count() == 2 * 120 + 3
     assert_same_rows(bars.newest_bars(copies, tasks=rows.sort_tasks(spark, 330)), bars.newest_bars(copies))
 
 
