stream_band_breaches: judge alerts from one scan of the closes

Symptom: Every batch scanned the stored closes twice to judge its alerts, once for origins and once for actuals, and kept rereading cached forecasts of all models with all their columns.
Evidence: On 2.97 million closes the stream read 22.1 million rows and 454 MB from files and caches, 7.6 million of those rows while judging, and shuffled 282 MB in 899 tasks.
Fix: Origins and actuals share one scan through the shuffle by pair and date that the join already needed, and forecasts are cut to the SARIMA rows and band columns before they are joined and cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2220 -> 1520 s, shuffle 3.06 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 14.88 -> 3.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7353 -> 5807 s, shuffle 18.96 -> 17.57 GB, spill 0.73 -> 0.00 GB, read 96.91 -> 19.35 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1783 -> 1657 s, shuffle 3.06 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 14.88 -> 3.27 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.defaults import PAIR, SELECTION_METRIC
+from barcast.defaults import PAIR, SARIMA, SELECTION_METRIC
 from barcast.functions.metrics import error_metrics
 from barcast.operators import selection
 from barcast.operators.accuracy import band_breaches
@@ -98,7 +98,8 @@ class BandBreaches(StreamJob):
         return usable_closes(closes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reached = self.forecasts.join(remember_closes(self.closes, batch), "pair")
+        bands = self.forecasts.where(F.col("model") == SARIMA).select("model", *_STEP, "lower", "upper")
+        reached = bands.join(remember_closes(self.closes, batch), "pair")
         with (
             cached(reached.where("datediff(since, run_date) < greatest(step, 0)").drop("since")) as affected,
             workspace(self.store.spark, "breaches") as keep,
@@ -106,6 +107,8 @@ class BandBreaches(StreamJob):
             # A target before its origin, which only a negative step gives, needs the pair's whole series.
             needed = F.expr("if(step < 0, date'0001-02-01', run_date) as date")
             closes = self.closes.read_with_lead_in(first_dates(affected.select("pair", needed)), 1, F.lit(True), keep)
+            # The join for the actuals needs this filter and shuffle anyway. Done here, they also serve the origins.
+            closes = closes.where(F.isnotnull("date")).repartition("pair", "date")
             self.alerts.replace(band_breaches(affected, closes), _STEP, scope=affected)
 
     def result(self) -> DataFrame:

@@ -7,13 +7,14 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from barcast.operators import backtesting, bars, features, rows
+from barcast.operators import accuracy, backtesting, bars, features, rows
 from barcast.plans import cleaning, modelling
 from barcast.queries import steps
-from barcast.sources import tables
+from barcast.sources import schemas, tables
 from barcast.sources.store import Store
 from barcast.sources.tables import Table
-from tests.support import assert_same_rows, data_files, raw_bar, raw_frame
+from barcast.streaming.monitoring import BandBreaches
+from tests.support import RUN, assert_same_rows, data_files, raw_bar, raw_frame
 
 DAYS = [date(2023, 12, 22) + timedelta(days=number) for number in range(20)]
 
@@ -131,6 +132,31 @@ def test_odd_arrivals_and_neighbours_in_distant_years_leave_what_a_rebuild_would
     assert_same_rows(store.feature_changes.read("late"), features.feature_changes(old, new))
 
 
+def test_band_alerts_take_origins_and_actuals_from_one_scan_of_the_closes(spark, store, plans, rows_read):
+    bands = [("SARIMA", f"P{n}_X", DAYS[15], 2, 1.0, 0.9, 1.1, RUN) for n in range(6)]
+    job = BandBreaches(store, spark.createDataFrame(bands, schemas.FORECASTS))
+    job.apply(spark.createDataFrame([(f"P{n}_X", day, 2.0) for day in DAYS for n in range(6)], schemas.DAILY_CLOSES), 0)
+    # Stored closes are searched for a lead-in and then judged.
+    assert rows_read[job.closes.path].value == 2 * 120
+    assert job.result().count() == 6
+
+
+def test_odd_closes_and_forecasts_leave_the_alerts_that_one_pass_over_all_would(spark, store):
+    # Made-up rows: repeats, missing keys and bounds, another model, steps that go back, and an origin years earlier.
+    bands = [("SARIMA", "A_B", DAYS[12], step, 1.0, 0.9, 1.1, RUN) for step in (-3, 0, 2, 2, None)]
+    bands += [("SARIMA", pair, day, 0, 1.0, 0.9, 1.1, RUN) for pair in ("OLD_X", None) for day in (DAYS[12], None)]
+    bands += [("SARIMA", "A_B", DAYS[12], 3, 1.0, None, 1.1, RUN), ("NAIVE", "A_B", DAYS[1], 2, 1.0, 0.9, 1.1, RUN)]
+    first = [("OLD_X", date(2019, 3, 1), 0.5), *(("A_B", day, 2.0) for day in DAYS[::2])]
+    late = [("OLD_X", date(2020, 3, 1), 3.0), ("A_B", None, 2.0), (None, DAYS[3], 2.0)]
+    late += [("A_B", day, 0.5) for day in DAYS[1::2]] * 2
+    job = BandBreaches(store, spark.createDataFrame(bands, schemas.FORECASTS))
+    for number, batch in enumerate(([], first, late)):
+        job.apply(spark.createDataFrame(batch, schemas.DAILY_CLOSES), number)
+    closes = spark.createDataFrame(first + late, schemas.DAILY_CLOSES).dropna().distinct()
+    assert job.result().count() == 5
+    assert_same_rows(job.result(), accuracy.band_breaches(job.forecasts, closes))
+
+
 def test_a_busy_series_is_reduced_before_it_is_gathered(spark, raw, monkeypatch):
     monkeypatch.setattr(bars, "BUSY_ROWS", 50)
     busy = raw_frame(spark, [raw_bar(str(DAYS[number % 3]), 1.0 + number) for number in range(90)])
